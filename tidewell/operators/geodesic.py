@@ -1,8 +1,8 @@
 """Distances and bearings on the WGS84 ellipsoid, at any range, in generated JVM code.
 
 A geodesic maps to a great circle on an auxiliary sphere (T. Vincenty, Survey Review 23, 1975). The longitude
-difference on that sphere is found with three Newton steps, and what they leave over is taken out to first order.
-The result is right to a tenth of a millimetre up to 19,900 km, and to 0.003% for nearly opposite points.
+difference on that sphere is found with three Newton steps, and what they leave over is taken out to second order.
+The result is right to a tenth of a millimetre up to 19,900 km, and to 30 m for nearly opposite points.
 
 Each step is a projection that names its terms for the next. As one expression the formula would grow exponentially.
 """
@@ -59,19 +59,25 @@ def _great_circle(n: int) -> list[list[str]]:
     ]
 
 
+def _rates(n: int) -> tuple[str, str]:
+    """How fast the crossing, and the longitude spanned on the ellipsoid, change with estimate ``n``."""
+    square = f"_crossing{n} * _crossing{n}"
+    turn = f"((_cos_arc{n} * (1 - {square}) - _sin1 * _sin2) / greatest(_sin_arc{n}, 1e-12))"
+    return turn, f"(1 - {_F} * ({square} + _arc{n} * {turn}))"
+
+
 def _newton_step(n: int) -> list[list[str]]:
     """From estimate ``n`` of the longitude difference on the sphere to the next."""
-    crossing, arc, cos_arc = f"_crossing{n}", f"_arc{n}", f"_cos_arc{n}"
-    square = f"{crossing} * {crossing}"
-    miss = f"_omega0 - _omega{n} + {_F} * (1 - {_F} / 4 * (1 - {square})) * {crossing} * {arc}"
-    turn = f"({cos_arc} * (1 - {square}) - _sin1 * _sin2) / greatest(_sin_arc{n}, 1e-12)"
-    slope = f"1 - {_F} * ({square} + {arc} * {turn})"
-    return [*_great_circle(n), [f"_omega{n} + least(pi() - _omega{n}, ({miss}) / ({slope})) AS _omega{n + 1}"]]
+    crossing, (_, slope) = f"_crossing{n}", _rates(n)
+    miss = f"(_omega0 - _omega{n} + {_F} * (1 - {_F} / 4 * (1 - {crossing} * {crossing})) * {crossing} * _arc{n})"
+    return [*_great_circle(n), [f"_omega{n} + least(pi() - _omega{n}, {miss} / {slope}) AS _omega{n + 1}"]]
 
 
 def _length(n: int) -> list[list[str]]:
     """The series that turn the great circle of estimate ``n`` into metres and a bearing."""
     crossing, arc, sin_arc, cos_arc = f"_crossing{n}", f"_arc{n}", f"_sin_arc{n}", f"_cos_arc{n}"
+    turn, slope = _rates(n)
+    missed_metres = f"{EQUATORIAL_RADIUS}d * _miss * ({crossing} + {turn} * _miss / {slope} / 2)"
     return [
         *_great_circle(n),
         [f"greatest(1 - {crossing} * {crossing}, 1e-30) AS _tilt"],
@@ -87,7 +93,7 @@ def _length(n: int) -> list[list[str]]:
                 * ({arc} + _c * {sin_arc} * (_mid + _c * {cos_arc} * (2 * _mid * _mid - 1))) AS _miss""",
         ],
         [
-            f"""abs({EQUATORIAL_RADIUS}d * {crossing} * _miss + {POLAR_RADIUS}d * _a * ({arc} - _b * {sin_arc} * (
+            f"""abs({missed_metres} + {POLAR_RADIUS}d * _a * ({arc} - _b * {sin_arc} * (
                 _mid + _b / 4 * ({cos_arc} * (2 * _mid * _mid - 1)
                 - _b / 6 * _mid * (4 * {sin_arc} * {sin_arc} - 3) * (4 * _mid * _mid - 3))))) AS _metres""",
             f"""if(sin(radians(_eastward)) < 0, -1, 1) * atan2(

@@ -1,41 +1,54 @@
 """The exact median of the values around each site.
 
-In sparse places a join with the sites nearby and Spark's ``median`` do it. In a crowded place no task could hold a
-site's neighbours, and the pairs would be far too many to shuffle. There the candidates are sorted by value and cut
-into blocks. Each site first counts its neighbours per block, at once where a block lies wholly in or out of reach,
-and then opens only the block in which its median lies.
+In sparse places a join with the sites nearby and Spark's ``median`` do it. In a crowded place the pairs would be far
+too many to list. There the sites are cut into *tiles* by position and the candidates into *blocks* by value, both of
+bounded size, and each task takes one tile and one block. A first pass counts each site's neighbours per block. A
+second visits only the block in which the site's median lies, and picks it out.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tidewell.functions.ellipsoid import chord, inner_chord, is_within, surface_point
+from tidewell.functions.ellipsoid import AXES, FLATTEST_RADIUS, TIGHTEST_RADIUS, is_within, surface_point
 from tidewell.operators import cubes
-from tidewell.operators.joins import Sized, balanced_join, sized
+from tidewell.operators.joins import balanced_join, sized
 from tidewell.operators.ordered import in_chunks, with_running_total
-from tidewell.schema import POSITION
+from tidewell.schema import DOUBLE, LONG, POSITION, columns
 from tidewell.session import materialize
 
-SPARSE_CANDIDATES = 2048
+SPARSE_CANDIDATES = 1024
+BLOCK_ROWS = 200_000
+
+# Up to this distance, one chord length tells neighbours from others to within two millimetres in all directions.
+MAX_METRES = 50_000
 
 _OTHER = ["other_latitude", "other_longitude"]
+_TASK = ["cube", "tile", "block"]
+_TILES_PER_CUBE = 32
+_HANDFUL = 64
 
 
 def with_neighbour_median(
-    sites: DataFrame, value: str, metres: float, sparse_candidates: int = SPARSE_CANDIDATES
+    sites: DataFrame, value: str, metres: float, sparse_candidates: int = SPARSE_CANDIDATES, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """For distinct valid positions with a ``value``, add ``neighbour_count`` and ``neighbour_median``.
 
     The neighbours of a site are the other sites within ``metres``.
     """
+    if metres > MAX_METRES:
+        raise ValueError(f"Neighbours lie at most {MAX_METRES:,} m away, not {metres:,} m")
     level = cubes.level_of_edge(2 * metres)
     points = sites.select(*POSITION, F.col(value).alias("value"), surface_point().alias("point"))
     points = materialize(points.withColumn("cube", cubes.cube_of("point", level)))
     others = points.drop("cube").toDF(*_OTHER, "other_value", "other")
     candidates = cubes.with_cubes_around(others, "other", F.lit(float(metres)), F.lit(level))
     crowded = sized(candidates.groupBy("cube").count().where(F.col("count") > sparse_candidates).select("cube"))
-    if not crowded.count:
-        return _sparse_medians(points, candidates, metres).withColumnRenamed("value", value)
 
     def share(how: str) -> tuple[DataFrame, DataFrame]:
         return (
@@ -43,17 +56,17 @@ def with_neighbour_median(
             balanced_join(candidates, crowded, ["cube"], how, row_id=_OTHER),
         )
 
-    medians = _sparse_medians(*share("left_anti"), metres).unionByName(_crowded_medians(*share("left_semi"), metres))
+    if crowded.count:
+        in_crowds = _crowded_medians(*share("left_semi"), metres, block_rows)
+        medians = _sparse_medians(*share("left_anti"), metres).unionByName(in_crowds)
+    else:
+        medians = _sparse_medians(points, candidates, metres)
     return medians.withColumnRenamed("value", value)
 
 
-def _is_other_site() -> Column:
-    return (F.col("latitude") != F.col("other_latitude")) | (F.col("longitude") != F.col("other_longitude"))
-
-
 def _sparse_medians(points: DataFrame, candidates: DataFrame, metres: float) -> DataFrame:
     """Every site meets itself, so none is lost. Grouping by the join's key too keeps the pairs out of any shuffle."""
-    neighbour_value = F.when(_is_other_site(), F.col("other_value"))
+    neighbour_value = F.when(F.struct(*POSITION) != F.struct(*_OTHER), F.col("other_value"))
     return (
         points.join(candidates.hint("merge"), "cube")
         .where(is_within("point", "other", metres))
@@ -63,52 +76,79 @@ def _sparse_medians(points: DataFrame, candidates: DataFrame, metres: float) ->
     )
 
 
-def _crowded_medians(points: DataFrame, candidates: DataFrame, metres: float) -> DataFrame:
-    members = _in_value_blocks(candidates)
-    site = Window.partitionBy(*POSITION)
-    found, before, count = F.col("found"), F.col("before"), F.col("neighbour_count")
-    counted = _neighbours_per_block(points, members, metres).withColumns(
-        {"before": F.sum(found).over(site.orderBy("block")) - found, "neighbour_count": F.sum(found).over(site)}
-    )
-    middle_blocks = materialize(counted.where((2 * before <= count) & (2 * (before + found) >= count)))
-    opened = (
-        _members_in_reach(middle_blocks, members, metres)
-        .groupBy(*POSITION, "value", "neighbour_count", "block", "before")
-        .agg(F.sort_array(F.collect_list(F.when(_is_other_site(), F.col("other_value")))).alias("values"))
-    )
-    lower, upper = (F.max(F.get("values", (F.floor(rank / 2) - before).try_cast("int"))) for rank in (count - 1, count))
-    return opened.groupBy(*POSITION, "value", "neighbour_count").agg(((lower + upper) / 2).alias("neighbour_median"))
-
-
-def _in_value_blocks(candidates: DataFrame) -> Sized:
-    """Cut the n candidates of each cube, in order of value, into about √n blocks of √n."""
-    order = ["other_value", *_OTHER]
-    ranked = with_running_total(in_chunks(candidates, ["cube"], order), ["cube"], order, F.lit(1), "rank", "size")
-    return sized(ranked.withColumn("block", F.floor(F.col("rank") / F.ceil(F.sqrt("size")))).drop("rank", "size"))
-
-
-def _neighbours_per_block(points: DataFrame, members: Sized, metres: float) -> DataFrame:
-    """For each site and block in its reach, the number of neighbours ``found`` there."""
-    place = F.array("other_value", *_OTHER)
-    blocks = members.rows.groupBy("cube", "block").agg(
-        cubes.enclosing_ball("other").alias("ball"), F.min(place).alias("first"), F.max(place).alias("last")
+def _crowded_medians(points: DataFrame, candidates: DataFrame, metres: float, block_rows: int) -> DataFrame:
+    ranked = _ranked_in_cube(candidates, ["other_value", *_OTHER])
+    members = materialize(ranked.select("*", "other.*", F.floor(F.col("rank") / block_rows).alias("block")).drop("other"))
+    placed = _ranked_in_cube(points.withColumn("place", cubes.cube_of("point", cubes.FINEST_LEVEL)), ["place", *POSITION])
+    tile_rows = F.least(F.greatest(F.col("size") / _TILES_PER_CUBE, F.lit(SPARSE_CANDIDATES)), F.lit(block_rows))
+    tiled = placed.select("cube", *POSITION, "value", "point.*", F.floor(F.col("rank") / tile_rows).alias("tile"))
+    blocks = members.select("cube", "block").distinct()
+    visits = balanced_join(tiled, blocks, ["cube"], row_id=POSITION, table_id=["block"])
+
+    site, found, count = Window.partitionBy(*POSITION), F.col("found"), F.col("neighbour_count")
+    counted = _searched(visits.withColumns({"low_rank": F.lit(-1), "high_rank": F.lit(-1)}), members, metres)
+    before = F.sum(found).over(site.orderBy("block")) - found
+    middle_blocks = (
+        counted.withColumn("neighbour_count", F.sum(found).over(site))
+        .withColumns({"low_rank": F.floor((count - 1) / 2) - before, "high_rank": F.floor(count / 2) - before})
+        .where("high_rank >= 0 AND low_rank < found")
+        .drop("found", "low", "high")
     )
-    between, radius = chord("point", "ball.centre"), F.col("ball.radius")
-    visits = balanced_join(_spread(points), blocks, ["cube"], row_id=POSITION, table_id=["block"])
-    wholly_in_reach = between + radius <= inner_chord(F.lit(metres))
-    holds_site = F.array("value", *POSITION).between(F.col("first"), F.col("last"))
-    visit = ["cube", "block", *POSITION, "value", "point"]
-    whole = visits.where(wholly_in_reach).select(*visit, (F.col("ball.count") - holds_site.cast("long")).alias("found"))
-    straddling = visits.where(~wholly_in_reach & (between - radius <= metres)).select(*visit)
-    counted = _members_in_reach(straddling, members, metres).groupBy(*visit)
-    return whole.unionByName(counted.agg(F.count_if(_is_other_site()).alias("found")))
-
-
-def _members_in_reach(visits: DataFrame, members: Sized, metres: float) -> DataFrame:
-    pairs = balanced_join(_spread(visits), members, ["cube", "block"], row_id=POSITION)
-    return pairs.where(is_within("point", "other", metres))
-
-
-def _spread(rows: DataFrame) -> DataFrame:
-    """These rows are small but each causes much work, so they must not be coalesced by their size."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *POSITION)
+    picked = _searched(middle_blocks, members, metres).groupBy(*POSITION, "value", "neighbour_count")
+    return picked.agg(((F.max("low") + F.max("high")) / 2).alias("neighbour_median"))
+
+
+def _ranked_in_cube(rows: DataFrame, order: list[str]) -> DataFrame:
+    return with_running_total(in_chunks(rows, ["cube"], order), ["cube"], order, F.lit(1), "rank", "size")
+
+
+def _searched(visits: DataFrame, members: DataFrame, metres: float) -> DataFrame:
+    """Add the number of neighbours ``found`` in the visited block, and their values at ``low_rank`` and ``high_rank``."""
+    visits = materialize(visits)
+    offered = members.join(visits.select(*_TASK).distinct(), ["cube", "block"])
+    # Renaming columns to themselves gives them new identities, without which Spark cannot tell the sides apart.
+    offered = offered.toDF(*offered.columns)
+    schema = StructType([*visits.schema, *columns(found=LONG, low=DOUBLE, high=DOUBLE)])
+    # These groups are small in bytes but heavy in work, so Spark must not coalesce them by size.
+    partitions = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    asking, answering = (side.repartition(partitions, *_TASK).groupBy(*_TASK) for side in (visits, offered))
+    return asking.cogroup(answering).applyInPandas(_block_searcher(metres), schema)
+
+
+def _block_searcher(metres: float) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """The task function. It takes sites a close handful at a time, for whom most members are all in or all out."""
+    diameter = TIGHTEST_RADIUS + FLATTEST_RADIUS
+    reach, axes = diameter * math.sin(metres / diameter), list(AXES)
+
+    def handfuls(points: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
+        if len(rows) <= _HANDFUL:
+            return [rows]
+        along_widest = rows[np.argsort(points[rows, np.ptp(points[rows], axis=0).argmax()])]
+        return [handful for half in np.array_split(along_widest, 2) for handful in handfuls(points, half)]
+
+    def counter(points: np.ndarray, own: np.ndarray, others: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+        """For a handful of sites, a function that counts each one's neighbours among its first so many members."""
+        centre = points.mean(axis=0)
+        points, others = points - centre, others - centre[:, None]
+        radius, away = np.linalg.norm(points, axis=1).max(), np.sqrt(np.einsum("ij,ij->j", others, others))
+        inside, rim = np.flatnonzero(away < reach - radius), np.flatnonzero(abs(away - reach) <= radius)
+        near = 2 * points @ others[:, rim] - away[rim] ** 2 >= (points**2).sum(axis=1)[:, None] - reach**2
+        on_rim, each = np.pad(near, ((0, 0), (1, 0))).cumsum(axis=1, dtype=np.int32), np.arange(len(points))
+        return lambda first: inside.searchsorted(first) + on_rim[each, rim.searchsorted(first)] - (own < first)
+
+    def search(sites: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
+        members = members.sort_values("rank", ignore_index=True).reset_index()
+        own = sites.merge(members, how="left", left_on=POSITION, right_on=_OTHER)["index"].fillna(np.inf).to_numpy()
+        points, others = sites[axes].to_numpy(), np.ascontiguousarray(members[axes].to_numpy().T)
+        ranks = sites[["low_rank", "high_rank"]].to_numpy().T
+        found, places = np.zeros(len(sites), dtype=np.int64), np.zeros(ranks.shape, dtype=np.int64)
+        for rows in handfuls(points, np.arange(len(sites))):
+            count = counter(points[rows], own[rows], others)
+            found[rows] = count(len(members))
+            for bit in reversed(range(len(members).bit_length())):
+                places[:, rows] += (count(places[:, rows] + 2**bit) <= ranks[:, rows]) * 2**bit
+        values = members["other_value"].to_numpy().take(places, mode="clip")
+        low, high = np.where((ranks >= 0) & (ranks < found), values, np.nan)
+        return sites.assign(found=found, low=low, high=high)
+
+    return search
