@@ -6,6 +6,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def run_sql(data_dir: str, query: str) -> pa.Table:
@@ -37,3 +38,17 @@ def _close(a: object, b: object, tolerance: float) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-10, abs_tol=tolerance) or (math.isnan(a) and math.isnan(b))
     return a == b
+
+
+def groups_of(rows: DataFrame, label: str, member: str) -> set[frozenset]:
+    """The sets of members that share a label, whatever the labels are."""
+    return {frozenset(members) for _, members in rows.groupBy(label).agg(F.collect_list(member)).collect()}
+
+
+def assert_ids_are_sound(signals: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """Rows stored ``before`` are unchanged, and all others have a load time and unique, higher ids. Returns those."""
+    highest = 0 if before is None else before.groupBy().max("signal_id").first()[0]
+    old, added = signals.where(signals.signal_id <= highest), signals.where(signals.signal_id > highest)
+    assert_same_rows(old, signals.limit(0) if before is None else before)
+    assert len(set(added.selectExpr("count(*)", "count(DISTINCT signal_id)", "count(created_at)").first())) == 1
+    return added

@@ -41,7 +41,8 @@ def well_regimes(well_feed: DataFrame, regimes: int = 4, attempts: int = 3) -> D
     vectors = shapes.rows.withColumn("features", array_to_vector(F.col("shape")))
 
     def attempt(seed: int) -> KMeansModel:
-        return KMeans(k=regimes, seed=seed, maxIter=50).fit(vectors)
+        # The default solver fails where there are fewer distinct shapes than clusters.
+        return KMeans(k=regimes, seed=seed, maxIter=50, solver="row").fit(vectors)
 
     model = min(side_by_side(well_feed.sparkSession, attempt, range(attempts)), key=lambda m: m.summary.trainingCost)
     trends = [centre @ np.arange(len(centre)) for centre in model.clusterCenters()]

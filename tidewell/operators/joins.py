@@ -43,8 +43,8 @@ def sized(table: DataFrame | Sized, **stats: Column) -> Sized:
         return table
     width = " + ".join(_bytes_of(quoted(field.name), field.dataType) for field in table.schema)
     rows, found = materialize_with(table, _count=F.count("*"), _bytes=F.expr(f"sum({width})"), **stats)
-    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return Sized(rows, found["_count"], (found["_bytes"] or 0) <= limit, {name: found[name] for name in stats})
+    small = (found["_bytes"] or 0) <= _broadcast_limit(table)
+    return Sized(rows, found["_count"], small, {name: found[name] for name in stats})
 
 
 def balanced_join(
@@ -69,7 +69,7 @@ def balanced_join(
     table, on = sized(table), list(on)
     if table.small:
         return rows.join(table.hinted(), on, how)
-    fingerprint = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in on)).alias("_fingerprint")
+    fingerprint = _fingerprint(rows, on)
     splits = _hot_key_splits(rows, table.rows if table_id else None, fingerprint)
     if not splits.count:
         return rows.join(table.rows, on, how)
@@ -79,11 +79,23 @@ def balanced_join(
 
 
 def prefiltered(rows: DataFrame, table: Sized, on: Sequence[str]) -> DataFrame:
-    """Drop rows without a match in ``table`` if that takes no shuffle; otherwise return them all.
+    """Drop nearly all rows without a match in ``table`` if that takes no shuffle; otherwise return them all.
 
-    This saves work ahead of an aggregation whose result is joined with ``table`` anyway.
+    This saves work ahead of an exact join. Only an 8-byte hash of each key is broadcast, however wide the keys are.
     """
-    return rows.join(table.hinted().select(*on), list(on), "left_semi") if table.small else rows
+    if 8 * table.count > _broadcast_limit(rows):
+        return rows
+    fingerprint = _fingerprint(rows, on)
+    wanted = F.broadcast(table.rows.select(fingerprint))
+    return rows.select("*", fingerprint).join(wanted, "_fingerprint", "left_semi").drop("_fingerprint")
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def _fingerprint(rows: DataFrame, on: Sequence[str]) -> Column:
+    return F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in on)).alias("_fingerprint")
 
 
 def _hot_key_splits(rows: DataFrame, table: DataFrame | None, fingerprint: Column) -> Sized:

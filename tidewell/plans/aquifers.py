@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from tidewell.functions.ellipsoid import short_distance
 from tidewell.functions.times import POST_MONSOON_MONTH, PRE_MONSOON_MONTH
-from tidewell.functions.values import bounded_mean
 from tidewell.operators.chains import with_chain_groups
-from tidewell.operators.grid_nodes import with_nodes_in_reach
+from tidewell.operators.grid_nodes import NODE, with_nodes_in_reach
 from tidewell.operators.joins import balanced_join
 from tidewell.operators.neighbour_median import with_neighbour_median
 from tidewell.operators.projection import located, readings
@@ -51,22 +50,18 @@ def well_trends(signals: DataFrame, min_years: int = 4) -> DataFrame:
 def level_surface(signals: DataFrame, nodes_per_degree: int = 8, metres: float = 10_000) -> DataFrame:
     """Per timestamp, the level at each grid node from the readings within ``metres``, weighted by 1 / distance².
 
-    Each site lists the few nodes in its reach by arithmetic, so there is no join, only a sum per node.
+    Each reading lists the few nodes in its reach by arithmetic, so only sums per node are ever shuffled.
     """
-    sites = (
-        readings(signals, GROUNDWATER_LEVEL)
-        .groupBy("timestamp", *POSITION)
-        .agg(F.count("*").alias("count"), bounded_mean(_VALUE).alias("level"))
-    )
-    weight = F.col("count") / F.pow(F.greatest(short_distance("point", "node"), F.lit(1.0)), 2)
-    weighted_mean = F.sum(F.col("weight") * F.col("level")) / F.sum("weight")
+    wells = readings(signals, GROUNDWATER_LEVEL).select("timestamp", *POSITION, _VALUE)
+    distance = F.greatest(short_distance("point", "node"), F.lit(1.0))
+    weighted_mean = F.sum(F.col("weight") * F.col(_VALUE)) / F.sum("weight")
     return (
-        with_nodes_in_reach(sites, nodes_per_degree, metres)
-        .withColumn("weight", weight)
-        .groupBy("timestamp", "node_latitude", "node_longitude")
+        with_nodes_in_reach(wells, nodes_per_degree, metres)
+        .withColumn("weight", 1 / F.pow(distance, 2))
+        .groupBy("timestamp", *NODE)
         .agg(
-            F.sum("count").alias("signal_count"),
-            F.least(F.greatest(weighted_mean, F.min("level")), F.max("level")).alias("estimate"),
+            F.count("*").alias("signal_count"),
+            F.least(F.greatest(weighted_mean, F.min(_VALUE)), F.max(_VALUE)).alias("estimate"),
         )
     )
 

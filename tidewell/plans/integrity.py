@@ -82,9 +82,15 @@ def geometry_check(staged: DataFrame) -> DataFrame:
 
 
 def source_id_collisions(signals: DataFrame) -> DataFrame:
-    """Source ids that name more than one time or position, as unpadded dates and simultaneous buoys cause."""
+    """Source ids that name more than one time or position, as unpadded dates and simultaneous buoys cause.
+
+    Least and greatest values tell cheaply which ids collide. Distinct values are counted for those few only.
+    """
+    named = signals.where(F.col("source_id").isNotNull()).select("signal_id", "source_id", "timestamp", *POSITION)
+    varies = F.expr(" OR ".join(f"min({name}) < max({name})" for name in ("timestamp", *POSITION)))
+    colliding = named.groupBy("source_id").agg(varies.alias("varies")).where("varies")
     return (
-        signals.where(F.col("source_id").isNotNull())
+        balanced_join(named, colliding, ["source_id"], "left_semi", row_id=["signal_id"])
         .groupBy("source_id")
         .agg(
             F.count("*").alias("signal_count"),
@@ -93,7 +99,6 @@ def source_id_collisions(signals: DataFrame) -> DataFrame:
             F.min("timestamp").alias("earliest_signal"),
             F.max("timestamp").alias("latest_signal"),
         )
-        .where("timestamp_count > 1 OR position_count > 1")
     )
 
 

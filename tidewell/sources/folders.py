@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -12,6 +14,11 @@ class Folder:
         self._root = self._hadoop_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def pattern(self) -> str:
+        """The path for Spark's readers, which unlike its writers take brackets and stars as wildcards."""
+        return re.sub(r"([\[\]{}*?])", r"\\\1", self.path)
+
     def create(self) -> None:
         """Make the folder if it is absent."""
         self._files.mkdirs(self._root)

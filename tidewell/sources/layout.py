@@ -17,7 +17,7 @@ ROW_GROUP_BYTES = 32 * 1024 * 1024
 
 _TYPE_BUCKETS = 64
 _AXIS_BITS = 16
-_REGION_BITS = 3
+_REGION_BITS = 5
 _FOLDERS = columns(type_bucket=LONG, year=LONG)
 
 

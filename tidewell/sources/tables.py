@@ -106,7 +106,7 @@ class Table:
     def _location(self, part: Part) -> str:
         if part.kind == "adopt":
             return self.folder.read_text(f"{part.name}/{_LOCATION}")
-        return f"{self.folder.path}/{part.name}"
+        return f"{self.folder.pattern}/{part.name}"
 
 
 class KeyedTable:
