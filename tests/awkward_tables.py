@@ -201,7 +201,7 @@ def _well_feed(rng: random.Random) -> list[dict]:
             "longitude": _mostly(rng, "72", ["-107.9", "200", ""]),
             "monsoon_2019": "800",
         }
-        odd_cells = ["Dry", " DRY ", "dry"] * 8 + NUMBERS + NOT_NUMBERS
+        odd_cells = ["Dry", " DRY ", "dry"] * 8 + ["200.5", "2.05"] + NUMBERS + NOT_NUMBERS
         rows.append({**row, **{name: _mostly(rng, f"{rng.uniform(1, 40):.2f}", odd_cells, odds) for name in SEASONS}})
     return _numbered(rng, "row_no", rows)
 

@@ -89,8 +89,7 @@ def _history(well_feed: DataFrame, pre_monsoon: bool, kept: tuple[str, ...] = ()
     if pre_monsoon not in kinds:
         raise ValueError(f"The well feed has no {'pre' if pre_monsoon else 'post'}-monsoon column")
     target = max(place for place, kind in enumerate(kinds) if kind == pre_monsoon)
-    seasons = well_seasons(well_feed, *kept).where(F.col("place") <= target).drop("season")
-    return seasons.withColumn("is_pre", F.lit(kinds)[F.col("place")]), target
+    return well_seasons(well_feed, *kept).where(F.col("place") <= target).drop("season"), target
 
 
 def _earlier_seasons() -> WindowSpec:

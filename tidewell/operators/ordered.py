@@ -4,7 +4,7 @@ A plain window sends all rows of a key to one task. Here each series is cut into
 window runs per chunk, and only a few rows per chunk meet again to carry results across the cuts.
 
 Rows name their chunk in the column ``CHUNK``, which must never fall along the series. A calendar month will do where
-the data limits the rows per month. ``in_chunks`` cuts any series evenly, whatever its timestamps.
+the data limits the rows per month. ``in_chunks`` cuts any series evenly, whatever its timestamps. Keys hold no nulls.
 """
 
 from collections.abc import Callable, Sequence
@@ -87,7 +87,8 @@ def with_adjacent(
         name: F.coalesce(nearest(value, [*key, CHUNK], [direction(column) for column in order]), F.col(name))
         for name, _, direction in sides
     }
-    return chunked.join(carried, [*key, CHUNK]).withColumns(found).drop(CHUNK)
+    # An inner join would add a null filter to one side only, and Spark would then compute ``chunked`` twice.
+    return chunked.join(carried, [*key, CHUNK], "left").withColumns(found).drop(CHUNK)
 
 
 def over_neighbours(

@@ -12,16 +12,24 @@ from tidewell.operators.ordered import CHUNK, with_adjacent
 from tidewell.schema import POSITION
 from tidewell.sources.inputs import read_table
 
+# No current carries a buoy faster than this many metres per second.
+MAX_SPEED = 3.0
 
-def legs(drifter_feed: DataFrame) -> DataFrame:
-    """Each fix of a buoy with the leg that led to it: its ``start``, ``metres``, ``seconds``, ``speed`` and ``bearing``.
+
+def linked_fixes(drifter_feed: DataFrame, previous: str, following: str | None = None) -> DataFrame:
+    """Each fix of a buoy with the time and position of its ``previous`` fix, and optionally its ``following`` one.
 
     Of several rows for one buoy and time, the first counts. Times are whole minutes, so a month of one buoy is a
-    chunk of bounded size. The leg of a buoy's first fix is null.
+    chunk of bounded size.
     """
     fixes = first_per_key(drifter.fixes(drifter_feed).drop("normalized_value"), ["buoy_id", "timestamp"])
-    by_month = fixes.drop("row_no").withColumn(CHUNK, month_start())
-    linked = with_adjacent(by_month, ["buoy_id"], ["timestamp"], F.struct("timestamp", *POSITION), previous="start")
+    by_month = fixes.withColumn(CHUNK, month_start())
+    return with_adjacent(by_month, ["buoy_id"], ["timestamp"], F.struct("timestamp", *POSITION), previous, following)
+
+
+def legs(drifter_feed: DataFrame) -> DataFrame:
+    """Each fix with the ``start``, ``metres``, ``seconds``, ``speed`` and ``bearing`` of the leg to it, if any."""
+    linked = linked_fixes(drifter_feed, previous="start").drop("row_no")
     return (
         with_distance(linked, ("start.latitude", "start.longitude"), ("latitude", "longitude"), "metres", "bearing")
         .withColumn("seconds", seconds_between("start.timestamp", "timestamp"))
@@ -48,7 +56,7 @@ def drifter_tracks(drifter_feed: DataFrame) -> DataFrame:
     return ends.select("buoy_id", "fix_count", "first_fix", "last_fix", "path_m", "displacement_m", "max_speed")
 
 
-def surface_currents(drifter_feed: DataFrame, max_hours: float = 6, max_speed: float = 3.0) -> DataFrame:
+def surface_currents(drifter_feed: DataFrame, max_hours: float = 6, max_speed: float = MAX_SPEED) -> DataFrame:
     """The mean drift, in metres per second, of the legs that start in each one-degree cell.
 
     Longer legs blur the current and faster ones are position errors, so both are left out.

@@ -12,7 +12,7 @@ _STEPS = f"""(
     SELECT *, lead(latitude) OVER track AS to_latitude, lead(longitude) OVER track AS to_longitude,
         epoch(lead(timestamp) OVER track) - epoch(timestamp) AS duration
     FROM {FIXES} WINDOW track AS (PARTITION BY buoy_id ORDER BY timestamp) QUALIFY duration IS NOT NULL)"""
-_LEGS = f"(SELECT *, metres / duration AS speed FROM {with_geodesic(_STEPS, *_ENDS)})"
+LEGS = f"(SELECT *, metres / duration AS speed FROM {with_geodesic(_STEPS, *_ENDS)})"
 _TRACKS = f"""(
     SELECT buoy_id, count(*) AS fix_count, min(timestamp) AS first_fix, max(timestamp) AS last_fix,
         arg_min(latitude, timestamp) AS latitude, arg_min(longitude, timestamp) AS longitude,
@@ -22,9 +22,9 @@ _TRACKS = f"""(
 DRIFTER_TRACKS = f"""
     SELECT buoy_id, fix_count, first_fix, last_fix, coalesce(travelled, 0) AS path_m, metres AS displacement_m, max_speed
     FROM {with_geodesic(_TRACKS, *_ENDS)}
-    LEFT JOIN (SELECT buoy_id, sum(metres) AS travelled, max(speed) AS max_speed FROM {_LEGS} GROUP BY ALL) USING (buoy_id)"""
+    LEFT JOIN (SELECT buoy_id, sum(metres) AS travelled, max(speed) AS max_speed FROM {LEGS} GROUP BY ALL) USING (buoy_id)"""
 
 SURFACE_CURRENTS = f"""
     SELECT {CELL}, count(*) AS leg_count, avg(speed) AS avg_speed,
         avg(speed * sin(bearing)) AS east_speed, avg(speed * cos(bearing)) AS north_speed
-    FROM {_LEGS} WHERE duration <= 6 * 3600 AND speed <= 3 GROUP BY ALL"""
+    FROM {LEGS} WHERE duration <= 6 * 3600 AND speed <= 3 GROUP BY ALL"""

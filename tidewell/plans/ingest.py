@@ -6,7 +6,7 @@ reuses its registrations and skips the feeds that it has stored; starting a fini
 
 import logging
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from tidewell.feeds import files, station
 from tidewell.feeds.catalog import Feed
 from tidewell.feeds.raw import RawFeeds
-from tidewell.operators.constraints import registered_ids, sized_batch, stored_keys, with_refusal
-from tidewell.operators.joins import Sized, sized
-from tidewell.plans.registry import register
+from tidewell.operators.constraints import first_broken_rule, sized_batch, storage_rules, stored_keys
+from tidewell.operators.joins import sized
+from tidewell.plans.registry import confirmed_ids, register
 from tidewell.schema import LONG, SIGNAL_KEY, TEXT, columns
 from tidewell.session import literal_frame, scratch_path, side_by_side
 from tidewell.sources.inputs import read_table
@@ -106,7 +106,7 @@ def load_one_by_one(
     ids = dict(zip(batches, register(warehouse, [feed.registration for feed in batches], run)))
     labels = {feed: f"{run}-{feed.name}" for feed in batches}
     waiting = [feed for feed in batches if not warehouse.signals.has(labels[feed])]
-    registered, stored = registered_ids(warehouse.registry.read()), stored_signals(warehouse)
+    registered, stored = confirmed_ids(warehouse, ids.values()), stored_signals(warehouse)
 
     def check(feed: Feed) -> CheckedBatch:
         return check_batch(batches[feed].withColumn("dataset_id", F.lit(ids[feed]).cast("long")), registered, stored)
@@ -127,9 +127,10 @@ def load_one_by_one(
         yield load
 
 
-def check_batch(signals: DataFrame, registered: Sized, stored: DataFrame | None) -> CheckedBatch:
-    """Check signals with distinct keys for required columns, lengths, registration and keys in ``stored``."""
-    batch = sized_batch(with_refusal(signals, registered, SIGNAL_KEY), refused=F.count("reason"))
+def check_batch(signals: DataFrame, registered: Collection[int], stored: DataFrame | None) -> CheckedBatch:
+    """Check signals with distinct keys for required columns, lengths, a ``registered`` dataset and stored keys."""
+    rules = {**storage_rules(), "dataset_unregistered": ~F.col("dataset_id").isin(*registered)}
+    batch = sized_batch(signals.withColumn("reason", first_broken_rule(rules)), refused=F.count("reason"))
     valid, refused = batch.rows.where("reason IS NULL"), batch.rows.where("reason IS NOT NULL")
     if stored is None:
         return CheckedBatch(valid, refused, batch.stats["refused"], 0)

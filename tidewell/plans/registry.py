@@ -1,7 +1,7 @@
 """The dataset registry: adding and deleting registrations, and reports on provenance and trust."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import MISSING, astuple, fields
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,6 +48,12 @@ def register(warehouse: Warehouse, registrations: Sequence[Registration], label:
     return [dataset_id for dataset_id, *_ in numbered]
 
 
+def confirmed_ids(warehouse: Warehouse, dataset_ids: Collection[int]) -> list[int]:
+    """Those of a few ids that the registry holds now."""
+    found = warehouse.registry.read().where(F.col("dataset_id").isin(*dataset_ids)).select("dataset_id")
+    return [row.dataset_id for row in found.take(len(dataset_ids))]
+
+
 def register_requests(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """Register a table of requests in the order of ``request_no``, and return the accepted ones with their ids.
 

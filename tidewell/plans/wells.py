@@ -15,12 +15,17 @@ from tidewell.sources.inputs import read_table
 
 
 def well_seasons(well_feed: DataFrame, *kept: str) -> DataFrame:
-    """One row per well and ``season``: its ``place`` in time, the ``level`` if measured, and whether it was ``dry``."""
+    """One row per well and ``season``, with the ``level`` if it was measured and whether the well was ``dry``.
+
+    ``place`` counts the seasons in time order, and ``is_pre`` marks those before the monsoon.
+    """
     seasons = seasons_of(well_feed.columns)
     names = F.lit([season.column for season in seasons]).cast("array<string>")
+    kinds = F.lit([season.is_pre_monsoon for season in seasons]).cast("array<boolean>")
     wells = distinct_wells(well_feed, *kept, season_cells(seasons))
     cells = wells.select("well_id", *kept, F.posexplode("cells").alias("place", "cell"))
-    read = {"season": names[F.col("place")], "level": parse_number("cell"), "dry": is_dry("cell")}
+    place = F.col("place")
+    read = {"season": names[place], "is_pre": kinds[place], "level": parse_number("cell"), "dry": is_dry("cell")}
     return cells.withColumns(read).drop("cell")
 
 

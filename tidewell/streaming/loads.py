@@ -15,7 +15,7 @@ from tidewell.feeds.catalog import FEEDS
 from tidewell.operators.constraints import registered_ids, with_refusal, without_stored_keys
 from tidewell.plans import ingest
 from tidewell.plans.integrity import with_key_status
-from tidewell.plans.registry import register
+from tidewell.plans.registry import confirmed_ids, register
 from tidewell.schema import LONG, NORMALIZED, TEXT, columns
 from tidewell.session import materialize, scratch_path, side_by_side
 from tidewell.sources import csv_folders
@@ -41,7 +41,7 @@ def watch_folder(spark: SparkSession, path: str) -> DataFrame:
 def ingest_files(deliveries: DataFrame, stations: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Load a stream of CSV deliveries into the warehouse. The feeds are registered once, however often it restarts."""
     ids = register(warehouse, [feed.registration for feed in FEEDS], _FILE_STREAM_LABEL)
-    registered, moorings = registered_ids(warehouse.registry.read()), station.moorings(stations)
+    registered, moorings = confirmed_ids(warehouse, ids), station.moorings(stations)
 
     def load(batch: DataFrame, label: str) -> None:
         if warehouse.signals.has(label):
