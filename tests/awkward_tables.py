@@ -25,7 +25,8 @@ WELL_FEED = columns(row_no=LONG, **dict.fromkeys([*WELL_COLUMNS, *SEASONS, "mons
 SCHEMAS = {**INPUT_TABLES, "well_feed": WELL_FEED}
 
 NUMBERS = ["+8.5", ".5", "14.", "007.25", "1.2e1", " 3 ", "-0.35", "0"]
-NOT_NUMBERS = [None, "", " ", "MM", "NA", "5d", "1,5", "0x1p3", "1_000", "NaN", "inf", "1e999", "٣", "7\n", "\t7", "É"]
+NOT_NUMBERS = [None, "", " ", "MM", "NA", "5d", "1,5", "0x1p3", "1_000", "NaN", "inf", "1e999"]
+NOT_NUMBERS += ["٣", "7\n", "\t7", "É"]
 PLACES = [(19.076, 72.8777), (19.1, 72.9), (90.0, 0.0), (89.999, 120.0), (-89.97, 10.0), (0.0, 0.0), (31.6, 179.999)]
 FAR_PLACES = [(31.6, -179.999), (31.6, 180.0), (-19.076, -107.1223), (-19.3, -107.0), (-45.0, -60.0)]
 NO_PLACES = [(95.0, 10.0), (10.0, 200.0), (NAN, 5.0), (5.0, INF)]
@@ -107,9 +108,9 @@ def _signals(rng: random.Random) -> list[dict]:
         for _ in range(40):
             time = CLOCK_CHANGE + timedelta(minutes=5 * rng.randrange(-50, 120), microseconds=_mostly(rng, 0, [1]))
             add(DRIFTER_READING, _near(rng, place, 0.45), time, round(rng.uniform(15, 25), 1))
+    edges = [datetime(2022, 12, 31), datetime(2022, 12, 31, 0, 0, 1), datetime(2020, 1, 1), datetime(1969, 5, 5, 5)]
     for place in PLACES + FAR_PLACES + NO_PLACES + [(-0.0, 0.0)]:
         for kind in (DRIFTER_READING, STATION_READING, "Groundwater_Level", "groundwater_level ", "", "salinité"):
-            edges = [datetime(2022, 12, 31), datetime(2022, 12, 31, 0, 0, 1), datetime(2020, 1, 1), datetime(1969, 5, 5, 5)]
             add(kind, place, rng.choice(edges), 0.1)
     return _numbered(rng, "signal_id", rows)
 
@@ -123,12 +124,13 @@ def _registry() -> list[dict]:
 
 
 def _staged(rng: random.Random, signals: list[dict]) -> list[dict]:
+    point_texts = (" point ( 1  2e0 ) ", "POINT(2 1)", "POINT(1,2)")
     faults = [
         *({name: None} for name in ("source_id", "timestamp", "latitude", "longitude", "feature_type")),
         *({name: "😀" * size} for name in ("source_id", "source_reference") for size in (200, 201)),
         *({"feature_type": "x" * size} for size in (100, 101)),
         *({"latitude": place[0], "longitude": place[1]} for place in NO_PLACES),
-        *({"latitude": 2.0, "longitude": 1.0, "geom": text} for text in (" point ( 1  2e0 ) ", "POINT(2 1)", "POINT(1,2)")),
+        *({"latitude": 2.0, "longitude": 1.0, "geom": text} for text in point_texts),
         {"geom": "POINT(1e999 2)"},
         {"dataset_id": 77},
     ]
@@ -144,6 +146,7 @@ def _staged(rng: random.Random, signals: list[dict]) -> list[dict]:
 
 
 def _drifter_feed(rng: random.Random) -> list[dict]:
+    odd_times = ["30", "1400.0", "2400", "1260", "-30", "-0.5", "MM"]
     rows = []
     for buoy, start in zip(["a", "A", "", None, "pole", "line"], [*PLACES[:2], *PLACES[4:6], PLACES[3], PLACES[-1]]):
         for _ in range(70):
@@ -153,7 +156,7 @@ def _drifter_feed(rng: random.Random) -> list[dict]:
                 "year": _mostly(rng, "2021", ["2021.9", "1", "9999", "0", "20240", "yr", None], 0.08),
                 "month": _mostly(rng, "03", ["1", "11", "2", "13", "1e10"]),
                 "day": _mostly(rng, "14", ["1", "11", "30", "0"]),
-                "time": _mostly(rng, f"{rng.randrange(24):02}30", ["30", "1400.0", "2400", "1260", "-30", "-0.5", "MM"]),
+                "time": _mostly(rng, f"{rng.randrange(24):02}30", odd_times),
                 "latitude": _mostly(rng, str(latitude), ["95", "0.00001", *NUMBERS, *NOT_NUMBERS], 0.1),
                 "longitude": _mostly(rng, str(longitude), ["314.047", "1e7", "MM", None], 0.1),
             }
@@ -163,13 +166,15 @@ def _drifter_feed(rng: random.Random) -> list[dict]:
 
 def _station_feed(rng: random.Random) -> list[dict]:
     spellings = ["%Y-%m-%d %H:%M:%S", "%Y-%m-%dT%H:%MZ", " %Y-%m-%d %H:%M:%S+05:30 ", "%m/%d/%Y %H:%M", "%Y-%m-%d"]
-    broken = [None, "", "2021-02-30", "2021-03-14Z", "2021-03-14 24:00", "2021-03-14 10:00:60", "2021-3-14", "0000-01-01"]
-    broken += ["2021-03-14 10:00:00.5", "2021-03-14 10", "14/03/2021 10:00", "2021-03-14 10:00\n", "2021"]
+    broken = [None, "", "2021-02-30", "2021-03-14Z", "2021-03-14 24:00", "2021-03-14 10:00:60", "2021-3-14"]
+    broken += ["0000-01-01", "2021-03-14 10:00:00.5", "2021-03-14 10", "14/03/2021 10:00", "2021-03-14 10:00\n", "2021"]
+    odd_codes = ["s0", "unknown", None, "L" * 190, "long name"]
     rows = []
     for _ in range(400):
-        time = CLOCK_CHANGE + timedelta(days=_mostly(rng, 0, range(-12, 12), 0.3), minutes=rng.choice([0, 0, 20, 40, 90]))
+        days = _mostly(rng, 0, range(-12, 12), 0.3)
+        time = CLOCK_CHANGE + timedelta(days=days, minutes=rng.choice([0, 0, 20, 40, 90]))
         row = {
-            "station_code": _mostly(rng, rng.choice(["S0", "S1", "S7"]), ["s0", "unknown", None, "L" * 190, "long name"]),
+            "station_code": _mostly(rng, rng.choice(["S0", "S1", "S7"]), odd_codes),
             "timestamp": _mostly(rng, time.strftime(rng.choice(spellings)), broken),
             "water_temp": rng.choice(NUMBERS * 3 + NOT_NUMBERS),
             "wind_speed": rng.choice([" ", "NA", None]),

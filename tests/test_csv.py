@@ -1,4 +1,4 @@
-"""Reading CSV files from a table of contents and from folders. The files, broken ones too, are made up for the tests."""
+"""Reading CSV files from tables and folders. The files, broken ones too, are made up for the tests."""
 
 import csv
 import io

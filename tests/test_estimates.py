@@ -5,7 +5,7 @@ import pytest
 
 from tests.comparing import assert_same_rows, run_sql
 from tidewell.plans import grids, outliers, outliers_sql, profile
-from tidewell.plans.common_sql import MEASURED, READINGS, VALID
+from tidewell.plans.common_sql import CELL, MEASURED, READINGS, VALID
 from tidewell.sources.inputs import read_signals
 
 
@@ -14,9 +14,13 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+def rows_of(data_dir, query):
+    return list(zip(*run_sql(data_dir, query).to_pydict().values()))
+
+
 def test_percentiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
-    exact = run_sql(data_dir, f"SELECT feature_type, year(timestamp), list(normalized_value) FROM {MEASURED} GROUP BY ALL")
-    groups = {(kind, year): np.array(values) for kind, year, values in zip(*exact.to_pydict().values())}
+    exact = f"SELECT feature_type, year(timestamp), list(normalized_value) FROM {MEASURED} GROUP BY ALL"
+    groups = {(kind, year): np.array(values) for kind, year, values in rows_of(data_dir, exact)}
     rows = profile.approx_value_quantiles_job(spark, data_dir).collect()
     assert sorted(row[:3] for row in rows) == sorted((*key, p) for key in groups for p in (5, 25, 50, 75, 95))
     for kind, year, percentile, count, value in rows:
@@ -29,20 +33,20 @@ def test_percentiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
 def test_distinct_sites_are_within_five_percent(spark, data_dir):
     exact = f"""
         SELECT feature_type, period, count(*) AS signals, count(DISTINCT (latitude, longitude)) AS sites
-        FROM (SELECT *, unnest([strftime(timestamp, '%Y-%m'), strftime(timestamp, '%Y'), 'all']) AS period FROM marine_signals)
+        FROM marine_signals, unnest([strftime(timestamp, '%Y-%m'), strftime(timestamp, '%Y'), 'all']) periods(period)
         WHERE {VALID} GROUP BY ALL"""
-    expected = sorted(zip(*run_sql(data_dir, exact).to_pydict().values()))
-    for found, (*key, sites) in zip(sorted(profile.approx_distinct_sites_job(spark, data_dir).collect()), expected, strict=True):
+    estimates = profile.approx_distinct_sites_job(spark, data_dir).collect()
+    for found, (*key, sites) in zip(sorted(estimates), sorted(rows_of(data_dir, exact)), strict=True):
         assert list(found[:3]) == key
         assert found.approx_sites >= 1 and abs(found.approx_sites - sites) <= 0.05 * sites
 
 
 def strata_with_sample(spark, data_dir):
-    rows = run_sql(data_dir, f"SELECT *, floor(latitude) AS north, floor(longitude) AS east FROM {READINGS}").to_pandas()
+    rows = run_sql(data_dir, f"SELECT *, {CELL} FROM {READINGS}").to_pandas()
     drawn = grids.map_sample_job(spark, data_dir).toArrow().to_pandas()
     merged = rows.merge(drawn, how="left", validate="one_to_one")
     assert merged.sample_weight.count() == len(drawn)
-    return [stratum for _, stratum in merged.groupby(["feature_type", "north", "east"])]
+    return [stratum for _, stratum in merged.groupby(["feature_type", "lat_grid", "lon_grid"])]
 
 
 def test_sample_has_the_right_size_and_weight_in_every_stratum(spark, data_dir):

@@ -60,13 +60,15 @@ def test_timestamps_from_parts(spark):
         "2024,3,10,230": datetime(2024, 3, 10, 2, 30),
         "1,1,1,0": datetime(1, 1, 1),
     }
-    impossible = ["2023,2,29,0", "2024,1,1,2400", "2024,1,1,1260", "2024,1,1,-100", "0,1,1,0", "10000,1,1,0", "2024,1,,0"]
+    impossible = ["2023,2,29,0", "2024,1,1,2400", "2024,1,1,1260", "2024,1,1,-100"]
+    impossible += ["0,1,1,0", "10000,1,1,0", "2024,1,,0"]
     check(spark, from_parts, {**cases, **dict.fromkeys(impossible)})
 
 
 def test_timestamps_from_text(spark):
     spellings = ["2024-03-10 02:20:00", " 2024-03-10T02:20 ", "2024-03-10 02:20Z", "2024-03-10T02:20:00-10:00"]
-    broken = ["2024-03-10Z", "2024-02-30", "2024-3-10", "2024-03-10 02", "2024-03-10 02:20:60", "0000-01-01", "now", None]
+    broken = ["2024-03-10Z", "2024-02-30", "2024-3-10", "2024-03-10 02", "2024-03-10 02:20:60"]
+    broken += ["0000-01-01", "now", None]
     cases = dict.fromkeys([*spellings, "03/10/2024 02:20"], datetime(2024, 3, 10, 2, 20))
     check(spark, times.timestamp_from_text, {**cases, "2024-03-10": datetime(2024, 3, 10), **dict.fromkeys(broken)})
 

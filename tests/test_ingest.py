@@ -116,8 +116,9 @@ def test_from_three_files_to_published_analyses_on_the_command_line(spark, tmp_p
     main(["load", warehouse, *sources])
     main(["compact", warehouse])
     main(["analyse", warehouse, output])
+    main(["run", "latest_readings", warehouse, str(tmp_path / "latest")])
 
-    assert "TOTAL: 3 rows" in capsys.readouterr().out
+    assert {"TOTAL: 3 rows", "latest_readings: 2 rows"} <= set(capsys.readouterr().out.splitlines())
     stored = Warehouse(spark, warehouse).signals.read().orderBy("dataset_id")
     assert [(row.source_id, row.geom, row.normalized_value) for row in stored.collect()] == [
         ("DRIFTING_2026315_1400", "POINT(126.02 37.24)", None),

@@ -35,7 +35,8 @@ def test_forecast_beats_no_change_and_never_sees_its_target(wells):
     forecast = well_forecasts.postmonsoon_forecast(wells)
     known = forecast.toPandas().dropna()
     assert len(known) >= 500
-    assert (known.predicted_level - known.actual_level).abs().mean() < 0.5 * (known.pre_level - known.actual_level).abs().mean()
+    errors = known[["predicted_level", "pre_level"]].sub(known.actual_level, axis=0).abs().mean()
+    assert errors.predicted_level < 0.5 * errors.pre_level
     blind = well_forecasts.postmonsoon_forecast(wells.withColumn("postmonsoon_2022", F.lit("7")))
     assert_same_rows(blind.drop("actual_level"), forecast.drop("actual_level"))
 
@@ -54,14 +55,12 @@ def test_forecasts_cover_exactly_their_wells(spark, request, data):
     seasons = f"""
         FROM {WELL_SEASONS} pre JOIN {WELL_SEASONS} post USING (well_id)
         WHERE pre.label = 'premonsoon_2022' AND post.label = 'postmonsoon_2022'"""
-    assert_same_rows(
-        well_forecasts.postmonsoon_forecast_job(spark, data_dir).where("abs(predicted_level) < 1000").drop("predicted_level"),
-        run_sql(data_dir, f"SELECT well_id, pre.level pre_level, post.level actual_level {seasons} AND pre.level NOTNULL"),
-    )
-    assert_same_rows(
-        well_forecasts.dry_well_risk_job(spark, data_dir).where("dry_probability BETWEEN 0 AND 1").drop("dry_probability"),
-        run_sql(data_dir, f"SELECT well_id, if(pre.dry OR pre.level NOTNULL, pre.dry, NULL) AS was_dry {seasons}"),
-    )
+    forecast = well_forecasts.postmonsoon_forecast_job(spark, data_dir).where("abs(predicted_level) < 1000")
+    levels = f"SELECT well_id, pre.level AS pre_level, post.level AS actual_level {seasons} AND pre.level NOTNULL"
+    assert_same_rows(forecast.drop("predicted_level"), run_sql(data_dir, levels))
+    risk = well_forecasts.dry_well_risk_job(spark, data_dir).where("dry_probability BETWEEN 0 AND 1")
+    outcomes = f"SELECT well_id, if(pre.dry OR pre.level NOTNULL, pre.dry, NULL) AS was_dry {seasons}"
+    assert_same_rows(risk.drop("dry_probability"), run_sql(data_dir, outcomes))
 
 
 def test_regimes_are_tight_clusters_around_their_mean_shapes(spark, sample_dir):
@@ -115,7 +114,8 @@ def test_index_of_unconnected_campaigns_by_either_solver(spark, direct_timestamp
     )
     readings.normalized_value += np.random.default_rng(0).normal(size=len(visits))
     found = groundwater_index.groundwater_index(well_signals(spark, readings), direct_timestamps)
-    np.testing.assert_allclose(found.orderBy("timestamp").toPandas().index_level, brute_force_index(readings), atol=1e-8)
+    levels = found.orderBy("timestamp").toPandas().index_level
+    np.testing.assert_allclose(levels, brute_force_index(readings), atol=1e-8)
 
 
 def test_scores_single_out_faults_that_look_ordinary_in_the_whole_table(spark, sample_dir):

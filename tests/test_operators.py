@@ -34,7 +34,7 @@ def test_join_spreads_a_key_that_is_hot_on_both_sides(skewed, nothing_is_small):
     table = skewed.selectExpr("key", "id AS other")
     joined = balanced_join(skewed, table, ["key"], row_id=["id"], table_id=["other"])
     assert_same_rows(joined, skewed.join(table, "key"))
-    sizes = [row["count"] for row in joined.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    sizes = [size for _, size in joined.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
     assert max(sizes) < sum(sizes) / 4
 
 
@@ -66,9 +66,10 @@ def test_chunked_windows_equal_plain_windows(skewed, many_partitions):
     assert chunked.where("key = 0").select(ordered.CHUNK).distinct().count() >= 4
     series = Window.partitionBy("key").orderBy("id")
     earlier, later = series.rowsBetween(Window.unboundedPreceding, -1), series.rowsBetween(1, Window.unboundedFollowing)
+    plain = {"before": F.last(value, True).over(earlier), "after": F.first(value, True).over(later)}
     assert_same_rows(
         ordered.with_adjacent(chunked, ["key"], ["id"], value, "before", "after").select("id", "before", "after"),
-        rows.select("id", F.last(value, True).over(earlier).alias("before"), F.first(value, True).over(later).alias("after")),
+        rows.withColumns(plain).select("id", "before", "after"),
     )
     assert_same_rows(
         ordered.with_running_total(chunked, ["key"], ["id"], F.col("id"), "before").select("id", "before"),

@@ -33,7 +33,9 @@ def test_the_sample_is_cut_down_before_its_shuffle(plan_of):
     assert re.search(r"row_number\(\), 20, Partial", plan_of(grids.map_sample_job))
 
 
-@pytest.mark.parametrize("job", [standard.region_period_job, search.batch_region_search_job, drifters.surface_currents_job])
+@pytest.mark.parametrize(
+    "job", [standard.region_period_job, search.batch_region_search_job, drifters.surface_currents_job]
+)
 def test_distances_stay_in_code_that_the_jvm_will_compile(plan_of, job):
     plan = plan_of(job, "codegen")
     assert not re.search("EvalPython|CartesianProduct|NestedLoopJoin", plan)

@@ -64,11 +64,9 @@ def _compare(spark: SparkSession, name: str, data_dir: str) -> int:
 def comparisons(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict[tuple, Future]]:
     """Jobs on small tables mostly wait for Spark to plan them, so all selected cases are started a few at a time."""
     cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    folders = {(case["name"], case["data"]): request.getfixturevalue(case["data"]) for case in cases}
     with ThreadPoolExecutor(4) as pool:
-        yield {
-            (case["name"], case["data"]): pool.submit(_compare, spark, case["name"], request.getfixturevalue(case["data"]))
-            for case in cases
-        }
+        yield {(name, data): pool.submit(_compare, spark, name, folder) for (name, data), folder in folders.items()}
         pool.shutdown(cancel_futures=True)
 
 
@@ -85,7 +83,9 @@ def test_results_hold_without_broadcasts_and_across_many_chunks(spark, awkward_d
         assert all(pool.map(lambda name: _compare(spark, name, awkward_dir), SKEW_SENSITIVE))
 
 
-@pytest.mark.parametrize("other", [{"a": [1.0]}, {"a": [1.0, 2.1]}, {"a": [1, 2]}, {"b": [1.0, 2.0]}, {"a": [1.0, None]}])
+@pytest.mark.parametrize(
+    "other", [{"a": [1.0]}, {"a": [1.0, 2.1]}, {"a": [1, 2]}, {"b": [1.0, 2.0]}, {"a": [1.0, None]}]
+)
 def test_the_comparison_notices_differences(other):
     with pytest.raises(AssertionError):
         assert_same_rows(pa.table({"a": [1.0, 2.0]}), pa.table(other))

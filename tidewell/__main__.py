@@ -1,11 +1,14 @@
 """The command line, for ``python -m tidewell`` and for ``spark-submit``."""
 
 import argparse
+import importlib
 import logging
-from collections.abc import Sequence
+import pkgutil
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+import tidewell
 from tidewell.feeds.catalog import FEEDS
 from tidewell.plans import ingest, publishing, standard
 from tidewell.schema import INPUT_TABLES
@@ -37,11 +40,23 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> dict[str, int]:
     return publishing.export_to_database(warehouse.signals.read(), warehouse.registry.read(), Database(options.url))
 
 
+def _run(spark: SparkSession, options: argparse.Namespace) -> dict[str, int]:
+    jobs()[options.job](spark, options.data_dir).write.parquet(options.output)
+    return {options.job: spark.read.parquet(options.output).count()}
+
+
+def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every ``<name>_job`` function of the library, by its name."""
+    modules = (importlib.import_module(found.name) for found in pkgutil.walk_packages(tidewell.__path__, "tidewell."))
+    members = (member for module in modules for member in vars(module).items())
+    return {name.removesuffix("_job"): job for name, job in members if name.endswith("_job")}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tidewell", description="Load and analyse located sensor observations.")
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, action: object, summary: str) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable, summary: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=summary, description=summary)
         added.add_argument("warehouse", help="the warehouse's folder")
         added.set_defaults(action=action)
@@ -50,7 +65,7 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", _load, "Load CSV files into the warehouse.")
     for feed in FEEDS:
         load.add_argument(f"--{feed.name.replace('_', '-')}", metavar="PATH", help="a CSV file or a folder of them")
-    load.add_argument("--stations", metavar="PATH", help="a Parquet table of stations; their files lie in PATH/<code>/")
+    load.add_argument("--stations", metavar="PATH", help="stations as Parquet; files lie in folders named by code")
     load.add_argument("--run", help="a name for this run; give it again to resume the run")
     load.add_argument("--strict", action="store_true", help="fail if any signal is already stored")
     analyse = command("analyse", _analyse, "Publish the nine standard analyses.")
@@ -58,6 +73,14 @@ def _parser() -> argparse.ArgumentParser:
     command("compact", _compact, "Rewrite the signal table in one piece, sorted for selective reading.")
     export = command("export", _export, "Copy the registry and signals into a relational database.")
     export.add_argument("url", help="the database's JDBC URL")
+
+    listing = "\n".join(f"  {name:28}{job.__doc__}" for name, job in sorted(jobs().items()))
+    run = commands.add_parser("run", help="Run any one job.", epilog=f"jobs:\n{listing}")
+    run.formatter_class = argparse.RawDescriptionHelpFormatter
+    run.add_argument("job", choices=jobs(), metavar="job", help="one of the jobs below")
+    run.add_argument("data_dir", help="a folder of input tables or, for analyses of stored signals, a warehouse")
+    run.add_argument("output", help="a new folder for the result, as Parquet")
+    run.set_defaults(action=_run)
     return parser
 
 

@@ -50,6 +50,7 @@ class Feed:
         return rows.withColumns(constants).select(*NORMALIZED.names)
 
 
+# The names, confidence scores and provenance under which each feed's signals are stored.
 DRIFTER = Feed(
     name="drifting_buoy",
     dataset_id=1,

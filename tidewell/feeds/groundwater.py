@@ -57,8 +57,8 @@ def season_cells(seasons: Sequence[Season]) -> Column:
 
 def distinct_wells(raw: DataFrame, *kept: Column | str) -> DataFrame:
     """The ``well_id`` and ``kept`` columns of the first row of every named well."""
-    named = raw.where(is_present("well_id")).select("well_id", "row_no", F.struct(*kept).alias("kept"))
-    return first_per_key(named, ["well_id"]).select("well_id", "kept.*")
+    named = raw.where(is_present("well_id")).select("well_id", "row_no", *kept)
+    return first_per_key(named, ["well_id"]).drop("row_no")
 
 
 def parse(raw: DataFrame, *kept: Column | str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from tidewell.functions.ellipsoid import AXES, ECCENTRICITY_SQUARED, chord, surface_point
 from tidewell.operators import cubes
 from tidewell.operators.grid_nodes import NODE, with_nodes_in_reach
-from tidewell.operators.projection import readings
+from tidewell.operators.projection import readings, spread
 from tidewell.schema import DOUBLE, GROUNDWATER_LEVEL, columns
 from tidewell.session import materialize_with
 from tidewell.sources.inputs import read_signals
@@ -40,7 +40,7 @@ def kriged_level_surface(signals: DataFrame, nodes_per_degree: int = 8, metres:
 
     The variogram is learned from all dates together, and its three numbers are given with every row.
     """
-    blocks, overall = materialize_with(level_blocks(signals), variance=F.var_pop("level"))
+    blocks, overall = materialize_with(spread(level_blocks(signals), "block"), variance=F.var_pop("level"))
     variogram = fit_variogram(empirical_variogram(blocks, 2 * metres), overall["variance"] or 0.0)
     learned = {name: F.lit(value) for name, value in asdict(variogram).items()}
     return krige(blocks, variogram, nodes_per_degree, metres).withColumns(learned)

@@ -20,13 +20,15 @@ def well_shapes(well_feed: DataFrame) -> DataFrame:
     wells = distinct_wells(well_feed, season_cells(seasons_of(well_feed.columns)))
     parsed = fence(wells.select("well_id", F.transform("cells", parse_number).alias("levels")))
     complete = parsed.where(~F.exists("levels", F.isnull) & (F.array_min("levels") < F.array_max("levels")))
+    # Levels are first scaled to at most 1, so that no absurd reading can overflow.
     return (
-        complete.withColumn("avg_level", _mean(F.col("levels")))
-        .withColumn("span", F.array_max("levels") - F.array_min("levels"))
-        .withColumn("centred", F.transform("levels", lambda level: (level - F.col("avg_level")) / F.col("span")))
-        .withColumn("deviation", F.sqrt(_mean(F.transform("centred", lambda level: level * level))))
+        complete.withColumn("scale", F.greatest(F.array_max("levels"), -F.array_min("levels")))
+        .withColumn("levels", F.expr("transform(levels, level -> level / scale)"))
+        .withColumn("mean", _mean(F.col("levels")))
+        .withColumn("levels", F.expr("transform(levels, level -> level - mean)"))
+        .withColumn("deviation", F.sqrt(_mean(F.expr("transform(levels, level -> level * level)"))))
         .transform(fence)
-        .select("well_id", "avg_level", F.transform("centred", lambda level: level / F.col("deviation")).alias("shape"))
+        .selectExpr("well_id", "mean * scale AS avg_level", "transform(levels, level -> level / deviation) AS shape")
     )
 
 
@@ -37,7 +39,7 @@ def well_regimes(well_feed: DataFrame, regimes: int = 4, attempts: int = 3) -> D
     """
     shapes = sized(well_shapes(well_feed))
     if not shapes.count:
-        return shapes.rows.selectExpr("well_id", "avg_level", "bigint(null) AS regime", "double(null) AS centre_distance")
+        return shapes.rows.selectExpr("well_id", "avg_level", "0L AS regime", "0D AS centre_distance")
     vectors = shapes.rows.withColumn("features", array_to_vector(F.col("shape")))
 
     def attempt(seed: int) -> KMeansModel:

@@ -1,12 +1,12 @@
 """Keeping one row per key, chosen by input order."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from tidewell.operators.projection import quoted
+from tidewell.schema import DOUBLE, LONG, TIME
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: str = "row_no", count_as: str | None = None) -> DataFrame:
@@ -15,26 +15,24 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: str = "row_no", co
     ``order`` must be unique within a key. ``count_as`` names an optional column for the key's number of rows.
     This is an aggregation, so a key with millions of copies sends one row per task into the shuffle.
     """
-    return _one_per_key(rows, key, order, count_as, F.min, F.min_by)
+    return _one_per_key(rows, key, order, count_as, "min_by")
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: str = "row_no") -> DataFrame:
     """Like ``first_per_key``, for the row with the highest ``order``."""
-    return _one_per_key(rows, key, order, None, F.max, F.max_by)
+    return _one_per_key(rows, key, order, None, "max_by")
 
 
-def _one_per_key(
-    rows: DataFrame,
-    key: Sequence[str],
-    order: str,
-    count_as: str | None,
-    extreme: Callable[[str], Column],
-    value_at_extreme: Callable[[str, str], Column],
-) -> DataFrame:
+def _one_per_key(rows: DataFrame, key: Sequence[str], order: str, count_as: str | None, pick: str) -> DataFrame:
     # Grouping turns -0.0 into 0.0, so the numbers of a key are taken from the chosen row like any other value.
-    copied = [name for name in key if not isinstance(rows.schema[name].dataType, DoubleType)]
-    groups = [F.col(name) if name in copied else F.col(name).alias(f"_key_{name}") for name in key]
-    picked = [value_at_extreme(quoted(name), order).alias(name) for name in rows.columns if name not in (*copied, order)]
+    types = {field.name: field.dataType for field in rows.schema}
+    taken = [name for name in rows.columns if name not in key or types[name] == DOUBLE]
+    groups = rows.groupBy(*(F.col(name).alias(f"_key_{name}") if name in taken else name for name in key))
     counted = [F.count("*").alias(count_as)] if count_as else []
-    chosen = rows.groupBy(*groups).agg(extreme(order).alias(order), *picked, *counted)
+    if all(types[name] in (LONG, DOUBLE, TIME) for name in taken):
+        # Picked one by one, values of a fixed width let Spark aggregate in a hash table instead of sorting.
+        chosen = groups.agg(*(F.expr(f"{pick}({quoted(name)}, {order}) AS {quoted(name)}") for name in taken), *counted)
+    else:
+        row = F.expr(f"{pick}(struct({', '.join(map(quoted, taken))}), {order}) AS _row")
+        chosen = groups.agg(row, *counted).select("*", "_row.*")
     return chosen.select(*map(quoted, rows.columns), *([count_as] if count_as else []))

@@ -1,6 +1,6 @@
 """Distances and bearings on the WGS84 ellipsoid, at any range, in generated JVM code.
 
-A geodesic maps to a great circle on an auxiliary sphere (T. Vincenty, Survey Review 23, 1975). The longitude
+A geodesic maps to a great circle on an auxiliary sphere (T. Vincenty, 1975). The longitude
 difference on that sphere is found with three Newton steps, and what they leave over is taken out to second order.
 The result is right to a tenth of a millimetre up to 19,900 km, and to 30 m for nearly opposite points.
 

@@ -60,10 +60,12 @@ def nearest_candidates(
 def _settled_cubes(origins: DataFrame, targets: DataFrame, k: int) -> tuple[DataFrame, list[int]]:
     """The pairs of origin and target cube that are left to compare, and the levels at which they settled."""
     settled, levels, parents, parent_level = [], [], None, 0
+    open_origins, open_targets = origins, targets
     for level in LEVELS:
-        origin_cubes = cubes.occupied_cubes(origins, "_from", level, parent_level, "origin")
-        target_cubes = cubes.occupied_cubes(targets, "_to", level, parent_level, "target")
+        origin_cubes = cubes.occupied_cubes(open_origins, "_from", level, parent_level, "origin")
+        target_cubes = cubes.occupied_cubes(open_targets, "_to", level, parent_level, "target")
         if parents is None:
+            # Fewer than 200 cubes of the first level touch the Earth's surface, whatever the data.
             pairs = origin_cubes.join(target_cubes, F.col("origin_parent") == F.col("target_parent"))
         else:
             pairs = origin_cubes.join(parents, "origin_parent").join(target_cubes, "target_parent")
@@ -73,11 +75,11 @@ def _settled_cubes(origins: DataFrame, targets: DataFrame, k: int) -> tuple[Data
             levels.append(level)
         if not step.stats["open"]:
             break
-        parents = step.hinted().where("NOT settled").selectExpr("origin_cube origin_parent", "target_cube target_parent")
-        parent_level = level
+        still_open, parent_level = step.hinted().where("NOT settled"), level
+        parents = still_open.selectExpr("origin_cube AS origin_parent", "target_cube AS target_parent")
         if step.small:
-            origins = origins.join(parents, cubes.cube_of("_from", level) == F.col("origin_parent"), "left_semi")
-            targets = targets.join(parents, cubes.cube_of("_to", level) == F.col("target_parent"), "left_semi")
+            open_origins = origins.join(parents, cubes.cube_of("_from", level) == F.col("origin_parent"), "left_semi")
+            open_targets = targets.join(parents, cubes.cube_of("_to", level) == F.col("target_parent"), "left_semi")
     return reduce(DataFrame.unionByName, settled), levels
 
 

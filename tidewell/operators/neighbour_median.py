@@ -19,6 +19,7 @@ from tidewell.functions.ellipsoid import AXES, FLATTEST_RADIUS, TIGHTEST_RADIUS,
 from tidewell.operators import cubes
 from tidewell.operators.joins import balanced_join, sized
 from tidewell.operators.ordered import in_chunks, with_running_total
+from tidewell.operators.projection import spread
 from tidewell.schema import DOUBLE, LONG, POSITION, columns
 from tidewell.session import materialize
 
@@ -35,7 +36,11 @@ _HANDFUL = 64
 
 
 def with_neighbour_median(
-    sites: DataFrame, value: str, metres: float, sparse_candidates: int = SPARSE_CANDIDATES, block_rows: int = BLOCK_ROWS
+    sites: DataFrame,
+    value: str,
+    metres: float,
+    sparse_candidates: int = SPARSE_CANDIDATES,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """For distinct valid positions with a ``value``, add ``neighbour_count`` and ``neighbour_median``.
 
@@ -78,8 +83,11 @@ def _sparse_medians(points: DataFrame, candidates: DataFrame, metres: float) ->
 
 def _crowded_medians(points: DataFrame, candidates: DataFrame, metres: float, block_rows: int) -> DataFrame:
     ranked = _ranked_in_cube(candidates, ["other_value", *_OTHER])
-    members = materialize(ranked.select("*", "other.*", F.floor(F.col("rank") / block_rows).alias("block")).drop("other"))
-    placed = _ranked_in_cube(points.withColumn("place", cubes.cube_of("point", cubes.FINEST_LEVEL)), ["place", *POSITION])
+    block = F.floor(F.col("rank") / block_rows).alias("block")
+    members = materialize(ranked.select("cube", block, "rank", *_OTHER, "other_value", "other.*"))
+
+    place = cubes.cube_of("point", cubes.FINEST_LEVEL)
+    placed = _ranked_in_cube(points.withColumn("place", place), ["place", *POSITION])
     tile_rows = F.least(F.greatest(F.col("size") / _TILES_PER_CUBE, F.lit(SPARSE_CANDIDATES)), F.lit(block_rows))
     tiled = placed.select("cube", *POSITION, "value", "point.*", F.floor(F.col("rank") / tile_rows).alias("tile"))
     blocks = members.select("cube", "block").distinct()
@@ -103,15 +111,13 @@ def _ranked_in_cube(rows: DataFrame, order: list[str]) -> DataFrame:
 
 
 def _searched(visits: DataFrame, members: DataFrame, metres: float) -> DataFrame:
-    """Add the number of neighbours ``found`` in the visited block, and their values at ``low_rank`` and ``high_rank``."""
+    """Add how many neighbours are ``found`` in the block, and their values at ``low_rank`` and ``high_rank``."""
     visits = materialize(visits)
     offered = members.join(visits.select(*_TASK).distinct(), ["cube", "block"])
     # Renaming columns to themselves gives them new identities, without which Spark cannot tell the sides apart.
     offered = offered.toDF(*offered.columns)
     schema = StructType([*visits.schema, *columns(found=LONG, low=DOUBLE, high=DOUBLE)])
-    # These groups are small in bytes but heavy in work, so Spark must not coalesce them by size.
-    partitions = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    asking, answering = (side.repartition(partitions, *_TASK).groupBy(*_TASK) for side in (visits, offered))
+    asking, answering = (spread(side, *_TASK).groupBy(*_TASK) for side in (visits, offered))
     return asking.cogroup(answering).applyInPandas(_block_searcher(metres), schema)
 
 

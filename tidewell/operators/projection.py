@@ -1,4 +1,4 @@
-"""Row filters that most analyses share, and helpers for projections."""
+"""Row filters that most analyses share, and helpers that shape a plan."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +44,11 @@ def fence(rows: DataFrame, *names: str) -> DataFrame:
     return rows.selectExpr(*others, f"inline(array(struct({', '.join(map(quoted, names))})))")
 
 
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal rows that are small in bytes but heavy in work over all partitions. Spark would coalesce them by size."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
 def quoted(name: str) -> str:
     """A column name that may hold dots or brackets, in a form that Spark takes literally."""
     return "`" + name.replace("`", "``") + "`"

@@ -74,7 +74,7 @@ def well_neighbour_check(signals: DataFrame, metres: float = 500) -> DataFrame:
 
 
 def well_fields(signals: DataFrame, metres: float = 500) -> DataFrame:
-    """Group sites into fields that steps of at most ``metres`` connect. A field is named by its lowest ``signal_id``."""
+    """Group sites into fields that steps of at most ``metres`` connect, each named by its lowest signal id."""
     sites = located(signals, GROUNDWATER_LEVEL).groupBy(*POSITION).agg(F.min("signal_id").alias("first_id"))
     members = with_chain_groups(sites, metres, ["first_id"])
     fields = members.groupBy("group").agg(F.min("first_id").alias("field_id"), F.count("*").alias("field_sites"))

@@ -21,7 +21,8 @@ MONSOON_RECHARGE = f"""
     WHERE pre.season = 'pre' AND post.season = 'post'"""
 
 WELL_TRENDS = f"""
-    SELECT latitude, longitude, season, count(*) AS year_count, avg(level) AS avg_level, regr_slope(level, year) AS slope
+    SELECT latitude, longitude, season, count(*) AS year_count, avg(level) AS avg_level,
+        regr_slope(level, year) AS slope
     FROM {_LEVELS} GROUP BY ALL HAVING count(*) >= 4"""
 
 LEVEL_SURFACE = f"""
@@ -39,7 +40,8 @@ LEVEL_SURFACE = f"""
     WHERE metres <= 10000 GROUP BY ALL"""
 
 WELL_NEIGHBOUR_CHECK = f"""
-    WITH sites AS MATERIALIZED (SELECT latitude, longitude, avg(normalized_value) AS own FROM {WELL_READINGS} GROUP BY ALL),
+    WITH sites AS MATERIALIZED (
+        SELECT latitude, longitude, avg(normalized_value) AS own FROM {WELL_READINGS} GROUP BY ALL),
     around AS (
         SELECT latitude, longitude, count(*) AS found, median(other) AS neighbour_median FROM {_NEIGHBOURS}
         WHERE latitude <> other_latitude OR longitude <> other_longitude GROUP BY ALL)

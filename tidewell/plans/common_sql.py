@@ -1,8 +1,10 @@
 """Pieces of DuckDB SQL that the ``*_sql`` modules share.
 
-The SQL says what each job returns in the plainest way, by brute force where need be. It shares no code with the jobs.
+The SQL says what each job returns in the plainest way, by brute force where need be. It shares no logic with the jobs.
 """
 
+from tidewell.functions.text import MISSING_MARKERS
+
 KEY = "source_id, timestamp, latitude, longitude, feature_type"
 NORMALIZED = (
     "source_id, timestamp, latitude, longitude, geom, feature_type, normalized_value, source_reference, dataset_id,"
@@ -31,8 +33,7 @@ def number(text: str) -> str:
 
 def present(text: str) -> str:
     """Text, or null for a missing marker."""
-    markers = r"|#N/A( N/A)?|#?NA|<NA>|N/A|n/a|-?1\.#(IND|QNAN)|-?(NaN|nan)|NULL|null|None"
-    return f"CASE WHEN NOT regexp_full_match({text}, '{markers}') THEN {text} END"
+    return f"CASE WHEN {text} NOT IN {MISSING_MARKERS} THEN {text} END"
 
 
 def rounded(value: str, places: int = 3) -> str:
@@ -55,12 +56,13 @@ def with_geodesic(rows: str, lat1: str, lon1: str, lat2: str, lon2: str) -> str:
 
     def arc(omega: str) -> str:
         east, north = f"(_c2 * sin({omega}))", f"(_c1 * _s2 - _s1 * _c2 * cos({omega}))"
-        circle = f"{{e: {east}, n: {north}, s: sqrt({east} ** 2 + {north} ** 2), c: _s1 * _s2 + _c1 * _c2 * cos({omega})}}"
-        return f"""[{circle}]
+        sine, cosine = f"sqrt({east} ** 2 + {north} ** 2)", f"_s1 * _s2 + _c1 * _c2 * cos({omega})"
+        return f"""[{{e: {east}, n: {north}, s: {sine}, c: {cosine}}}]
             .apply(lambda v: struct_insert(v, g := atan2(v.s, v.c), a := _c1 * v.e / greatest(v.s, 1e-12)))
             .apply(lambda v: struct_insert(v, t := greatest(1 - v.a * v.a, 1e-30)))
             .apply(lambda v: struct_insert(v,
-                m := least(1, greatest(-1, v.c - 2 * _s1 * _s2 / v.t)), k := {f} / 16 * v.t * (4 + {f} * (4 - 3 * v.t))))"""
+                m := least(1, greatest(-1, v.c - 2 * _s1 * _s2 / v.t)),
+                k := {f} / 16 * v.t * (4 + {f} * (4 - 3 * v.t))))"""
 
     middle = "((span[1] + span[2]) / 2)"
     wanted = f"_l + (1 - v.k) * {f} * v.a * (v.g + v.k * v.s * (v.m + v.k * v.c * (2 * v.m * v.m - 1)))"

@@ -20,9 +20,11 @@ _TRACKS = f"""(
     FROM {FIXES} GROUP BY buoy_id)"""
 
 DRIFTER_TRACKS = f"""
-    SELECT buoy_id, fix_count, first_fix, last_fix, coalesce(travelled, 0) AS path_m, metres AS displacement_m, max_speed
+    SELECT buoy_id, fix_count, first_fix, last_fix, coalesce(travelled, 0) AS path_m, metres AS displacement_m,
+        max_speed
     FROM {with_geodesic(_TRACKS, *_ENDS)}
-    LEFT JOIN (SELECT buoy_id, sum(metres) AS travelled, max(speed) AS max_speed FROM {LEGS} GROUP BY ALL) USING (buoy_id)"""
+    LEFT JOIN (SELECT buoy_id, sum(metres) AS travelled, max(speed) AS max_speed FROM {LEGS} GROUP BY ALL)
+        USING (buoy_id)"""
 
 SURFACE_CURRENTS = f"""
     SELECT {CELL}, count(*) AS leg_count, avg(speed) AS avg_speed,

@@ -57,6 +57,7 @@ WELL_POSITION_CONFLICTS = f"""
 DROP_EMPTY_COLUMNS = f"""
     SELECT column_name, count({present("cell")}) AS present_count, present_count > 0 AS kept
     FROM (
-        UNPIVOT (SELECT coalesce(COLUMNS(*)::VARCHAR, '') FROM (FROM station_feed UNION ALL BY NAME SELECT NULL AS row_no))
+        UNPIVOT (SELECT coalesce(COLUMNS(*)::VARCHAR, '')
+            FROM (FROM station_feed UNION ALL BY NAME SELECT NULL AS row_no))
         ON COLUMNS(*) INTO NAME column_name VALUE cell)
     GROUP BY column_name"""

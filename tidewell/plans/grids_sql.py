@@ -10,7 +10,8 @@ GRID_PYRAMID = f"""
 
 GRID_YEARLY_CHANGE = f"""
     WITH years AS (
-        SELECT {CELL}, feature_type, year(timestamp) AS year, count(*) AS reading_count, avg(normalized_value) AS avg_value
+        SELECT {CELL}, feature_type, year(timestamp) AS year, count(*) AS reading_count,
+            avg(normalized_value) AS avg_value
         FROM {READINGS} GROUP BY ALL)
     SELECT years.*, years.avg_value - earlier.avg_value AS yearly_change
     FROM years
@@ -34,7 +35,8 @@ GRID_HOTSPOTS = f"""
 
 DENSE_REGIONS = f"""
     WITH RECURSIVE cells AS (
-        SELECT floor(latitude * 4)::BIGINT AS lat_grid, floor(if(longitude = 180, -180, longitude) * 4)::BIGINT AS lon_grid,
+        SELECT floor(latitude * 4)::BIGINT AS lat_grid,
+            floor(if(longitude = 180, -180, longitude) * 4)::BIGINT AS lon_grid,
             count(*) AS signal_count, min(signal_id) AS id
         FROM {READINGS} GROUP BY ALL HAVING count(*) >= 20),
     touching AS (

@@ -18,7 +18,8 @@ def _buoy_records(feed: str) -> str:
 
 
 _WELL_CELLS = f"""(
-    SELECT *, [file_id, record_no, column_no] AS row_no, season_time AS timestamp, season_label AS label, raw_value AS cell
+    SELECT *, [file_id, record_no, column_no] AS row_no, season_time AS timestamp, season_label AS label,
+        raw_value AS cell
     FROM ({feeds.READ_WELL_FILES}) JOIN loadable USING (file_id))"""
 
 _FILE_SIGNALS = _storable(
@@ -31,7 +32,8 @@ SIGNALS_OF_FEEDS = _storable(feeds.NORMALIZE_DRIFTING, feeds.NORMALIZE_STATION,
 
 SIGNALS_OF_FILES = f"""
     WITH loadable AS (
-        SELECT file_id, station_code FROM ({feeds.FILE_HEADER_CHECK}) JOIN feed_files USING (file_id) WHERE status = 'ok')
+        SELECT file_id, station_code FROM ({feeds.FILE_HEADER_CHECK}) JOIN feed_files USING (file_id)
+        WHERE status = 'ok')
     {_FILE_SIGNALS}"""
 
 LOAD_SUMMARY = f"""

@@ -9,9 +9,11 @@ DEDUPE_FIRST = f"""
 UNIQUE_KEY_CHECK = f"""
     WITH comparable AS (FROM staged_signals WHERE NOT isnan(latitude) AND NOT isnan(longitude)),
     known AS (
-        SELECT row_no, min(signal_id) AS stored_signal_id FROM comparable JOIN marine_signals USING ({KEY}) GROUP BY row_no),
+        SELECT row_no, min(signal_id) AS stored_signal_id FROM comparable JOIN marine_signals USING ({KEY})
+        GROUP BY row_no),
     repeats AS (
-        SELECT later.row_no FROM comparable later JOIN comparable earlier USING ({KEY}) WHERE earlier.row_no < later.row_no)
+        SELECT later.row_no FROM comparable later JOIN comparable earlier USING ({KEY})
+        WHERE earlier.row_no < later.row_no)
     SELECT row_no,
         CASE WHEN stored_signal_id IS NOT NULL THEN 'stored' WHEN row_no IN (FROM repeats) THEN 'repeat'
             ELSE 'new' END AS status,
@@ -56,4 +58,5 @@ SOURCE_ID_COLLISIONS = """
     SELECT source_id, count(*) AS signal_count, count(DISTINCT timestamp) AS timestamp_count,
         count(DISTINCT (latitude, longitude)) AS position_count,
         min(timestamp) AS earliest_signal, max(timestamp) AS latest_signal
-    FROM marine_signals WHERE source_id IS NOT NULL GROUP BY source_id HAVING timestamp_count > 1 OR position_count > 1"""
+    FROM marine_signals WHERE source_id IS NOT NULL GROUP BY source_id
+    HAVING timestamp_count > 1 OR position_count > 1"""

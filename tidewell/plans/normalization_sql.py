@@ -21,7 +21,8 @@ def _signals(rows: str, source_id: str, feature_type: str, source: str, dataset_
 
 def parsed_drifters(raw: str) -> str:
     """Raw drifting-buoy rows with their time, position and value."""
-    parts = ", ".join(f"try_cast(trunc({number(name)}) AS INT) AS {name[0]}" for name in ("year", "month", "day", "time"))
+    names = ("year", "month", "day", "time")
+    parts = ", ".join(f"try_cast(trunc({number(name)}) AS INT) AS {name[0]}" for name in names)
     return f"""(
         SELECT row_no, buoy_id, {number("latitude")} AS latitude, {number("longitude")} AS longitude,
             {number("water_temp")} AS normalized_value, concat('DRIFTING_', y, m, d, '_', t) AS name,
@@ -33,7 +34,8 @@ def parsed_drifters(raw: str) -> str:
 def parsed_stations(raw: str) -> str:
     """Raw station rows with their time and value, and the position of their station if it is known."""
     return rf"""(
-        SELECT row_no, station_code, s.latitude, s.longitude, source_reference, {number("water_temp")} AS normalized_value,
+        SELECT row_no, station_code, s.latitude, s.longitude, source_reference,
+            {number("water_temp")} AS normalized_value,
             CASE WHEN regexp_matches(t, '^0000|/0000') THEN NULL
                 WHEN regexp_full_match(t, '\d{{4}}-\d\d-\d\d') THEN try_strptime(t, '%Y-%m-%d')
                 WHEN regexp_full_match(t, '\d{{4}}-\d\d-\d\d[ T]\d\d:\d\d(Z|[+-]\d\d:\d\d)?')
@@ -135,7 +137,8 @@ FILE_HEADER_CHECK = f"""
         missing_columns, coalesce(records, 0) AS record_count
     FROM (
         SELECT *, coalesce(array_to_string(
-            list_filter(required, lambda name: names IS NULL OR NOT list_contains(names, name)), ','), '') AS missing_columns
+            list_filter(required, lambda name: names IS NULL OR NOT list_contains(names, name)), ','), '')
+            AS missing_columns
         FROM (
             SELECT file_id, feed, CASE feed
                 WHEN 'drifting_buoy' THEN ['year', 'month', 'day', 'time', 'latitude', 'longitude', 'water_temp']

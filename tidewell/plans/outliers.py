@@ -23,10 +23,13 @@ _CLIPPING = f"feature_type string, low double, high double, open boolean, clips
 def seasonal_anomalies(signals: DataFrame, deviations: float = 2.0) -> DataFrame:
     """Readings more than so many deviations from the mean of their feature type, one-degree cell and month of year."""
     group = ["feature_type", *CELL, "month"]
-    rows = readings(signals).select("signal_id", "feature_type", _VALUE, *cell_of(), F.month("timestamp").alias("month"))
+    month = F.month("timestamp").alias("month")
+    rows = readings(signals).select("signal_id", "feature_type", _VALUE, *cell_of(), month)
+    # Merging partitions can leave equal values with a deviation of a few last bits instead of 0.
+    deviation = F.when(F.min(_VALUE) < F.max(_VALUE), F.stddev_samp(_VALUE))
     baselines = (
         rows.groupBy(*group)
-        .agg(F.avg(_VALUE).alias("baseline_mean"), F.stddev_samp(_VALUE).alias("baseline_stddev"))
+        .agg(F.avg(_VALUE).alias("baseline_mean"), deviation.alias("baseline_stddev"))
         .where("baseline_stddev > 0")
     )
     return (

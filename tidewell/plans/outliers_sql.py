@@ -16,7 +16,8 @@ ITERATED_ANOMALIES = f"""
         UNION ALL
         FROM (
             SELECT signal_id, feature_type, normalized_value, round_no + 1,
-                (normalized_value - avg(normalized_value) OVER kind) / nullif(stddev_samp(normalized_value) OVER kind, 0) AS z
+                (normalized_value - avg(normalized_value) OVER kind)
+                    / nullif(stddev_samp(normalized_value) OVER kind, 0) AS z
             FROM clips WHERE abs(z_score) <= 3 WINDOW kind AS (PARTITION BY feature_type))
         QUALIFY max(abs(z)) OVER (PARTITION BY feature_type) > 3)
     FROM clips WHERE abs(z_score) > 3"""

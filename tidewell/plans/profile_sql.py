@@ -3,7 +3,8 @@
 from tidewell.plans.common_sql import READINGS, VALID
 
 LATEST_READINGS = f"""
-    SELECT feature_type, latitude, longitude, signal_id, timestamp, normalized_value, count(*) OVER site AS reading_count
+    SELECT feature_type, latitude, longitude, signal_id, timestamp, normalized_value,
+        count(*) OVER site AS reading_count
     FROM {READINGS} WINDOW site AS (PARTITION BY feature_type, latitude, longitude)
     QUALIFY row_number() OVER (site ORDER BY timestamp DESC, signal_id DESC) = 1"""
 

@@ -89,7 +89,8 @@ def buoy_matchups(signals: DataFrame, metres: float = 50_000, seconds: int = 180
     reading = ["signal_id", "timestamp", "normalized_value"]
     moored = readings(signals, STATION_READING).select(*POSITION, calendar_date(), *reading)
     moored = moored.toDF(*_STATION_DAY, *reading)
-    visits = materialize(_visits(readings(signals, DRIFTER_READING).select(*POSITION, *reading), moored, metres, seconds))
+    drifters = readings(signals, DRIFTER_READING).select(*POSITION, *reading)
+    visits = materialize(_visits(drifters, moored, metres, seconds))
     visited_days = visits.select(*_STATION_DAY).distinct()
     visited = balanced_join(moored, visited_days, _STATION_DAY, "left_semi", row_id=["signal_id"])
     one_per_time = first_per_key(visited, [*_STATION_DAY, "timestamp"], "signal_id")

@@ -24,7 +24,8 @@ def search_matches(table: str) -> str:
 GEODESIC_DISTANCE = f"""
     SELECT signal_id, signal.latitude, signal.longitude, metres AS distance_m
     FROM marine_signals signal
-    LEFT JOIN {with_geodesic(_LOCATED, "latitude", "longitude", "19.0760::DOUBLE", "72.8777::DOUBLE")} USING (signal_id)"""
+    LEFT JOIN {with_geodesic(_LOCATED, "latitude", "longitude", "19.0760::DOUBLE", "72.8777::DOUBLE")}
+        USING (signal_id)"""
 
 BATCH_REGION_SEARCH = f"""
     SELECT search_id, feature_type, count(*) AS signal_count,
@@ -63,7 +64,8 @@ BUOY_MATCHUPS = f"""
             normalized_value - station_value AS value_difference
         FROM {READINGS}
         JOIN (
-            SELECT signal_id AS station_signal_id, timestamp AS station_time, normalized_value AS station_value, {_OTHER}
+            SELECT signal_id AS station_signal_id, timestamp AS station_time, normalized_value AS station_value,
+                {_OTHER}
             FROM {STATION_READINGS})
             ON station_time BETWEEN timestamp - INTERVAL 30 MINUTE AND timestamp + INTERVAL 30 MINUTE
         WHERE feature_type = 'drifting_buoy_reading')

@@ -13,11 +13,12 @@ from tidewell.sources.inputs import read_table
 from tidewell.sources.warehouse import Warehouse
 
 
-def append_loads(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
+def append_loads(staged: DataFrame, warehouse: Warehouse, label: str = "") -> DataFrame:
     """Append each staged load wholly or not at all, and return one row per load with its ``status``.
 
     Within a load, the first row of each key counts. A load is ``invalid`` if such a row breaks a constraint, and in
     ``conflict`` if its key is stored or occurs in an earlier load. Refused loads go to the quarantine.
+    Give a ``label`` to make it safe to repeat a call that failed.
     """
     rows = staged.select("row_no", "load_id", *NORMALIZED.names)
     first = first_per_key(rows, ["load_id", *SIGNAL_KEY], count_as="copies")
@@ -28,8 +29,8 @@ def append_loads(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
         return balanced_join(load_rows, verdicts, ["load_id"], row_id=["row_no"]).select(*load_rows.columns, "status")
 
     appended = F.col("status") == "appended"
-    warehouse.quarantine("loads").append(with_status(staged).where(~appended))
-    warehouse.append_signals(with_status(kept.rows).where(appended))
+    warehouse.quarantine("loads").append(with_status(staged).where(~appended), label)
+    warehouse.append_signals(with_status(kept.rows).where(appended), label)
     return verdicts.rows
 
 

@@ -24,8 +24,9 @@ def proximity_search(
     """Measured signals with point text within ``metres`` of a centre, nearest first, with their ``distance_km``."""
     shown = ["signal_id", "source_id", "feature_type", "normalized_value", "timestamp", *POSITION]
     nearby = within_radius(measured(signals).where(F.isnotnull("geom")).select(*shown), *centre, metres)
+    found = nearby.select(*shown, whole_kilometres("distance_m").alias("distance_km"))
     # The id breaks ties, so that the many signals of one station do not all sort into one task.
-    return nearby.select(*shown, whole_kilometres("distance_m").alias("distance_km")).orderBy("distance_km", "signal_id")
+    return found.orderBy("distance_km", "signal_id")
 
 
 def region_period(

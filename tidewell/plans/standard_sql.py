@@ -40,7 +40,8 @@ FEATURE_DISTRIBUTION = "SELECT feature_type, count(*) AS count FROM marine_signa
 DAILY_COUNTS = "SELECT timestamp::DATE AS date, count(*) AS signals FROM marine_signals GROUP BY ALL ORDER BY 1"
 
 ANOMALY_THRESHOLD = f"""(
-    SELECT greatest(avg(normalized_value), min(normalized_value)) + 2 * stddev_samp(normalized_value) FROM {MEASURED})"""
+    SELECT greatest(avg(normalized_value), min(normalized_value)) + 2 * stddev_samp(normalized_value)
+    FROM {MEASURED})"""
 
 ANOMALIES = f"SELECT * FROM {MEASURED} WHERE normalized_value > {ANOMALY_THRESHOLD}"
 

@@ -5,6 +5,7 @@ window sees it; the one that needs every reading works in chunks.
 """
 
 import math
+from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -67,8 +68,8 @@ def sensor_quality_flags(signals: DataFrame, spike: float = 2.25, stuck_run: int
     def flagged(rows: DataFrame, partition: list[str]) -> DataFrame:
         series = Window.partitionBy(*partition).orderBy(*order)
         rise, fall = F.col("rise"), F.col("fall")
-        steps = rows.withColumns({"rise": value - F.lag(value).over(series), "fall": value - F.lead(value).over(series)})
-        runs = steps.withColumn("run", F.count_if(rise != 0).over(series))
+        steps = {"rise": value - F.lag(value).over(series), "fall": value - F.lead(value).over(series)}
+        runs = rows.withColumns(steps).withColumn("run", F.count_if(rise != 0).over(series))
         is_spike = ((rise > spike) & (fall > spike)) | ((rise < -spike) & (fall < -spike))
         is_stuck = F.count("*").over(Window.partitionBy(*partition, "run")) >= stuck_run
         return runs.withColumn("flag", F.when(is_spike, "spike").when(is_stuck, "stuck"))
@@ -104,7 +105,7 @@ def warm_spells(signals: DataFrame, percentile: int = 90, min_days: int = 3) ->
 def station_seasonal_model(signals: DataFrame, min_months: int = 4) -> DataFrame:
     """Fit ``mean_level + sin_weight * sin(x) + cos_weight * cos(x)`` to each station's daily means by least squares.
 
-    ``x`` goes round once a year, from 1 January 1970. Stations seen in fewer than ``min_months`` different months of
+    ``x`` grows by 2π a year, from 1 January 1970. Stations seen in fewer than ``min_months`` different months of
     the year say too little about the cycle and are left out.
     """
     station = Window.partitionBy(*POSITION)
@@ -115,13 +116,11 @@ def station_seasonal_model(signals: DataFrame, min_months: int = 4) -> DataFrame
         .withColumns({"y": F.col("avg_value"), "s": F.sin(angle), "c": F.cos(angle), "months": months_seen})
         .where(F.col("months") >= min_months)
     )
-    pairs = ("ss", "cc", "sc", "ys", "yc")
-    ss, cc, sc, ys, yc = map(F.col, pairs)
-    determinant = ss * cc - sc * sc
-    fitted = days.withColumns({pair: F.covar_pop(*pair).over(station) for pair in pairs}).withColumns(
+    covariances = {a + b: F.covar_pop(a, b).over(station) for a, b in combinations_with_replacement("ysc", 2)}
+    fitted = days.withColumns(covariances).withColumns(
         {
-            "sin_weight": F.try_divide(ys * cc - yc * sc, determinant),
-            "cos_weight": F.try_divide(yc * ss - ys * sc, determinant),
+            "sin_weight": F.expr("try_divide(ys * cc - yc * sc, ss * cc - sc * sc)"),
+            "cos_weight": F.expr("try_divide(yc * ss - ys * sc, ss * cc - sc * sc)"),
         }
     )
     without_cycle = F.expr("y - sin_weight * s - cos_weight * c")

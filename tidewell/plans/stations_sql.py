@@ -16,7 +16,8 @@ STATION_DAILY_ROLLING = f"""
 REPORTING_GAPS = f"""
     SELECT *, (epoch_us(gap_end) - epoch_us(gap_start)) / 36e8 AS gap_hours
     FROM (
-        SELECT latitude, longitude, lag(timestamp) OVER ({_STATION} ORDER BY timestamp) AS gap_start, timestamp AS gap_end
+        SELECT latitude, longitude, lag(timestamp) OVER ({_STATION} ORDER BY timestamp) AS gap_start,
+            timestamp AS gap_end
         FROM marine_signals WHERE feature_type = 'meteorological_buoy_reading' AND {VALID})
     WHERE gap_hours > 24"""
 
@@ -24,7 +25,8 @@ SENSOR_QUALITY_FLAGS = f"""
     WITH steps AS (
         SELECT *, normalized_value - lag(normalized_value) OVER series AS over_previous,
             normalized_value - lead(normalized_value) OVER series AS over_next,
-            row_number() OVER series - row_number() OVER ({_STATION}, normalized_value ORDER BY timestamp, signal_id) AS run
+            row_number() OVER series
+                - row_number() OVER ({_STATION}, normalized_value ORDER BY timestamp, signal_id) AS run
         FROM {STATION_READINGS} WINDOW series AS ({_STATION} ORDER BY timestamp, signal_id))
     SELECT signal_id, timestamp, normalized_value,
         CASE WHEN over_previous > 2.25 AND over_next > 2.25 OR over_previous < -2.25 AND over_next < -2.25 THEN 'spike'
@@ -34,7 +36,8 @@ SENSOR_QUALITY_FLAGS = f"""
 WARM_SPELLS = f"""
     WITH days AS (SELECT latitude, longitude, date, {rounded("avg_value", 6)} AS mean FROM {_DAYS}),
     thresholds AS (
-        SELECT latitude, longitude, list(mean ORDER BY mean)[(9 * count(*) + 9) // 10] AS threshold FROM days GROUP BY ALL),
+        SELECT latitude, longitude, list(mean ORDER BY mean)[(9 * count(*) + 9) // 10] AS threshold FROM days
+        GROUP BY ALL),
     warm AS (
         SELECT *, date - (row_number() OVER ({_STATION} ORDER BY date))::INT AS spell
         FROM days JOIN thresholds USING (latitude, longitude) WHERE mean > threshold)
@@ -44,7 +47,8 @@ WARM_SPELLS = f"""
 
 STATION_SEASONAL_MODEL = f"""
     WITH days AS (
-        SELECT *, avg_value AS y, 2 * pi() * (date - DATE '1970-01-01') / 365.25 AS x, sin(x) AS s, cos(x) AS c FROM {_DAYS}),
+        SELECT *, avg_value AS y, 2 * pi() * (date - DATE '1970-01-01') / 365.25 AS x, sin(x) AS s, cos(x) AS c
+        FROM {_DAYS}),
     fits AS (
         SELECT latitude, longitude, count(*) AS day_count, avg(y) AS mean_y, avg(s) AS mean_s, avg(c) AS mean_c,
             (regr_slope(y, s) - regr_slope(y, c) * regr_slope(c, s)) / (1 - corr(s, c) ** 2) AS sin_weight,

@@ -6,7 +6,8 @@ from tidewell.plans.normalization_sql import WELL_FEED_CELLS
 _IS_WELL = f"row_no IN (SELECT min(row_no) FROM well_feed WHERE {present('well_id')} IS NOT NULL GROUP BY well_id)"
 
 WELL_SEASONS = f"""(
-    SELECT well_id, state_name, label, timestamp, {number("cell")} AS level, (lower(trim(cell, ' ')) = 'dry') IS TRUE AS dry
+    SELECT well_id, state_name, label, timestamp, {number("cell")} AS level,
+        (lower(trim(cell, ' ')) = 'dry') IS TRUE AS dry
     FROM {WELL_FEED_CELLS} WHERE {_IS_WELL})"""
 
 DRY_WELL_RATES = f"""

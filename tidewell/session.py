@@ -23,6 +23,7 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 

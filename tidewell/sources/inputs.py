@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewell.schema import INPUT_TABLES
+from tidewell.sources.tables import Table
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -11,7 +12,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema, or with that of its files if it has none."""
+    """Read a table with its declared schema, or with that of its files if it has none.
+
+    A warehouse's folder will also do, for the signals and the registry.
+    """
+    stored = Table(spark, f"{data_dir}/{name}", INPUT_TABLES.get(name))
+    if stored.parts():
+        return stored.read()
     reader = spark.read.schema(INPUT_TABLES[name]) if name in INPUT_TABLES else spark.read
     return reader.parquet(table_path(data_dir, name))
 

@@ -1,7 +1,7 @@
 """Arranging signals on disk so that searches by type, time, area or dataset read little.
 
 Folders divide the table by feature type and year. Inside them, rows are sorted by region, then dataset, then along a
-Z-order curve, which keeps the minimum and maximum of every Parquet row group close together in all of these.
+Z-order curve, which keeps the minimum and maximum of every Parquet row group and page close in all of these.
 """
 
 from datetime import datetime
@@ -14,6 +14,7 @@ from tidewell.operators.projection import in_period
 from tidewell.schema import LONG, SIGNALS, columns
 
 ROW_GROUP_BYTES = 32 * 1024 * 1024
+PAGE_ROWS = 1024
 
 _TYPE_BUCKETS = 64
 _AXIS_BITS = 16
@@ -38,8 +39,8 @@ def arrange(signals: DataFrame) -> DataFrame:
 
 def write_clustered(signals: DataFrame, path: str, row_group_bytes: int = ROW_GROUP_BYTES) -> None:
     """Write signals to a new, arranged table. An existing ``path`` is an error."""
-    writer = arrange(signals).write.option("parquet.block.size", row_group_bytes)
-    writer.partitionBy(*_FOLDERS.names).parquet(str(path))
+    sizes = {"parquet.block.size": row_group_bytes, "parquet.page.row.count.limit": PAGE_ROWS}
+    arrange(signals).write.options(**sizes).partitionBy(*_FOLDERS.names).parquet(str(path))
 
 
 def read_clustered(

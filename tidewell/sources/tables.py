@@ -65,6 +65,10 @@ class Table:
     def read(self, label: str | None = None) -> DataFrame:
         """The table's rows as of now, or only those written under ``label``."""
         parts = self.current_parts() if label is None else [part for part in self.parts() if part.label == label]
+        return self.read_parts(parts)
+
+    def read_parts(self, parts: Sequence[Part]) -> DataFrame:
+        """The rows of some of the table's parts."""
         if not parts and self.schema is None:
             raise FileNotFoundError(f"Nothing has been written to {self.folder.path}")
         if not parts:

@@ -58,7 +58,11 @@ class Warehouse:
 
 
 def highest_id(table: Table, column: str) -> int:
-    """The highest id in a table, or 0 if it is empty."""
-    if not table.parts():
-        return 0
-    return table.read().agg(F.max(column)).first()[0] or 0
+    """The highest id in a table, or 0 if it is empty. Ids rise from part to part, so the newest rows hold it."""
+    parts, newest = table.current_parts(), 1
+    while parts:
+        highest = table.read_parts(parts[-newest:]).agg(F.max(column)).first()[0]
+        if highest is not None:
+            return highest
+        parts, newest = parts[:-newest], 4 * newest
+    return 0

@@ -62,6 +62,7 @@ def stream_anomaly_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_area_watch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the staged signals past the saved searches, and return the notices."""
-    watch, searches = AreaWatch(spark, scratch_path(spark, "area-watch")), read_table(spark, data_dir, "search_requests")
+    watch = AreaWatch(spark, scratch_path(spark, "area-watch"))
+    searches = read_table(spark, data_dir, "search_requests")
     replay([read_table(spark, data_dir, "staged_signals")], "row_no", lambda stream: watch.follow(stream, searches))
     return watch.table.read()

@@ -56,7 +56,9 @@ def ingest_files(deliveries: DataFrame, stations: DataFrame, warehouse: Warehous
     return for_each_labelled_batch(deliveries, load)
 
 
-def ingest_buoys(drifter_feed: DataFrame, station_feed: DataFrame, stations: DataFrame, table: Table) -> DataStreamWriter:
+def ingest_buoys(
+    drifter_feed: DataFrame, station_feed: DataFrame, stations: DataFrame, table: Table
+) -> DataStreamWriter:
     """Normalize both live buoy feeds into one table. They run as one stream, so that the table has one writer."""
     moorings = station.moorings(stations)
     drifting = drifter_feed.select(F.struct("*").alias("drifting"))

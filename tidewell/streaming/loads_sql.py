@@ -13,5 +13,6 @@ STREAM_APPEND_SIGNALS = f"""
         UNION SELECT later.row_no FROM checked later JOIN checked earlier USING ({KEY})
         WHERE earlier.row_no < later.row_no AND NOT earlier.invalid)
     SELECT row_no,
-        CASE WHEN invalid THEN 'invalid' WHEN row_no IN (FROM duplicates) THEN 'duplicate' ELSE 'appended' END AS outcome
+        CASE WHEN invalid THEN 'invalid' WHEN row_no IN (FROM duplicates) THEN 'duplicate'
+            ELSE 'appended' END AS outcome
     FROM checked"""

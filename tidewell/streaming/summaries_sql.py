@@ -20,7 +20,8 @@ STREAM_STATION_HOURLY = f"""
 
 STREAM_STATION_SESSIONS = f"""
     WITH steps AS (
-        SELECT *, timestamp > lag(timestamp) OVER (PARTITION BY station_code ORDER BY timestamp) + INTERVAL 24 HOUR AS opens
+        SELECT *,
+            timestamp > lag(timestamp) OVER (PARTITION BY station_code ORDER BY timestamp) + INTERVAL 24 HOUR AS opens
         FROM {_REPORTS})
     SELECT station_code, min(timestamp) AS session_start, max(timestamp) AS session_end, count(*) AS row_count
     FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY station_code ORDER BY timestamp) AS spell FROM steps)
