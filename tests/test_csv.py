@@ -30,7 +30,7 @@ def delivered(spark, contents, feed="met_buoy"):
 
 def read_columns(sheets, names):
     records = csv_files.read_records(sheets, "file_id", *(csv_files.column_number(name).alias(name) for name in names))
-    return sorted(map(tuple, records.select("file_id", "record_no", *map(csv_files.field, names)).collect()))
+    return sorted(map(tuple, csv_files.with_fields(records, *names).select("file_id", "record_no", *names).collect()))
 
 
 @settings(max_examples=8, deadline=None, database=None)

@@ -41,6 +41,17 @@ def test_chords_bound_distances_and_give_short_ones(journeys):
     np.testing.assert_allclose(near.short, near.walked, rtol=0, atol=1e-4)
 
 
+@pytest.mark.parametrize("metres", [500, 50_000, ellipsoid.SHORT_RANGE])
+def test_neighbours_are_told_to_a_millimetre(spark, metres):
+    rng = np.random.default_rng(1)
+    starts = pd.DataFrame({"latitude": rng.uniform(-90, 90, 400), "longitude": 179.9, "inside": [True, False] * 200})
+    walked = metres + np.where(starts.inside, -0.001, 0.001)
+    lat2, lon2 = walk(starts.latitude, starts.longitude, rng.uniform(0, 6.3, 400), walked, 50)
+    points = {"a": ellipsoid.surface_point(), "b": ellipsoid.surface_point("lat2", "lon2")}
+    pairs = spark.createDataFrame(starts.assign(lat2=lat2, lon2=lon2)).withColumns(points)
+    assert pairs.where(ellipsoid.is_within("a", "b", metres) == pairs.inside).count() == 400
+
+
 def test_special_positions(spark):
     cases = [
         (0.0, 0.0, 0.0, 1.0, 111_319.491),

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tidewell.plans import drifters, grids, search, standard
+from tidewell.plans import aquifers, drifters, grids, normalization, search, standard
 
 
 @pytest.fixture
@@ -34,9 +34,18 @@ def test_the_sample_is_cut_down_before_its_shuffle(plan_of):
 
 
 @pytest.mark.parametrize(
-    "job", [standard.region_period_job, search.batch_region_search_job, drifters.surface_currents_job]
+    "job",
+    [
+        standard.region_period_job,
+        search.batch_region_search_job,
+        drifters.surface_currents_job,
+        aquifers.level_surface_job,
+        aquifers.well_neighbour_check_job,
+        normalization.read_buoy_files_job,
+        normalization.read_well_files_job,
+    ],
 )
-def test_distances_stay_in_code_that_the_jvm_will_compile(plan_of, job):
+def test_distances_and_parsing_stay_in_code_that_the_jvm_will_compile(plan_of, job):
     plan = plan_of(job, "codegen")
     assert not re.search("EvalPython|CartesianProduct|NestedLoopJoin", plan)
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan))) < 8000

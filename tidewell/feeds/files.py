@@ -60,8 +60,7 @@ def buoy_records(sheets: DataFrame, names: Sequence[str] = BUOY_COLUMNS) -> Data
         "station_code",
         *(csv_files.column_number(name).alias(name) for name in names),
     )
-    fields = [csv_files.field(name).alias(name) for name in names]
-    return records.select("file_id", "record_no", "feed", "station_code", *fields)
+    return csv_files.with_fields(records, *names).select("file_id", "record_no", "feed", "station_code", *names)
 
 
 def well_cells(sheets: DataFrame) -> DataFrame:
@@ -83,15 +82,15 @@ def well_cells(sheets: DataFrame) -> DataFrame:
         F.array_compact(F.transform("header", described)).alias("seasons"),
         *(csv_files.column_number(heading).alias(name) for name, heading in names.items()),
     )
-    cells = records.withColumns({name: csv_files.field(name) for name in names}).select("*", F.inline("seasons"))
-    return cells.select(
+    cells = csv_files.with_fields(records, *names).select("*", F.inline("seasons")).drop("seasons")
+    return csv_files.with_fields(cells.withColumn("raw_value", F.col("column_no")), "raw_value").select(
         "file_id",
         "record_no",
         F.col("column_no").cast("long"),
         *names,
         "season_label",
         "season_time",
-        csv_files.field("column_no").alias("raw_value"),
+        "raw_value",
         "season_suffix",
     )
 

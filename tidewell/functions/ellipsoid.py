@@ -33,39 +33,35 @@ def surface_point(latitude: str = "latitude", longitude: str = "longitude") -> C
     """The point on the ellipsoid at the position that two columns give in degrees."""
     north, east = f"radians({latitude})", f"radians({longitude})"
     normal = f"{EQUATORIAL_RADIUS}d / sqrt(1 - {ECCENTRICITY_SQUARED}d * sin({north}) * sin({north}))"
-    return F.expr(
-        f"struct({normal} * cos({north}) * cos({east}) AS x,"
-        f" {normal} * cos({north}) * sin({east}) AS y,"
-        f" {normal} * {1 - ECCENTRICITY_SQUARED}d * sin({north}) AS z)"
-    )
+    shares = {
+        "x": f"cos({north}) * cos({east})",
+        "y": f"cos({north}) * sin({east})",
+        "z": f"{1 - ECCENTRICITY_SQUARED}d * sin({north})",
+    }
+    # Coordinates that cannot be null spare every later formula its null checks, which halves the generated code.
+    coordinates = (f"coalesce({normal} * {share}, double('NaN')) AS {axis}" for axis, share in shares.items())
+    return F.expr(f"struct({', '.join(coordinates)})")
 
 
 def chord(point: str, other: str) -> Column:
     """The straight-line distance between two point columns. It never exceeds their distance over the surface."""
-    steps = (f"({point}.{axis} - {other}.{axis})" for axis in AXES)
-    return F.expr(f"sqrt({' + '.join(f'{step} * {step}' for step in steps)})")
+    return F.expr(_chord(point, other))
 
 
 def short_distance(point: str, other: str) -> Column:
-    """The geodesic distance between two point columns that lie within ``SHORT_RANGE`` of each other.
-
-    So short a geodesic is a circular arc, bent as the ellipsoid is at its middle and in its direction.
-    """
-    length = chord(point, other)
-    middle_z = F.expr(f"({point}.z + {other}.z) / 2")
-    climb = F.expr(f"{point}.z - {other}.z") / F.greatest(length, F.lit(1e-9))
-    stretch = SECOND_ECCENTRICITY_SQUARED
-    normal_radius = F.sqrt(EQUATORIAL_RADIUS**2 + stretch * (1 + stretch) * middle_z * middle_z)
-    diameter = 2 * normal_radius / (1 + stretch * climb * climb)
-    return diameter * F.asin(length / diameter)
+    """The geodesic distance between two point columns that lie within ``SHORT_RANGE`` of each other."""
+    length = _chord(point, other)
+    diameter = _diameter(point, other, f"({point}.z - {other}.z) / greatest({length}, 1e-9)")
+    return F.expr(f"{diameter} * asin({length} / {diameter})")
 
 
 def is_within(point: str, other: str, metres: float) -> Column:
     """Whether two point columns are at most ``metres`` apart over the surface."""
-    if metres > SHORT_RANGE:
-        raise ValueError(f"Neighbour searches reach at most {SHORT_RANGE:,.0f} m, not {metres:,.0f} m")
-    length = chord(point, other)
-    return (length <= metres) & ((length <= inner_chord(F.lit(metres))) | (short_distance(point, other) <= metres))
+    if not 0 < metres <= SHORT_RANGE:
+        raise ValueError(f"Neighbour searches reach further than 0 and at most {SHORT_RANGE:,.0f} m, not {metres:,} m")
+    climb = f"least(abs({point}.z - {other}.z), {float(metres)}d) * {1 / metres}d"
+    diameter = _diameter(point, other, climb)
+    return F.expr(f"{_chord(point, other)} <= {diameter} * sin({float(metres)}d / {diameter})")
 
 
 def inner_chord(metres: Column | str) -> Column:
@@ -84,5 +80,20 @@ def longest_arc(length: Column | str) -> Column:
     return F.when(length < diameter, diameter * F.asin(length / diameter)).otherwise(LONGEST_DISTANCE)
 
 
+def _chord(point: str, other: str) -> str:
+    steps = (f"({point}.{axis} - {other}.{axis})" for axis in AXES)
+    return f"sqrt({' + '.join(f'{step} * {step}' for step in steps)})"
+
+
+def _diameter(point: str, other: str, climb: str) -> str:
+    """A short geodesic is an arc of a circle, bent as the ellipsoid is at its middle and in its direction.
+
+    ``climb`` gives that direction, as the share of the chord that runs along the polar axis.
+    """
+    stretch, heights = SECOND_ECCENTRICITY_SQUARED, f"({point}.z + {other}.z)"
+    across = f"sqrt({4 * EQUATORIAL_RADIUS**2}d + {stretch * (1 + stretch)}d * {heights} * {heights})"
+    return f"({across} / (1 + {stretch}d * ({climb}) * ({climb})))"
+
+
 def _chord_of_arc(metres: Column | str, radius: float) -> Column:
     return 2 * radius * F.sin(F.least(as_column(metres), F.lit(LONGEST_DISTANCE)) / (2 * radius))

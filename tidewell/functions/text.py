@@ -33,14 +33,14 @@ MISSING_MARKERS = (
 DECIMAL_PATTERN = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 
 
-def is_present(text: Column | str) -> Column:
-    """False for a missing marker, null for null."""
-    return ~as_column(text).isin(*MISSING_MARKERS)
+def is_present(name: str) -> Column:
+    """For a text column: false for a missing marker, null for null."""
+    return F.expr(f"{name} NOT IN {MISSING_MARKERS}")
 
 
-def null_if_missing(text: Column | str) -> Column:
-    """The text, with missing markers turned into null."""
-    return F.when(is_present(text), as_column(text))
+def null_if_missing(name: str) -> Column:
+    """A text column with its missing markers turned into null."""
+    return F.when(is_present(name), F.col(name))
 
 
 def parse_number(text: Column | str) -> Column:

@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.functions.text import null_if_missing
-from tidewell.functions.values import as_column
 from tidewell.operators.projection import fence
 
 # All repetition is possessive. Java would otherwise recurse for each step and overflow its stack on long fields.
@@ -27,6 +26,7 @@ QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{QUOTED_TEXT}")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 _FIELD_AND_COMMA = rf'((?:"{QUOTED_TEXT}")?+[^,]*+),'
+_SPARE_QUOTES = r'\A"|"("?)'
 _BYTE_ORDER_MARK = r"\A(?:\x{FEFF}|\xEF\xBB\xBF)"
 
 
@@ -35,7 +35,7 @@ def open_files(files: DataFrame, is_latin1: Column) -> DataFrame:
     text = F.regexp_replace(decoded(F.col("content"), is_latin1), _BYTE_ORDER_MARK, "")
     cut = files.withColumn("records", split_records(F.coalesce(text, F.lit("")))).drop("content")
     described = {
-        "header": header_names(F.get("records", 0)),
+        "header": header_names("get(records, 0)"),
         "record_count": F.greatest(F.size("records") - 1, F.lit(0)).cast("long"),
         "first_record_no": F.lit(0).cast("long"),
     }
@@ -48,7 +48,7 @@ def read_records(sheets: DataFrame, *per_file: Column | str) -> DataFrame:
     kept = described.columns[:-2]
     lines = described.select(*kept, "first_record_no", F.posexplode("records").alias("place", "record"))
     numbered = lines.withColumn("record_no", F.col("first_record_no") + F.col("place")).where("record_no > 0")
-    return fence(numbered.select(*kept, "record_no", _split_fields(F.col("record")).alias("fields")))
+    return fence(numbered.select(*kept, "record_no", F.expr(_split_fields("record")).alias("fields")))
 
 
 def column_number(name: str) -> Column:
@@ -56,9 +56,13 @@ def column_number(name: str) -> Column:
     return F.array_position("header", name).cast("int")
 
 
-def field(number: Column | str) -> Column:
-    """For a record, its unquoted field of this number. Null if there is none or if it is a missing marker."""
-    return null_if_missing(_unquoted(F.get("fields", as_column(number) - 1)))
+def with_fields(records: DataFrame, *names: str) -> DataFrame:
+    """In each named column, replace a column number by the record's unquoted field of that number.
+
+    It is null if the record has no such field or if the field is a missing marker.
+    """
+    picked = records.withColumns({name: F.expr(_unquoted(f"get(fields, {name} - 1)")) for name in names})
+    return fence(picked).withColumns({name: null_if_missing(name) for name in names})
 
 
 def decoded(content: Column, is_latin1: Column) -> Column:
@@ -71,16 +75,15 @@ def split_records(text: Column) -> Column:
     return F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
 
 
-def header_names(record: Column) -> Column:
-    """The column names in a header record."""
-    return F.transform(_split_fields(record), _unquoted)
+def header_names(record: str) -> Column:
+    """The column names in the header record that an SQL expression gives."""
+    return F.expr(f"transform({_split_fields(record)}, name -> {_unquoted('name')})")
 
 
-def _split_fields(record: Column) -> Column:
-    minding_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(record.contains('"'), minding_quotes).otherwise(F.split(record, ","))
+def _split_fields(record: str) -> str:
+    minding_quotes = f"regexp_extract_all({record} || ',', r'{_FIELD_AND_COMMA}', 1)"
+    return f"""if(contains({record}, '"'), {minding_quotes}, split({record}, ','))"""
 
 
-def _unquoted(text: Column) -> Column:
-    bare = F.replace(F.regexp_replace(text, rf'\A"({QUOTED_TEXT})"', "$1"), F.lit('""'), F.lit('"'))
-    return F.when(text.startswith('"'), bare).otherwise(text)
+def _unquoted(field: str) -> str:
+    return f"""if(startswith({field}, '"'), regexp_replace({field}, r'{_SPARE_QUOTES}', '$1'), {field})"""

@@ -80,8 +80,7 @@ def _sheets_of_pages(pages: DataFrame) -> DataFrame:
     ).where(F.size("records") > 0)
     sizes = in_chunks(pieces.select("file_id", "piece", F.size("records").alias("size")), _FILE, ["piece"])
     numbers = with_running_total(sizes, _FILE, ["piece"], F.col("size"), "first_record_no", "total")
-    first_record = F.min_by(F.col("records")[0], "piece")
-    headers = pieces.groupBy("file_id").agg(csv_files.header_names(first_record).alias("header"))
+    headers = pieces.groupBy("file_id").agg(csv_files.header_names("min_by(records[0], piece)").alias("header"))
     numbered = balanced_join(pieces, numbers, ["file_id", "piece"], row_id=["piece"])
     described = balanced_join(numbered, headers, _FILE, row_id=["piece"])
     return described.withColumn("record_count", F.col("total") - 1).drop("piece", "size", "total")
