@@ -29,6 +29,10 @@ def test_aggregates_read_only_their_columns(plan_of):
     assert "ReadSchema: struct<timestamp:timestamp_ntz,dataset_id:bigint>" in plan_of(standard.registry_overview_job)
 
 
+def test_tracks_parse_the_feed_only_once(plan_of):
+    assert "ReusedExchange" in plan_of(drifters.drifter_tracks_job)
+
+
 def test_the_sample_is_cut_down_before_its_shuffle(plan_of):
     assert re.search(r"row_number\(\), 20, Partial", plan_of(grids.map_sample_job))
 

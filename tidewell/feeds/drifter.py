@@ -39,8 +39,7 @@ def normalize(raw: DataFrame) -> DataFrame:
 
 def fixes(raw: DataFrame) -> DataFrame:
     """The parsed rows that place a named buoy at a valid position, repeats included."""
-    named = raw.where(F.col("buoy_id").isNotNull())
-    return located(parse(named, "buoy_id")).where(F.col("timestamp").isNotNull())
+    return located(parse(raw, "buoy_id")).where(F.isnotnull("buoy_id") & F.isnotnull("timestamp"))
 
 
 def _source_id() -> Column:

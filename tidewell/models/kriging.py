@@ -118,18 +118,18 @@ def _kriging_solver(
     nugget: float, sill: float, range_m: float
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The task function. Nodes with the same number of blocks are solved together, a few hundred at a time."""
-    # A trace of noise keeps the equations regular where two blocks all but coincide.
-    noise = max(nugget, 1e-6 * sill, 1e-12)
+    # The equations are in shares of the total variance. A trace of noise keeps them regular where blocks coincide.
+    spatial = min(sill / (sill + nugget), 1 - 1e-6) if 0 < sill < np.inf else 0.0
 
     def solve(blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         places, levels, size = blocks[..., :3], blocks[..., 3], blocks.shape[1]
         apart = np.linalg.norm(places[:, :, None] - places[:, None], axis=-1)
         system, target = np.ones((len(blocks), size + 1, size + 1)), np.ones((len(blocks), size + 1))
-        system[:, :size, :size] = sill * np.exp(-apart / range_m) + noise * np.eye(size)
+        system[:, :size, :size] = spatial * np.exp(-apart / range_m) + (1 - spatial) * np.eye(size)
         system[:, size, size] = 0
-        target[:, :size] = sill * np.exp(-np.linalg.norm(places, axis=-1) / range_m)
+        target[:, :size] = spatial * np.exp(-np.linalg.norm(places, axis=-1) / range_m)
         weights = np.linalg.solve(system, target[..., None])[..., 0]
-        variance = sill + noise - (weights * target).sum(axis=1)
+        variance = (sill + nugget) * (1 - (weights * target).sum(axis=1))
         return (weights[:, :size] * levels).sum(axis=1), np.sqrt(np.maximum(variance, 0))
 
     def solve_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.functions.values import bounded_mean
+from tidewell.functions.values import bounded_mean, is_finite
 from tidewell.operators.joins import Sized, balanced_join, sized
 from tidewell.operators.projection import measured, readings
 from tidewell.plans.grids import CELL, cell_of
@@ -30,7 +30,7 @@ def seasonal_anomalies(signals: DataFrame, deviations: float = 2.0) -> DataFrame
     baselines = (
         rows.groupBy(*group)
         .agg(F.avg(_VALUE).alias("baseline_mean"), deviation.alias("baseline_stddev"))
-        .where("baseline_stddev > 0")
+        .where(is_finite("baseline_stddev") & (F.col("baseline_stddev") > 0))
     )
     return (
         balanced_join(rows, baselines, group, row_id=["signal_id"])
