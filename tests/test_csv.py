@@ -50,6 +50,14 @@ def test_very_long_fields_and_records(spark):
     assert read_columns(sheets, ["x", "y"]) == [(0, 1, long_field, "1")]
 
 
+def test_long_sheets_are_split_without_renumbering_their_records(spark):
+    sheets = delivered(spark, [as_csv([["x"], *([number] for number in range(size))]).encode() for size in (2, 40, 41)])
+    pieces = csv_files.split_long_sheets(sheets, max_records=7)
+    assert pieces.count() == 1 + 6 + 6
+    assert read_columns(pieces, ["x"]) == read_columns(sheets, ["x"])
+    assert_same_rows(files.check_headers(pieces), files.check_headers(sheets))
+
+
 def test_broken_files_do_not_affect_others(spark):
     sheets = delivered(spark, [b'x,y\n"never closed,1\n2,3', b"x,y\n\xff\xfe,1", b"\xef\xbb\xbfy,x,x\r\n\r\n1,2,3"])
     assert read_columns(sheets, ["x", "y"])[-1] == (2, 1, "2", "1")

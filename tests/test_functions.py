@@ -73,6 +73,13 @@ def test_timestamps_from_text(spark):
     check(spark, times.timestamp_from_text, {**cases, "2024-03-10": datetime(2024, 3, 10), **dict.fromkeys(broken)})
 
 
+def test_further_time_formats(spark):
+    skipped_by_clocks = datetime(2024, 3, 10, 2, 20)
+    cases = {" 10.03.2024 02:20": skipped_by_clocks, "2024-03-10 02:20": skipped_by_clocks}
+    broken = dict.fromkeys(["30.02.2024 02:20", "10.03.2024 02:20 or so", "1.3.2024 2:20", "", None])
+    check(spark, lambda cell: times.timestamp_from_text(cell, ["dd.MM.yyyy HH:mm"]), {**cases, **broken})
+
+
 def test_season_labels_are_read_alike_in_files_and_in_column_names(spark):
     dated = {
         "premonsoon_2015": datetime(2015, 6, 1),

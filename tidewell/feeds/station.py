@@ -1,5 +1,7 @@
 """Moored weather stations: rows with a station code and a time in one of several spellings, but no position."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,14 +32,14 @@ def moorings(stations: DataFrame | Sized) -> Sized:
     return stations if isinstance(stations, Sized) else sized(stations.withColumn("geom", point_text()))
 
 
-def parse(raw: DataFrame, *kept: Column | str) -> DataFrame:
+def parse(raw: DataFrame, *kept: Column | str, formats: Sequence[str] = ()) -> DataFrame:
     """Every raw row with its time and value, each null if unreadable."""
     return fence(
         raw.select(
             *kept,
             "row_no",
             "station_code",
-            timestamp_from_text("timestamp").alias("timestamp"),
+            timestamp_from_text("timestamp", formats).alias("timestamp"),
             parse_number("water_temp").alias("normalized_value"),
         )
     )
@@ -48,12 +50,15 @@ def at_stations(parsed: DataFrame, stations: DataFrame | Sized, how: str = "inne
     return balanced_join(parsed, moorings(stations), ["station_code"], how, row_id=["row_no"])
 
 
-def first_readings(raw: DataFrame) -> DataFrame:
+def first_readings(raw: DataFrame, formats: Sequence[str] = ()) -> DataFrame:
     """One parsed row per station code and time, however it was spelt: the one with the lowest ``row_no``."""
-    return first_per_key(parse(raw).dropna(subset=IDENTITY), IDENTITY)
+    return first_per_key(parse(raw, formats=formats).dropna(subset=IDENTITY), IDENTITY)
+
 
+def normalize(raw: DataFrame, stations: DataFrame | Sized, formats: Sequence[str] = ()) -> DataFrame:
+    """One signal per known station and time, at the station's position, even if the first such row has no value.
 
-def normalize(raw: DataFrame, stations: DataFrame | Sized) -> DataFrame:
-    """One signal per known station and time, at the station's position, even if the first such row has no value."""
+    ``formats`` are datetime patterns for a supplier who spells times in yet another way.
+    """
     source_id = F.concat("station_code", F.lit("_"), F.col("timestamp").cast("string"))
-    return STATION.stamp(at_stations(first_readings(raw), stations), source_id)
+    return STATION.stamp(at_stations(first_readings(raw, formats), stations), source_id)

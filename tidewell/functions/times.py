@@ -4,6 +4,8 @@
 change, so the functions here avoid them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,13 +31,19 @@ def timestamp_from_parts(year: Column | str, month: Column | str, day: Column |
     return F.try_make_timestamp_ntz(F.when(year.between(1, 9999), year), month, day, hour, hhmm % 100, F.lit(0))
 
 
-def timestamp_from_text(text: Column | str) -> Column:
+def timestamp_from_text(text: Column | str, formats: Sequence[str] = ()) -> Column:
     """Parse ``2024-03-09``, that date with ``14:20`` or ``14:20:00`` after a space or T, or ``03/09/2024 14:20``.
 
-    A trailing ``Z`` or offset is ignored and the wall-clock time kept. Any other text gives null.
+    A trailing ``Z`` or offset is ignored and the wall-clock time kept. Other text is tried with any further
+    ``formats``, which are Spark datetime patterns, and else gives null.
     """
     iso = F.regexp_replace(text, _US_TIME, "$3-$1-$2 $4")
-    return F.regexp_extract(iso, _ISO_TIME, 1).try_cast("timestamp_ntz")
+    # Unlike try_to_timestamp, this parser does not pass through the session's time zone.
+    further = (
+        F.from_json(F.to_json(F.array(F.trim(text))), "array<timestamp_ntz>", {"timestampNTZFormat": pattern})[0]
+        for pattern in formats
+    )
+    return F.coalesce(F.regexp_extract(iso, _ISO_TIME, 1).try_cast("timestamp_ntz"), *further)
 
 
 def season_timestamp(label: Column | str) -> Column:

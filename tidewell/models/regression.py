@@ -2,16 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.session import materialize_with
 
 # A little shrinkage keeps the fit defined when features are constant or collinear, as they are for very few wells.
-_SHRINKAGE = 1e-3
+_SHRINKAGE = 1e-4
 
 
 def fit_linear(examples: DataFrame, features: Sequence[Column], label: Column) -> Column:
@@ -28,7 +27,8 @@ def fit_logistic(examples: DataFrame, features: Sequence[Column], outcome: Colum
     training, seen = _training_set(examples, features, outcome)
     if seen["least"] == seen["greatest"]:
         return F.lit((seen["count"] * (seen["least"] or 0.0) + 1) / (seen["count"] + 2))
-    model = LogisticRegression(regParam=_SHRINKAGE, tol=1e-4).fit(training)
+    # Reweighted least squares needs a handful of passes over the examples, where gradient steps need dozens.
+    model = GeneralizedLinearRegression(family="binomial", regParam=_SHRINKAGE, tol=1e-3).fit(training)
     return 1 / (1 + F.exp(-_weighted_sum(features, model.coefficients, model.intercept)))
 
 

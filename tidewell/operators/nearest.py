@@ -17,7 +17,7 @@ from tidewell.operators.joins import balanced_join, sized
 from tidewell.operators.projection import fence
 from tidewell.session import materialize
 
-LEVELS = (3, 6, 9, 12, 15, 18, cubes.FINEST_LEVEL)
+LEVELS = (4, 8, 12, 16, cubes.FINEST_LEVEL)
 
 # An origin cube settles with this few targets, or when comparing all its origins with them takes this few steps.
 SETTLED_TARGETS = 12
@@ -65,7 +65,7 @@ def _settled_cubes(origins: DataFrame, targets: DataFrame, k: int) -> tuple[Data
         origin_cubes = cubes.occupied_cubes(open_origins, "_from", level, parent_level, "origin")
         target_cubes = cubes.occupied_cubes(open_targets, "_to", level, parent_level, "target")
         if parents is None:
-            # Fewer than 200 cubes of the first level touch the Earth's surface, whatever the data.
+            # Only about 700 cubes of the first level touch the Earth's surface, whatever the data.
             pairs = origin_cubes.join(target_cubes, F.col("origin_parent") == F.col("target_parent"))
         else:
             pairs = origin_cubes.join(parents, "origin_parent").join(target_cubes, "target_parent")

@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.feeds import files, station
@@ -20,11 +20,15 @@ from tidewell.operators.joins import sized
 from tidewell.plans.registry import confirmed_ids, register
 from tidewell.schema import LONG, SIGNAL_KEY, TEXT, columns
 from tidewell.session import literal_frame, scratch_path, side_by_side
+from tidewell.sources import csv_files
 from tidewell.sources.inputs import read_table
 from tidewell.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# A file with more records than this would hold up its stage for longer than it takes to spread it out.
+LONG_FILE_RECORDS = 100_000
+
 
 class KeyConflictError(RuntimeError):
     """A strict load met signals that are already stored."""
@@ -80,7 +84,7 @@ def ingest_files(
         sheets = files.open_deliveries(deliveries)
     else:
         sheets = files.open_folders(spark, deliveries, station.DEFAULT_STATION[0] if stations is None else None)
-    quarantine_files(sheets, warehouse, run)
+    sheets = screen_files(sheets, warehouse, run)
     batches = files.normalize(sheets, station.default_stations(spark) if stations is None else stations)
     return ingest(batches, warehouse, run=run, strict=strict)
 
@@ -151,11 +155,17 @@ def stored_signals(warehouse: Warehouse) -> DataFrame | None:
     return warehouse.signals.read() if warehouse.signals.parts() else None
 
 
-def quarantine_files(sheets: DataFrame, warehouse: Warehouse, label: str) -> None:
-    """Note the files that cannot be loaded, with the reason."""
-    refused = files.check_headers(sheets).where(F.col("status") != "ok").withColumnRenamed("status", "reason")
-    if count := warehouse.quarantine("files").append(refused, label):
-        log.info("%d files cannot be loaded; see the quarantine of %s", count, warehouse.path)
+def screen_files(sheets: DataFrame, warehouse: Warehouse, label: str) -> DataFrame:
+    """Note the files that cannot be loaded in the quarantine. Returns the sheets, spread out if any is very long."""
+    seen = Observation()
+    headers = files.check_headers(sheets.observe(seen, F.max(F.size("records")).alias("longest")))
+    refused = headers.where(F.col("status") != "ok").withColumnRenamed("status", "reason")
+    quarantine = warehouse.quarantine("files")
+    if not quarantine.has(label):
+        log.info("%d files cannot be loaded; see %s", quarantine.append(refused, label), quarantine.folder.path)
+        if (seen.get["longest"] or 0) <= LONG_FILE_RECORDS:
+            return sheets
+    return csv_files.split_long_sheets(sheets)
 
 
 def _opened(spark: SparkSession, warehouse: Warehouse | str) -> Warehouse:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewell.operators.projection import located, measured, readings
 from tidewell.schema import POSITION
+from tidewell.session import materialize_with
 from tidewell.sources.inputs import read_signals
 
 PERCENTILES = (5, 25, 50, 75, 95)
@@ -67,13 +68,12 @@ def heavy_sites(signals: DataFrame, share: float = 0.002) -> DataFrame:
     """
     sites = located(signals).select(*POSITION, F.xxhash64(*POSITION).alias("site"))
     suspects = sites.freqItems(["site"], share / 2).first()[0]
-    total = sites.count()
-    return (
-        sites.where(F.col("site").isin(suspects))
-        .groupBy(*POSITION)
-        .agg(F.count("*").alias("approx_count"), F.lit(total).cast("long").alias("total_signals"))
-        .where(F.col("approx_count") / max(total, 1) >= share)
-    )
+    is_suspect = F.expr(f"site IN ({', '.join(map(str, suspects)) or 'null'})")
+    suspect = F.when(is_suspect, F.struct(*POSITION)).alias("suspect")
+    counts, overall = materialize_with(sites.groupBy(suspect).count(), total=F.sum("count"))
+    total = F.lit(overall["total"]).cast("long")
+    heavy = counts.where(F.isnotnull("suspect") & (F.col("count") / total >= share))
+    return heavy.select("suspect.*", F.col("count").alias("approx_count"), total.alias("total_signals"))
 
 
 def latest_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:

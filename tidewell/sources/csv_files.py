@@ -19,7 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.functions.text import null_if_missing
-from tidewell.operators.projection import fence
+from tidewell.operators.projection import fence, spread
+
+SHEET_RECORDS = 10_000
 
 # All repetition is possessive. Java would otherwise recurse for each step and overflow its stack on long fields.
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -42,6 +44,15 @@ def open_files(files: DataFrame, is_latin1: Column) -> DataFrame:
     return fence(fence(cut, "records").withColumns(described), "header")
 
 
+def split_long_sheets(sheets: DataFrame, max_records: int = SHEET_RECORDS) -> DataFrame:
+    """Cut the sheets with more records than this into several, and deal those over all tasks. The others stay put."""
+    is_long, start = F.size("records") > max_records, F.col("start")
+    starts = F.sequence(F.lit(0), F.size("records") - 1, F.lit(max_records))
+    piece = {"records": F.slice("records", start + 1, max_records), "first_record_no": F.col("first_record_no") + start}
+    pieces = sheets.where(is_long).withColumn("start", F.explode(starts)).withColumns(piece).drop("start")
+    return sheets.where(~is_long).unionByName(spread(pieces, "file_id", "first_record_no"))
+
+
 def read_records(sheets: DataFrame, *per_file: Column | str) -> DataFrame:
     """One row per record after the header: its ``record_no``, its ``fields``, and columns computed once per sheet."""
     described = sheets.select(*per_file, "first_record_no", "records")

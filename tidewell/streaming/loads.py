@@ -46,8 +46,7 @@ def ingest_files(deliveries: DataFrame, stations: DataFrame, warehouse: Warehous
     def load(batch: DataFrame, label: str) -> None:
         if warehouse.signals.has(label):
             return
-        sheets = materialize(files.open_deliveries(batch))
-        ingest.quarantine_files(sheets, warehouse, label)
+        sheets = ingest.screen_files(materialize(files.open_deliveries(batch)), warehouse, label)
         signals = files.normalize(sheets, moorings)
         feeds = [signals[feed].withColumn("dataset_id", F.lit(id_).cast("long")) for feed, id_ in zip(FEEDS, ids)]
         checked = ingest.check_batch(reduce(DataFrame.unionByName, feeds), registered, ingest.stored_signals(warehouse))
