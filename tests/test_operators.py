@@ -45,6 +45,13 @@ def test_size_check_counts_bytes_not_rows(spark, configure):
     assert not sized(spark.range(2).select(F.struct(F.sequence(F.lit(1), F.lit(1000))).alias("nested"))).small
 
 
+def test_a_table_measured_too_large_is_not_broadcast_on_a_low_estimate(spark, configure, capsys):
+    configure({"spark.tidewell.broadcastBytes": 10_000})
+    underestimated = spark.range(1).selectExpr("explode(sequence(1L, 5000L)) AS id")
+    balanced_join(spark.range(10), underestimated, ["id"], "left", row_id=["id"]).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_first_and_last_rows_are_kept_unchanged(spark):
     nan = float("nan")
     rows = [(2, 0.0, 7.0), (1, -0.0, None), (3, nan, 1.0), (4, nan, 2.0), (5, None, 3.0), (6, None, None)]

@@ -33,8 +33,8 @@ class Sized:
     stats: dict[str, Any]
 
     def hinted(self) -> DataFrame:
-        """The rows, marked for broadcast if they are small enough."""
-        return F.broadcast(self.rows) if self.small else self.rows
+        """The rows, marked to be joined as their measured size demands, whatever Spark estimates it to be."""
+        return F.broadcast(self.rows) if self.small else self.rows.hint("merge")
 
 
 def sized(table: DataFrame | Sized, **stats: Column) -> Sized:
@@ -72,9 +72,9 @@ def balanced_join(
     fingerprint = _fingerprint(rows, on)
     splits = _hot_key_splits(rows, table.rows if table_id else None, fingerprint)
     if not splits.count:
-        return rows.join(table.rows, on, how)
+        return rows.join(table.hinted(), on, how)
     left = _dealt(rows, splits, fingerprint, row_id, own="_row", other="_table")
-    right = _dealt(table.rows, splits, fingerprint, table_id, own="_table", other="_row")
+    right = _dealt(table.rows, splits, fingerprint, table_id, own="_table", other="_row").hint("merge")
     return left.join(right, [*on, "_row_block", "_table_block"], how).drop("_row_block", "_table_block")
 
 

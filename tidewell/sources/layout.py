@@ -27,12 +27,16 @@ def arrange(signals: DataFrame) -> DataFrame:
 
     The order ends in time and id, so even the rows of one station spread over as many tasks as they need.
     """
-    keyed = signals.select(
-        *SIGNALS.names,
-        _type_bucket(F.col("feature_type")).alias("type_bucket"),
-        F.year("timestamp").cast("long").alias("year"),
-        _z_order().alias("_place"),
-    ).withColumn("_region", F.shiftright("_place", 2 * (_AXIS_BITS - _REGION_BITS)))
+    keyed = (
+        signals.withColumns({"_east": _map_index("longitude", 180), "_north": _map_index("latitude", 90)})
+        .select(
+            *SIGNALS.names,
+            _type_bucket(F.col("feature_type")).alias("type_bucket"),
+            F.year("timestamp").cast("long").alias("year"),
+            _interleaved("_east", "_north").alias("_place"),
+        )
+        .withColumn("_region", F.shiftright("_place", 2 * (_AXIS_BITS - _REGION_BITS)))
+    )
     order = [*_FOLDERS.names, "feature_type", "_region", "dataset_id", "_place", "timestamp", "signal_id"]
     return keyed.repartitionByRange(*order).sortWithinPartitions(*order).drop("_region", "_place")
 
@@ -63,12 +67,13 @@ def _type_bucket(feature_type: Column) -> Column:
     return F.pmod(F.xxhash64(feature_type), F.lit(_TYPE_BUCKETS))
 
 
-def _z_order() -> Column:
-    """The bits of latitude and longitude, interleaved. Positions out of range go to the edge of the map."""
+def _map_index(coordinate: str, limit: int) -> Column:
+    """A coordinate as a number of ``_AXIS_BITS`` bits. Those out of range go to the edge of the map."""
+    clamped = F.greatest(F.least(F.col(coordinate), F.lit(limit)), F.lit(-limit))
+    return F.floor((clamped + limit) * ((2**_AXIS_BITS - 1) / (2 * limit)))
 
-    def spaced_bits(name: str, limit: int) -> Column:
-        share = (F.greatest(F.least(F.col(name), F.lit(limit)), F.lit(-limit)) + limit) / (2 * limit)
-        # Reading binary digits as base 4 puts a zero bit between each two.
-        return F.conv(F.bin(F.floor(share * (2**_AXIS_BITS - 1))), 4, 10).cast("long")
 
-    return 2 * spaced_bits("longitude", 180) + spaced_bits("latitude", 90)
+def _interleaved(first: str, second: str) -> Column:
+    """The bits of two indexes in turn, which orders places along a Z-shaped curve."""
+    bits = (2**place for place in range(_AXIS_BITS))
+    return F.expr(" | ".join(f"({first} & {bit}) * {2 * bit} | ({second} & {bit}) * {bit}" for bit in bits))
