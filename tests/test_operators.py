@@ -12,6 +12,7 @@ from tidewell.operators import ordered
 from tidewell.operators.components import connected_components
 from tidewell.operators.dedupe import first_per_key, last_per_key
 from tidewell.operators.joins import balanced_join, sized
+from tidewell.operators.keys import sized_batch, stored_keys
 
 
 @pytest.fixture
@@ -52,6 +53,15 @@ def test_a_table_measured_too_large_is_not_broadcast_on_a_low_estimate(spark, co
     assert "Broadcast" not in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("broadcast_bytes", [10_000, 500])
+def test_only_stored_keys_that_the_batch_may_share_get_past_the_scan(spark, configure, broadcast_bytes):
+    configure({"spark.tidewell.broadcastBytes": broadcast_bytes})
+    minutes = spark.range(2000).selectExpr("id", "TIMESTAMP_NTZ '2020-01-01' + make_dt_interval(0, 0, id) AS timestamp")
+    batch = sized_batch(minutes.where("id >= 1000 OR id IN (3, 700)"))
+    found = stored_keys(minutes.where("id < 1000"), batch, ["id", "timestamp"])
+    assert sorted(row.id for row in found.collect()) == [3, 700]
+
+
 def test_first_and_last_rows_are_kept_unchanged(spark):
     nan = float("nan")
     rows = [(2, 0.0, 7.0), (1, -0.0, None), (3, nan, 1.0), (4, nan, 2.0), (5, None, 3.0), (6, None, None)]

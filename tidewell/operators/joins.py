@@ -83,13 +83,18 @@ def prefiltered(rows: DataFrame, table: Sized, on: Sequence[str]) -> DataFrame:
 
     This saves work ahead of an exact join. Only an 8-byte hash of each key is broadcast, however wide the keys are.
     """
-    if 8 * table.count > _broadcast_limit(rows):
+    if not can_prefilter(table):
         return rows
     fingerprint = _fingerprint(rows, on)
     wanted = F.broadcast(table.rows.select(fingerprint))
     return rows.select("*", fingerprint).join(wanted, "_fingerprint", "left_semi").drop("_fingerprint")
 
 
+def can_prefilter(table: Sized) -> bool:
+    """Whether one hash per row of ``table`` is few enough to broadcast."""
+    return 8 * table.count <= _broadcast_limit(table.rows)
+
+
 def _broadcast_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from tidewell.feeds import files, station
 from tidewell.feeds.catalog import Feed
 from tidewell.feeds.raw import RawFeeds
-from tidewell.operators.constraints import first_broken_rule, sized_batch, storage_rules, stored_keys
+from tidewell.operators.constraints import first_broken_rule, storage_rules
 from tidewell.operators.joins import sized
+from tidewell.operators.keys import sized_batch, stored_keys
 from tidewell.plans.registry import confirmed_ids, register
 from tidewell.schema import LONG, SIGNAL_KEY, TEXT, columns
 from tidewell.session import literal_frame, scratch_path, side_by_side

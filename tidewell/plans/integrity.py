@@ -8,6 +8,7 @@ from tidewell.functions.values import is_finite
 from tidewell.operators import constraints
 from tidewell.operators.dedupe import first_per_key
 from tidewell.operators.joins import balanced_join
+from tidewell.operators.keys import has_whole_key, sized_batch, stored_keys
 from tidewell.operators.projection import fence
 from tidewell.schema import NORMALIZED, POSITION, SIGNAL_KEY
 from tidewell.sources.inputs import read_registry, read_signals, read_table
@@ -23,12 +24,12 @@ def with_key_status(staged: DataFrame, stored: DataFrame) -> DataFrame:
 
     A key that holds a null or NaN equals no other. Only keys that are stored or repeated are joined back to the rows.
     """
-    keys = constraints.sized_batch(
-        staged.where(constraints.has_whole_key())
+    keys = sized_batch(
+        staged.where(has_whole_key())
         .groupBy(*SIGNAL_KEY)
         .agg(F.min("row_no").alias("first_row_no"), F.count("*").alias("copies"))
     )
-    in_store = constraints.stored_keys(stored, keys, stored_signal_id=F.min("signal_id"))
+    in_store = stored_keys(stored, keys, stored_signal_id=F.min("signal_id"))
     taken = keys.rows.join(in_store, SIGNAL_KEY, "left").where("copies > 1 OR stored_signal_id IS NOT NULL")
     status = (
         F.when(F.col("stored_signal_id").isNotNull(), "stored")

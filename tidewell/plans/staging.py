@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.functions.values import finite_or_null
-from tidewell.operators.constraints import has_whole_key, registered_ids, sized_batch, stored_keys, with_refusal
+from tidewell.operators.constraints import registered_ids, with_refusal
 from tidewell.operators.dedupe import first_per_key, last_per_key
 from tidewell.operators.joins import Sized, balanced_join, sized
+from tidewell.operators.keys import has_whole_key, sized_batch, stored_keys
 from tidewell.schema import NORMALIZED, SIGNAL_KEY, SIGNALS
 from tidewell.session import materialize, scratch_path
 from tidewell.sources.inputs import read_table

@@ -12,7 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tidewell.feeds import drifter, files, station
 from tidewell.feeds.catalog import FEEDS
-from tidewell.operators.constraints import registered_ids, with_refusal, without_stored_keys
+from tidewell.operators.constraints import registered_ids, with_refusal
+from tidewell.operators.keys import without_stored_keys
 from tidewell.plans import ingest
 from tidewell.plans.integrity import with_key_status
 from tidewell.plans.registry import confirmed_ids, register

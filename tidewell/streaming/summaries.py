@@ -10,8 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tidewell.feeds import drifter, station
 from tidewell.functions.times import SECONDS_PER_HOUR, epoch_seconds, hour_start, seconds_between
-from tidewell.operators.constraints import without_stored_keys
 from tidewell.operators.joins import sized
+from tidewell.operators.keys import without_stored_keys
 from tidewell.plans.standard import grid_statistics
 from tidewell.schema import DOUBLE, LONG, POSITION, TEXT, TIME, columns
 from tidewell.session import scratch_path
