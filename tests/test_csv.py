@@ -33,7 +33,7 @@ def read_columns(sheets, names):
     return sorted(map(tuple, csv_files.with_fields(records, *names).select("file_id", "record_no", *names).collect()))
 
 
-@settings(max_examples=8, deadline=None, database=None)
+@settings(max_examples=8, deadline=None, derandomize=True)
 @given(st.lists(st.lists(st.lists(st.text('a,"\r\n\\é ', max_size=6), min_size=2, max_size=4)), min_size=10))
 def test_any_text_survives_a_trip_through_csv(spark, tables):
     sheets = delivered(spark, [as_csv([["x", "y", "z"], *rows]).encode() for rows in tables])

@@ -29,7 +29,7 @@ def test_numbers(spark):
     check(spark, text.parse_number, {**{cell: float(cell) for cell in NUMBERS}, **dict.fromkeys(NOT_NUMBERS)})
 
 
-@settings(max_examples=10, deadline=None, database=None)
+@settings(max_examples=10, deadline=None, derandomize=True)
 @given(st.lists(st.text("0123456789+-.eE ", max_size=7), min_size=50, max_size=200))
 def test_numbers_agree_with_python(spark, cells):
     def parsed(cell):

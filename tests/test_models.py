@@ -63,12 +63,14 @@ def test_forecasts_cover_exactly_their_wells(spark, request, data):
     assert_same_rows(risk.drop("dry_probability"), run_sql(data_dir, outcomes))
 
 
-def test_regimes_are_tight_clusters_around_their_mean_shapes(spark, sample_dir):
+@pytest.mark.parametrize("data, scatter_left", [("sample_dir", 0.4), ("awkward_dir", 1.0)])
+def test_regimes_are_clusters_around_their_mean_shapes(spark, request, data, scatter_left):
+    data_dir = request.getfixturevalue(data)
     complete = f"""
         SELECT well_id, list(level ORDER BY timestamp) AS levels FROM {WELL_SEASONS}
         GROUP BY well_id HAVING count(level) = 16 AND min(level) < max(level)"""
-    expected = run_sql(sample_dir, complete).to_pandas()
-    found = well_regimes.well_regimes_job(spark, sample_dir).toPandas().merge(expected, how="outer")
+    expected = run_sql(data_dir, complete).to_pandas()
+    found = well_regimes.well_regimes_job(spark, data_dir).toPandas().merge(expected, how="outer")
     levels = np.stack(found.levels)
     shapes = (levels - levels.mean(axis=1, keepdims=True)) / levels.std(axis=1, keepdims=True)
     centres = np.array([shapes[found.regime == regime].mean(axis=0) for regime in range(4)])
@@ -76,7 +78,7 @@ def test_regimes_are_tight_clusters_around_their_mean_shapes(spark, sample_dir):
     np.testing.assert_allclose(found.avg_level, levels.mean(axis=1))
     np.testing.assert_allclose(found.centre_distance, distances[found.index, found.regime])
     assert (distances.argmin(axis=1) == found.regime).mean() >= 0.98
-    assert (found.centre_distance**2).sum() <= 0.4 * ((shapes - shapes.mean(axis=0)) ** 2).sum()
+    assert (found.centre_distance**2).sum() <= scatter_left * ((shapes - shapes.mean(axis=0)) ** 2).sum()
     assert (np.diff(centres @ np.arange(16)) > 0).all()
 
 

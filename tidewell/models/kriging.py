@@ -62,7 +62,10 @@ def level_blocks(signals: DataFrame) -> DataFrame:
 
 
 def empirical_variogram(blocks: DataFrame, metres: float) -> DataFrame:
-    """In ``LAGS`` bands of distance up to ``metres``: the ``pairs`` of blocks of one date, and their semivariance."""
+    """In ``LAGS`` bands of distance up to ``metres``: the ``pairs`` of blocks of one date, and their semivariance.
+
+    The estimator is that of Cressie and Hawkins (1980), which a lone well with a false reading barely moves.
+    """
     level = cubes.level_of_edge(metres)
     points = blocks.select("timestamp", "block", "level", surface_point().alias("point"))
     others = points.toDF("timestamp", "other_block", "other_level", "other")
@@ -76,7 +79,7 @@ def empirical_variogram(blocks: DataFrame, metres: float) -> DataFrame:
         .agg(
             F.avg(distance).alias("distance_m"),
             F.count("*").alias("pairs"),
-            F.avg(F.pow(F.col("level") - F.col("other_level"), 2) / 2).alias("semivariance"),
+            F.expr("pow(avg(sqrt(abs(level - other_level))), 4) / (0.457 + 0.494d / count(*)) / 2 AS semivariance"),
         )
     )
 
@@ -87,13 +90,14 @@ def fit_variogram(lags: DataFrame, variance: float) -> Variogram:
     distances, pairs, semivariances = bands[np.isfinite(bands).all(axis=1)].T
     if len(distances) < 3:
         return Variogram(variance, 0.0, 1.0)
-    weights = np.sqrt(pairs)
+    # Near bands hold few pairs but decide the estimates, so they are weighted up.
+    weights = pairs / np.maximum(distances, cubes.edge(BLOCK_LEVEL) / 2) ** 2
     fits = []
     for range_m in np.geomspace(distances.max() / 30, distances.max() * 3, 60):
         rise = 1 - np.exp(-distances / range_m)
-        sill = max(np.polyfit(rise, semivariances, 1, w=weights)[0], 0.0)
-        nugget = max(np.average(semivariances - sill * rise, weights=pairs), 0.0)
-        error = np.sum(pairs * (nugget + sill * rise - semivariances) ** 2)
+        sill = max(np.polyfit(rise, semivariances, 1, w=np.sqrt(weights))[0], 0.0)
+        nugget = max(np.average(semivariances - sill * rise, weights=weights), 0.0)
+        error = np.sum(weights * (nugget + sill * rise - semivariances) ** 2)
         fits.append((error, float(nugget), float(sill), float(range_m)))
     return Variogram(*min(fits)[1:])
 
