@@ -1,8 +1,8 @@
 """Copies of the warehouse for other readers: arranged for selective reading, or in a relational database."""
 
 import logging
-import os
-import tempfile
+from pathlib import Path
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -38,7 +38,7 @@ def export_to_database(signals: DataFrame, registry: DataFrame, database: Databa
 
 def _export(rows: DataFrame, database: Database, table: str, schema: StructType, id_column: str) -> int:
     spark, rows = rows.sparkSession, rows.select(*schema.names)
-    database.append(table, rows.limit(0))
+    database.create(table, like=rows)
     if database.id_range(spark, table, id_column) == (None, None):
         count = rows.count()
     else:
@@ -58,9 +58,13 @@ def configured_database(spark: SparkSession) -> Database:
         return Database(url)
     if not is_local(spark):
         raise RuntimeError(f"Set {EXPORT_URL_SETTING} to a database that all executors can reach")
-    folder = tempfile.mkdtemp(prefix="tidewell-database-")
-    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", os.path.join(folder, "derby.log"))
-    return Database(f"jdbc:derby:{os.path.join(folder, 'export')};create=true")
+    place = urlparse(scratch_path(spark, "database"))
+    if place.scheme not in ("", "file"):
+        return Database(f"jdbc:derby:memory:{place.path};create=true")
+    folder = Path(place.path)
+    folder.mkdir(parents=True)
+    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", str(folder / "derby.log"))
+    return Database(f"jdbc:derby:{folder / 'export'};create=true")
 
 
 def clustered_layout_job(spark: SparkSession, data_dir: str) -> DataFrame:
