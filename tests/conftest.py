@@ -1,4 +1,5 @@
 import os
+import threading
 from collections.abc import Callable, Iterator
 
 import pytest
@@ -17,6 +18,7 @@ def spark() -> SparkSession:
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("tidewell-tests", settings)
@@ -82,6 +84,23 @@ def nothing_is_small(configure: Callable, many_partitions: None) -> None:
     )
 
 
+@pytest.fixture
+def losing_executors(spark: SparkSession) -> Iterator[None]:
+    """Make Spark forget all shuffle output again and again, as it does when an executor is lost."""
+    environment, over = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
+
+    def lose() -> None:
+        for _ in range(30):
+            if not over.wait(0.4):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    yield
+    over.set()
+    thread.join()
+
+
 @pytest.fixture
 def fail_at_write(monkeypatch: pytest.MonkeyPatch) -> Callable[[int], None]:
     """Make the n-th table write from now on die halfway: its files are there, but not its marker."""

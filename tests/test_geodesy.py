@@ -24,6 +24,12 @@ def test_distance_and_bearing_match_walks_along_geodesics(journeys):
     np.testing.assert_allclose(found.bearing, found.heading, rtol=0, atol=1e-4)
 
 
+def test_the_cheaper_distance_is_exact_within_its_range(journeys):
+    found = with_distance(journeys, ("lat1", "lon1"), ("lat2", "lon2"), exact_up_to=1e7).toPandas()
+    allowed = np.where(found.walked <= 1e7, 1e-4, 0.002 * found.walked)
+    assert ((found.distance_m - found.walked).abs() <= allowed).all()
+
+
 def test_chords_bound_distances_and_give_short_ones(journeys):
     points = {"a": ellipsoid.surface_point("lat1", "lon1"), "b": ellipsoid.surface_point("lat2", "lon2")}
     chord = ellipsoid.chord("a", "b")

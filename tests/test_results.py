@@ -83,6 +83,12 @@ def test_results_hold_without_broadcasts_and_across_many_chunks(spark, awkward_d
         assert all(pool.map(lambda name: _compare(spark, name, awkward_dir), SKEW_SENSITIVE))
 
 
+def test_results_hold_when_stages_are_run_again(spark, awkward_dir, many_partitions, losing_executors):
+    names = ["ingest_incremental", "ingest_csv_files", "register_datasets", "sensor_quality_flags", "well_fields"]
+    with ThreadPoolExecutor(4) as pool:
+        assert all(pool.map(lambda name: _compare(spark, name, awkward_dir), names))
+
+
 @pytest.mark.parametrize(
     "other", [{"a": [1.0]}, {"a": [1.0, 2.1]}, {"a": [1, 2]}, {"b": [1.0, 2.0]}, {"a": [1.0, None]}]
 )

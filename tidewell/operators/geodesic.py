@@ -1,8 +1,8 @@
 """Distances and bearings on the WGS84 ellipsoid, at any range, in generated JVM code.
 
-A geodesic maps to a great circle on an auxiliary sphere (T. Vincenty, 1975). The longitude
-difference on that sphere is found with three Newton steps, and what they leave over is taken out to second order.
-The result is right to a tenth of a millimetre up to 19,900 km, and to 30 m for nearly opposite points.
+A geodesic maps to a great circle on an auxiliary sphere (T. Vincenty, 1975). The longitude difference on that sphere
+is found with up to three Newton steps, and what they leave over is taken out to second order. The result is right to
+a tenth of a millimetre up to 19,900 km, and to 30 m for nearly opposite points.
 
 Each step is a projection that names its terms for the next. As one expression the formula would grow exponentially.
 """
@@ -25,7 +25,9 @@ from tidewell.operators.projection import fence, quoted
 Position = tuple[Column | str, Column | str]
 
 _F = f"{FLATTENING}d"
-_NEWTON_STEPS = 3
+
+# Only paths that near the far side of the globe need more than one Newton step.
+_ONE_STEP_METRES = 10_000_000
 
 _REDUCED_LATITUDES = [
     [
@@ -103,11 +105,17 @@ def _length(n: int) -> list[list[str]]:
 
 
 def with_distance(
-    rows: DataFrame, start: Position, end: Position, name: str = "distance_m", bearing: str | None = None
+    rows: DataFrame,
+    start: Position,
+    end: Position,
+    name: str = "distance_m",
+    bearing: str | None = None,
+    exact_up_to: float = math.inf,
 ) -> DataFrame:
     """Add the metres between two (latitude, longitude) positions, or null if either is not valid.
 
     ``bearing`` names an optional second column: the direction at the start, in radians clockwise from north.
+    A caller who discards longer distances saves work by naming ``exact_up_to``; those are then only rough.
     Filter and select before this call; Spark moves neither across it.
     """
     valid = is_valid_position(*start) & is_valid_position(*end)
@@ -117,8 +125,9 @@ def with_distance(
         F.when(valid, as_column(end[0])).alias("_lat2"),
         F.when(valid, as_column(end[1]) - as_column(start[1])).alias("_eastward"),
     )
-    search = [step for n in range(_NEWTON_STEPS) for step in _newton_step(n)]
-    for steps in (_REDUCED_LATITUDES + search, _length(_NEWTON_STEPS)):
+    newton_steps = 1 if exact_up_to <= _ONE_STEP_METRES else 3
+    search = [step for n in range(newton_steps) for step in _newton_step(n)]
+    for steps in (_REDUCED_LATITUDES + search, _length(newton_steps)):
         solving = fence(solving)
         for terms in steps:
             solving = solving.selectExpr("*", *terms)
@@ -126,9 +135,10 @@ def with_distance(
     return fence(solving.select(*map(quoted, rows.columns), *results))
 
 
-def with_distance_to(rows: DataFrame, latitude: float, longitude: float) -> DataFrame:
+def with_distance_to(rows: DataFrame, latitude: float, longitude: float, exact_up_to: float = math.inf) -> DataFrame:
     """Add ``distance_m``, the metres from each row's position to one centre."""
-    return with_distance(rows, ("latitude", "longitude"), (F.lit(float(latitude)), F.lit(float(longitude))))
+    centre = F.lit(float(latitude)), F.lit(float(longitude))
+    return with_distance(rows, ("latitude", "longitude"), centre, exact_up_to=exact_up_to)
 
 
 def within_radius(rows: DataFrame, latitude: float, longitude: float, metres: float) -> DataFrame:
@@ -137,7 +147,7 @@ def within_radius(rows: DataFrame, latitude: float, longitude: float, metres: fl
     A box around the circle goes to the Parquet scan, so a table laid out by area is mostly skipped.
     """
     boxed = rows.where(is_valid_position() & _bounding_box(latitude, longitude, metres))
-    return with_distance_to(boxed, latitude, longitude).where(F.col("distance_m") <= metres)
+    return with_distance_to(boxed, latitude, longitude, metres).where(F.col("distance_m") <= metres)
 
 
 def _bounding_box(latitude: float, longitude: float, metres: float) -> Column:

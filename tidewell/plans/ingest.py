@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.feeds import files, station
-from tidewell.feeds.catalog import Feed
+from tidewell.feeds.catalog import FEEDS, Feed
 from tidewell.feeds.raw import RawFeeds
 from tidewell.operators.constraints import first_broken_rule, storage_rules
 from tidewell.operators.joins import sized
@@ -82,12 +82,13 @@ def ingest_files(
     """
     warehouse, run = _opened(spark, warehouse), run or _new_run()
     if isinstance(deliveries, DataFrame):
-        sheets = files.open_deliveries(deliveries)
+        sheets, feeds = files.open_deliveries(deliveries), FEEDS
     else:
         sheets = files.open_folders(spark, deliveries, station.DEFAULT_STATION[0] if stations is None else None)
+        feeds = [feed for feed in FEEDS if feed.name in deliveries]
     sheets = screen_files(sheets, warehouse, run)
     batches = files.normalize(sheets, station.default_stations(spark) if stations is None else stations)
-    return ingest(batches, warehouse, run=run, strict=strict)
+    return ingest({feed: batches[feed] for feed in feeds}, warehouse, run=run, strict=strict)
 
 
 def ingest(
@@ -163,7 +164,8 @@ def screen_files(sheets: DataFrame, warehouse: Warehouse, label: str) -> DataFra
     refused = headers.where(F.col("status") != "ok").withColumnRenamed("status", "reason")
     quarantine = warehouse.quarantine("files")
     if not quarantine.has(label):
-        log.info("%d files cannot be loaded; see %s", quarantine.append(refused, label), quarantine.folder.path)
+        if count := quarantine.append(refused, label):
+            log.info("%d files cannot be loaded; see %s", count, quarantine.folder.path)
         if (seen.get["longest"] or 0) <= LONG_FILE_RECORDS:
             return sheets
     return csv_files.split_long_sheets(sheets)
