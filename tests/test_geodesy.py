@@ -37,12 +37,13 @@ def test_chords_bound_distances_and_give_short_ones(journeys):
         "chord": chord,
         "inner": ellipsoid.inner_chord("walked"),
         "outer": ellipsoid.outer_chord("walked"),
+        "shortest": ellipsoid.shortest_arc(chord),
         "longest": ellipsoid.longest_arc(chord),
         "short": ellipsoid.short_distance("a", "b"),
     }
     found = journeys.withColumns(points).withColumns(measures).toPandas()
     assert found.chord.between(found.inner, found.outer).all()
-    assert (found.walked <= found.longest + 1e-6).all()
+    assert found.walked.between(found.shortest - 1e-6, found.longest + 1e-6).all()
     near = found[found.walked <= ellipsoid.SHORT_RANGE]
     np.testing.assert_allclose(near.short, near.walked, rtol=0, atol=1e-4)
 

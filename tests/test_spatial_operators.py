@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tests.comparing import groups_of
 from tests.globe import close_pairs, scatter, walk
+from tidewell.functions.ellipsoid import surface_point
 from tidewell.operators.chains import with_chain_groups
 from tidewell.operators.circles import index_circles, join_circles
+from tidewell.operators.coverings import cover_neighbours
 from tidewell.operators.geodesic import with_distance
-from tidewell.operators.nearest import nearest_candidates
+from tidewell.operators.nearest import SETTLED_PAIRS, nearest_candidates
 from tidewell.operators.neighbour_median import with_neighbour_median
 
 
@@ -18,11 +20,11 @@ def numbered(positions: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame(positions, columns=["latitude", "longitude"]).reset_index(names="id")
 
 
-def test_nearest_targets_are_found_among_few_candidates(spark):
+def checked_candidates(spark, origin_places, target_places) -> pd.DataFrame:
+    """The candidates for 20 origins and 1,000 targets per place, once they are seen to hold the nearest three."""
     rng = np.random.default_rng(1)
-    places = [((20, 75), 3000), ((89.9, 0), 2e4), ((0, 180), 2e5), ((0, 0), 1.9e7)]
-    origins = numbered(np.vstack([scatter(rng, *place, 20) for place in places]))
-    targets = numbered(np.vstack([scatter(rng, *place, 1000) for place in places[:3]])).add_prefix("target_")
+    origins = numbered(np.vstack([scatter(rng, *place, 20) for place in origin_places]))
+    targets = numbered(np.vstack([scatter(rng, *place, 1000) for place in target_places])).add_prefix("target_")
     found = nearest_candidates(spark.createDataFrame(origins), spark.createDataFrame(targets), 3, ["id"], ["target_id"])
     every_pair = spark.createDataFrame(origins.merge(targets, how="cross"))
     expected = with_distance(every_pair, ("latitude", "longitude"), ("target_latitude", "target_longitude"))
@@ -32,7 +34,28 @@ def test_nearest_targets_are_found_among_few_candidates(spark):
 
     found = found.toPandas()
     assert nearest_three(found) == nearest_three(expected.toPandas())
-    assert len(found) < len(origins) * len(targets) / 10
+    return found
+
+
+def test_nearest_targets_are_found_among_few_candidates(spark):
+    crowds = [((20, 75), 3000), ((89.9, 0), 2e4), ((0, 180), 2e5)]
+    assert len(checked_candidates(spark, [*crowds, ((0, 0), 1.9e7)], crowds)) < 80 * 3000 / 10
+
+
+def test_a_crowd_on_the_far_side_of_the_globe_is_narrowed_down_too(spark):
+    found = checked_candidates(spark, [((-40, -20), 2e6), ((-20, -105), 5e4)], [((20, 75), 3000)] * 3)
+    assert found.groupby("id").size().max() <= SETTLED_PAIRS < 3000
+
+
+def test_a_few_groups_cover_exactly_the_sites_in_reach(spark):
+    rng = np.random.default_rng(5)
+    positions = np.vstack([scatter(rng, (10, 180), 600, 20), scatter(rng, (10, 180), 150, 2500)])
+    rows = spark.createDataFrame(numbered(positions)).withColumns({"point": surface_point(), "day": F.col("id") % 2})
+    visits, grouped = cover_neighbours(rows.where("id < 20"), rows.where("id >= 20"), 500, ["day"], ["id"])
+    pairs = visits.join(grouped.selectExpr("group", "day", "id AS site"), ["group", "day"]).select("id", "site")
+    expected = [(a, b) for a, b in np.argwhere(close_pairs(positions, 500)[:20]) if b >= 20 and a % 2 == b % 2]
+    assert sorted(pairs.collect()) == expected
+    assert visits.count() < len(expected) / 3
 
 
 def test_circles_of_all_sizes_are_right_to_a_centimetre(spark):

@@ -43,6 +43,12 @@ def surface_point(latitude: str = "latitude", longitude: str = "longitude") -> C
     return F.expr(f"struct({', '.join(coordinates)})")
 
 
+def position_of(point: str) -> tuple[Column, Column]:
+    """The latitude and longitude of a point column that lies on or just below the surface."""
+    x, y, z = (F.col(f"{point}.{axis}") for axis in AXES)
+    return F.degrees(F.atan2(z, F.hypot(x, y) * (1 - ECCENTRICITY_SQUARED))), F.degrees(F.atan2(y, x))
+
+
 def chord(point: str, other: str) -> Column:
     """The straight-line distance between two point columns. It never exceeds their distance over the surface."""
     return F.expr(_chord(point, other))
@@ -74,6 +80,11 @@ def outer_chord(metres: Column | str) -> Column:
     return _chord_of_arc(metres, FLATTEST_RADIUS) + 1e-6
 
 
+def shortest_arc(length: Column | str) -> Column:
+    """The least distance over the surface between points whose chord is ``length`` long."""
+    return 2 * FLATTEST_RADIUS * F.asin(as_column(length) / (2 * FLATTEST_RADIUS))
+
+
 def longest_arc(length: Column | str) -> Column:
     """The greatest distance over the surface between points whose chord is ``length`` long."""
     length, diameter = as_column(length), 2 * TIGHTEST_RADIUS

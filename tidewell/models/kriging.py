@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidewell.functions.ellipsoid import AXES, ECCENTRICITY_SQUARED, chord, surface_point
+from tidewell.functions.ellipsoid import AXES, chord, position_of, surface_point
 from tidewell.operators import cubes
 from tidewell.operators.grid_nodes import NODE, with_nodes_in_reach
 from tidewell.operators.projection import readings, spread
-from tidewell.schema import DOUBLE, GROUNDWATER_LEVEL, columns
+from tidewell.schema import DOUBLE, GROUNDWATER_LEVEL, POSITION, columns
 from tidewell.session import materialize_with
 from tidewell.sources.inputs import read_signals
 
@@ -52,13 +52,9 @@ def level_blocks(signals: DataFrame) -> DataFrame:
     blocks = points.groupBy("timestamp", cubes.cube_of("point", BLOCK_LEVEL).alias("block")).agg(
         F.percentile_approx("normalized_value", 0.5, 200).alias("level"),
         F.count("*").alias("count"),
-        *(F.avg(f"point.{axis}").alias(axis) for axis in AXES),
+        F.struct(*(F.avg(f"point.{axis}").alias(axis) for axis in AXES)).alias("middle"),
     )
-    position = {
-        "latitude": F.degrees(F.atan2("z", F.hypot("x", "y") * (1 - ECCENTRICITY_SQUARED))),
-        "longitude": F.degrees(F.atan2("y", "x")),
-    }
-    return blocks.withColumns(position).drop(*AXES)
+    return blocks.withColumns(dict(zip(POSITION, position_of("middle")))).drop("middle")
 
 
 def empirical_variogram(blocks: DataFrame, metres: float) -> DataFrame:

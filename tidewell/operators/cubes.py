@@ -51,7 +51,7 @@ def with_cubes_around(rows: DataFrame, point: str, reach: Column, level: Column)
 def enclosing_ball(point: str) -> Column:
     """An aggregate: a struct with the ``centre`` and ``radius`` of a ball around all points, and their ``count``."""
     spans = [f"(max({point}.{axis}) - min({point}.{axis}))" for axis in AXES]
-    centre = ", ".join(f"(min({point}.{axis}) + max({point}.{axis})) / 2 AS {axis}" for axis in AXES)
+    centre = ", ".join(f"coalesce(min({point}.{axis}) + max({point}.{axis}), 0) * 0.5d AS {axis}" for axis in AXES)
     radius = f"sqrt({' + '.join(f'{span} * {span}' for span in spans)}) / 2"
     return F.expr(f"struct(struct({centre}) AS centre, {radius} AS radius, count(*) AS count)")
 

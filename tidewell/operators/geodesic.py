@@ -24,6 +24,10 @@ from tidewell.operators.projection import fence, quoted
 
 Position = tuple[Column | str, Column | str]
 
+# Distances are exact up to here, and beyond it off by at most so many metres.
+EXACT_METRES = 19_900_000
+FAR_SIDE_ERROR = 30
+
 _F = f"{FLATTENING}d"
 
 # Only paths that near the far side of the globe need more than one Newton step.

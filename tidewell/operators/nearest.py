@@ -10,9 +10,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewell.functions.ellipsoid import chord, longest_arc, outer_chord, surface_point
+from tidewell.functions.ellipsoid import (
+    LONGEST_DISTANCE,
+    chord,
+    longest_arc,
+    outer_chord,
+    position_of,
+    shortest_arc,
+    surface_point,
+)
 from tidewell.operators import cubes
-from tidewell.operators.geodesic import with_distance
+from tidewell.operators.geodesic import EXACT_METRES, FAR_SIDE_ERROR, with_distance
 from tidewell.operators.joins import balanced_join, sized
 from tidewell.operators.projection import fence
 from tidewell.session import materialize
@@ -41,7 +49,7 @@ def nearest_candidates(
     settled, levels = _settled_cubes(origins.select("_from"), targets.select("_to"), k)
     offers = balanced_join(
         targets.withColumn("target_cube", cubes.cubes_of("_to", levels)),
-        settled,
+        settled.withColumn("reach", outer_chord("reach")),
         ["target_cube"],
         row_id=target_id,
         table_id=["origin_cube"],
@@ -60,7 +68,7 @@ def nearest_candidates(
 def _settled_cubes(origins: DataFrame, targets: DataFrame, k: int) -> tuple[DataFrame, list[int]]:
     """The pairs of origin and target cube that are left to compare, and the levels at which they settled."""
     settled, levels, parents, parent_level = [], [], None, 0
-    open_origins, open_targets = origins, targets
+    open_origins, open_targets, chord_doubt = origins, targets, 0.0
     for level in LEVELS:
         origin_cubes = cubes.occupied_cubes(open_origins, "_from", level, parent_level, "origin")
         target_cubes = cubes.occupied_cubes(open_targets, "_to", level, parent_level, "target")
@@ -69,13 +77,15 @@ def _settled_cubes(origins: DataFrame, targets: DataFrame, k: int) -> tuple[Data
             pairs = origin_cubes.join(target_cubes, F.col("origin_parent") == F.col("target_parent"))
         else:
             pairs = origin_cubes.join(parents, "origin_parent").join(target_cubes, "target_parent")
-        step = sized(_pruned(pairs, k, level), open=F.count_if(~F.col("settled")))
+        bounded = _bounded_by_geodesics(pairs) if chord_doubt > cubes.edge(level) else _bounded_by_chords(pairs)
+        doubt = F.when(~F.col("settled"), longest_arc(outer_chord("reach")) - F.col("reach"))
+        step = sized(_pruned(bounded, k, level == LEVELS[-1]), open=F.count(doubt), chord_doubt=F.max(doubt))
         settled.append(step.rows.where("settled").drop("settled"))
         if step.count > step.stats["open"]:
             levels.append(level)
         if not step.stats["open"]:
             break
-        still_open, parent_level = step.hinted().where("NOT settled"), level
+        still_open, parent_level, chord_doubt = step.hinted().where("NOT settled"), level, step.stats["chord_doubt"]
         parents = still_open.selectExpr("origin_cube AS origin_parent", "target_cube AS target_parent")
         if step.small:
             open_origins = origins.join(parents, cubes.cube_of("_from", level) == F.col("origin_parent"), "left_semi")
@@ -83,29 +93,31 @@ def _settled_cubes(origins: DataFrame, targets: DataFrame, k: int) -> tuple[Data
     return reduce(DataFrame.unionByName, settled), levels
 
 
-def _pruned(pairs: DataFrame, k: int, level: int) -> DataFrame:
-    """Keep the target cubes within an origin cube's ``reach``: a chord within which all its origins find k targets."""
+def _bounded_by_chords(pairs: DataFrame) -> DataFrame:
+    """Add the ``least`` and the ``most`` metres that can lie between an origin and a target of two cubes."""
     between, slack = chord("origin.centre", "target.centre"), F.col("origin.radius") + F.col("target.radius")
-    bounded = pairs.select(
-        "origin_cube",
-        "target_cube",
-        F.col("origin.count").alias("origins"),
-        F.col("target.count").alias("targets"),
-        (between - slack).alias("least"),
-        (between + slack).alias("most"),
-    )
+    return pairs.withColumns({"least": shortest_arc(between - slack), "most": longest_arc(between + slack)})
+
+
+def _bounded_by_geodesics(pairs: DataFrame) -> DataFrame:
+    """The same at a higher price, for small cubes so far apart that a chord tells their distance too loosely."""
+    measured = with_distance(pairs, position_of("origin.centre"), position_of("target.centre"))
+    # A centre lies a little below the surface, and the way over the surface is a little longer than the radius.
+    between, slack = F.col("distance_m"), 1.01 * (F.col("origin.radius") + F.col("target.radius"))
+    slack += F.when(between > EXACT_METRES, 2 * FAR_SIDE_ERROR).otherwise(0)
+    return measured.withColumns({"least": between - slack, "most": between + slack})
+
+
+def _pruned(bounded: DataFrame, k: int, is_last: bool) -> DataFrame:
+    """Keep the target cubes within an origin cube's ``reach``: the metres within which each origin finds k targets."""
     cube = Window.partitionBy("origin_cube")
-    enough = F.sum("targets").over(cube.orderBy("most")) >= k
-    sure = F.min(F.when(F.col("enough"), F.col("most"))).over(cube)
     in_reach = (
-        bounded.withColumn("enough", enough)
-        .withColumn("sure", sure)
-        .withColumn("reach", outer_chord(longest_arc("sure") + _TIE_METRES))
-        .where(F.col("least") <= F.col("reach"))
+        bounded.withColumns({"origins": F.col("origin.count"), "targets": F.col("target.count")})
+        .withColumn("enough", F.sum("targets").over(cube.orderBy("most")) >= k)
+        .withColumn("reach", F.min(F.when(F.col("enough"), F.col("most")).otherwise(LONGEST_DISTANCE)).over(cube))
+        .withColumn("reach", F.col("reach") + _TIE_METRES)
+        .where("least <= reach")
     )
     left = F.sum("targets").over(cube)
-    few = (left <= SETTLED_TARGETS) | (left <= SETTLED_PAIRS / F.col("origins"))
-    # Far away, chords bound distances only loosely, and cubes smaller than that margin would prune nothing more.
-    fine_enough = F.coalesce(F.col("reach") - F.col("sure") > 2 * cubes.edge(level), F.lit(True))
-    settled = few | fine_enough | F.lit(level == LEVELS[-1])
+    settled = (left <= SETTLED_TARGETS) | (left <= SETTLED_PAIRS / F.col("origins")) | F.lit(is_last)
     return in_reach.select("origin_cube", "target_cube", "reach", settled.alias("settled"))

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewell.functions.ellipsoid import is_within, short_distance, surface_point
+from tidewell.functions.ellipsoid import short_distance, surface_point
 from tidewell.functions.times import calendar_date, seconds_between
 from tidewell.functions.values import finite_or_null
-from tidewell.operators import cubes
 from tidewell.operators.circles import index_circles, join_circles
+from tidewell.operators.coverings import cover_neighbours
 from tidewell.operators.dedupe import first_per_key
 from tidewell.operators.geodesic import with_distance_to
 from tidewell.operators.joins import Sized, balanced_join
@@ -18,11 +18,9 @@ from tidewell.operators.ordered import in_chunks, with_adjacent
 from tidewell.operators.projection import fence, located, readings
 from tidewell.plans.standard import PROXIMITY_CENTRE
 from tidewell.schema import DRIFTER_READING, POSITION, STATION_READING
-from tidewell.session import materialize
 from tidewell.sources.inputs import read_signals, read_table
 
 _TARGET = ["target_latitude", "target_longitude"]
-_STATION_DAY = ["station_latitude", "station_longitude", "day"]
 
 
 def match_searches(rows: DataFrame, searches: Sized, row_id: Sequence[str]) -> DataFrame:
@@ -83,59 +81,39 @@ def nearest_station(signals: DataFrame, stations: DataFrame) -> DataFrame:
 def buoy_matchups(signals: DataFrame, metres: float = 50_000, seconds: int = 1800) -> DataFrame:
     """Each drifting-buoy reading with the station reading closest in time, among those near it in space and time.
 
-    A buoy is first paired with stations, not with their readings. It is then slotted into each such station's
-    timeline and compared only with the reading before and the reading after, however often the station reports.
+    The stations around a buoy are first named by a few groups. The buoy is then slotted into each group's timeline and
+    compared only with the reading before and the reading after, however many stations report and however often.
     """
-    reading = ["signal_id", "timestamp", "normalized_value"]
-    moored = readings(signals, STATION_READING).select(*POSITION, calendar_date(), *reading)
-    moored = moored.toDF(*_STATION_DAY, *reading)
-    drifters = readings(signals, DRIFTER_READING).select(*POSITION, *reading)
-    visits = materialize(_visits(drifters, moored, metres, seconds))
-    visited_days = visits.select(*_STATION_DAY).distinct()
-    visited = balanced_join(moored, visited_days, _STATION_DAY, "left_semi", row_id=["signal_id"])
-    one_per_time = first_per_key(visited, [*_STATION_DAY, "timestamp"], "signal_id")
-
-    order = ["timestamp", "signal_id"]
-    timeline = in_chunks(visits.unionByName(one_per_time, allowMissingColumns=True), _STATION_DAY, order)
-    is_visit = F.col("distance_m").isNotNull()
-    flanked = with_adjacent(timeline, _STATION_DAY, order, F.when(~is_visit, F.struct(*reading)), "before", "after")
+    order, timeline = ["timestamp", "signal_id"], ["group", "day"]
+    reading = [*order, "value", "point"]
+    drifters, moored = (
+        fence(readings(signals, kind).select(*order, "normalized_value", surface_point()).toDF(*reading))
+        for kind in (DRIFTER_READING, STATION_READING)
+    )
+    time, margin = F.col("timestamp"), F.expr(f"INTERVAL {int(seconds)} SECONDS")
+    days = F.explode(F.sequence(calendar_date(time - margin), calendar_date(time + margin)))
+    visits, grouped = cover_neighbours(
+        drifters.withColumn("day", days), moored.withColumn("day", calendar_date()), metres, ["day"], ["signal_id"]
+    )
+    visited = balanced_join(grouped, visits.select(*timeline).distinct(), timeline, "left_semi", row_id=["signal_id"])
+    one_per_time = first_per_key(visited, [*timeline, "timestamp"], "signal_id").withColumn("is_station", F.lit(True))
+    chunks = in_chunks(visits.withColumn("is_station", F.lit(False)).unionByName(one_per_time), timeline, order)
+    flanked = with_adjacent(chunks, timeline, order, F.when(F.col("is_station"), F.struct(*reading)), "before", "after")
+    pairs = flanked.where("NOT is_station").select(*reading, F.explode(F.array("before", "after")).alias("station"))
+    return _closest_in_time(pairs, seconds)
+
 
+def _closest_in_time(pairs: DataFrame, seconds: int) -> DataFrame:
     seconds_apart = seconds_between("station.timestamp", "timestamp")
     match = F.struct(
         F.abs(seconds_apart).alias("gap"),
         F.col("station.signal_id").alias("station_signal_id"),
-        "distance_m",
+        short_distance("point", "station.point").alias("distance_m"),
         seconds_apart.alias("seconds_apart"),
-        (F.col("normalized_value") - F.col("station.normalized_value")).alias("value_difference"),
-    )
-    return (
-        flanked.where(is_visit)
-        .withColumn("station", F.explode(F.array("before", "after")))
-        .where(F.abs(seconds_apart) <= seconds)
-        .groupBy("signal_id")
-        .agg(F.min(match).alias("best"))
-        .select("signal_id", "best.*")
-        .drop("gap")
-    )
-
-
-def _visits(drifters: DataFrame, moored: DataFrame, metres: float, seconds: int) -> DataFrame:
-    """Each buoy reading with every station within ``metres`` that reported on a day within ``seconds`` of it."""
-    level = cubes.level_of_edge(2 * metres)
-    station_days = moored.select(*_STATION_DAY).distinct()
-    moorings = station_days.withColumn("mooring", surface_point("station_latitude", "station_longitude"))
-    reaching = cubes.with_cubes_around(moorings, "mooring", F.lit(float(metres)), F.lit(level))
-
-    time, margin = F.col("timestamp"), F.expr(f"INTERVAL {int(seconds)} SECONDS")
-    days = F.sequence(calendar_date(time - margin), calendar_date(time + margin))
-    points = fence(drifters.withColumn("point", surface_point()))
-    probes = points.select("*", cubes.cube_of("point", level).alias("cube"), F.explode(days).alias("day"))
-    return (
-        balanced_join(probes, reaching, ["cube", "day"], row_id=["signal_id"], table_id=_STATION_DAY)
-        .where(is_within("point", "mooring", metres))
-        .withColumn("distance_m", short_distance("point", "mooring"))
-        .drop(*POSITION, "cube", "point", "mooring")
+        (F.col("value") - F.col("station.value")).alias("value_difference"),
     )
+    best = pairs.where(F.abs(seconds_apart) <= seconds).groupBy("signal_id").agg(F.min(match).alias("best"))
+    return best.select("signal_id", "best.*").drop("gap")
 
 
 def geodesic_distance_job(spark: SparkSession, data_dir: str) -> DataFrame:
