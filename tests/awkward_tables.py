@@ -274,4 +274,4 @@ def _searches(rng: random.Random) -> list[dict]:
         for place in PLACES + FAR_PLACES + NO_PLACES + [(None, 1.0)]
         for radius in [0.0, 600.0, *rng.sample([3e4, 4e6, 1.9e7, 2.1e7, INF, NAN, -1.0, None], 2)]
     ]
-    return _numbered(rng, "search_id", rows)
+    return _numbered(rng, "search_id", rows + rows[:8])

@@ -16,16 +16,15 @@ IDENTITY = ["timestamp", "latitude", "longitude"]
 
 def parse(raw: DataFrame, *kept: Column | str) -> DataFrame:
     """Every raw row with its time, position and value, each null if unreadable."""
-    return fence(
-        raw.select(
-            *kept,
-            "row_no",
-            timestamp_from_parts("year", "month", "day", "time").alias("timestamp"),
-            parse_number("latitude").alias("latitude"),
-            parse_number("longitude").alias("longitude"),
-            parse_number("water_temp").alias("normalized_value"),
-        )
+    parsed = raw.select(
+        *kept,
+        "row_no",
+        timestamp_from_parts("year", "month", "day", "time").alias("timestamp"),
+        parse_number("latitude").alias("latitude"),
+        parse_number("longitude").alias("longitude"),
+        parse_number("water_temp").alias("normalized_value"),
     )
+    return fence(parsed, *IDENTITY)
 
 
 def normalize(raw: DataFrame) -> DataFrame:

@@ -63,15 +63,14 @@ def distinct_wells(raw: DataFrame, *kept: Column | str) -> DataFrame:
 
 def parse(raw: DataFrame, *kept: Column | str) -> DataFrame:
     """Every raw row with a usable ``well_id`` and its position, null if unreadable."""
-    return fence(
-        raw.select(
-            *kept,
-            "row_no",
-            F.coalesce(null_if_missing("well_id"), F.lit(UNNAMED_WELL)).alias("well_id"),
-            parse_number("latitude").alias("latitude"),
-            parse_number("longitude").alias("longitude"),
-        )
+    parsed = raw.select(
+        *kept,
+        "row_no",
+        F.coalesce(null_if_missing("well_id"), F.lit(UNNAMED_WELL)).alias("well_id"),
+        parse_number("latitude").alias("latitude"),
+        parse_number("longitude").alias("longitude"),
     )
+    return fence(parsed, *POSITION)
 
 
 def normalize(raw: DataFrame) -> DataFrame:

@@ -34,15 +34,14 @@ def moorings(stations: DataFrame | Sized) -> Sized:
 
 def parse(raw: DataFrame, *kept: Column | str, formats: Sequence[str] = ()) -> DataFrame:
     """Every raw row with its time and value, each null if unreadable."""
-    return fence(
-        raw.select(
-            *kept,
-            "row_no",
-            "station_code",
-            timestamp_from_text("timestamp", formats).alias("timestamp"),
-            parse_number("water_temp").alias("normalized_value"),
-        )
+    parsed = raw.select(
+        *kept,
+        "row_no",
+        "station_code",
+        timestamp_from_text("timestamp", formats).alias("timestamp"),
+        parse_number("water_temp").alias("normalized_value"),
     )
+    return fence(parsed, "timestamp")
 
 
 def at_stations(parsed: DataFrame, stations: DataFrame | Sized, how: str = "inner") -> DataFrame:

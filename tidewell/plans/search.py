@@ -1,8 +1,6 @@
 """Searches by distance: many circles at once, nearest neighbours, and buoys that passed a station."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewell.functions.ellipsoid import short_distance, surface_point
@@ -12,7 +10,7 @@ from tidewell.operators.circles import index_circles, join_circles
 from tidewell.operators.coverings import cover_neighbours
 from tidewell.operators.dedupe import first_per_key
 from tidewell.operators.geodesic import with_distance_to
-from tidewell.operators.joins import Sized, balanced_join
+from tidewell.operators.joins import balanced_join
 from tidewell.operators.nearest import nearest_candidates
 from tidewell.operators.ordered import in_chunks, with_adjacent
 from tidewell.operators.projection import fence, located, readings
@@ -23,26 +21,38 @@ from tidewell.sources.inputs import read_signals, read_table
 _TARGET = ["target_latitude", "target_longitude"]
 
 
-def match_searches(rows: DataFrame, searches: Sized, row_id: Sequence[str]) -> DataFrame:
-    """Each row with every indexed search in whose circle and period it lies. A null end of a period is open."""
-    time = F.col("timestamp")
-    in_period = time.between(F.coalesce("period_start", time), F.coalesce("period_end", time))
-    return join_circles(rows, searches, row_id, ["search_id"], in_period)
+class SavedSearches:
+    """Searches by circle and period, indexed once for any number of batches. A null end of a period is open.
+
+    Searches that ask the same ``question`` are answered together, so a much repeated one costs no more than one.
+    """
+
+    def __init__(self, searches: DataFrame):
+        terms = [*POSITION, "radius_m", "period_start", "period_end"]
+        # A hash passes over nulls, so it must be told which terms they are.
+        asked = searches.withColumn("question", F.xxhash64(*terms, *map(F.isnull, terms)))
+        self._askers = asked.select("search_id", "question")
+        self._index = index_circles(asked.select("question", *terms).distinct())
+
+    def answer(self, rows: DataFrame, row_id: str, by: str, *aggregates: Column) -> DataFrame:
+        """Aggregate the located, timestamped ``rows`` that each search matches, per ``search_id`` and ``by``."""
+        time = F.col("timestamp")
+        in_period = time.between(F.coalesce("period_start", time), F.coalesce("period_end", time))
+        matches = join_circles(rows, self._index, [row_id], ["question"], in_period)
+        return self._askers.join(matches.groupBy("question", by).agg(*aggregates), "question").drop("question")
 
 
 def batch_region_search(signals: DataFrame, searches: DataFrame) -> DataFrame:
     """Answer all searches in one pass over the signals, with a summary per search and feature type."""
     value = finite_or_null("normalized_value").alias("value")
-    rows = signals.select("signal_id", "timestamp", *POSITION, "feature_type", value)
-    return (
-        match_searches(rows, index_circles(searches), ["signal_id"])
-        .groupBy("search_id", "feature_type")
-        .agg(
-            F.count("*").alias("signal_count"),
-            F.count("value").alias("measured_count"),
-            F.avg("value").alias("avg_value"),
-            F.max("timestamp").alias("latest_signal"),
-        )
+    return SavedSearches(searches).answer(
+        signals.select("signal_id", "timestamp", *POSITION, "feature_type", value),
+        "signal_id",
+        "feature_type",
+        F.count("*").alias("signal_count"),
+        F.count("value").alias("measured_count"),
+        F.avg("value").alias("avg_value"),
+        F.max("timestamp").alias("latest_signal"),
     )
 
 

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tidewell.operators.circles import index_circles
 from tidewell.operators.projection import measured
-from tidewell.plans.search import match_searches
+from tidewell.plans.search import SavedSearches
 from tidewell.plans.standard import anomaly_threshold
 from tidewell.schema import DOUBLE, LONG, POSITION, TEXT, TIME, columns
 from tidewell.session import scratch_path
@@ -39,14 +38,11 @@ class AreaWatch:
 
     def follow(self, staged: DataFrame, searches: DataFrame) -> DataStreamWriter:
         """Keep the table current from a stream of staged signals. A load may span any number of batches."""
-        index = index_circles(searches)
+        saved = SavedSearches(searches)
 
         def update(batch: DataFrame, label: str) -> None:
-            notices = (
-                match_searches(batch, index, ["row_no"])
-                .groupBy(*self.table.key)
-                .agg(F.count("*").alias("signal_count"), F.max("timestamp").alias("latest_signal"))
-            )
+            counted = F.count("*").alias("signal_count"), F.max("timestamp").alias("latest_signal")
+            notices = saved.answer(batch, "row_no", "load_id", *counted)
             self.table.merge(notices, label, signal_count=F.sum("signal_count"), latest_signal=F.max("latest_signal"))
 
         return for_each_labelled_batch(staged.select("row_no", "load_id", "timestamp", *POSITION), update)
