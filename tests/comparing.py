@@ -14,7 +14,8 @@ def run_sql(data_dir: str, query: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
+            # Parquet's statistics leave NaN out. Unless told so, DuckDB lets it through range filters.
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}', can_have_nan = true)")
         return pa.table(connection.sql(query))
 
 
