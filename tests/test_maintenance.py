@@ -12,6 +12,7 @@ from tidewell.plans import feed_audit, publishing, registry, staging, standard,
 from tidewell.plans.trend_table import TrendTable
 from tidewell.schema import REGISTRY, SIGNAL_KEY, SIGNALS
 from tidewell.sources import layout
+from tidewell.sources.database import Database
 from tidewell.sources.inputs import read_registry, read_signals, read_table
 from tidewell.sources.tables import Table
 from tidewell.sources.warehouse import Warehouse
@@ -123,6 +124,21 @@ def test_an_interrupted_export_is_completed_without_repeats(spark, awkward_dir):
     assert_same_rows(database.read(spark, "dataset_registry", REGISTRY, "dataset_id"), registrations)
 
 
+def test_an_export_task_that_runs_twice_stores_its_rows_once(spark, awkward_dir, monkeypatch):
+    signals, database = read_signals(spark, awkward_dir), publishing.configured_database(spark)
+    append, already_committed = Database.append, [signals.where("signal_id % 2 = 0")]
+
+    def after_a_lost_commit(self, table, rows):
+        if table == "marine_signals" and already_committed:
+            append(self, table, already_committed.pop())
+        append(self, table, rows)
+
+    monkeypatch.setattr(Database, "append", after_a_lost_commit)
+    written = publishing.export_to_database(signals, read_registry(spark, awkward_dir), database)
+    assert written["marine_signals"] == signals.count()
+    assert_same_rows(database.read(spark, "marine_signals", SIGNALS, "signal_id"), signals)
+
+
 def test_clustered_table_lets_filters_skip_data(spark, large_dir, tmp_path):
     """A row group holds at least 100 rows, so it takes the large sample to give each folder many."""
     signals, path = read_signals(spark, large_dir), tmp_path / "clustered"

@@ -4,12 +4,13 @@ import logging
 from pathlib import Path
 from urllib.parse import urlparse
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tidewell.operators.joins import sized
 from tidewell.schema import REGISTRY, SIGNALS
-from tidewell.session import is_local, scratch_path
+from tidewell.session import is_local, materialize, scratch_path
 from tidewell.sources import layout
 from tidewell.sources.database import Database
 from tidewell.sources.inputs import read_registry, read_signals
@@ -18,6 +19,7 @@ from tidewell.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 EXPORT_URL_SETTING = "spark.tidewell.export.url"
+EXPORT_ATTEMPTS = 3
 
 
 def compact(warehouse: Warehouse) -> int:
@@ -38,13 +40,25 @@ def export_to_database(signals: DataFrame, registry: DataFrame, database: Databa
 
 def _export(rows: DataFrame, database: Database, table: str, schema: StructType, id_column: str) -> int:
     spark, rows = rows.sparkSession, rows.select(*schema.names)
-    database.create(table, like=rows)
-    if database.id_range(spark, table, id_column) == (None, None):
-        count = rows.count()
-    else:
-        missing = sized(rows.join(database.read(spark, table, schema, id_column), id_column, "left_anti"))
-        rows, count = missing.rows, missing.count
-    database.append(table, rows)
+
+    def not_yet_exported() -> DataFrame:
+        if database.id_range(spark, table, id_column) == (None, None):
+            return rows
+        return materialize(rows.join(database.read(spark, table, schema, id_column), id_column, "left_anti"))
+
+    database.create(table, rows, id_column)
+    missing = not_yet_exported()
+    count = missing.count()
+    for attempts_left in reversed(range(EXPORT_ATTEMPTS)):
+        try:
+            database.append(table, missing)
+            break
+        except (Py4JJavaError, PySparkException):
+            # A task that is lost just after its commit is run again, and the unique index then refuses its rows.
+            if not attempts_left:
+                raise
+            log.warning("The export of %s failed; going on with the rows still missing", table, exc_info=True)
+            missing = not_yet_exported()
     log.info("%s: %d rows exported", table, count)
     return count
 
@@ -58,12 +72,15 @@ def configured_database(spark: SparkSession) -> Database:
         return Database(url)
     if not is_local(spark):
         raise RuntimeError(f"Set {EXPORT_URL_SETTING} to a database that all executors can reach")
+    derby_settings = spark._jvm.System.getProperties()
+    # Derby may lock the whole table for one large insert; the other connections must then wait however long it takes.
+    derby_settings.putIfAbsent("derby.locks.waitTimeout", "-1")
     place = urlparse(scratch_path(spark, "database"))
     if place.scheme not in ("", "file"):
         return Database(f"jdbc:derby:memory:{place.path};create=true")
     folder = Path(place.path)
     folder.mkdir(parents=True)
-    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", str(folder / "derby.log"))
+    derby_settings.putIfAbsent("derby.stream.error.file", str(folder / "derby.log"))
     return Database(f"jdbc:derby:{folder / 'export'};create=true")
 
 

@@ -22,8 +22,11 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Noting the Python call site of every column slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Observed counts arrive as listener events, which a busy cluster must not drop.
     "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
+    # The JVM compiles no longer method, and streams reuse more generated classes than Spark keeps by default.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
