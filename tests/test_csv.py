@@ -1,6 +1,7 @@
 """Reading CSV files from tables and folders. The files, broken ones too, are made up for the tests."""
 
 import csv
+import gzip
 import io
 import os
 import random
@@ -78,6 +79,17 @@ def test_large_files_are_read_in_pages_across_splits(spark, tmp_path, configure,
     assert paged.agg(F.max(F.size("records"))).first()[0] < 100
 
 
+def test_compressed_files_are_unpacked(spark, tmp_path):
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress('"x",y\r\n"é\r\n",2\r\n'.encode("utf-8-sig")))
+    assert read_columns(csv_folders.open_folder(spark, tmp_path), ["x", "y"]) == [(1, 1, "é\r\n", "2")]
+
+
+def test_a_large_file_is_never_read_whole(spark, tmp_path, configure):
+    configure({"spark.sql.sources.binaryFile.maxLength": 100})
+    (tmp_path / "a.csv").write_text("x\n" + "1\n" * 100)
+    assert len(read_columns(csv_folders.open_folder(spark, tmp_path, large_file_bytes=100), ["x"])) == 100
+
+
 def test_folders_give_the_same_rows_as_a_table_of_contents(spark, awkward_dir, tmp_path):
     deliveries = read_table(spark, awkward_dir, "feed_files").where("length(content) > 0")
     for arrival, row in enumerate(deliveries.orderBy("file_id").collect()):

@@ -1,5 +1,7 @@
 """The movement of drifting buoys. Signals do not name their buoy, so these analyses read the raw feed."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,11 +29,12 @@ def linked_fixes(drifter_feed: DataFrame, previous: str, following: str | None =
     return with_adjacent(by_month, ["buoy_id"], ["timestamp"], F.struct("timestamp", *POSITION), previous, following)
 
 
-def legs(drifter_feed: DataFrame) -> DataFrame:
+def legs(drifter_feed: DataFrame, exact_up_to: float = math.inf) -> DataFrame:
     """Each fix with the ``start``, ``metres``, ``seconds``, ``speed`` and ``bearing`` of the leg to it, if any."""
     linked = linked_fixes(drifter_feed, previous="start").drop("row_no")
+    ends = ("start.latitude", "start.longitude"), ("latitude", "longitude")
     return (
-        with_distance(linked, ("start.latitude", "start.longitude"), ("latitude", "longitude"), "metres", "bearing")
+        with_distance(linked, *ends, "metres", "bearing", exact_up_to)
         .withColumn("seconds", seconds_between("start.timestamp", "timestamp"))
         .withColumn("speed", F.col("metres") / F.col("seconds"))
     )
@@ -61,10 +64,10 @@ def surface_currents(drifter_feed: DataFrame, max_hours: float = 6, max_speed: f
 
     Longer legs blur the current and faster ones are position errors, so both are left out.
     """
-    speed = F.col("speed")
+    speed, max_seconds = F.col("speed"), max_hours * SECONDS_PER_HOUR
     return (
-        legs(drifter_feed)
-        .where((F.col("seconds") <= max_hours * SECONDS_PER_HOUR) & (speed <= max_speed))
+        legs(drifter_feed, exact_up_to=max_seconds * max_speed)
+        .where((F.col("seconds") <= max_seconds) & (speed <= max_speed))
         .groupBy(grid_index("start.latitude").alias("lat_grid"), grid_index("start.longitude").alias("lon_grid"))
         .agg(
             F.count("*").alias("leg_count"),

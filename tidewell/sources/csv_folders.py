@@ -1,7 +1,8 @@
 """Opening folders of CSV files of any size as sheets.
 
-Ordinary files are read whole, many to a task. A very large file is read in *pages* of lines by many tasks. A quoted
-field may run across the end of a page, so such pages are joined before they are cut into records.
+Ordinary files are read whole, many to a task. A very large file is read in *pages* of lines by many tasks, and a
+compressed one, whose true size is unknown, is paged too. A quoted field may run across the end of a page, so such pages
+are joined before they are cut into records.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,15 +32,19 @@ def open_folder(
 
     As everywhere in Spark, files of no bytes and names that start with ``.`` or ``_`` are not seen.
     """
+
+    def needs_pages(name: str, size: str) -> Column:
+        return (F.col(size) > large_file_bytes) | F.col(name).rlike(r"\.(gz|bz2)\z")
+
     found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(str(path))
-    is_large = F.col("length") > large_file_bytes
+    is_large = needs_pages("path", "length")
     listing = sized(_in_arrival_order(found), large=F.count_if(is_large))
     whole = balanced_join(found.where(~is_large).select("path", "content"), listing, ["path"], row_id=["path"])
     sheets = csv_files.open_files(whole.select("file_id", "path", "content"), F.lit(is_latin1))
     if listing.stats["large"]:
         lines = spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True)
-        pages = _pages(lines.where(F.col("_metadata.file_size") > large_file_bytes), listing, is_latin1, page_lines)
-        sheets = sheets.unionByName(_sheets_of_pages(pages))
+        large = lines.where(needs_pages("_metadata.file_path", "_metadata.file_size"))
+        sheets = sheets.unionByName(_sheets_of_pages(_pages(large, listing, is_latin1, page_lines)))
     return sheets.withColumnRenamed("path", "file_name")
 
 

@@ -19,6 +19,10 @@ class Folder:
         """The path for Spark's readers, which unlike its writers take brackets and stars as wildcards."""
         return re.sub(r"([\[\]{}*?])", r"\\\1", self.path)
 
+    def absolute(self) -> str:
+        """The path with its file system, so that it means the same from any working folder."""
+        return self._files.makeQualified(self._root).toString()
+
     def create(self) -> None:
         """Make the folder if it is absent."""
         self._files.mkdirs(self._root)

@@ -87,7 +87,7 @@ class Table:
     def adopt(self, path: str) -> None:
         """Start as a copy of the Parquet table at ``path``, by sharing its files. They are only ever read."""
         name = self._new_part("adopt", "")
-        self.folder.write_text(f"{name}/{_LOCATION}", path)
+        self.folder.write_text(f"{name}/{_LOCATION}", Folder(self.spark, path).absolute())
         self.folder.write_text(f"{name}/{_DONE}", "")
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> int:
