@@ -1,9 +1,10 @@
 """Scoring each signal by how far it lies from what all the other signals lead one to expect.
 
-Five groups of peers each suggest a value: the signal's region, that region in the same month of the year, its close
-surroundings, its own site at other times, and its neighbours on the same day. A signal is left out of its own peers.
-For each feature type a regression learns how to weigh these, so wells lean on their history and buoys on the hours
-around them. The score is the error of that expectation in robust standard deviations.
+Several groups of peers each suggest a value: the signal's region, overall and in the same month of the year; its close
+surroundings, overall and on the same day; and its own site, overall, in the same month of the year and in the same
+year. A signal is left out of its own peers. For each feature type a regression learns how to weigh these, so wells
+lean on their history and buoys on the hours around them. The score is the error of that expectation in robust standard
+deviations.
 """
 
 from typing import NamedTuple
@@ -61,11 +62,14 @@ def learned_anomaly_scores(signals: DataFrame) -> DataFrame:
 def _peer_groups() -> list[_Peers]:
     region = [grid_index(name, REGION_DEGREES) for name in POSITION]
     area = [grid_index(name, AREA_DEGREES) for name in POSITION]
+    site = [F.col(name) for name in POSITION]
     return [
         _Peers("region", "everywhere", region),
         _Peers("season", "region", [*region, F.month("timestamp")]),
         _Peers("area", "region", area),
-        _Peers("history", "area", [F.col(name) for name in POSITION]),
+        _Peers("history", "area", site),
+        _Peers("own_season", "history", [*site, F.month("timestamp")]),
+        _Peers("own_year", "history", [*site, F.year("timestamp")]),
         _Peers("neighbours", "area", [*area, calendar_date()]),
     ]
 
@@ -75,7 +79,7 @@ def _with_suggestions(signals: DataFrame, groups: list[_Peers]) -> DataFrame:
     own = finite_or_null("normalized_value")
     limits = signals.groupBy(*_TYPE).agg(F.percentile_approx(own, _CLIP_QUANTILES, 2000).alias("limits"))
     low, typical, high = (F.col("limits")[place] for place in range(3))
-    rows = balanced_join(signals, limits, _TYPE, row_id=_ID).select(
+    rows = keyed = balanced_join(signals, limits, _TYPE, row_id=_ID).select(
         *_SHOWN,
         typical.alias("typical"),
         (F.when(own < low, low).when(own > high, high).otherwise(own) - typical).alias("value"),
@@ -84,7 +88,7 @@ def _with_suggestions(signals: DataFrame, groups: list[_Peers]) -> DataFrame:
     )
 
     def summed(group: _Peers) -> Sized:
-        sums = rows.groupBy(f"{group.name}_key").agg(F.sum("value").alias("sum"), F.count("value").alias("count"))
+        sums = keyed.groupBy(f"{group.name}_key").agg(F.sum("value").alias("sum"), F.count("value").alias("count"))
         return sized(sums.where("count > 1"))
 
     for group, sums in zip(groups, side_by_side(signals.sparkSession, summed, groups)):
@@ -92,7 +96,7 @@ def _with_suggestions(signals: DataFrame, groups: list[_Peers]) -> DataFrame:
         their_sum = F.coalesce(F.col("sum") - F.coalesce("value", F.lit(0.0)), F.lit(0.0))
         suggestion = (their_sum + _PRIOR_WEIGHT * F.col(group.wider)) / (others + _PRIOR_WEIGHT)
         rows = (
-            balanced_join(rows, sums, [f"{group.name}_key"], "left", row_id=_ID)
+            balanced_join(rows, sums, [f"{group.name}_key"], "left", row_id=_ID, sample_from=keyed)
             .withColumns({group.name: suggestion, f"has_{group.name}": others > 0})
             .drop(f"{group.name}_key", "sum", "count")
         )

@@ -55,6 +55,7 @@ def balanced_join(
     *,
     row_id: Sequence[str],
     table_id: Sequence[str] = (),
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join in which no key can overload a task.
 
@@ -63,6 +64,7 @@ def balanced_join(
     hold many rows per key, name its ``table_id`` (inner joins only) and both sides are dealt into blocks.
 
     The ids must be stored values, never computed sums, so that a retried task deals each row to the same block.
+    Finding hot keys takes a pass over ``rows``, or over ``sample_from`` if that has their keys and is cheaper.
     """
     if table_id and how != "inner":
         raise ValueError("Only an inner join can split both of its sides")
@@ -70,7 +72,7 @@ def balanced_join(
     if table.small:
         return rows.join(table.hinted(), on, how)
     fingerprint = _fingerprint(rows, on)
-    splits = _hot_key_splits(rows, table.rows if table_id else None, fingerprint)
+    splits = _hot_key_splits(sample_from or rows, table.rows if table_id else None, fingerprint)
     if not splits.count:
         return rows.join(table.hinted(), on, how)
     left = _dealt(rows, splits, fingerprint, row_id, own="_row", other="_table")
