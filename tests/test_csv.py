@@ -79,6 +79,12 @@ def test_large_files_are_read_in_pages_across_splits(spark, tmp_path, configure,
     assert paged.agg(F.max(F.size("records"))).first()[0] < 100
 
 
+def test_a_stray_quote_does_not_gather_a_large_file_in_one_task(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('x,y\n1,"never closed\n' + "2,3\n" * 300)
+    paged = csv_folders.open_folder(spark, tmp_path, large_file_bytes=100, page_lines=1)
+    assert tuple(paged.agg(F.max(F.size("records")), F.max("record_count")).first()) == (1, 301)
+
+
 def test_compressed_files_are_unpacked(spark, tmp_path):
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress('"x",y\r\n"é\r\n",2\r\n'.encode("utf-8-sig")))
     assert read_columns(csv_folders.open_folder(spark, tmp_path), ["x", "y"]) == [(1, 1, "é\r\n", "2")]

@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from tidewell.operators.joins import Sized, balanced_join, sized
 from tidewell.operators.ordered import in_chunks, with_adjacent, with_running_total, with_serial_ids
-from tidewell.session import materialize
+from tidewell.session import materialize, materialize_with
 from tidewell.sources import csv_files
 
 LARGE_FILE_BYTES = 32 * 1024 * 1024
 PAGE_LINES = 4096
 
+# A quote that stays open for more pages than this is a stray one. Its lines are read as records, not joined in one task.
+MAX_QUOTED_PAGES = 256
+
 _CLOSED_FIELDS = rf'(?:(?:"{csv_files.QUOTED_TEXT}"|(?!"))[^,\n]*+[,\n])*+'
 _ENDS_IN_QUOTES = rf'\A{_CLOSED_FIELDS}"{csv_files.QUOTED_TEXT}\z'
 _FILE, _PAGE = ["file_id"], ["page"]
@@ -38,13 +41,15 @@ def open_folder(
 
     found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(str(path))
     is_large = needs_pages("path", "length")
-    listing = sized(_in_arrival_order(found), large=F.count_if(is_large))
-    whole = balanced_join(found.where(~is_large).select("path", "content"), listing, ["path"], row_id=["path"])
-    sheets = csv_files.open_files(whole.select("file_id", "path", "content"), F.lit(is_latin1))
-    if listing.stats["large"]:
+    listing, seen = materialize_with(found.select("path", "length", "modificationTime"), large=F.count_if(is_large))
+    numbered = with_serial_ids(listing, "file_id", ["modificationTime", "path"])
+    file_ids = sized(numbered.select(F.xxhash64("path").alias("path_hash"), "file_id"))
+    whole = _with_file_id(found.where(~is_large).select("path", "content"), file_ids, "path")
+    sheets = csv_files.open_files(whole, F.lit(is_latin1))
+    if seen["large"]:
         lines = spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True)
         large = lines.where(needs_pages("_metadata.file_path", "_metadata.file_size"))
-        sheets = sheets.unionByName(_sheets_of_pages(_pages(large, listing, is_latin1, page_lines)))
+        sheets = sheets.unionByName(_sheets_of_pages(_pages(large, file_ids, is_latin1, page_lines)))
     return sheets.withColumnRenamed("path", "file_name")
 
 
@@ -56,13 +61,13 @@ def stream_folder(spark: SparkSession, path: str) -> DataFrame:
     return arrived.select(file_id.alias("file_id"), F.col("path").alias("file_name"), "content")
 
 
-def _in_arrival_order(found: DataFrame) -> DataFrame:
-    """The ``path`` and ``length`` of binary files, with a ``file_id`` by time of modification and then by path."""
-    listing = found.select("path", "length", "modificationTime")
-    return with_serial_ids(listing, "file_id", ["modificationTime", "path"]).drop("modificationTime")
+def _with_file_id(rows: DataFrame, file_ids: Sized, row_id: str) -> DataFrame:
+    """Ids are looked up by a hash of the path. Millions of those fit a broadcast, so no content is shuffled."""
+    hashed = rows.withColumn("path_hash", F.xxhash64("path"))
+    return balanced_join(hashed, file_ids, ["path_hash"], row_id=[row_id]).drop("path_hash")
 
 
-def _pages(lines: DataFrame, listing: Sized, is_latin1: bool, page_lines: int) -> DataFrame:
+def _pages(lines: DataFrame, file_ids: Sized, is_latin1: bool, page_lines: int) -> DataFrame:
     # The text source escapes paths as URIs, in which a plus sign is itself. The binary source does not escape them.
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     numbered = lines.select(
@@ -73,7 +78,7 @@ def _pages(lines: DataFrame, listing: Sized, is_latin1: bool, page_lines: int) -
     )
     page = F.expr(f"struct(split, line div {int(page_lines)} AS number)").alias("page")
     pages = numbered.groupBy("path", page).agg(_joined_text("line").alias("text"))
-    return materialize(balanced_join(pages, listing, ["path"], row_id=_PAGE).drop("length"))
+    return materialize(_with_file_id(pages, file_ids, "page"))
 
 
 def _sheets_of_pages(pages: DataFrame) -> DataFrame:
@@ -111,7 +116,9 @@ def _continued_pages(pages: DataFrame) -> DataFrame:
     states = carried.select(*_FILE, *_PAGE, ((F.coalesce("fixed", F.lit(0)) + F.col("swaps")) % 2 == 1).alias("inside"))
     fresh_page = F.when(~F.col("inside"), F.col("page"))
     begun = with_adjacent(in_chunks(states, _FILE, _PAGE), _FILE, _PAGE, fresh_page, previous="begun_on")
-    return begun.where("inside").drop("inside")
+    continued = begun.where("inside").drop("inside")
+    runaway = continued.groupBy(*_FILE, "begun_on").count().where(F.col("count") > MAX_QUOTED_PAGES)
+    return balanced_join(continued, runaway, [*_FILE, "begun_on"], "left_anti", row_id=_PAGE)
 
 
 def _joined_text(order: str) -> Column:
