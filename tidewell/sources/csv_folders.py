@@ -16,7 +16,7 @@ from tidewell.sources import csv_files
 LARGE_FILE_BYTES = 32 * 1024 * 1024
 PAGE_LINES = 4096
 
-# A quote that stays open for more pages than this is a stray one. Its lines are read as records, not joined in one task.
+# A quote that stays open for more pages than this is a stray one, and the lines after it are read as records.
 MAX_QUOTED_PAGES = 256
 
 _CLOSED_FIELDS = rf'(?:(?:"{csv_files.QUOTED_TEXT}"|(?!"))[^,\n]*+[,\n])*+'
