@@ -5,7 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_ids_are_sound, assert_same_rows, run_sql
 from tidewell.feeds.station import default_stations
-from tidewell.plans import ingest_sql
+from tidewell.plans import ingest, ingest_sql
 from tidewell.schema import NORMALIZED
 from tidewell.sources.inputs import read_signals, read_table
 from tidewell.sources.tables import Table
@@ -66,6 +66,16 @@ def test_files_dropped_into_a_folder(spark, tmp_path):
     assert sorted(row.normalized_value for row in warehouse.signals.read().collect()) == [1.0, 3.0]
 
 
+def test_batch_loads_and_a_watched_folder_share_one_quarantine(spark, tmp_path):
+    warehouse, inbox = Warehouse(spark, tmp_path / "warehouse"), tmp_path / "inbox"
+    (inbox / "groundwater").mkdir(parents=True)
+    (inbox / "groundwater" / "wells.csv").write_text("Well_ID,Latitude\nW1,19")
+    ingest.ingest_files(spark, {"groundwater": inbox / "groundwater"}, warehouse)
+    writer = loads.ingest_files(loads.watch_folder(spark, inbox), default_stations(spark), warehouse)
+    run_available(writer, tmp_path / "checkpoint")
+    assert [row.missing_columns for row in warehouse.quarantine("files").read().collect()] == ["Longitude"] * 2
+
+
 def test_buoy_feeds(spark, awkward_dir, tmp_path, stations, stumble):
     table = Table(spark, tmp_path / "signals", NORMALIZED)
     stumble(["drifter_feed", "station_feed"], lambda *feeds: loads.ingest_buoys(*feeds, stations, table), write=1)

@@ -162,6 +162,9 @@ def screen_files(sheets: DataFrame, warehouse: Warehouse, label: str) -> DataFra
     seen = Observation()
     headers = files.check_headers(sheets.observe(seen, F.max(F.size("records")).alias("longest")))
     refused = headers.where(F.col("status") != "ok").withColumnRenamed("status", "reason")
+    if refused.schema["file_id"].dataType != LONG:
+        # Files from a watched folder have an order but no number. Their name identifies them.
+        refused = refused.withColumn("file_id", F.lit(None).cast(LONG))
     quarantine = warehouse.quarantine("files")
     if not quarantine.has(label):
         if count := quarantine.append(refused, label):
