@@ -103,6 +103,13 @@ def test_a_feed_of_ones_own(spark, tmp_path):
         ingest.ingest({gauges: signals, replace(gauges, name="other"): signals}, warehouse)
 
 
+def test_mistyped_names_are_errors_rather_than_empty_results(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        main(["analyse", str(tmp_path / "nowhere"), str(tmp_path / "output")])
+    with pytest.raises(ValueError, match="metbuoy"):
+        ingest.ingest_files(spark, {"metbuoy": str(tmp_path)}, str(tmp_path / "warehouse"))
+
+
 def test_from_three_files_to_published_analyses_on_the_command_line(spark, tmp_path, capsys):
     contents = {
         "drifting-buoy": "year,month,day,time,latitude,longitude,water_temp\n2026,3,15,1400,37.24,126.02,MM\n",

@@ -28,15 +28,15 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> dict[str, int]:
 
 
 def _analyse(spark: SparkSession, options: argparse.Namespace) -> dict[str, int]:
-    return standard.publish_analyses(Warehouse(spark, options.warehouse), options.output)
+    return standard.publish_analyses(Warehouse.existing(spark, options.warehouse), options.output)
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> dict[str, int]:
-    return {"marine_signals": publishing.compact(Warehouse(spark, options.warehouse))}
+    return {"marine_signals": publishing.compact(Warehouse.existing(spark, options.warehouse))}
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> dict[str, int]:
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = Warehouse.existing(spark, options.warehouse)
     return publishing.export_to_database(warehouse.signals.read(), warehouse.registry.read(), Database(options.url))
 
 

@@ -84,8 +84,10 @@ def ingest_files(
     if isinstance(deliveries, DataFrame):
         sheets, feeds = files.open_deliveries(deliveries), FEEDS
     else:
-        sheets = files.open_folders(spark, deliveries, station.DEFAULT_STATION[0] if stations is None else None)
         feeds = [feed for feed in FEEDS if feed.name in deliveries]
+        if not 0 < len(feeds) == len(deliveries):
+            raise ValueError(f"Name some of the feeds {[feed.name for feed in FEEDS]}, not {list(deliveries)}")
+        sheets = files.open_folders(spark, deliveries, station.DEFAULT_STATION[0] if stations is None else None)
     sheets = screen_files(sheets, warehouse, run)
     batches = files.normalize(sheets, station.default_stations(spark) if stations is None else stations)
     return ingest({feed: batches[feed] for feed in feeds}, warehouse, run=run, strict=strict)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tidewell.functions.values import finite_or_null
 from tidewell.operators.ordered import with_unique_ids
 from tidewell.schema import LONG, NORMALIZED, REGISTRY, SIGNALS, TEXT, TIME, columns
+from tidewell.sources.folders import Folder
 from tidewell.sources.inputs import table_path
 from tidewell.sources.tables import Table
 
@@ -23,6 +24,13 @@ class Warehouse:
         self.signals.folder.create()
         self.registry.folder.create()
 
+    @classmethod
+    def existing(cls, spark: SparkSession, path: str) -> "Warehouse":
+        """Open a warehouse that must be there already, so that a mistyped path is not taken for an empty one."""
+        if not Folder(spark, path).has("marine_signals"):
+            raise FileNotFoundError(f"{path} holds no warehouse")
+        return cls(spark, path)
+
     @classmethod
     def copy_of(cls, spark: SparkSession, data_dir: str, path: str) -> "Warehouse":
         """A new warehouse that starts with the signals and registry in ``data_dir``.
