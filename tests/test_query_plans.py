@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from tidewell.operators.keys import sized_batch, stored_keys
 from tidewell.plans import aquifers, drifters, grids, normalization, search, standard
+from tidewell.sources.inputs import read_signals
 
 
 @pytest.fixture
@@ -24,6 +26,14 @@ def test_area_and_period_reach_the_scan(plan_of):
         assert f"GreaterThanOrEqual({column}" in pushed and f"LessThanOrEqual({column}" in pushed
 
 
+def test_one_late_row_does_not_widen_the_search_for_stored_keys_to_years(spark, plan_of, configure):
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    batch = spark.sql("SELECT to_timestamp_ntz(day) AS timestamp FROM VALUES '2016-06-01', '2023-03-01' AS days(day)")
+    plan = plan_of(lambda _, data_dir: stored_keys(read_signals(spark, data_dir), sized_batch(batch), ["timestamp"]))
+    pushed = re.findall(r"\d{4}-\d\d-\d\d", re.search(r"PushedFilters: .*", plan)[0])
+    assert pushed == ["2016-06-01", "2016-06-02", "2023-03-01", "2023-03-02"]
+
+
 def test_aggregates_read_only_their_columns(plan_of):
     assert "ReadSchema: struct<feature_type:string>" in plan_of(standard.feature_distribution_job)
     assert "ReadSchema: struct<timestamp:timestamp_ntz,dataset_id:bigint>" in plan_of(standard.registry_overview_job)

@@ -1,34 +1,38 @@
 """Finding out which keys of a batch a far larger table already holds, without shuffling that table.
 
-Three sieves run in the table's scan. The batch's range of times and feature types skips whole files. Hashes of the
+Three sieves run in the table's scan. The periods and feature types of the batch skip whole files. Hashes of the
 batch's keys, if they are few enough to broadcast, then drop nearly every other row. A batch too large for that is
 first cut down to the hours that it shares with the table, which leaves little of a batch of mostly new readings.
 """
 
 from collections.abc import Sequence
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewell.functions.times import hour_start
+from tidewell.functions.times import calendar_date, hour_start
 from tidewell.operators.joins import Sized, can_prefilter, prefiltered, sized
 from tidewell.schema import SIGNAL_KEY
 
-_RANGED_COLUMNS = ("timestamp", "feature_type")
+# A batch's days are joined into at most this many periods, parted only by pauses of more than so many days.
+MAX_PERIODS = 16
+MIN_PAUSE_DAYS = 7
 
 
 def sized_batch(batch: DataFrame, **stats: Column) -> Sized:
-    """Materialize a batch and note the range of its times and feature types, ready for ``stored_keys``."""
-    ranges = {name: F.expr(f"array(string(min({name})), string(max({name})))") for name in _RANGED_COLUMNS}
-    return sized(batch, **{name: ends for name, ends in ranges.items() if name in batch.columns}, **stats)
+    """Materialize a batch and note its days and its range of feature types, ready for ``stored_keys``."""
+    if "feature_type" in batch.columns:
+        stats["types"] = F.array(F.min("feature_type"), F.max("feature_type"))
+    return sized(batch, days=F.collect_set(F.unix_date(calendar_date())), **stats)
 
 
 def stored_keys(stored: DataFrame, batch: Sized, key: Sequence[str] = SIGNAL_KEY, **aggregates: Column) -> DataFrame:
     """One row per stored key, with optional ``aggregates``, for at least every key that ``batch`` shares with it."""
-    for name in _RANGED_COLUMNS:
-        if name in key:
-            low, high = (F.lit(end).cast(stored.schema[name].dataType) for end in batch.stats[name])
-            stored = stored.where(F.col(name).between(low, high))
+    stored = stored.where(_in_periods_around(batch.stats["days"]))
+    if "feature_type" in key:
+        stored = stored.where(F.col("feature_type").between(*batch.stats["types"]))
     if not can_prefilter(batch):
         stored, batch = _in_shared_hours(stored, batch.rows.select(*key))
     nearby = prefiltered(stored, batch, key)
@@ -50,6 +54,18 @@ def has_whole_key() -> Column:
     )
 
 
+def _in_periods_around(days: Sequence[int]) -> Column:
+    """A few periods that hold all these days since 1970. With only one, a single late row would widen it to years."""
+    if not days:
+        return F.lit(False)
+    pauses = [(later - earlier, earlier, later) for earlier, later in pairwise(sorted(days))]
+    cuts = [pause[1:] for pause in nlargest(MAX_PERIODS - 1, pauses) if pause[0] > MIN_PAUSE_DAYS]
+    ends = sorted([min(days), *(day for cut in cuts for day in cut), max(days)])
+    midnight = "CAST(date_from_unix_date({}) AS timestamp_ntz)".format
+    periods = (f"timestamp >= {midnight(a)} AND timestamp < {midnight(b + 1)}" for a, b in zip(ends[::2], ends[1::2]))
+    return F.expr(" OR ".join(periods))
+
+
 def _in_shared_hours(stored: DataFrame, keys: DataFrame) -> tuple[DataFrame, Sized]:
     stored, keys = (rows.withColumn("_hour", hour_start()) for rows in (stored, keys))
     hours = sized(stored.select("_hour").distinct().join(keys.select("_hour").distinct(), "_hour"))
