@@ -28,14 +28,19 @@ def sized_batch(batch: DataFrame, **stats: Column) -> Sized:
     return sized(batch, days=F.collect_set(F.unix_date(calendar_date())), **stats)
 
 
-def stored_keys(stored: DataFrame, batch: Sized, key: Sequence[str] = SIGNAL_KEY, **aggregates: Column) -> DataFrame:
-    """One row per stored key, with optional ``aggregates``, for at least every key that ``batch`` shares with it."""
+def sieved(stored: DataFrame, batch: Sized, key: Sequence[str] = SIGNAL_KEY) -> DataFrame:
+    """All stored rows that share a key with ``batch``, and as few others as can be had without a shuffle."""
     stored = stored.where(_in_periods_around(batch.stats["days"]))
     if "feature_type" in key:
         stored = stored.where(F.col("feature_type").between(*batch.stats["types"]))
     if not can_prefilter(batch):
         stored, batch = _in_shared_hours(stored, batch.rows.select(*key))
-    nearby = prefiltered(stored, batch, key)
+    return prefiltered(stored, batch, key)
+
+
+def stored_keys(stored: DataFrame, batch: Sized, key: Sequence[str] = SIGNAL_KEY, **aggregates: Column) -> DataFrame:
+    """One row per stored key, with optional ``aggregates``, for at least every key that ``batch`` shares with it."""
+    nearby = sieved(stored, batch, key)
     if not aggregates:
         return nearby.select(*key).distinct()
     return nearby.groupBy(*key).agg(*(column.alias(name) for name, column in aggregates.items()))
@@ -69,4 +74,4 @@ def _in_periods_around(days: Sequence[int]) -> Column:
 def _in_shared_hours(stored: DataFrame, keys: DataFrame) -> tuple[DataFrame, Sized]:
     stored, keys = (rows.withColumn("_hour", hour_start()) for rows in (stored, keys))
     hours = sized(stored.select("_hour").distinct().join(keys.select("_hour").distinct(), "_hour"))
-    return prefiltered(stored, hours, ["_hour"]), sized(prefiltered(keys, hours, ["_hour"]))
+    return prefiltered(stored, hours, ["_hour"]).drop("_hour"), sized(prefiltered(keys, hours, ["_hour"]))

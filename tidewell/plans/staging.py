@@ -7,12 +7,14 @@ from tidewell.functions.values import finite_or_null
 from tidewell.operators.constraints import registered_ids, with_refusal
 from tidewell.operators.dedupe import first_per_key, last_per_key
 from tidewell.operators.joins import Sized, balanced_join, sized
-from tidewell.operators.keys import has_whole_key, sized_batch, stored_keys
+from tidewell.operators.keys import has_whole_key, sieved, sized_batch, stored_keys
 from tidewell.schema import NORMALIZED, SIGNAL_KEY, SIGNALS
 from tidewell.session import materialize, scratch_path
 from tidewell.sources.inputs import read_table
 from tidewell.sources.warehouse import Warehouse
 
+_VALUE = "normalized_value"
+
 
 def append_loads(staged: DataFrame, warehouse: Warehouse, label: str = "") -> DataFrame:
     """Append each staged load wholly or not at all, and return one row per load with its ``status``.
@@ -69,36 +71,42 @@ def upsert_corrections(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     Invalid rows, and rows without a ``source_id`` to match by, go to the quarantine. Returns every row of the merged
     table with its ``action`` and its ``origin_id``: the ``row_no`` if inserted, else the ``signal_id``.
-    """
-    stored = warehouse.signals.read()
-    unnamed = F.when(F.col("source_id").isNull(), "source_id_missing")
-    checked = with_refusal(staged, registered_ids(warehouse.registry.read()), ["row_no"])
-    checked = checked.withColumn("reason", F.coalesce("reason", unnamed))
-    warehouse.quarantine("corrections").append(checked.where("reason IS NOT NULL"))
 
-    usable = checked.where("reason IS NULL").select("row_no", *NORMALIZED.names)
-    cleaned = usable.withColumn("normalized_value", finite_or_null("normalized_value"))
-    winners = sized_batch(last_per_key(cleaned, SIGNAL_KEY))
-    known = stored_keys(stored, winners).withColumn("known", F.lit(True))
-    sorted_out = materialize(winners.rows.join(known, SIGNAL_KEY, "left"))
-    inserts = sorted_out.where("known IS NULL")
-    corrections = sorted_out.where("known").select(*SIGNAL_KEY, "known", F.col("normalized_value").alias("correct"))
-
-    changed = F.col("known").isNotNull() & ~F.col("correct").eqNullSafe(F.col("normalized_value"))
-    corrected = balanced_join(stored, corrections, SIGNAL_KEY, "left", row_id=["signal_id"]).withColumns(
+    Corrections are first boiled down to the ids whose value really changes. The table is rewritten only if there are
+    any, and without a shuffle as long as they fit a broadcast.
+    """
+    stored, winners = warehouse.signals.read(), _last_usable_rows(staged, warehouse)
+    offers = winners.rows.select(*SIGNAL_KEY, "row_no", F.col(_VALUE).alias("correct"))
+    nearby = sieved(stored, winners).select("signal_id", *SIGNAL_KEY, _VALUE)
+    matches = materialize(balanced_join(nearby, offers, SIGNAL_KEY, row_id=["signal_id"]).drop(*SIGNAL_KEY))
+    inserts = winners.rows.join(matches.select("row_no").distinct(), "row_no", "left_anti")
+    changes = sized(matches.where(f"NOT correct <=> {_VALUE}").selectExpr("signal_id", "correct", "true AS changed"))
+
+    changed = F.col("changed")
+    corrected = stored.join(changes.hinted(), "signal_id", "left").withColumns(
         {
             "action": F.when(changed, "updated").otherwise("unchanged"),
-            "normalized_value": F.when(changed, F.col("correct")).otherwise(F.col("normalized_value")),
+            _VALUE: F.when(changed, F.col("correct")).otherwise(F.col(_VALUE)),
         }
     )
-    warehouse.signals.replace(warehouse.as_stored(inserts).unionByName(corrected.select(*SIGNALS.names)))
-
-    shown = [*SIGNAL_KEY, "normalized_value"]
-    return corrected.select("action", F.col("signal_id").alias("origin_id"), *shown).unionByName(
-        inserts.select(F.lit("inserted").alias("action"), F.col("row_no").alias("origin_id"), *shown)
+    if changes.count:
+        warehouse.signals.replace(warehouse.as_stored(inserts).unionByName(corrected.select(*SIGNALS.names)))
+    else:
+        warehouse.append_signals(inserts)
+    return corrected.selectExpr("action", "signal_id AS origin_id", *SIGNAL_KEY, _VALUE).unionByName(
+        inserts.selectExpr("'inserted' AS action", "row_no AS origin_id", *SIGNAL_KEY, _VALUE)
     )
 
 
+def _last_usable_rows(staged: DataFrame, warehouse: Warehouse) -> Sized:
+    """Quarantine the rows that cannot be merged, and return the last of the others for each key."""
+    checked = with_refusal(staged, registered_ids(warehouse.registry.read()), ["row_no"])
+    checked = checked.withColumn("reason", F.coalesce("reason", F.when(F.isnull("source_id"), "source_id_missing")))
+    warehouse.quarantine("corrections").append(checked.where("reason IS NOT NULL"))
+    usable = checked.where("reason IS NULL").select("row_no", *NORMALIZED.names)
+    return sized_batch(last_per_key(usable.withColumn(_VALUE, finite_or_null(_VALUE)), SIGNAL_KEY))
+
+
 def append_signals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the staged loads to a copy of the warehouse, and say what became of each."""
     warehouse = Warehouse.copy_of(spark, data_dir, scratch_path(spark, "warehouse"))
