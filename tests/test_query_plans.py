@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tidewell.operators.keys import sized_batch, stored_keys
-from tidewell.plans import aquifers, drifters, grids, normalization, search, standard
+from tidewell.plans import aquifers, drifters, grids, normalization, repairs, search, standard
 from tidewell.sources.inputs import read_signals
 
 
@@ -39,8 +39,9 @@ def test_aggregates_read_only_their_columns(plan_of):
     assert "ReadSchema: struct<timestamp:timestamp_ntz,dataset_id:bigint>" in plan_of(standard.registry_overview_job)
 
 
-def test_tracks_parse_the_feed_only_once(plan_of):
-    assert "ReusedExchange" in plan_of(drifters.drifter_tracks_job)
+@pytest.mark.parametrize("job", [drifters.drifter_tracks_job, drifters.surface_currents_job, repairs.track_jumps_job])
+def test_tracks_parse_the_feed_only_once(plan_of, job):
+    assert "ReusedExchange" in plan_of(job)
 
 
 def test_the_sample_is_cut_down_before_its_shuffle(plan_of):

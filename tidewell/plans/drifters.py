@@ -19,14 +19,14 @@ MAX_SPEED = 3.0
 
 
 def linked_fixes(drifter_feed: DataFrame, previous: str, following: str | None = None) -> DataFrame:
-    """Each fix of a buoy with the time and position of its ``previous`` fix, and optionally its ``following`` one.
+    """Each fix of a buoy with its ``previous`` fix, and optionally its ``following`` one.
 
     Of several rows for one buoy and time, the first counts. Times are whole minutes, so a month of one buoy is a
     chunk of bounded size.
     """
     fixes = first_per_key(drifter.fixes(drifter_feed).drop("normalized_value"), ["buoy_id", "timestamp"])
-    by_month = fixes.withColumn(CHUNK, month_start())
-    return with_adjacent(by_month, ["buoy_id"], ["timestamp"], F.struct("timestamp", *POSITION), previous, following)
+    by_month, fix = fixes.withColumn(CHUNK, month_start()), F.struct("row_no", "timestamp", *POSITION)
+    return with_adjacent(by_month, ["buoy_id"], ["timestamp"], fix, previous, following)
 
 
 def legs(drifter_feed: DataFrame, exact_up_to: float = math.inf) -> DataFrame:
