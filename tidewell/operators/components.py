@@ -47,6 +47,7 @@ def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -
         outer = contracted.where("new_a != new_b")
         remaining = sized(outer.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct())
 
+    # Follow each node's labels through the passes, starting with the last and smallest.
     labels = passes.pop() if passes else literal_frame(edges.sparkSession, [], _LABELS)
     for earlier in reversed(passes):
         joined = balanced_join(earlier, labels.toDF("component", "final"), ["component"], "left", row_id=["node"])
@@ -62,6 +63,7 @@ def _merger(edges_at_once: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator
         ranks = np.concatenate([run["rank_a"].to_numpy(), run["rank_b"].to_numpy()])
         _, first, places = np.unique(ranks, return_index=True, return_inverse=True)
         nodes, (a, b) = ids[first], np.split(places, 2)
+        # Nodes are now numbered by preference. Hook each root under its best neighbouring root, then flatten the trees.
         root = np.arange(len(nodes))
         while (root[a] != root[b]).any():
             np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))

@@ -94,6 +94,7 @@ def _crowded_medians(points: DataFrame, candidates: DataFrame, metres: float, bl
     visits = balanced_join(tiled, blocks, ["cube"], row_id=POSITION, table_id=["block"])
 
     site, found, count = Window.partitionBy(*POSITION), F.col("found"), F.col("neighbour_count")
+    # The first pass asks for no rank. Its counts tell which ranks, within which block, are the middle ones.
     counted = _searched(visits.withColumns({"low_rank": F.lit(-1), "high_rank": F.lit(-1)}), members, metres)
     before = F.sum(found).over(site.orderBy("block")) - found
     middle_blocks = (
@@ -133,11 +134,15 @@ def _block_searcher(metres: float) -> Callable[[pd.DataFrame, pd.DataFrame], pd.
         return [handful for half in np.array_split(along_widest, 2) for handful in handfuls(points, half)]
 
     def counter(points: np.ndarray, own: np.ndarray, others: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-        """For a handful of sites, a function that counts each one's neighbours among its first so many members."""
+        """For a handful of sites, a function that counts each one's neighbours among the first so many members.
+
+        ``own`` is each site's own place among the members, or infinity. Only members on the rim are tested per site.
+        """
         centre = points.mean(axis=0)
         points, others = points - centre, others - centre[:, None]
         radius, away = np.linalg.norm(points, axis=1).max(), np.sqrt(np.einsum("ij,ij->j", others, others))
         inside, rim = np.flatnonzero(away < reach - radius), np.flatnonzero(abs(away - reach) <= radius)
+        # This is |point - other|² <= reach², multiplied out so that one matrix product does the work.
         near = 2 * points @ others[:, rim] - away[rim] ** 2 >= (points**2).sum(axis=1)[:, None] - reach**2
         on_rim, each = np.pad(near, ((0, 0), (1, 0))).cumsum(axis=1, dtype=np.int32), np.arange(len(points))
         return lambda first: inside.searchsorted(first) + on_rim[each, rim.searchsorted(first)] - (own < first)
@@ -151,6 +156,7 @@ def _block_searcher(metres: float) -> Callable[[pd.DataFrame, pd.DataFrame], pd.
         for rows in handfuls(points, np.arange(len(sites))):
             count = counter(points[rows], own[rows], others)
             found[rows] = count(len(members))
+            # Bisect for the member at which each site's count passes the wanted ranks.
             for bit in reversed(range(len(members).bit_length())):
                 places[:, rows] += (count(places[:, rows] + 2**bit) <= ranks[:, rows]) * 2**bit
         values = members["other_value"].to_numpy().take(places, mode="clip")
