@@ -108,11 +108,11 @@ def fail_at_write(monkeypatch: pytest.MonkeyPatch) -> Callable[[int], None]:
     def arm(number: int) -> None:
         write, calls = Table._write, iter(range(1, 10_000))
 
-        def dying(table: Table, rows, kind: str, label: str) -> int:
+        def dying(table: Table, rows, name: str) -> int:
             if next(calls) != number:
-                return write(table, rows, kind, label)
+                return write(table, rows, name)
             unmarked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-            unmarked.parquet(f"{table.folder.path}/{table._new_part(kind, label)}")
+            unmarked.parquet(f"{table.folder.path}/{name}")
             raise OSError("the write died")
 
         monkeypatch.setattr(Table, "_write", dying)

@@ -37,6 +37,20 @@ def test_a_write_that_dies_is_never_read(spark, tmp_path, fail_at_write):
     assert ids(table.read()) == [0, 1, 2]
 
 
+def test_rows_appended_during_a_compaction_are_kept(spark, tmp_path):
+    table, stream = (Table(spark, tmp_path, columns(id=LONG)) for _ in range(2))
+    stream.append(spark.range(2))
+
+    def slowly(rows):
+        for number in (2, 3):
+            stream.append(spark.range(number, number + 1))
+        return rows
+
+    assert table.compact(slowly) == 2
+    stream.append(spark.range(4, 5))
+    assert ids(table.read()) == ids(stream.read()) == [0, 1, 2, 3, 4]
+
+
 def test_keyed_table_updates_removes_and_folds_its_versions(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, columns(id=LONG, total=LONG), ["id"], max_parts=2)
     table.update(spark.range(3).withColumn("total", F.lit(1)))

@@ -23,8 +23,11 @@ EXPORT_ATTEMPTS = 3
 
 
 def compact(warehouse: Warehouse) -> int:
-    """Fold the many parts that loads leave in the signal table into one, sorted for selective reading."""
-    return warehouse.signals.replace(layout.arrange(warehouse.signals.read()))
+    """Fold the many parts that loads leave in the signal table into one, sorted for selective reading.
+
+    Loads and streams may go on appending meanwhile.
+    """
+    return warehouse.signals.compact(layout.arrange)
 
 
 def export_to_database(signals: DataFrame, registry: DataFrame, database: Database) -> dict[str, int]:

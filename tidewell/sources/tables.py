@@ -4,12 +4,13 @@ Each write goes to a new sub-folder, a *part*, which counts once Spark has put i
 that dies halfway is therefore never read. A write may carry a *label*; repeating it under the same label does nothing,
 which is what lets loads and streams start again after a failure.
 
-Nothing is ever overwritten or deleted, so a running query keeps its files. Each table takes one writer at a time.
+Nothing is ever overwritten or deleted, so a running query keeps its files. Each table takes one writer at a time,
+beside which it may be compacted.
 """
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -50,7 +51,8 @@ class Table:
             match = name not in self._finished and _PART_NAME.fullmatch(name)
             if match and self.folder.has(f"{name}/{_DONE}"):
                 self._finished[name] = Part(int(match[1]), match[2], match[3], name)
-        return sorted(self._finished.values())
+        # A compaction shares its number with the first append that it did not see, and goes before it.
+        return sorted(self._finished.values(), key=lambda part: (part.number, part.kind == "append"))
 
     def current_parts(self) -> list[Part]:
         """The parts that hold the table's rows: the latest replacement and all appends since."""
@@ -78,33 +80,40 @@ class Table:
 
     def append(self, rows: DataFrame, label: str = "") -> int:
         """Add rows and return their number; 0 if ``label`` was written before."""
-        return self._write(rows, "append", label)
+        return self._write_once(rows, "append", label)
 
     def replace(self, rows: DataFrame, label: str = "") -> int:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
-        return self._write(rows, "replace", label)
+        return self._write_once(rows, "replace", label)
+
+    def compact(self, arrange: Callable[[DataFrame], DataFrame]) -> int:
+        """Fold all parts into one that holds the same rows, as ``arrange`` lays them out. Later appends are kept."""
+        parts = self.current_parts()
+        return self._write(arrange(self.read_parts(parts)), self._new_part("replace", "", parts))
 
     def adopt(self, path: str) -> None:
         """Start as a copy of the Parquet table at ``path``, by sharing its files. They are only ever read."""
-        name = self._new_part("adopt", "")
+        name = self._new_part("adopt", "", self.parts())
         self.folder.write_text(f"{name}/{_LOCATION}", Folder(self.spark, path).absolute())
         self.folder.write_text(f"{name}/{_DONE}", "")
 
-    def _write(self, rows: DataFrame, kind: str, label: str) -> int:
-        if label and self.has(label):
-            return 0
+    def _write_once(self, rows: DataFrame, kind: str, label: str) -> int:
+        return 0 if label and self.has(label) else self._write(rows, self._new_part(kind, label, self.parts()))
+
+    def _write(self, rows: DataFrame, name: str) -> int:
         if self.schema is not None:
             rows = rows.select(*self.schema.names).to(self.schema)
         written = Observation()
         writer = rows.observe(written, F.count("*").alias("rows")).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.folder.path}/{self._new_part(kind, label)}")
+        writer.parquet(f"{self.folder.path}/{name}")
         return written.get["rows"]
 
-    def _new_part(self, kind: str, label: str) -> str:
+    @staticmethod
+    def _new_part(kind: str, label: str, after: Sequence[Part]) -> str:
         if not _LABEL.fullmatch(label):
             raise ValueError(f"A label holds only letters, digits, '_' and '-', unlike {label!r}")
-        number = max((part.number for part in self.parts()), default=0) + 1
+        number = max((part.number for part in after), default=0) + 1
         return f"{number:08d}.{kind}.{label}.{uuid.uuid4().hex[:12]}"
 
     def _location(self, part: Part) -> str:
