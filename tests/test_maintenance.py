@@ -124,6 +124,20 @@ def test_an_interrupted_export_is_completed_without_repeats(spark, awkward_dir):
     assert_same_rows(database.read(spark, "dataset_registry", REGISTRY, "dataset_id"), registrations)
 
 
+def test_the_export_goes_to_the_database_that_the_session_names(spark, awkward_dir, configure):
+    database = publishing.configured_database(spark)
+    configure({publishing.EXPORT_URL_SETTING: database.url})
+    exported = publishing.database_export_job(spark, awkward_dir)
+    assert_same_rows(database.read(spark, "marine_signals", SIGNALS, "signal_id"), exported)
+
+
+def test_an_export_that_keeps_failing_gives_up(spark, awkward_dir):
+    signals, database = read_signals(spark, awkward_dir), publishing.configured_database(spark)
+    one_id_twice = read_registry(spark, awkward_dir).withColumn("dataset_id", F.lit(1).cast("long"))
+    with pytest.raises(Exception, match="duplicate key"):
+        publishing.export_to_database(signals, one_id_twice, database)
+
+
 def test_an_export_task_that_runs_twice_stores_its_rows_once(spark, awkward_dir, monkeypatch):
     signals, database = read_signals(spark, awkward_dir), publishing.configured_database(spark)
     append, already_committed = Database.append, [signals.where("signal_id % 2 = 0")]

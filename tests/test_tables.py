@@ -1,3 +1,4 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -69,9 +70,11 @@ def test_warehouse_answers_sql(spark, small_dir, tmp_path):
         Warehouse.copy_of(spark, small_dir, tmp_path)
 
 
-def test_a_cluster_must_name_its_shared_folder():
+def test_only_a_local_session_may_leave_the_shared_folder_unnamed():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+    context.master = "local[2]"
+    assert Path(shared_folder(SimpleNamespace(sparkContext=context, conf={}))).is_dir()
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
     assert scratch_path(named, "grid").startswith("hdfs:///shared/tidewell/grid-")
