@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tidewell.operators.geodesic import within_radius
 from tidewell.schema import LONG, columns
 from tidewell.session import scratch_path, shared_folder
 from tidewell.sources.tables import KeyedTable, Table
@@ -66,6 +67,8 @@ def test_warehouse_answers_sql(spark, small_dir, tmp_path):
     Warehouse.copy_of(spark, small_dir, tmp_path)
     Warehouse(spark, tmp_path).create_views()
     assert spark.sql("SELECT count(*) FROM marine_signals JOIN dataset_registry USING (dataset_id)").first()[0] > 0
+    near = within_radius(spark.table("marine_signals"), 19.07, 72.87, metres=50_000)
+    assert 0 < spark.sql("SELECT max(distance_m) FROM {near}", near=near).first()[0] <= 50_000
     with pytest.raises(FileExistsError):
         Warehouse.copy_of(spark, small_dir, tmp_path)
 
