@@ -5,17 +5,21 @@ import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from tidewell.__main__ import jobs
 
-README = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
 
+@pytest.fixture
+def readme() -> str:
+    return (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
 
-def test_every_job_is_listed():
-    assert [name for name in jobs() if f"`{name}`" not in README] == []
 
+def test_every_job_is_listed(readme):
+    assert [name for name in jobs() if f"`{name}`" not in readme] == []
 
-def test_python_examples_run(spark, sample_dir, tmp_path):
+
+def test_python_examples_run(spark, readme, sample_dir, tmp_path):
     for file in pq.read_table(f"{sample_dir}/feed_files.parquet").to_pylist():
         inbox = f"inbox/{file['feed']}/{file['station_code']}"
         folder = tmp_path / {"drifting_buoy": "drifters", "groundwater": "wells"}.get(file["feed"], inbox)
@@ -25,6 +29,6 @@ def test_python_examples_run(spark, sample_dir, tmp_path):
 
     names = {}
     relative_path = r'"(warehouse|drifters|wells|inbox|stations\.parquet|checkpoints/inbox)"'
-    for example in re.findall(r"```python\n(.*?)```", README, re.DOTALL):
+    for example in re.findall(r"```python\n(.*?)```", readme, re.DOTALL):
         exec(re.sub(relative_path, rf'"{tmp_path}/\1"', example), names)
     assert names["warehouse"].signals.read().select("feature_type").distinct().count() == 3
