@@ -47,6 +47,19 @@ def test_a_crowd_on_the_far_side_of_the_globe_is_narrowed_down_too(spark):
     assert found.groupby("id").size().max() <= SETTLED_PAIRS < 3000
 
 
+def test_a_crowd_within_two_metres_is_narrowed_down_too(spark):
+    found = checked_candidates(spark, [((20, 75), 3000)], [((20, 75), 1)] * 3)
+    assert found.groupby("id").size().max() <= SETTLED_PAIRS
+
+
+@pytest.mark.parametrize("apart, groups", [(503.5, 1), (504.1, 2)])
+def test_chains_between_two_tiny_crowds(spark, apart, groups):
+    rng = np.random.default_rng(6)
+    centres = np.column_stack(walk(20, 75, 0.3, np.array([0, apart])))
+    crowds = numbered(np.vstack([scatter(rng, centre, 2, 1000) for centre in centres]))
+    assert len(groups_of(with_chain_groups(spark.createDataFrame(crowds), 500, ["id"]), "group", "id")) == groups
+
+
 def test_a_few_groups_cover_exactly_the_sites_in_reach(spark):
     rng = np.random.default_rng(5)
     positions = np.vstack([scatter(rng, (10, 180), 600, 20), scatter(rng, (10, 180), 150, 2500)])

@@ -56,7 +56,7 @@ def _linked_cubes(points: DataFrame, metres: float, level: int) -> DataFrame:
         parents = undecided.where(verdict == "split").selectExpr(
             "a", "b", "left_cube AS left_parent", "right_cube AS right_parent"
         )
-        parent_level, level = level, min(level + 2, cubes.FINEST_LEVEL)
+        parent_level, level = level, min(level + 2, cubes.DEEPEST_SPLIT)
         left, right = (cubes.occupied_cubes(points, "point", level, parent_level, side) for side in ("left", "right"))
         pairs = parents.join(left, "left_parent").join(right, "right_parent")
     if doubts:
@@ -76,7 +76,7 @@ def _nearby_cubes(points: DataFrame, metres: float, level: int) -> DataFrame:
 def _with_verdict(pairs: DataFrame, metres: float, level: int) -> DataFrame:
     """Drop the pairs of cubes that are certainly apart, and say what to do with the others."""
     between, slack = chord("left.centre", "right.centre"), F.col("left.radius") + F.col("right.radius")
-    small = (F.col("left.count") <= DIRECT_PAIRS / F.col("right.count")) | F.lit(level == cubes.FINEST_LEVEL)
+    small = (F.col("left.count") <= DIRECT_PAIRS / F.col("right.count")) | F.lit(level == cubes.DEEPEST_SPLIT)
     verdict = F.when(between + slack <= inner_chord(F.lit(metres)), "linked").when(small, "compare").otherwise("split")
     return pairs.where(between - slack <= metres).select("a", "b", "left_cube", "right_cube", verdict.alias("verdict"))
 

@@ -1,6 +1,7 @@
 """A hierarchy of cubes around the Earth, which turns spatial joins into equi-joins.
 
 Level 0 is one cube that holds the planet. Each further level halves the edge, down to 16 metres at level 20.
+Searches that meet a crowd within one such cube may split it further, down to centimetres.
 """
 
 import math
@@ -13,6 +14,7 @@ from tidewell.functions.ellipsoid import AXES
 
 ROOT_EDGE = 2.0**24
 FINEST_LEVEL = 20
+DEEPEST_SPLIT = 30
 
 
 def edge(level: int) -> float:
@@ -27,7 +29,11 @@ def level_of_edge(metres: float) -> int:
 
 def cube_of(point: str, level: int) -> Column:
     """The key of the cube that holds a point column. Keys are unique across all levels."""
-    return F.expr(_key(str(level), [_index(f"{point}.{axis}", str(level)) for axis in AXES]))
+    indexes = [_index(f"{point}.{axis}", str(level)) for axis in AXES]
+    if level > FINEST_LEVEL:
+        # These indexes no longer fit into one number, so they are hashed. Setting the sign keeps such keys apart.
+        return F.expr(f"xxhash64({level}, {', '.join(indexes)}) | shiftleft(1L, 63)")
+    return F.expr(_key(str(level), indexes))
 
 
 def cubes_of(point: str, levels: Sequence[int]) -> Column:

@@ -25,7 +25,7 @@ from tidewell.operators.joins import balanced_join, sized
 from tidewell.operators.projection import fence
 from tidewell.session import materialize
 
-LEVELS = (4, 8, 12, 16, cubes.FINEST_LEVEL)
+LEVELS = range(4, cubes.DEEPEST_SPLIT, 4)
 
 # An origin cube settles with this few targets, or when comparing all its origins with them takes this few steps.
 SETTLED_TARGETS = 12
