@@ -49,10 +49,12 @@ def iterated_anomalies(signals: DataFrame, deviations: float = 3.0, bins: int =
     the bins for as long as no limit cuts through one. Sensors have a fixed resolution, so one such scan usually does.
     """
     values = measured(signals).select("signal_id", "feature_type", _VALUE)
+    # A type is open if any value comes near the first limit. All others are finished before they start.
+    furthest = F.greatest(F.max(_VALUE) - F.avg(_VALUE), F.avg(_VALUE) - F.min(_VALUE))
     whole_ranges = values.groupBy("feature_type").agg(
         F.min(_VALUE).alias("low"),
         F.max(_VALUE).alias("high"),
-        F.lit(True).alias("open"),
+        (furthest > 0.99 * deviations * F.stddev_pop(_VALUE)).alias("open"),
         F.array().cast(_CLIPS).alias("clips"),
     )
     state = sized(whole_ranges, open=F.count_if("open"))
