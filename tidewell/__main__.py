@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-import tidewell
+from tidewell import models, plans, streaming
 from tidewell.feeds.catalog import FEEDS
 from tidewell.plans import ingest, publishing, standard
 from tidewell.schema import INPUT_TABLES
@@ -46,8 +46,12 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> dict[str, int]:
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every ``<name>_job`` function of the library, by its name."""
-    modules = (importlib.import_module(found.name) for found in pkgutil.walk_packages(tidewell.__path__, "tidewell."))
+    """Every ``<name>_job`` function for signals and feeds, by its name."""
+    modules = (
+        importlib.import_module(f"{package.__name__}.{found.name}")
+        for package in (plans, streaming, models)
+        for found in pkgutil.iter_modules(package.__path__)
+    )
     members = (member for module in modules for member in vars(module).items())
     return {name.removesuffix("_job"): job for name, job in members if name.endswith("_job")}
 
