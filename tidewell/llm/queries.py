@@ -4,23 +4,44 @@ The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (
 (item_id, text) and ``embeddings`` (vec_id, embedding). Every job returns one row per document or vector.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.llm import boilerplate, curriculum, decontamination, sharding
+from tidewell.llm.boilerplate import remove_boilerplate
+from tidewell.llm.classifier import fit_classifiers, with_scores
+from tidewell.llm.curriculum import cycled_schedules, plan_mix
+from tidewell.llm.decontamination import find_leaks
+from tidewell.llm.embedding_duplicates import find_embedding_duplicates
+from tidewell.llm.language_scores import score_language
+from tidewell.llm.license_templates import RESTRICTED
+from tidewell.llm.licenses import scan_licenses
+from tidewell.llm.near_duplicates import find_near_duplicates
+from tidewell.llm.sharding import assign_shards, shard_names
+from tidewell.llm.shingles import Similarity
+from tidewell.llm.token_files import read_digests, write_token_files
+from tidewell.session import scratch_path
 from tidewell.sources.inputs import read_table
 
 # Sources weigh 5, 2 and 1 in turn. The heavy ones fade, the middle ones peak halfway and the light ones grow.
 SCHEDULES = ((7.5, 5.0, 2.5), (1.0, 3.0, 1.0), (0.25, 0.75, 2.25))
 MIX_BUDGET = 1.5
 MAX_EPOCHS = 2.0
+MIN_QUALITY = 0.3
 SHARDS = 64
+END_ID = 2
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, which share 85% of their five-word shingles, and whether it is the one kept."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents"), Similarity(threshold=0.85))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from each document and when, in the order of first use."""
     docs = read_table(spark, data_dir, "documents")
-    planned = curriculum.plan_mix(docs, curriculum.cycled_schedules(docs, SCHEDULES), MIX_BUDGET, MAX_EPOCHS)
+    planned = plan_mix(docs, cycled_schedules(docs, SCHEDULES), MIX_BUDGET, MAX_EPOCHS)
     ends = F.array_min("positions").alias("first_position"), F.array_max("positions").alias("last_position")
     report = planned.select("doc_id", "size", "source_size", "target", "taken", *ends)
     return report.orderBy(F.asc_nulls_last("first_position"), "doc_id")
@@ -28,8 +49,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats ten words of a benchmark item, or all of a shorter one, and of which items."""
-    found = decontamination.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
-    return found.select(
+    return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")).select(
         "doc_id",
         "n_words",
         "n_hit",
@@ -42,10 +62,56 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with its slot in the lookup table and its shard."""
-    return sharding.assign_shards(read_table(spark, data_dir, "documents"), sharding.shard_names(SHARDS))
+    return assign_shards(read_table(spark, data_dir, "documents"), shard_names(SHARDS))
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's log probability under a context tree and a unigram model of six sevenths of the documents."""
+    scores = score_language(read_table(spark, data_dir, "documents"), learn=fold(7) != 2)
+    return scores.withColumn("learned", ~F.col("learned")).withColumnRenamed("learned", "held_out")
 
 
 def boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text without the lines that five or more sources share."""
-    cleaned = boilerplate.remove_boilerplate(read_table(spark, data_dir, "documents"))
-    return cleaned.select("doc_id", "n_lines", "n_removed", "text")
+    return remove_boilerplate(read_table(spark, data_dir, "documents")).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be good, and to be toxic, as learned from four fifths of the labels."""
+    docs, score = read_table(spark, data_dir, "documents"), F.col("quality_score")
+    models = fit_classifiers(docs, read_table(spark, data_dir, "labels").where(fold(5) != 0), ("quality", "toxic"))
+    return with_scores(docs, models).select(
+        "doc_id",
+        (fold(5) == 0).alias("held_out"),
+        score.alias("score"),
+        (score >= MIN_QUALITY).cast("int").alias("predicted"),
+        "toxic_score",
+    )
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of others with a cosine of 0.95 or more, its group, and whether it is the one kept."""
+    return find_embedding_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents' token ids to a new shared folder, and tell from those files where each document lies."""
+    path = scratch_path(spark, "tokens")
+    write_token_files(read_table(spark, data_dir, "documents"), path, tokenizer_file(), END_ID)
+    return read_digests(spark, path)
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The license notices in each document, and whether any of them restricts its use."""
+    restricted = F.array_contains("matches.category", RESTRICTED).alias("restricted")
+    return scan_licenses(read_table(spark, data_dir, "documents")).select("doc_id", "licenses", restricted, "matches")
+
+
+def fold(folds: int) -> Column:
+    """A fold for each ``doc_id`` that any other tool can reproduce."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def tokenizer_file() -> str:
+    """The byte-level BPE vocabulary in the folder that the environment variable ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
