@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewell.functions.times import calendar_date
@@ -35,17 +35,35 @@ _MEDIAN_ERRORS_PER_DEVIATION = 1.4826
 
 
 class _Peers(NamedTuple):
+    """A group of peers, named by the columns that they agree in, and the wider group that backs it up."""
+
     name: str
     wider: str
-    key: list[Column]
+    key: list[str]
+
+
+_REGION, _AREA = ["region_north", "region_east"], ["area_north", "area_east"]
+
+# The signals are summed just twice. The groups of each list are unions of the cells that all their keys together make.
+_BY_AREA_AND_DAY = [
+    _Peers("region", "everywhere", _REGION),
+    _Peers("season", "region", [*_REGION, "month"]),
+    _Peers("area", "region", [*_REGION, *_AREA]),
+    _Peers("neighbours", "area", [*_REGION, *_AREA, "day"]),
+]
+_BY_SITE_AND_MONTH = [
+    _Peers("history", "area", POSITION),
+    _Peers("own_season", "history", [*POSITION, "month"]),
+    _Peers("own_year", "history", [*POSITION, "year"]),
+]
 
 
 def learned_anomaly_scores(signals: DataFrame) -> DataFrame:
     """Every signal with its ``expected_value`` and its ``anomaly_score``, which is null if it has no finite value."""
-    groups = _peer_groups()
-    rows = materialize(_with_suggestions(signals.select(*_SHOWN), groups))
-    features = [F.lit(1.0), *(F.col(group.name) for group in groups)]
-    weighted = balanced_join(rows, _weights(rows, features), _TYPE, row_id=_ID)
+    features = [F.lit(1.0), *(F.col(group.name) for group in _BY_AREA_AND_DAY + _BY_SITE_AND_MONTH)]
+    suggested = _with_suggestions(signals.select(*_SHOWN))
+    rows = materialize(suggested.select(*_SHOWN, "typical", "value", "has_history", "has_neighbours", *features[1:]))
+    weighted = balanced_join(rows, _weights(rows, features), _TYPE, "left", row_id=_ID)
     expected = F.col("typical") + sum(F.col("weights")[place] * feature for place, feature in enumerate(features))
     judged = weighted.withColumn("expected_value", expected).withColumn(
         "error", F.abs(finite_or_null("normalized_value") - F.col("expected_value"))
@@ -59,50 +77,53 @@ def learned_anomaly_scores(signals: DataFrame) -> DataFrame:
     return scored.select(*_SHOWN, "expected_value", (F.col("error") / F.col("scale")).alias("anomaly_score"))
 
 
-def _peer_groups() -> list[_Peers]:
-    region = [grid_index(name, REGION_DEGREES) for name in POSITION]
-    area = [grid_index(name, AREA_DEGREES) for name in POSITION]
-    site = [F.col(name) for name in POSITION]
-    return [
-        _Peers("region", "everywhere", region),
-        _Peers("season", "region", [*region, F.month("timestamp")]),
-        _Peers("area", "region", area),
-        _Peers("history", "area", site),
-        _Peers("own_season", "history", [*site, F.month("timestamp")]),
-        _Peers("own_year", "history", [*site, F.year("timestamp")]),
-        _Peers("neighbours", "area", [*area, calendar_date()]),
-    ]
-
-
-def _with_suggestions(signals: DataFrame, groups: list[_Peers]) -> DataFrame:
+def _with_suggestions(signals: DataFrame) -> DataFrame:
     """Add the clipped ``value`` and each group's suggestion for it, all relative to the type's ``typical`` value."""
     own = finite_or_null("normalized_value")
-    limits = signals.groupBy(*_TYPE).agg(F.percentile_approx(own, _CLIP_QUANTILES, 2000).alias("limits"))
+    quantiles = F.percentile_approx(own, _CLIP_QUANTILES, 2000).alias("limits")
+    limits = signals.groupBy(*_TYPE).agg(quantiles, F.count("*").alias("rows"))
     low, typical, high = (F.col("limits")[place] for place in range(3))
-    rows = keyed = balanced_join(signals, limits, _TYPE, row_id=_ID).select(
+    rows = keyed = balanced_join(signals, limits, _TYPE, row_id=_ID, row_counts="rows").select(
         *_SHOWN,
         typical.alias("typical"),
         (F.when(own < low, low).when(own > high, high).otherwise(own) - typical).alias("value"),
         F.lit(0.0).alias("everywhere"),
-        *(F.xxhash64(*_TYPE, *group.key).alias(f"{group.name}_key") for group in groups),
     )
 
-    def summed(group: _Peers) -> Sized:
-        sums = keyed.groupBy(f"{group.name}_key").agg(F.sum("value").alias("sum"), F.count("value").alias("count"))
-        return sized(sums.where("count > 1"))
-
-    for group, sums in zip(groups, side_by_side(signals.sparkSession, summed, groups)):
-        others = F.coalesce(F.col("count") - F.isnotnull("value").cast("long"), F.lit(0))
-        their_sum = F.coalesce(F.col("sum") - F.coalesce("value", F.lit(0.0)), F.lit(0.0))
-        suggestion = (their_sum + _PRIOR_WEIGHT * F.col(group.wider)) / (others + _PRIOR_WEIGHT)
-        rows = (
-            balanced_join(rows, sums, [f"{group.name}_key"], "left", row_id=_ID, sample_from=keyed)
-            .withColumns({group.name: suggestion, f"has_{group.name}": others > 0})
-            .drop(f"{group.name}_key", "sum", "count")
+    def summed(groups: list[_Peers]) -> Sized:
+        """Per cell, the sums of all its groups. The calendar and the grid bound the cells that meet in a window."""
+        cells = keyed.groupBy(*_cell(groups)).agg(F.sum("value").alias("sum"), F.count("value").alias("count"), F.count("*").alias("rows"))
+        sums = (
+            F.sum(part).over(Window.partitionBy(*_TYPE, *group.key)).alias(f"{group.name}_{part}")
+            for group in groups
+            for part in ("sum", "count")
         )
+        return sized(cells.select(F.xxhash64(*cells.columns[:-3]).alias("cell"), "rows", *sums))
+
+    families = [_BY_AREA_AND_DAY, _BY_SITE_AND_MONTH]
+    for groups, sums in zip(families, side_by_side(signals.sparkSession, summed, families)):
+        rows = rows.withColumn("cell", F.xxhash64(*_cell(groups)))
+        rows = balanced_join(rows, sums, ["cell"], "left", row_id=_ID, row_counts="rows").drop("rows")
+        for group in groups:
+            others = F.col(f"{group.name}_count") - F.isnotnull("value").cast("long")
+            their_sum = F.coalesce(f"{group.name}_sum", F.lit(0.0)) - F.coalesce("value", F.lit(0.0))
+            suggestion = (their_sum + _PRIOR_WEIGHT * F.col(group.wider)) / (others + _PRIOR_WEIGHT)
+            rows = rows.withColumns({group.name: suggestion, f"has_{group.name}": others > 0})
     return rows
 
 
+def _cell(groups: list[_Peers]) -> list[Column]:
+    derived = {
+        **{name: grid_index(own, REGION_DEGREES) for name, own in zip(_REGION, POSITION)},
+        **{name: grid_index(own, AREA_DEGREES) for name, own in zip(_AREA, POSITION)},
+        "day": calendar_date(),
+        "month": F.month("timestamp"),
+        "year": F.year("timestamp"),
+    }
+    names = dict.fromkeys([*_TYPE, *(name for group in groups for name in group.key)])
+    return [derived.get(name, F.col(name)).alias(name) for name in names]
+
+
 def _weights(rows: DataFrame, features: list[Column]) -> DataFrame:
     """The ridge regression of ``value`` on the features, per feature type, from sums of their products."""
     size = len(features)

@@ -1,151 +1,123 @@
 """An overall depth to water per date that does not depend on which wells happened to be measured.
 
-Each reading is explained as a level for its timestamp plus an offset for its site, by least squares. The offsets, one
-for each of possibly billions of sites, are eliminated in the tasks, which leaves one equation per timestamp. Among
-sites connected through shared timestamps the offsets average zero, and that fixes the levels.
-
-Few timestamps, as seasonal campaigns give, make a small system that one pass sums up. Many are solved by conjugate
-gradients, with all vectors held in DataFrames.
+Each reading is explained as a level for its timestamp plus an offset for its site, by least squares. Spark eliminates
+the offsets, one for each of possibly billions of sites, in a fixed number of passes. What is left is a graph of the
+timestamps, linked by how many sites they share. Its size follows the calendar of the surveys and not the number of
+wells, and it is solved by conjugate gradients. Among connected sites the offsets average zero, which fixes the levels.
 """
 
-from collections.abc import Callable, Iterator
-from datetime import datetime
-
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.operators.components import connected_components
 from tidewell.operators.joins import balanced_join
 from tidewell.operators.projection import readings
 from tidewell.schema import DOUBLE, GROUNDWATER_LEVEL, LONG, POSITION, TIME, columns
-from tidewell.session import literal_frame, materialize, materialize_with
+from tidewell.session import materialize, side_by_side
 from tidewell.sources.inputs import read_signals
 
-DIRECT_TIMESTAMPS = 256
 INDEX = columns(timestamp=TIME, reading_count=LONG, avg_value=DOUBLE, index_level=DOUBLE)
 
-_RESIDUAL_SHARE = 1e-24
+# Eliminating a site links all its timestamps with each other. One with more than so many, such as a logger, becomes a
+# node of the graph instead, with one link to each. The equations have the same solution either way.
+LOGGER_TIMESTAMPS = 512
 
+_TOLERANCE = 1e-13
 
-def groundwater_index(signals: DataFrame, direct_timestamps: int = DIRECT_TIMESTAMPS) -> DataFrame:
-    """For each timestamp, the count and plain mean of its well readings, and its ``index_level``."""
-    wells = readings(signals, GROUNDWATER_LEVEL)
-    timestamps = [row.timestamp for row in wells.select("timestamp").distinct().take(direct_timestamps + 1)]
-    if not timestamps:
-        return literal_frame(signals.sparkSession, [], INDEX)
-    visits = wells.groupBy(*POSITION, "timestamp").agg(
-        F.count("*").alias("count"), F.sum("normalized_value").alias("total"), F.min("signal_id").alias("visit_id")
-    )
-    return _solve_directly(visits, timestamps) if len(timestamps) <= direct_timestamps else _solve_iteratively(visits)
-
-
-def _solve_directly(visits: DataFrame, timestamps: list[datetime]) -> DataFrame:
-    spark, size = visits.sparkSession, len(timestamps)
-    numbers = literal_frame(spark, enumerate(timestamps), columns(number=LONG, timestamp=TIME))
-    entries = (
-        visits.join(F.broadcast(numbers), "timestamp")
-        .groupBy(*POSITION)
-        .agg(F.collect_list(F.struct("number", "count", "total")).alias("visits"))
-        .select("visits")
-        .mapInArrow(_equation_sums(size), "entry long, value double")
-        .groupBy("entry")
-        .agg(F.sum("value"))
-        .collect()
-    )
-    sums = np.array([value for _, value in sorted(entries)]).reshape(-1, size)
-    shared, (counts, totals, excess, site_shares, site_levels) = sums[:size], sums[size:]
-
-    connected = shared > 0
-    for _ in range(size.bit_length()):
-        connected = connected @ connected
-    # Adding each connected set's condition on its offsets to its equations makes the system regular.
-    levels = np.linalg.solve(np.diag(counts) - shared + connected * site_shares, excess + connected @ site_levels)
-    rows = zip(timestamps, counts.astype(int).tolist(), (totals / counts).tolist(), levels.tolist())
-    return literal_frame(spark, rows, INDEX)
-
-
-def _equation_sums(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task function: what its sites add to the normal equations, as a matrix followed by five vectors."""
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((size + 5, size))
-        for batch in batches:
-            visits = batch["visits"].flatten()
-            at = batch["visits"].value_parent_indices().to_numpy(), visits.field("number").to_numpy()
-            counts, totals = np.zeros((2, batch.num_rows, size))
-            counts[at], totals[at] = visits.field("count").to_numpy(), visits.field("total").to_numpy()
-            shares = counts / counts.sum(axis=1, keepdims=True)
-            means = totals.sum(axis=1) / counts.sum(axis=1)
-            excess = (totals - counts * means[:, None]).sum(axis=0)
-            sums[:size] += counts.T @ shares
-            sums[size:] += [counts.sum(axis=0), totals.sum(axis=0), excess, shares.sum(axis=0), means @ shares]
-        yield pa.record_batch({"entry": np.arange(sums.size), "value": sums.ravel()})
-
-    return add_up
-
-
-def _solve_iteratively(visits: DataFrame) -> DataFrame:
-    # A timestamp is a node of the graph, named by its lowest visit id; each site ties its nodes to its lowest one.
-    nodes = visits.groupBy("timestamp").agg(F.min("visit_id").alias("node"))
-    visits = balanced_join(visits, nodes, ["timestamp"], row_id=["visit_id"])
-    sites = visits.groupBy(*POSITION).agg(
-        F.sum("count").alias("site_count"), F.sum("total").alias("site_total"), F.min("node").alias("anchor")
-    )
-    visits = materialize(
-        balanced_join(visits, sites, POSITION, row_id=["visit_id"]).withColumns(
-            {"share": F.expr("count / site_count"), "site_mean": F.expr("site_total / site_count")}
-        )
-    )
-    equations = visits.groupBy("timestamp", "node").agg(
+
+def groundwater_index(signals: DataFrame, logger_timestamps: int = LOGGER_TIMESTAMPS) -> DataFrame:
+    """For each timestamp, the count and plain mean of its well readings, and its ``index_level``.
+
+    Raises ``ArithmeticError`` if the levels cannot be found to full precision, as when readings overflow.
+    """
+    visits = _visits(readings(signals, GROUNDWATER_LEVEL))
+    sums = visits.groupBy("timestamp", "node").agg(
         F.sum("count").alias("reading_count"),
         F.expr("sum(total) / sum(count)").alias("avg_value"),
-        F.expr("sum(total - count * site_mean)").alias("residual"),
-        F.sum("share").alias("site_share"),
-        F.expr("sum(share * site_mean)").alias("site_level"),
+        F.expr("sum(total - count * site_mean)").alias("excess"),
+        F.expr("sum(count / site_count)").alias("site_share"),
+        F.expr("sum(count / site_count * site_mean)").alias("site_level"),
     )
-    components = connected_components(visits.selectExpr("node AS a", "anchor AS b").distinct())
-    solved = _conjugate_gradients(equations, visits).join(components, "node", "left")
-    solved = solved.withColumn("component", F.coalesce("component", "node"))
-    shifts = solved.groupBy("component").agg(F.expr("sum(site_level - site_share * level) / sum(site_share) AS shift"))
-    shifted = balanced_join(solved, shifts, ["component"], row_id=["node"])
-    return shifted.withColumn("index_level", F.expr("level + shift")).select(*INDEX.names)
-
-
-def _conjugate_gradients(equations: DataFrame, visits: DataFrame) -> DataFrame:
-    """Add a ``level`` that solves the equations, up to a constant for each connected set."""
-    level, residual, direction, image = map(F.col, ("level", "residual", "direction", "image"))
-    scaled = residual / F.col("reading_count")
-    start = equations.withColumns({"level": F.lit(0.0), "direction": F.lit(0.0)})
-    size = F.expr("sum(reading_count * (1 + avg_value * avg_value))")
-    state, found = materialize_with(start, left=F.sum(residual * scaled), size=size)
-    left, enough, keep = found["left"], found["size"] * _RESIDUAL_SHARE, 0.0
-    while left > enough:
-        turned = _with_image(state.withColumn("direction", scaled + keep * direction), visits)
-        turned, found = materialize_with(turned, curvature=F.sum(direction * image))
-        if not found["curvature"] > 0:
-            break
-        step = left / found["curvature"]
-        moved = turned.withColumns({"level": level + step * direction, "residual": residual - step * image})
-        state, found = materialize_with(moved.drop("image"), left=F.sum(residual * scaled))
-        left, keep = found["left"], found["left"] / left
-    return state
-
-
-def _with_image(state: DataFrame, visits: DataFrame) -> DataFrame:
-    """Add ``image``: the matrix of the equations times ``direction``, by way of each site's mean direction."""
-    per_site = (
-        balanced_join(visits, state.select("node", "direction"), ["node"], row_id=["visit_id"])
-        .groupBy(*POSITION)
-        .agg(F.expr("sum(share * direction) AS site_direction"))
+    times, links = side_by_side(signals.sparkSession, DataFrame.toArrow, [sums, _links(visits, logger_timestamps)])
+    places, nodes = pd.factorize(np.concatenate([own.to_numpy() for own in (times["node"], links["a"], links["b"])]))
+    a, b = np.split(places[len(times) :], 2)
+    excess, share, level = (np.pad(times[name].to_numpy(), (0, len(nodes) - len(times))) for name in times.column_names[-3:])
+
+    component = _components(a, b, len(nodes))
+    levels = _solve(a, b, links["weight"].to_numpy(), excess, component)
+    levels += (np.bincount(component, level - share * levels) / np.bincount(component, share))[component]
+    solved = times.append_column("index_level", pa.array(levels[: len(times)]))
+    return signals.sparkSession.createDataFrame(solved.select(INDEX.names), INDEX)
+
+
+def _visits(wells: DataFrame) -> DataFrame:
+    """One row per site and timestamp, with the sums of its readings and of all those of its site."""
+    totals = F.count("*").alias("count"), F.sum("normalized_value").alias("total")
+    visits = materialize(wells.groupBy(*POSITION, "timestamp").agg(*totals))
+    sites = visits.groupBy(*POSITION).agg(
+        F.count("*").alias("timestamps"),
+        F.sum("count").alias("site_count"),
+        F.expr("sum(total) / sum(count)").alias("site_mean"),
     )
-    per_node = (
-        balanced_join(visits, per_site, POSITION, row_id=["visit_id"])
-        .groupBy("node")
-        .agg(F.expr("sum(count * site_direction) AS image"))
+    joined = balanced_join(visits, sites, POSITION, row_id=["timestamp"], row_counts="timestamps")
+    return joined.withColumn("node", F.xxhash64("timestamp"))
+
+
+def _links(visits: DataFrame, logger_timestamps: int) -> DataFrame:
+    """The ``weight`` with which the sites tie the levels of two nodes ``a`` and ``b`` together."""
+    is_logger = F.col("timestamps") > logger_timestamps
+    through_sites = (
+        visits.where(~is_logger & (F.col("timestamps") > 1))
+        .groupBy(*POSITION, "site_count")
+        .agg(F.sort_array(F.collect_list(F.struct("node", "count"))).alias("visits"))
+        .select("site_count", "visits", F.posexplode("visits").alias("place", "one"))
+        .select("site_count", "one", F.explode(F.slice("visits", 1, F.col("place"))).alias("other"))
+        .selectExpr("one.node AS a", "other.node AS b", "one.count / site_count * other.count AS weight")
     )
-    return state.join(per_node, "node").withColumn("image", F.expr("reading_count * direction - image"))
+    to_loggers = visits.where(is_logger).select("node", F.xxhash64(*POSITION), F.col("count").cast("double"))
+    return through_sites.union(to_loggers).groupBy("a", "b").agg(F.sum("weight").alias("weight"))
+
+
+def _components(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+    """A number from 0 for each connected set of nodes."""
+    root = np.arange(size)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return pd.factorize(root)[0]
+
+
+def _solve(a: np.ndarray, b: np.ndarray, weight: np.ndarray, excess: np.ndarray, component: np.ndarray) -> np.ndarray:
+    """Levels whose weighted differences along each node's links add up to its ``excess``, but for a constant per set."""
+    size = len(excess)
+    degree = np.bincount(a, weight, size) + np.bincount(b, weight, size)
+    scale = np.divide(1, degree, out=np.zeros(size), where=degree > 0)
+
+    def pull(levels: np.ndarray) -> np.ndarray:
+        flow = weight * (levels[a] - levels[b])
+        return np.bincount(a, flow, size) - np.bincount(b, flow, size)
+
+    def balanced(values: np.ndarray) -> np.ndarray:
+        """Each set's values add up to zero. Rounding would spoil that, and leave a rest that no levels explain."""
+        return values - (np.bincount(component, values) / np.bincount(component))[component]
+
+    levels, residual = np.zeros(size), balanced(excess)
+    direction, left = scale * residual, scale @ residual**2
+    enough, before, steps = left * _TOLERANCE**2, left, 0
+    while not left <= enough < np.inf:
+        image = pull(direction)
+        step = left / (direction @ image)
+        levels, residual = levels + step * direction, balanced(residual - step * image)
+        left, last, steps = scale @ residual**2, left, steps + 1
+        direction = scale * residual + left / last * direction
+        # Exact arithmetic would finish in one step per node. Ten times as many without any gain are a standstill.
+        if not 0 < step < np.inf or (steps % (10 * size) == 0 and not left < before):
+            raise ArithmeticError("The levels of the groundwater index do not converge")
+        before = left if steps % (10 * size) == 0 else before
+    return levels
 
 
 def groundwater_index_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """Maps of the depth to water with their uncertainty, by ordinary kriging (N. Cressie, Statistics for Spatial Data).
 
-Wells crowd into villages and some readings are far off. Each date's readings are therefore first reduced to their
-median per *block*, a cube of 8 km. That also bounds all later work by geometry: only so many blocks fit around a node,
-however many wells there are.
+Some readings are far off, so each is first held to the range that its well's own history allows. The variogram is
+learned from pairs of real wells at all distances, down to some tens of metres. For the maps, each date's wells are
+averaged per *block*, a cube of space, which bounds the work at a node by geometry however many wells there are. A block
+counts for as much as its number of wells, their extent and their agreement warrant.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -17,13 +18,19 @@ from pyspark.sql.types import StructType
 from tidewell.functions.ellipsoid import AXES, chord, position_of, surface_point
 from tidewell.operators import cubes
 from tidewell.operators.grid_nodes import NODE, with_nodes_in_reach
+from tidewell.operators.joins import balanced_join
 from tidewell.operators.projection import readings, spread
 from tidewell.schema import DOUBLE, GROUNDWATER_LEVEL, POSITION, columns
 from tidewell.session import materialize_with
 from tidewell.sources.inputs import read_signals
 
-BLOCK_LEVEL = 11
-LAGS = 12
+FINEST_PAIR_METRES = 100
+# A level may lie this many interquartile ranges outside the quartiles of its well, if that has enough readings to tell.
+FENCE = 3.0
+MIN_HISTORY = 4
+
+# The weight, in wells, that the nugget has against a block's own scatter.
+_PRIOR_WELLS = 4
 
 
 @dataclass(frozen=True)
@@ -35,80 +42,107 @@ class Variogram:
     range_m: float
 
 
-def kriged_level_surface(signals: DataFrame, nodes_per_degree: int = 8, metres: float = 30_000) -> DataFrame:
-    """For each timestamp and grid node within ``metres`` of a block: the ``estimate``, and the ``stddev`` of its error.
+def kriged_level_surface(
+    signals: DataFrame, nodes_per_degree: int = 8, metres: float = 30_000, block_metres: float = 4000
+) -> DataFrame:
+    """For each timestamp and grid node within ``metres`` of a block: the ``estimate`` of what a well there would read.
 
-    The variogram is learned from all dates together, and its three numbers are given with every row.
+    ``stddev`` is that of its error. The variogram is learned from all dates together, and given with every row.
     """
-    blocks, overall = materialize_with(spread(level_blocks(signals), "block"), variance=F.var_pop("level"))
-    variogram = fit_variogram(empirical_variogram(blocks, 2 * metres), overall["variance"] or 0.0)
+    blocks, variogram = learn(signals, metres, block_metres)
     learned = {name: F.lit(value) for name, value in asdict(variogram).items()}
-    return krige(blocks, variogram, nodes_per_degree, metres).withColumns(learned)
+    in_reach = with_nodes_in_reach(spread(blocks, "block"), nodes_per_degree, metres)
+    return krige(in_reach, ["timestamp", *NODE], variogram).withColumns(learned)
+
+
+def learn(signals: DataFrame, metres: float, block_metres: float) -> tuple[DataFrame, Variogram]:
+    """The blocks of all dates, and the variogram for estimates from as far as ``metres``."""
+    wells, overall = materialize_with(well_levels(signals), variance=F.var_pop("level"))
+    variogram = fit_variogram(empirical_variogram(wells, 2 * metres), overall["variance"] or 0.0)
+    return level_blocks(wells, block_metres), variogram
 
 
-def level_blocks(signals: DataFrame) -> DataFrame:
-    """The median ``level``, the ``count`` and the mean position of the well readings in each block at each time."""
-    points = readings(signals, GROUNDWATER_LEVEL).withColumn("point", surface_point())
-    blocks = points.groupBy("timestamp", cubes.cube_of("point", BLOCK_LEVEL).alias("block")).agg(
-        F.percentile_approx("normalized_value", 0.5, 200).alias("level"),
-        F.count("*").alias("count"),
+def well_levels(signals: DataFrame) -> DataFrame:
+    """The mean ``level`` and the ``count`` of each well's readings at each time, without gross errors."""
+    wells, value = readings(signals, GROUNDWATER_LEVEL), F.col("normalized_value")
+    quartiles = F.percentile_approx(value, [0.25, 0.5, 0.75], 200).alias("quartiles")
+    histories = wells.groupBy(*POSITION).agg(quartiles, F.count("*").alias("history"))
+    low, usual, high = (F.col("quartiles")[place] for place in range(3))
+    is_gross = (F.col("history") >= MIN_HISTORY) & (F.greatest(low - value, value - high) > FENCE * (high - low) + F.abs(usual) / 2)
+    return (
+        balanced_join(wells, histories, POSITION, row_id=["signal_id"], row_counts="history")
+        .groupBy("timestamp", *POSITION)
+        .agg(F.avg(F.when(is_gross, usual).otherwise(value)).alias("level"), F.count("*").alias("count"))
+    )
+
+
+def level_blocks(wells: DataFrame, block_metres: float) -> DataFrame:
+    """Per block and time: its ``wells``, their mean position and ``level``, and the variances of both."""
+    points = wells.withColumn("point", surface_point())
+    blocks = points.groupBy("timestamp", cubes.cube_of("point", cubes.level_of_edge(block_metres)).alias("block")).agg(
+        F.avg("level").alias("level"),
+        F.count("*").alias("wells"),
+        F.sum("count").alias("count"),
+        F.var_pop("level").alias("scatter"),
+        sum(F.var_pop(f"point.{axis}") for axis in AXES).alias("extent"),
         F.struct(*(F.avg(f"point.{axis}").alias(axis) for axis in AXES)).alias("middle"),
     )
     return blocks.withColumns(dict(zip(POSITION, position_of("middle")))).drop("middle")
 
 
-def empirical_variogram(blocks: DataFrame, metres: float) -> DataFrame:
-    """In ``LAGS`` bands of distance up to ``metres``: the ``pairs`` of blocks of one date, and their semivariance.
+def empirical_variogram(wells: DataFrame, metres: float) -> DataFrame:
+    """In bands of distance up to ``metres``, two to each doubling: the ``pairs`` of wells, and their semivariance.
 
-    The estimator is that of Cressie and Hawkins (1980), which a lone well with a false reading barely moves.
+    All pairs would be too many. Cubes of every size each draw two of their wells at random for each date instead, so
+    that every scale and every place has its say. The variance is that of the normal distribution that holds 95% of the
+    differences as near, so that a few wild wells do not widen every stated error.
     """
-    level = cubes.level_of_edge(metres)
-    points = blocks.select("timestamp", "block", "level", surface_point().alias("point"))
-    others = points.toDF("timestamp", "other_block", "other_level", "other")
-    reaching = cubes.with_cubes_around(others, "other", F.lit(float(metres)), F.lit(level))
-    distance = chord("point", "other")
+    levels = range(cubes.level_of_edge(metres), cubes.level_of_edge(min(metres, FINEST_PAIR_METRES)) + 1)
+    draw = F.xxhash64("timestamp", "cube", *POSITION)
+    ends = [pick(name, draw).alias(f"{end}_{name}") for end, pick in (("a", F.min_by), ("b", F.max_by)) for name in (*POSITION, "level")]
     return (
-        points.withColumn("cube", cubes.cube_of("point", level))
-        .join(reaching, ["timestamp", "cube"])
-        .where((F.col("block") < F.col("other_block")) & (distance < metres))
-        .groupBy(F.floor(distance * (LAGS / metres)).alias("lag"))
+        wells.withColumn("point", surface_point())
+        .withColumn("cube", cubes.cubes_of("point", levels))
+        .groupBy("timestamp", "cube")
+        .agg(*ends)
+        .withColumns({end: surface_point(f"{end}_latitude", f"{end}_longitude") for end in "ab"})
+        .withColumn("distance_m", chord("a", "b"))
+        .where((F.col("distance_m") > 0) & (F.col("distance_m") < metres))
+        .groupBy(F.floor(2 * F.log2(F.greatest("distance_m", F.lit(FINEST_PAIR_METRES)))).alias("lag"))
         .agg(
-            F.avg(distance).alias("distance_m"),
+            F.avg("distance_m").alias("distance_m"),
             F.count("*").alias("pairs"),
-            F.expr("pow(avg(sqrt(abs(level - other_level))), 4) / (0.457 + 0.494d / count(*)) / 2 AS semivariance"),
+            F.expr("pow(percentile_approx(abs(a_level - b_level), 0.95) / 1.96d, 2) / 2 AS semivariance"),
         )
     )
 
 
 def fit_variogram(lags: DataFrame, variance: float) -> Variogram:
     """The exponential model closest to an empirical variogram. With too few bands, all ``variance`` counts as noise."""
-    bands = np.array(lags.select("distance_m", "pairs", "semivariance").take(LAGS), dtype=float).reshape(-1, 3)
-    distances, pairs, semivariances = bands[np.isfinite(bands).all(axis=1)].T
+    bands = np.array(lags.select("distance_m", "pairs", "semivariance").collect(), dtype=float).reshape(-1, 3)
+    distances, pairs, semivariances = bands[np.isfinite(bands).all(axis=1) & (bands[:, 2] > 0)].T
     if len(distances) < 3:
         return Variogram(variance, 0.0, 1.0)
-    # Near bands hold few pairs but decide the estimates, so they are weighted up.
-    weights = pairs / np.maximum(distances, cubes.edge(BLOCK_LEVEL) / 2) ** 2
     fits = []
-    for range_m in np.geomspace(distances.max() / 30, distances.max() * 3, 60):
-        rise = 1 - np.exp(-distances / range_m)
-        sill = max(np.polyfit(rise, semivariances, 1, w=np.sqrt(weights))[0], 0.0)
-        nugget = max(np.average(semivariances - sill * rise, weights=weights), 0.0)
-        error = np.sum(weights * (nugget + sill * rise - semivariances) ** 2)
-        fits.append((error, float(nugget), float(sill), float(range_m)))
+    for range_m in np.geomspace(distances.min(), distances.max() * 3, 80):
+        rise, fitted = 1 - np.exp(-distances / range_m), np.average(semivariances, weights=pairs)
+        # A band is as uncertain as the model is high there (Cressie, 1985), so the weights follow the fit.
+        for _ in range(4):
+            weights = pairs / np.maximum(fitted, semivariances.min()) ** 2
+            sill = max(np.polyfit(rise, semivariances, 1, w=np.sqrt(weights))[0], 0.0)
+            nugget = max(np.average(semivariances - sill * rise, weights=weights), 0.0)
+            fitted = nugget + sill * rise
+        fits.append((pairs @ (semivariances / fitted + np.log(fitted)), float(nugget), float(sill), float(range_m)))
     return Variogram(*min(fits)[1:])
 
 
-def krige(blocks: DataFrame, variogram: Variogram, nodes_per_degree: int, metres: float) -> DataFrame:
-    """Estimate the level at each grid node from all blocks of its date within ``metres``."""
-    seen_from_node = F.array(*(F.col(f"point.{axis}") - F.col(f"node.{axis}") for axis in AXES), "level")
-    nodes = (
-        with_nodes_in_reach(blocks, nodes_per_degree, metres)
-        .groupBy("timestamp", *NODE)
-        .agg(
-            F.sum("count").alias("signal_count"),
-            F.count("*").alias("block_count"),
-            F.flatten(F.collect_list(seen_from_node)).alias("blocks"),
-        )
+def krige(in_reach: DataFrame, key: Sequence[str], variogram: Variogram) -> DataFrame:
+    """Estimate the level for each ``key``, from rows that pair its place, ``node``, with a block at ``point``."""
+    offset = (F.col(f"point.{axis}") - F.col(f"node.{axis}") for axis in AXES)
+    nodes = in_reach.groupBy(*key).agg(
+        F.sum("count").alias("signal_count"),
+        F.count("*").alias("block_count"),
+        F.flatten(F.collect_list(F.array(*offset, "level", "wells", "scatter", "extent"))).alias("blocks"),
     )
     schema = StructType([*nodes.drop("blocks").schema, *columns(estimate=DOUBLE, stddev=DOUBLE)])
     return nodes.mapInArrow(_kriging_solver(**asdict(variogram)), schema)
@@ -117,29 +151,34 @@ def krige(blocks: DataFrame, variogram: Variogram, nodes_per_degree: int, metres
 def _kriging_solver(
     nugget: float, sill: float, range_m: float
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task function. Nodes with the same number of blocks are solved together, a few hundred at a time."""
+    """The task function. Nodes with the same number of blocks are solved together."""
     # The equations are in shares of the total variance. A trace of noise keeps them regular where blocks coincide.
-    spatial = min(sill / (sill + nugget), 1 - 1e-6) if 0 < sill < np.inf else 0.0
+    total = sill + nugget
+    spatial = min(sill / total, 1 - 1e-6) if 0 < sill < np.inf else 0.0
 
     def solve(blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        places, levels, size = blocks[..., :3], blocks[..., 3], blocks.shape[1]
-        apart = np.linalg.norm(places[:, :, None] - places[:, None], axis=-1)
+        places, (levels, wells, scatter, extent), size = blocks[..., :3], np.moveaxis(blocks[..., 3:], -1, 0), blocks.shape[1]
+        # Two wells of two blocks lie this far apart in the mean square.
+        apart = np.square(places[:, :, None] - places[:, None]).sum(axis=-1) + extent[:, :, None] + extent[:, None]
         system, target = np.ones((len(blocks), size + 1, size + 1)), np.ones((len(blocks), size + 1))
-        system[:, :size, :size] = spatial * np.exp(-apart / range_m) + (1 - spatial) * np.eye(size)
+        system[:, :size, :size] = spatial * np.exp(-np.sqrt(apart) / range_m)
         system[:, size, size] = 0
-        target[:, :size] = spatial * np.exp(-np.linalg.norm(places, axis=-1) / range_m)
+        own = np.arange(size)
+        seen = np.nan_to_num(wells * scatter / total, posinf=0) if total else 0
+        system[:, own, own] += (_PRIOR_WELLS * (1 - system[:, own, own]) + seen) / (_PRIOR_WELLS + wells - 1) / wells
+        target[:, :size] = spatial * np.exp(-np.sqrt(np.square(places).sum(axis=-1) + extent) / range_m)
         weights = np.linalg.solve(system, target[..., None])[..., 0]
-        variance = (sill + nugget) * (1 - (weights * target).sum(axis=1))
+        variance = total * (1 - (weights * target).sum(axis=1))
         return (weights[:, :size] * levels).sum(axis=1), np.sqrt(np.maximum(variance, 0))
 
     def solve_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            blocks, sizes = batch["blocks"].flatten().to_numpy().reshape(-1, 4), batch["block_count"].to_numpy()
+            blocks, sizes = batch["blocks"].flatten().to_numpy().reshape(-1, 7), batch["block_count"].to_numpy()
             starts = np.cumsum(sizes) - sizes
             estimate, stddev = np.empty((2, batch.num_rows))
             for size in np.unique(sizes):
                 alike = np.flatnonzero(sizes == size)
-                for nodes in np.array_split(alike, len(alike) // 512 + 1):
+                for nodes in np.array_split(alike, min(len(alike), len(alike) * size**2 // 2**20 + 1)):
                     estimate[nodes], stddev[nodes] = solve(blocks[starts[nodes, None] + np.arange(size)])
             solved = batch.drop_columns("blocks").append_column("estimate", pa.array(estimate))
             yield solved.append_column("stddev", pa.array(stddev))

@@ -56,6 +56,7 @@ def balanced_join(
     row_id: Sequence[str],
     table_id: Sequence[str] = (),
     sample_from: DataFrame | None = None,
+    row_counts: str | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join in which no key can overload a task.
 
@@ -64,7 +65,8 @@ def balanced_join(
     hold many rows per key, name its ``table_id`` (inner joins only) and both sides are dealt into blocks.
 
     The ids must be stored values, never computed sums, so that a retried task deals each row to the same block.
-    Finding hot keys takes a pass over ``rows``, or over ``sample_from`` if that has their keys and is cheaper.
+    Finding hot keys takes a pass over ``rows``, or over ``sample_from`` if that has their keys and is cheaper. It
+    takes none if the table has a column ``row_counts`` that tells how many of the rows have its key.
     """
     if table_id and how != "inner":
         raise ValueError("Only an inner join can split both of its sides")
@@ -72,7 +74,12 @@ def balanced_join(
     if table.small:
         return rows.join(table.hinted(), on, how)
     fingerprint = _fingerprint(rows, on)
-    splits = _hot_key_splits(sample_from or rows, table.rows if table_id else None, fingerprint)
+    block_rows = int(rows.sparkSession.conf.get(BLOCK_SETTING, str(DEFAULT_BLOCK_ROWS)))
+    if row_counts:
+        sizes = table.rows.select(fingerprint, F.col(row_counts).alias("_row"), F.lit(1).alias("_table"))
+    else:
+        sizes = _sampled_key_sizes(sample_from or rows, table.rows if table_id else None, fingerprint, block_rows)
+    splits = _hot_key_splits(sizes, block_rows)
     if not splits.count:
         return rows.join(table.hinted(), on, how)
     left = _dealt(rows, splits, fingerprint, row_id, own="_row", other="_table")
@@ -105,27 +112,26 @@ def _fingerprint(rows: DataFrame, on: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in on)).alias("_fingerprint")
 
 
-def _hot_key_splits(rows: DataFrame, table: DataFrame | None, fingerprint: Column) -> Sized:
-    """How many blocks each side of the busiest keys needs. A sample decides this; it affects balance only."""
-    block_rows = int(rows.sparkSession.conf.get(BLOCK_SETTING, str(DEFAULT_BLOCK_ROWS)))
-    fraction = min(1.0, _SAMPLES_PER_BLOCK / block_rows)
+def _sampled_key_sizes(rows: DataFrame, table: DataFrame | None, fingerprint: Column, block_rows: int) -> DataFrame:
+    """About how many rows each side has of the busier keys. A sample decides this; it affects balance only."""
+    fraction, left = min(1.0, _SAMPLES_PER_BLOCK / block_rows), F.col("_left")
     keys = rows.select(fingerprint, F.lit(True).alias("_left"))
     if table is not None:
         keys = keys.unionByName(table.select(fingerprint, F.lit(False).alias("_left")))
+    sizes = (F.count_if(left) / fraction).alias("_row"), (F.count_if(~left) / fraction).alias("_table")
+    return keys.sample(fraction, seed=1).groupBy("_fingerprint").agg(*sizes)
+
 
-    def blocks(side: Column) -> Column:
-        needed = F.ceil(F.count_if(side) / (fraction * block_rows))
-        return F.least(F.greatest(needed, F.lit(1)), F.lit(MAX_SPLITS)).cast("int")
+def _hot_key_splits(sizes: DataFrame, block_rows: int) -> Sized:
+    """How many blocks each side of the busiest keys needs."""
+
+    def blocks(side: str) -> Column:
+        needed = F.greatest(F.ceil(F.col(side) / block_rows), F.lit(1))
+        return F.least(needed, F.lit(MAX_SPLITS)).cast("int").alias(f"{side}_blocks")
 
     work = F.col("_row_blocks") * F.col("_table_blocks")
-    return sized(
-        keys.sample(fraction, seed=1)
-        .groupBy("_fingerprint")
-        .agg(blocks(F.col("_left")).alias("_row_blocks"), blocks(~F.col("_left")).alias("_table_blocks"))
-        .where(work > 1)
-        .orderBy(work.desc())
-        .limit(HOT_KEYS)
-    )
+    split = sizes.select("_fingerprint", blocks("_row"), blocks("_table")).where(work > 1)
+    return sized(split.orderBy(work.desc()).limit(HOT_KEYS))
 
 
 def _dealt(side: DataFrame, splits: Sized, fingerprint: Column, ids: Sequence[str], own: str, other: str) -> DataFrame:
