@@ -1,15 +1,19 @@
 """Worked examples of the limits and ties in the analyses, with results reckoned by hand."""
 
+import math
 from datetime import date, datetime, timedelta
 
 import pytest
 
-from tidewell.plans import aquifers, grids, outliers, repairs, search, standard, stations
-from tidewell.schema import DRIFTER_READING, GROUNDWATER_LEVEL, SIGNALS, STATION_READING
+from tests.awkward_tables import SEASONS, WELL_FEED
+from tidewell.plans import aquifers, drifters, grids, outliers, profile, registry, repairs, search, standard, stations, wells
+from tidewell.schema import DRIFTER_READING, GROUNDWATER_LEVEL, INPUT_TABLES, REGISTRY, SIGNALS, STATION_READING
 from tidewell.session import literal_frame
 
 MIDNIGHT = datetime(2021, 6, 1)
 NAN = float("nan")
+# The length of a hundredth of a degree along the equator, and northward from it.
+EAST_METRES, NORTH_METRES = 1113.1949, 1105.7428
 
 
 @pytest.fixture
@@ -30,6 +34,33 @@ def values(result, *names):
     return sorted(row[0] if len(names) == 1 else tuple(row) for row in result.select(*names).collect())
 
 
+def near(*rows):
+    return [pytest.approx(row, abs=1e-3) for row in rows]
+
+
+def drifter_feed(spark, *fixes):
+    """Each fix is a buoy, an hour of 1 June 2021, a latitude and a longitude."""
+    rows = [
+        (row_no, buoy, "2021", "6", "1", f"{hour}00", str(latitude), str(longitude), "MM", None, MIDNIGHT)
+        for row_no, (buoy, hour, latitude, longitude) in enumerate(fixes, 1)
+    ]
+    return literal_frame(spark, rows, INPUT_TABLES["drifter_feed"])
+
+
+def well_feed(spark, *listed):
+    """Each well is an id, a district, and its season cells from the first on."""
+    described = (
+        {"row_no": row_no, "well_id": well, "state_name": "Goa", "district_name": district, **dict(zip(SEASONS, cells))}
+        for row_no, (well, district, cells) in enumerate(listed)
+    )
+    return literal_frame(spark, [map(row.get, WELL_FEED.names) for row in described], WELL_FEED)
+
+
+def registrations(spark):
+    entries = [(1, "A", "high"), (2, "A", "low"), (3, "a", "low")]
+    return literal_frame(spark, [(*entry[:2], "1.0", None, entry[2], MIDNIGHT, None) for entry in entries], REGISTRY)
+
+
 def after(**offsets):
     ((unit, amounts),) = offsets.items()
     return [MIDNIGHT + timedelta(**{unit: amount}) for amount in amounts]
@@ -120,3 +151,119 @@ def test_positions_are_repaired_only_where_the_fault_is_plain(signals):
         (3, "unwrapped", 30.0, -160.0),
         (4, "impossible", None, None),
     ]
+
+
+def test_a_swapped_station_is_told_by_signals_of_its_own_type(signals):
+    rows = signals(
+        feature_type=[STATION_READING, DRIFTER_READING] + [STATION_READING] * 49,
+        latitude=[-162.279] * 2 + [23.445] * 49,
+        longitude=[23.445] * 2 + [-162.279] * 49,
+    )
+    found = values(repairs.position_repairs(rows), "signal_id", "problem", "repaired_latitude")
+    assert found == [(1, "swapped", 23.445), (2, "impossible", None)]
+
+
+def test_an_unnamed_repeat_points_to_the_named_original_or_else_the_first(signals):
+    rows = signals(source_id=[None, "S", None, None, None, "T"], normalized_value=[1.0, 1.0, None, None, 2.0, 1.0])
+    assert values(repairs.unnamed_repeats(rows), "signal_id", "original_id") == [(1, 2), (4, 3)]
+
+
+def test_a_slipped_decimal_fits_its_season_once_moved(spark):
+    before, after_monsoon = ["20", "21", "195", "22", "0.23", "70", "19"], ["5", "5", "50", "Dry", "", "", ""]
+    feed = well_feed(spark, ("W", "North", [cell for pair in zip(before, after_monsoon) for cell in pair]))
+    found = values(repairs.decimal_slips(feed), "season", "usual_level", "places", "repaired_level")
+    assert found == near(("premonsoon_2017", 21, 1, 19.5), ("premonsoon_2019", 21, -2, 23))
+
+
+def test_a_false_fix_is_too_far_from_both_its_neighbours(spark):
+    feed = drifter_feed(spark, *(("a", hour, 0, east) for hour, east in enumerate([0, 0.01, 1.01, 0.02, 0.03, 5])))
+    found = values(repairs.track_jumps(feed), "row_no", "speed_in", "speed_out")
+    assert found == near((3, 100 * EAST_METRES / 3600, 99 * EAST_METRES / 3600))
+
+
+def test_a_track_crosses_the_antimeridian_and_turns_back(spark):
+    feed = drifter_feed(spark, ("a", 4, 0, 180), ("a", 0, 0, 179.99), ("a", 2, 0, -179.98), ("a", 2, 5, 5), ("b", 1, 9, 9))
+    found = values(drifters.drifter_tracks(feed), "buoy_id", "fix_count", "path_m", "displacement_m", "max_speed")
+    assert found == near(("a", 3, 5 * EAST_METRES, EAST_METRES, 3 * EAST_METRES / 7200), ("b", 1, 0, 0, None))
+
+
+def test_currents_leave_out_legs_that_are_too_long_or_too_fast(spark):
+    fixes = [(0, 0, 0.5), (1, 0, 0.49), (7, 0.06, 0.49), (14, 0.07, 0.49), (15, 0.5, 0.49)]
+    west, north = EAST_METRES / 3600, NORTH_METRES / 3600
+    found = drifters.surface_currents(drifter_feed(spark, *(("a", *fix) for fix in fixes)))
+    assert values(found, *found.columns) == near((0, 0, 2, (west + north) / 2, -west / 2, north / 2))
+
+
+def test_hotspots_score_each_cell_with_its_neighbours(signals):
+    rows = signals(feature_type=GROUNDWATER_LEVEL, latitude=[0.1, 0.1, 0.3, 2.0], normalized_value=[0.0, 2.0, 2.0, 6.0])
+    deviation = math.sqrt(14 / 3)
+    found = values(grids.grid_hotspots(rows), "lat_grid", "avg_value", "block_cells", "z_score")
+    assert found == near((0, 1, 2, -3 / deviation), (1, 2, 2, -3 / deviation), (8, 6, 1, 3 / deviation))
+
+
+def test_a_pyramid_rounds_down_and_merges_cells_level_by_level(signals):
+    rows = signals(latitude=[-0.1, -0.1, -0.9, -4.5], normalized_value=[1.0, 3.0, 5.0, 7.0])
+    assert values(grids.grid_pyramid(rows), "cell_size", "lat_grid", "signal_count", "site_count", "avg_value") == [
+        *[(0.25, -18, 1, 1, 7), (0.25, -4, 1, 1, 5), (0.25, -1, 2, 1, 2)],
+        *[(1, -5, 1, 1, 7), (1, -1, 3, 2, 3), (4, -2, 1, 1, 7), (4, -1, 3, 2, 3), (16, -1, 4, 3, 4)],
+    ]
+
+
+def test_a_yearly_change_needs_the_year_just_before(signals):
+    rows = signals(timestamp=[datetime(year, 1, 1) for year in (2015, 2016, 2016, 2018)], normalized_value=[5.0, 1.0, 3.0, 9.0])
+    found = values(grids.grid_yearly_change(rows), "year", "reading_count", "avg_value", "yearly_change")
+    assert found == [(2015, 1, 5, None), (2016, 2, 2, -3), (2018, 1, 9, None)]
+
+
+def test_a_site_with_two_in_a_thousand_rows_is_heavy(signals):
+    rows = signals(latitude=[-1.0] * 4 + [95.0] * 9 + [number / 100 for number in range(1996)])
+    assert values(profile.heavy_sites(rows), "latitude", "approx_count", "total_signals") == [(-1, 4, 2000)]
+
+
+def test_a_rolling_mean_weighs_the_last_thirty_days_alike(signals):
+    rows = signals(timestamp=after(days=[0, 0.5, 29, 30]), normalized_value=[1.0, 3.0, 8.0, 10.0])
+    found = values(stations.station_daily_rolling(rows), "avg_value", "min_value", "rolling_days", "rolling_avg")
+    assert found == [(2, 1, 1, 2), (8, 8, 2, 5), (10, 10, 2, 9)]
+
+
+def test_a_pure_yearly_cycle_is_recovered_from_four_months(signals):
+    days = [0, 40, 100, 200, 0, 40, 100, 365]
+    cycle = [20 + 3 * math.sin(math.tau * day / 365.25) - 2 * math.cos(math.tau * day / 365.25) for day in days]
+    times = [datetime(1970, 1, 1) + timedelta(days=day) for day in days]
+    fitted = stations.station_seasonal_model(signals(timestamp=times, normalized_value=cycle, latitude=[1.0] * 4 + [2.0] * 4))
+    assert values(fitted, "latitude", "day_count", "mean_level", "sin_weight", "cos_weight", "rmse") == near((1, 4, 20, 3, -2, 0))
+
+
+def test_trends_and_recharge_use_only_the_survey_dates(signals):
+    dates = [(2015, 6, 1), (2015, 6, 1), (2016, 6, 1), (2017, 6, 1), (2020, 6, 1), (2015, 11, 1), (2016, 11, 2)]
+    levels = [9.0, 11.0, 12.0, 14.0, 20.0, 6.5, 1.0]
+    rows = signals(feature_type=GROUNDWATER_LEVEL, timestamp=[datetime(*own) for own in dates], normalized_value=levels)
+    assert values(aquifers.well_trends(rows), "season", "year_count", "avg_level", "slope") == near(("pre", 4, 14, 2))
+    assert values(aquifers.monsoon_recharge(rows), "year", "pre_level", "post_level", "rise") == [(2015, 10, 6.5, 3.5)]
+
+
+def test_a_missing_cell_ends_a_dry_spell_and_only_a_number_is_recovery(spark):
+    feed = well_feed(spark, ("W", "North", ["Dry", " DRY ", None, "dry", "4", "dry", "dry", "dry", "MM"]), ("W", "", ["dry"] * 16))
+    assert values(wells.dry_spells(feed), "first_season", "last_season", "season_count", "recovered") == [
+        ("postmonsoon_2017", "postmonsoon_2018", 3, False),
+        ("premonsoon_2015", "postmonsoon_2015", 2, True),
+    ]
+
+
+def test_districts_with_the_same_median_fall_share_a_rank(spark):
+    falls = [("North", 1), (" NORTH", 4), ("South", 2.5), ("East", -1), ("East", 0), ("East", 50)]
+    feed = well_feed(spark, *((f"W{n}", district, ["10"] * 14 + [str(10 + fall)]) for n, (district, fall) in enumerate(falls)))
+    found = values(wells.district_depletion_ranking(feed), "district_name", "well_count", "median_fall", "fall_rank")
+    assert found == [("east", 3, 0, 3), ("north", 2, 2.5, 1), ("south", 1, 2.5, 1)]
+
+
+def test_only_positive_confidence_weighs_in_a_trend(spark, signals):
+    rows = signals(dataset_id=[1, 1, 1, 9, None], normalized_value=[1.0, 5.0, 9.0, 2.0, 4.0], confidence_score=[0.75, 0.25, 0.0, None, NAN])
+    trend = registry.trust_weighted_trend(rows, registrations(spark))
+    found = values(trend, "trust_level", "reading_count", "avg_value", "weighted_avg")
+    assert found == [("high", 3, 5, 2), ("unregistered", 2, 3, None)]
+
+
+def test_freshness_sums_a_source_over_its_registrations(spark, signals):
+    fresh = registry.source_freshness(signals(dataset_id=[1, 1, 9], created_at=after(hours=[-12, 60, 999])), registrations(spark))
+    assert values(fresh, *fresh.columns) == [("A", 2, 1, 2, 2, MIDNIGHT, 1, 2.5), ("a", 1, 1, 3, 0, None, None, None)]

@@ -13,7 +13,7 @@ from tidewell.operators.joins import balanced_join, prefiltered, sized
 from tidewell.plans.drifters import MAX_SPEED, linked_fixes
 from tidewell.plans.grids import CELL, cell_of
 from tidewell.plans.wells import well_seasons
-from tidewell.schema import GROUNDWATER_LEVEL, POSITION
+from tidewell.schema import POSITION
 from tidewell.sources.inputs import read_signals, read_table
 
 
@@ -21,27 +21,27 @@ def position_repairs(signals: DataFrame, cell_degrees: float = 4.0, odds: int =
     """Signals whose position is at fault, with the ``problem`` and, where it can be told, the repaired position.
 
     - ``placeholder``: exactly (0, 0), which stands in for an unknown position.
-    - ``swapped``: a well whose exchanged coordinates lie in a cell with ``odds`` times the well signals of its own.
+    - ``swapped``: exchanged, the coordinates lie in a cell with ``odds`` times as many signals of the same type.
     - ``unwrapped``: a longitude counted from 0 to 360.
     - ``impossible``: any other position that is not on the globe.
     """
     latitude, longitude = map(F.col, POSITION)
-    is_well = (F.col("feature_type") == GROUNDWATER_LEVEL) & is_finite(latitude) & is_finite(longitude)
-    cells = signals.where(is_well).groupBy(*cell_of(cell_degrees)).count()
-    mirrored = cells.toDF(*reversed(CELL), "mirror_count")
-    suspect_cells = cells.join(mirrored, CELL).where(F.col("mirror_count") >= odds * F.col("count"))
+    has_cell, typed_cell = is_finite(latitude) & is_finite(longitude), ["feature_type", *CELL]
+    cells = signals.where(has_cell).groupBy("feature_type", *cell_of(cell_degrees)).count()
+    mirrored = cells.toDF("feature_type", *reversed(CELL), "mirror_count")
+    suspect_cells = cells.join(mirrored, typed_cell).where(F.col("mirror_count") >= odds * F.col("count"))
 
     rows = signals.select("signal_id", "feature_type", *POSITION, *cell_of(cell_degrees))
     problem = (
         F.when((latitude == 0) & (longitude == 0), "placeholder")
-        .when(is_well & F.isnotnull("mirror_count") & is_valid_position(longitude, latitude), "swapped")
+        .when(has_cell & F.isnotnull("mirror_count") & is_valid_position(longitude, latitude), "swapped")
         .when(is_valid_position(), None)
         .when(is_valid_position(latitude, longitude - 180), "unwrapped")
         .otherwise("impossible")
     )
     swapped, unwrapped = F.col("problem") == "swapped", F.col("problem") == "unwrapped"
     return (
-        balanced_join(rows, suspect_cells, CELL, "left", row_id=["signal_id"])
+        balanced_join(rows, suspect_cells, typed_cell, "left", row_id=["signal_id"])
         .select("signal_id", *POSITION, problem.alias("problem"))
         .where(F.isnotnull("problem"))
         .withColumn("repaired_latitude", F.when(swapped, longitude).when(unwrapped, latitude))

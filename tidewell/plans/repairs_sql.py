@@ -6,20 +6,19 @@ from tidewell.plans.wells_sql import WELL_SEASONS
 
 POSITION_REPAIRS = f"""
     WITH placed AS (
-        SELECT *, floor(latitude / 4) AS north, floor(longitude / 4) AS east, feature_type = 'groundwater_level' AS well
-        FROM marine_signals),
-    cells AS (SELECT north, east, count(*) AS wells FROM placed WHERE well GROUP BY ALL)
+        SELECT *, floor(latitude / 4) AS north, floor(longitude / 4) AS east, feature_type AS kind FROM marine_signals),
+    cells AS (SELECT kind, north, east, count(*) AS signals FROM placed GROUP BY ALL)
     SELECT signal_id, latitude, longitude,
         CASE WHEN latitude = 0 AND longitude = 0 THEN 'placeholder'
-            WHEN well AND mirror.wells >= 10 * own.wells AND abs(longitude) <= 90 AND abs(latitude) <= 180
+            WHEN mirror.signals >= 10 * own.signals AND abs(longitude) <= 90 AND abs(latitude) <= 180
                 THEN 'swapped'
             WHEN {VALID} THEN NULL
             WHEN abs(latitude) <= 90 AND longitude BETWEEN 0 AND 360 THEN 'unwrapped' ELSE 'impossible' END AS problem,
         CASE problem WHEN 'swapped' THEN longitude WHEN 'unwrapped' THEN latitude END AS repaired_latitude,
         CASE problem WHEN 'swapped' THEN latitude WHEN 'unwrapped' THEN longitude - 360 END AS repaired_longitude
     FROM placed
-    LEFT JOIN cells own ON own.north = placed.north AND own.east = placed.east
-    LEFT JOIN cells mirror ON mirror.north = placed.east AND mirror.east = placed.north
+    LEFT JOIN cells own ON own.kind = placed.kind AND own.north = placed.north AND own.east = placed.east
+    LEFT JOIN cells mirror ON mirror.kind = placed.kind AND mirror.north = placed.east AND mirror.east = placed.north
     WHERE problem IS NOT NULL"""
 
 UNNAMED_REPEATS = """
