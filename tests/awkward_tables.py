@@ -54,6 +54,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "feed_files": _files(rng, drifters, moored, wells),
         "registration_requests": _requests(rng),
         "search_requests": _searches(rng),
+        "survey_file_blocks": _blocks(rng, wells),
     }
 
 
@@ -247,6 +248,21 @@ def _files(rng: random.Random, drifters: list[dict], moored: list[dict], wells:
     return _numbered(rng, "file_id", rows)
 
 
+def _blocks(rng: random.Random, wells: list[dict]) -> list[dict]:
+    text = io.StringIO()
+    text.write("\r\n\nWell_ID,Visit_Log,Latitude,Longitude,\"Pre-monsoon_2015 (depth, mètres)\",Post-monsoon_2015\n")
+    for well in wells:
+        quoting = rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+        log = rng.choice(["", '"', '""\r\n,"', "W1,,19.5,72,1,2\n" * 40])
+        cells = [well["well_id"], log, well["latitude"], well["longitude"], well[SEASONS[0]], well[SEASONS[1]]]
+        csv.writer(text, lineterminator=rng.choice(["\n", "\r\n", "\n\r\n"]), quoting=quoting).writerow(cells)
+    content, blocks, number = text.getvalue().rstrip().encode("latin-1", "replace"), [], -5000
+    while content:
+        size, number = rng.choice([0, 1, 1, 2, 3, 40, 200]), number + rng.choice([1, 1, 700, 2**35])
+        blocks, content = [*blocks, {"block_no": number, "content": content[:size]}], content[size:]
+    return rng.sample(blocks, len(blocks))
+
+
 def _requests(rng: random.Random) -> list[dict]:
     rows = [
         {

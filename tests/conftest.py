@@ -1,13 +1,16 @@
 import os
 import threading
+import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_tables import awkward_tables, write_tables
 from tidewell.session import build_session
-from tidewell.sources.tables import Table
+from tidewell.sources.tables import Part, Table
 
 
 @pytest.fixture(scope="session")
@@ -84,6 +87,25 @@ def nothing_is_small(configure: Callable, many_partitions: None) -> None:
     )
 
 
+@pytest.fixture
+def spark_work(spark: SparkSession) -> Callable:
+    """A context that afterwards tells how many ``jobs`` ran in it, and the ``rows_read`` by them from files."""
+
+    @contextmanager
+    def measure() -> Iterator[SimpleNamespace]:
+        context, group, work = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace()
+        context.setLocalProperty("spark.jobGroup.id", group)
+        yield work
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+        jobs = tracker.getJobIdsForGroup(group)
+        stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+        work.jobs, work.rows_read = len(jobs), sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+    return measure
+
+
 @pytest.fixture
 def losing_executors(spark: SparkSession) -> Iterator[None]:
     """Make Spark forget all shuffle output again and again, as it does when an executor is lost."""
@@ -103,18 +125,17 @@ def losing_executors(spark: SparkSession) -> Iterator[None]:
 
 @pytest.fixture
 def fail_at_write(monkeypatch: pytest.MonkeyPatch) -> Callable[[int], None]:
-    """Make the n-th table write from now on die halfway: its files are there, but not its marker."""
+    """Make the n-th table write from now on die halfway: its files are there, but they are never committed."""
 
     def arm(number: int) -> None:
-        write, calls = Table._write, iter(range(1, 10_000))
+        write, calls = Table.write, iter(range(1, 10_000))
 
-        def dying(table: Table, rows, name: str) -> int:
-            if next(calls) != number:
-                return write(table, rows, name)
-            unmarked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-            unmarked.parquet(f"{table.folder.path}/{name}")
-            raise OSError("the write died")
+        def dying(table: Table, rows) -> Part:
+            dies, part = next(calls) == number, write(table, rows)
+            if dies:
+                raise OSError("the write died")
+            return part
 
-        monkeypatch.setattr(Table, "_write", dying)
+        monkeypatch.setattr(Table, "write", dying)
 
     return arm

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows
 from tidewell.feeds import files
 from tidewell.schema import INPUT_TABLES
-from tidewell.session import literal_frame
-from tidewell.sources import csv_files, csv_folders
+from tidewell.session import literal_frame, materialize
+from tidewell.sources import csv_blocks, csv_files, csv_folders
 from tidewell.sources.inputs import read_table
 
 
@@ -79,10 +79,26 @@ def test_large_files_are_read_in_pages_across_splits(spark, tmp_path, configure,
     assert paged.agg(F.max(F.size("records"))).first()[0] < 100
 
 
-def test_a_stray_quote_does_not_gather_a_large_file_in_one_task(spark, tmp_path):
+@pytest.mark.parametrize("large_file_bytes", [100, 10_000])
+def test_a_file_that_ends_inside_quotes_is_faulty_at_any_size(spark, tmp_path, large_file_bytes):
     (tmp_path / "a.csv").write_text('x,y\n1,"never closed\n' + "2,3\n" * 300)
-    paged = csv_folders.open_folder(spark, tmp_path, large_file_bytes=100, page_lines=1)
-    assert tuple(paged.agg(F.max(F.size("records")), F.max("record_count")).first()) == (1, 301)
+    sheets = csv_folders.open_folder(spark, tmp_path, large_file_bytes=large_file_bytes, page_lines=1)
+    assert [(row.fault, row.records, row.record_count) for row in sheets.collect()] == [("unclosed_quote", [], 0)]
+
+
+def test_a_quoted_field_stays_whole_over_any_number_of_pages(spark, tmp_path):
+    log = "1,looks like a record\n" * 3000
+    (tmp_path / "a.csv").write_text(as_csv([["x", "y"], ["1", log], *[["2", "a\nb"]] * 500], "\n"))
+    sheets = materialize(csv_folders.open_folder(spark, tmp_path, large_file_bytes=100, page_lines=1))
+    assert read_columns(sheets, ["y"]) == [(1, 1, log), *((1, number, "a\nb") for number in range(2, 502))]
+    assert sheets.agg(F.max(F.size("records"))).first()[0] == 1
+
+
+def test_blocks_may_end_at_any_byte(spark):
+    content = '\ufeff"x",y\r\n\r\n"é ""a"",\r\n",19°04\'30"\n"""","\U0001f30a"'.encode()
+    blocks = literal_frame(spark, [(7 * place, bytes([byte])) for place, byte in enumerate(content)], INPUT_TABLES["survey_file_blocks"])
+    found = read_columns(csv_blocks.open_blocks(blocks, is_latin1=False), ["x", "y"])
+    assert found == [(1, 1, 'é "a",\r\n', "19°04'30\""), (1, 2, '"', "\U0001f30a")]
 
 
 def test_compressed_files_are_unpacked(spark, tmp_path):

@@ -1,5 +1,7 @@
 """The effects of jobs that change or copy tables, beyond the rows that they return."""
 
+from datetime import datetime
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -8,12 +10,12 @@ from tests.comparing import assert_ids_are_sound, assert_same_rows, run_sql
 from tidewell.feeds.catalog import Registration
 from tidewell.feeds.raw import RawFeeds
 from tidewell.functions.values import is_finite
-from tidewell.plans import feed_audit, publishing, registry, staging, standard, trend_table_sql
+from tidewell.plans import feed_audit, registry, staging, standard, trend_table_sql
 from tidewell.plans.trend_table import TrendTable
-from tidewell.schema import REGISTRY, SIGNAL_KEY, SIGNALS
+from tidewell.schema import INPUT_TABLES, SIGNAL_KEY, SIGNALS
+from tidewell.session import literal_frame
 from tidewell.sources import layout
-from tidewell.sources.database import Database
-from tidewell.sources.inputs import read_registry, read_signals, read_table
+from tidewell.sources.inputs import read_signals, read_table
 from tidewell.sources.tables import Table
 from tidewell.sources.warehouse import Warehouse
 
@@ -95,6 +97,18 @@ def test_trend_counts_nothing_twice_across_repeats_and_a_failure(spark, awkward_
     assert_same_rows(rewritten, trend.read().where("added_count > 0").select("feature_type", "month"))
 
 
+def test_trend_counts_later_deliveries_that_number_their_rows_anew(spark, tmp_path):
+    def delivery(load_id, source_id):
+        row = (1, load_id, source_id, datetime(2024, 1, 5), 1.0, 2.0, None, "tide", float(load_id), None, None, None, None)
+        return literal_frame(spark, [row], INPUT_TABLES["staged_signals"])
+
+    trend, stored = TrendTable(spark, tmp_path), literal_frame(spark, [], SIGNALS)
+    trend.build(stored)
+    for load_id, source_id in [(1, "A"), (1, "B"), (2, "A"), (3, None), (3, None), (7, None)]:
+        trend.refresh(delivery(load_id, source_id), stored)
+    assert trend.read().first()[2:5] == (4, 4, 3.0)
+
+
 def test_publishing_again_replaces_the_results(spark, warehouse, tmp_path):
     counts = standard.publish_analyses(warehouse, tmp_path / "results")
     assert standard.publish_analyses(warehouse, tmp_path / "results") == counts
@@ -113,46 +127,6 @@ def test_empty_columns_are_left_out_of_the_written_feed(spark, awkward_dir, tmp_
     assert_same_rows(output.read(), feed.drop("air_temp", "visibility", "tide"))
 
 
-def test_an_interrupted_export_is_completed_without_repeats(spark, awkward_dir):
-    signals, registrations = read_signals(spark, awkward_dir), read_registry(spark, awkward_dir)
-    database = publishing.configured_database(spark)
-    first = publishing.export_to_database(signals.where("signal_id % 2 = 0"), registrations, database)
-    second = publishing.export_to_database(signals, registrations, database)
-    assert (first["dataset_registry"], second["dataset_registry"]) == (registrations.count(), 0)
-    assert first["marine_signals"] + second["marine_signals"] == signals.count()
-    assert_same_rows(database.read(spark, "marine_signals", SIGNALS, "signal_id"), signals, tolerance=0)
-    assert_same_rows(database.read(spark, "dataset_registry", REGISTRY, "dataset_id"), registrations)
-
-
-def test_the_export_goes_to_the_database_that_the_session_names(spark, awkward_dir, configure):
-    database = publishing.configured_database(spark)
-    configure({publishing.EXPORT_URL_SETTING: database.url})
-    exported = publishing.database_export_job(spark, awkward_dir)
-    assert_same_rows(database.read(spark, "marine_signals", SIGNALS, "signal_id"), exported)
-
-
-def test_an_export_that_keeps_failing_gives_up(spark, awkward_dir):
-    signals, database = read_signals(spark, awkward_dir), publishing.configured_database(spark)
-    one_id_twice = read_registry(spark, awkward_dir).withColumn("dataset_id", F.lit(1).cast("long"))
-    with pytest.raises(Exception, match="duplicate key"):
-        publishing.export_to_database(signals, one_id_twice, database)
-
-
-def test_an_export_task_that_runs_twice_stores_its_rows_once(spark, awkward_dir, monkeypatch):
-    signals, database = read_signals(spark, awkward_dir), publishing.configured_database(spark)
-    append, already_committed = Database.append, [signals.where("signal_id % 2 = 0")]
-
-    def after_a_lost_commit(self, table, rows):
-        if table == "marine_signals" and already_committed:
-            append(self, table, already_committed.pop())
-        append(self, table, rows)
-
-    monkeypatch.setattr(Database, "append", after_a_lost_commit)
-    written = publishing.export_to_database(signals, read_registry(spark, awkward_dir), database)
-    assert written["marine_signals"] == signals.count()
-    assert_same_rows(database.read(spark, "marine_signals", SIGNALS, "signal_id"), signals)
-
-
 def test_clustered_table_lets_filters_skip_data(spark, large_dir, tmp_path):
     """A row group holds at least 100 rows, so it takes the large sample to give each folder many."""
     signals, path = read_signals(spark, large_dir), tmp_path / "clustered"

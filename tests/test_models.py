@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, run_sql
 from tests.globe import to_space
+from tidewell.functions.ellipsoid import is_within, surface_point
 from tidewell.models import anomaly_scores, groundwater_index, kriging, well_forecasts, well_regimes
+from tidewell.operators.projection import readings
 from tidewell.plans.common_sql import WELL_READINGS
 from tidewell.plans.wells_sql import WELL_SEASONS
-from tidewell.schema import GROUNDWATER_LEVEL
+from tidewell.schema import GROUNDWATER_LEVEL, POSITION
 from tidewell.sources.inputs import read_signals, read_table
 
 
@@ -107,19 +109,58 @@ def test_index_is_the_least_squares_solution(spark, awkward_dir, empty_dir):
     assert groundwater_index.groundwater_index_job(spark, empty_dir).isEmpty()
 
 
-@pytest.mark.parametrize("direct_timestamps", [100, 0])
-def test_index_of_unconnected_campaigns_by_either_solver(spark, direct_timestamps):
+@pytest.mark.parametrize("logger_timestamps", [100, 1, 0])
+def test_index_of_unconnected_campaigns_whichever_sites_are_eliminated(spark, logger_timestamps):
     visits = [(0, 0), (0, 1), (0, 1), (1, 1), (1, 2), (2, 0), (2, 2), (3, 2), (4, 3), (4, 4), (5, 4), (6, 5)]
     readings = pd.DataFrame(
         [(float(site), 0.0, datetime(2020, 1, 1) + timedelta(days=day), site * 3.0 + day) for site, day in visits],
         columns=["latitude", "longitude", "timestamp", "normalized_value"],
     )
     readings.normalized_value += np.random.default_rng(0).normal(size=len(visits))
-    found = groundwater_index.groundwater_index(well_signals(spark, readings), direct_timestamps)
+    found = groundwater_index.groundwater_index(well_signals(spark, readings), logger_timestamps)
     levels = found.orderBy("timestamp").toPandas().index_level
     np.testing.assert_allclose(levels, brute_force_index(readings), atol=1e-8)
 
 
+def chain_of_wells(timestamps: int) -> pd.DataFrame:
+    """Each well is read on two consecutive days, and so alone ties these together."""
+    days = np.arange(timestamps).repeat(2)[1:-1]
+    sites, values = np.arange(timestamps - 1).repeat(2) / 100, np.random.default_rng(0).normal(20, 5, len(days))
+    times = np.datetime64("2015-01-01") + days
+    return pd.DataFrame({"latitude": sites, "longitude": 0.0, "timestamp": times, "normalized_value": values})
+
+
+def test_long_chains_of_timestamps_take_no_further_spark_jobs(spark, spark_work):
+    jobs = []
+    for timestamps in (256, 257, 2000):
+        readings = chain_of_wells(timestamps)
+        with spark_work() as work:
+            found = groundwater_index.groundwater_index(well_signals(spark, readings))
+        earlier, later = readings.normalized_value.to_numpy().reshape(-1, 2).T
+        levels = np.append(0, np.cumsum(later - earlier))
+        expected = levels + (earlier - levels[:-1]).mean()
+        np.testing.assert_allclose(found.orderBy("timestamp").toPandas().index_level, expected, atol=1e-7)
+        jobs.append(work.jobs)
+    assert max(jobs) - min(jobs) <= 1
+
+
+@pytest.mark.filterwarnings("ignore::RuntimeWarning")
+def test_an_index_that_cannot_be_solved_is_an_error(spark):
+    readings = chain_of_wells(4).assign(normalized_value=[1e308, -1e308] * 3)
+    with pytest.raises(ArithmeticError):
+        groundwater_index.groundwater_index(well_signals(spark, readings))
+
+
+def test_scores_read_the_table_four_times_and_keep_a_type_without_values(spark, small_dir, configure, spark_work):
+    configure({"spark.tidewell.broadcastBytes": 1000})
+    signals = read_signals(spark, small_dir)
+    blank = signals.withColumn("normalized_value", F.expr(f"if(feature_type = '{GROUNDWATER_LEVEL}', null, normalized_value)"))
+    with spark_work() as work:
+        scored = anomaly_scores.learned_anomaly_scores(blank).toPandas()
+    assert len(scored) == signals.count() and (scored.anomaly_score.isna() == scored.normalized_value.isna()).all()
+    assert work.rows_read == 4 * len(scored)
+
+
 def test_scores_single_out_faults_that_look_ordinary_in_the_whole_table(spark, sample_dir):
     signals = read_signals(spark, sample_dir)
     faulty = signals.withColumn("normalized_value", F.expr("normalized_value + if(signal_id % 101 = 0, 6, 0)"))
@@ -159,6 +200,32 @@ def test_kriging_recovers_a_field_and_knows_its_own_error(spark):
     assert 15_000 < found.range_m[0] < 60_000
 
 
+def test_kriging_predicts_held_out_wells_within_its_stated_error(spark, large_dir):
+    wells, held_out = readings(read_signals(spark, large_dir), GROUNDWATER_LEVEL), F.xxhash64(*POSITION) % 10 == 0
+    blocks, variogram = kriging.learn(wells.where(~held_out), metres=30_000, block_metres=4000)
+    targets = wells.where(held_out).select("signal_id", "timestamp", "normalized_value", surface_point().alias("node"))
+    pairs = targets.join(blocks.withColumn("point", surface_point()), "timestamp").where(is_within("point", "node", 30_000))
+    estimates = kriging.krige(pairs, ["signal_id", "timestamp", "normalized_value"], variogram)
+    means = wells.where(~held_out).groupBy("timestamp").agg(F.avg("normalized_value").alias("date_mean"))
+    found = estimates.join(means, "timestamp").toPandas()
+    errors = found[["estimate", "date_mean"]].sub(found.normalized_value, axis=0).abs()
+    print(variogram, len(found), errors.mean(), (errors.estimate <= 2 * found.stddev).mean(), found.stddev.describe())
+    assert len(found) > 0.98 * targets.count()
+    assert errors.estimate.mean() < 0.6 * errors.date_mean.mean()
+    assert 0.93 < (errors.estimate <= 2 * found.stddev).mean() < 0.97
+
+
+def test_kriging_distrusts_a_gross_reading_and_a_lone_well(spark):
+    rng = np.random.default_rng(0)
+    sites = [(10.0, 70.0), *((20 + north, 75 + east) for north, east in rng.normal(0, 0.005, (60, 2)))]
+    rows = [(*site, datetime(2015 + year, 6, 1), rng.normal(25, 3)) for site in sites for year in range(8)]
+    field = pd.DataFrame(rows, columns=["latitude", "longitude", "timestamp", "normalized_value"])
+    field.loc[0, "normalized_value"] = 198.0
+    surface = kriging.kriged_level_surface(well_signals(spark, field)).where("year(timestamp) = 2015").toPandas()
+    lone, village = (surface.set_index(["node_latitude", "node_longitude"]).loc[node] for node in ((10, 70), (20, 75)))
+    assert lone.estimate < 35 and lone.stddev > 1.25 * village.stddev
+
+
 def test_kriging_on_awkward_and_empty_tables(spark, awkward_dir, empty_dir):
     away_from_poles = read_signals(spark, awkward_dir).where("abs(latitude) < 89 OR year(timestamp) = 2015")
     surface = kriging.kriged_level_surface(away_from_poles).toPandas()

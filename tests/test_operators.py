@@ -112,3 +112,10 @@ def test_components_of_a_scrambled_chain_and_a_star(spark, many_partitions):
     edges = [*zip(chain, chain[1:]), *((leaf, star[0]) for leaf in star), tuple(pair), tuple(reversed(pair))]
     labels = connected_components(spark.createDataFrame(edges, "a long, b long"), edges_at_once=25)
     assert groups_of(labels, "component", "node") == {frozenset(chain), frozenset(star), frozenset(pair)}
+
+
+@pytest.mark.parametrize("partitions", [1, 7, 300])
+def test_unique_ids_grow_with_the_rows_and_not_with_the_partitions(spark, partitions):
+    numbered = ordered.with_unique_ids(spark.range(0, 30_000, 1, partitions), "number", after=50)
+    lowest, highest, different = numbered.selectExpr("min(number)", "max(number)", "count(DISTINCT number)").first()
+    assert (lowest, different) == (51, 30_000) and highest < 30 * 30_000

@@ -1,7 +1,6 @@
 """Every job with one right result gives the rows of its SQL, on sample data, on awkward rows and on no rows at all."""
 
-import importlib
-import pkgutil
+import importlib.util
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -9,8 +8,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
-import tidewell
 from tests.comparing import assert_same_rows, run_sql
+from tidewell.__main__ import jobs
 from tidewell.plans import ingest, ingest_sql
 from tidewell.streaming import loads
 
@@ -18,12 +17,10 @@ from tidewell.streaming import loads
 def _jobs_with_sql() -> dict[str, tuple[Callable, str]]:
     """``module.name_job`` is stated by ``module_sql.NAME``."""
     found = {}
-    for module in pkgutil.walk_packages(tidewell.__path__, "tidewell."):
-        if module.name.endswith("_sql") and not module.name.endswith("common_sql"):
-            jobs = importlib.import_module(module.name.removesuffix("_sql"))
-            for name, query in vars(importlib.import_module(module.name)).items():
-                if job := getattr(jobs, f"{name.lower()}_job", None):
-                    found[name.lower()] = job, query
+    for name, job in jobs().items():
+        if importlib.util.find_spec(f"{job.__module__}_sql"):
+            if query := getattr(importlib.import_module(f"{job.__module__}_sql"), name.upper(), None):
+                found[name] = job, query
     return found
 
 
@@ -35,6 +32,7 @@ JOBS = {
     **_jobs_with_sql(),
     "ingest_all_feeds": (_without_ids(ingest.ingest_all_feeds_job), ingest_sql.SIGNALS_OF_FEEDS),
     "ingest_csv_files": (_without_ids(ingest.ingest_csv_files_job), ingest_sql.SIGNALS_OF_FILES),
+    "ingest_large_csv": (_without_ids(ingest.ingest_large_csv_job), ingest_sql.SIGNALS_OF_BLOCKS),
     "stream_ingest_files": (_without_ids(loads.stream_ingest_files_job), ingest_sql.SIGNALS_OF_FILES),
 }
 

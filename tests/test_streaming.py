@@ -77,7 +77,7 @@ def test_batch_loads_and_a_watched_folder_share_one_quarantine(spark, tmp_path):
 
 
 def test_buoy_feeds(spark, awkward_dir, tmp_path, stations, stumble):
-    table = Table(spark, tmp_path / "signals", NORMALIZED)
+    table = Table(spark, tmp_path / "signals", NORMALIZED, monthly=True)
     stumble(["drifter_feed", "station_feed"], lambda *feeds: loads.ingest_buoys(*feeds, stations, table), write=1)
     assert_same_rows(table.read(), run_sql(awkward_dir, loads_sql.STREAM_INGEST_BUOYS))
 

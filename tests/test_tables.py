@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tidewell.operators.geodesic import within_radius
 from tidewell.schema import LONG, columns
 from tidewell.session import scratch_path, shared_folder
+from tidewell.sources.folders import Folder
 from tidewell.sources.tables import KeyedTable, Table
 from tidewell.sources.warehouse import Warehouse
 
@@ -39,6 +40,27 @@ def test_a_write_that_dies_is_never_read(spark, tmp_path, fail_at_write):
     assert ids(table.read()) == [0, 1, 2]
 
 
+def test_a_replacement_carries_on_only_the_last_batch_of_each_stream(spark, tmp_path, monkeypatch):
+    table = Table(spark, tmp_path, columns(id=LONG))
+    for label in ("load", "live@0", "live@1", "live@2"):
+        table.append(spark.range(1), label)
+    table.replace(table.read())
+    opened, read_text = [], Folder.read_text
+    monkeypatch.setattr(Folder, "read_text", lambda folder, name: opened.append(name) or read_text(folder, name))
+    again = Table(spark, tmp_path)
+    assert [again.has(label) for label in ("load", "live@0", "live@2", "live@3", "other@0")] == [True] * 3 + [False] * 2
+    assert len(opened) == 1
+
+
+def test_a_folder_discards_only_what_it_has_made(spark, tmp_path):
+    folder = Folder(spark, tmp_path)
+    own, foreign = folder.new_name("part"), Folder(spark, tmp_path).new_name("part")
+    for name in (own, foreign):
+        (tmp_path / name).mkdir()
+    assert [folder.discard(name) for name in (own, foreign, "")] == [True, False, False]
+    assert folder.names() == [foreign]
+
+
 def test_rows_appended_during_a_compaction_are_kept(spark, tmp_path):
     table, stream = (Table(spark, tmp_path, columns(id=LONG)) for _ in range(2))
     stream.append(spark.range(2))
@@ -48,9 +70,9 @@ def test_rows_appended_during_a_compaction_are_kept(spark, tmp_path):
             stream.append(spark.range(number, number + 1))
         return rows
 
-    assert table.compact(slowly) == 2
+    assert table.compact(slowly)[0].rows == 2
     stream.append(spark.range(4, 5))
-    assert ids(table.read()) == ids(stream.read()) == [0, 1, 2, 3, 4]
+    assert ids(table.read()) == ids(stream.read()) == ids(Table(spark, tmp_path).read()) == [0, 1, 2, 3, 4]
 
 
 def test_keyed_table_updates_removes_and_folds_its_versions(spark, tmp_path):
@@ -60,7 +82,7 @@ def test_keyed_table_updates_removes_and_folds_its_versions(spark, tmp_path):
     for label in ("a", "a", "b"):
         table.merge(spark.range(2, 4).withColumn("total", F.lit(10)), label, total=F.sum("total"))
     assert dict(table.read().collect()) == {1: 1, 2: 21, 3: 20}
-    assert len(table.versions.current_parts()) == 2
+    assert len(table.versions.parts()) == 2
 
 
 def test_warehouse_answers_sql(spark, small_dir, tmp_path):

@@ -3,6 +3,7 @@
 import argparse
 import importlib
 import logging
+import os
 import pkgutil
 from collections.abc import Callable, Sequence
 
@@ -10,19 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewell import models, plans, streaming
 from tidewell.feeds.catalog import FEEDS
-from tidewell.plans import ingest, publishing, standard
+from tidewell.plans import compaction, database_loads, ingest, publishing, standard
 from tidewell.schema import INPUT_TABLES
 from tidewell.session import build_session
-from tidewell.sources.database import Database
 from tidewell.sources.warehouse import Warehouse
 
+PASSWORD_VARIABLE = "TIDEWELL_DATABASE_PASSWORD"
+
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> dict[str, int]:
     folders = {feed.name: getattr(options, feed.name) for feed in FEEDS if getattr(options, feed.name)}
     if not folders:
         raise SystemExit("Name the files of at least one feed")
     stations = spark.read.schema(INPUT_TABLES["stations"]).parquet(options.stations) if options.stations else None
-    loads = ingest.ingest_files(spark, folders, options.warehouse, stations, run=options.run, strict=options.strict)
+    settings = {"run": options.run, "strict": options.strict, "formats": options.time_format}
+    loads = ingest.ingest_files(spark, folders, options.warehouse, stations, **settings)
     inserted = {load.feed: load.inserted for load in loads}
     return {**inserted, "TOTAL": sum(inserted.values())}
 
@@ -32,12 +35,22 @@ def _analyse(spark: SparkSession, options: argparse.Namespace) -> dict[str, int]
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> dict[str, int]:
-    return {"marine_signals": publishing.compact(Warehouse.existing(spark, options.warehouse))}
+    return {"marine_signals": compaction.compact(Warehouse.existing(spark, options.warehouse)).rows_after}
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> dict[str, int]:
     warehouse = Warehouse.existing(spark, options.warehouse)
-    return publishing.export_to_database(warehouse.signals.read(), warehouse.registry.read(), Database(options.url))
+    given = {**vars(options), "password": os.environ.get(PASSWORD_VARIABLE)}
+    for name in ("url", "user", "password", "connections"):
+        if given[name] is not None:
+            spark.conf.set(f"{database_loads.SETTINGS}.{name}", given[name])
+    database = database_loads.configured_database(spark)
+    return database_loads.export_to_database(warehouse.signals.read(), warehouse.registry.read(), database)
+
+
+def _geojson(spark: SparkSession, options: argparse.Namespace) -> dict[str, int]:
+    warehouse = Warehouse.existing(spark, options.warehouse)
+    return publishing.export_geojson(warehouse.signals.read(), warehouse.registry.read(), options.output)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> dict[str, int]:
@@ -72,11 +85,16 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--stations", metavar="PATH", help="stations as Parquet; files lie in folders named by code")
     load.add_argument("--run", help="a name for this run; give it again to resume the run")
     load.add_argument("--strict", action="store_true", help="fail if any signal is already stored")
+    load.add_argument("--time-format", action="append", default=[], help="a further datetime pattern for station times")
     analyse = command("analyse", _analyse, "Publish the nine standard analyses.")
     analyse.add_argument("output", help="the folder for the results")
-    command("compact", _compact, "Rewrite the signal table in one piece, sorted for selective reading.")
+    command("compact", _compact, "Fold the signal table's many writes into few sorted files.")
     export = command("export", _export, "Copy the registry and signals into a relational database.")
     export.add_argument("url", help="the database's JDBC URL")
+    export.add_argument("--user", help=f"the database user, whose password is taken from {PASSWORD_VARIABLE}")
+    export.add_argument("--connections", type=int, help="how many connections to use at once")
+    geojson = command("geojson", _geojson, "Publish the signals as GeoJSON files.")
+    geojson.add_argument("output", help="the folder for the exports")
 
     listing = "\n".join(f"  {name:28}{job.__doc__}" for name, job in sorted(jobs().items()))
     run = commands.add_parser("run", help="Run any one job.", epilog=f"jobs:\n{listing}")

@@ -37,7 +37,8 @@ class Feed:
     def stamp(self, rows: DataFrame, source_id: Column) -> DataFrame:
         """Turn rows with a time, position, ``geom`` and value into this feed's signals.
 
-        Rows that bring no ``source_reference`` of their own get the name of the registered source.
+        Rows that bring no ``source_reference`` of their own get the name of the registered source. Rows from files,
+        whose ``row_no`` starts with a ``file_id``, keep that id.
         """
         constants = {
             "source_id": source_id,
@@ -47,7 +48,8 @@ class Feed:
         }
         if "source_reference" not in rows.columns:
             constants["source_reference"] = F.lit(self.registration.source)
-        return rows.withColumns(constants).select(*NORMALIZED.names)
+        from_files = dict(rows.dtypes).get("row_no", "").startswith("struct<file_id:")
+        return rows.withColumns(constants).select(*NORMALIZED.names, *(["row_no.file_id"] if from_files else []))
 
 
 # The names, confidence scores and provenance under which each feed's signals are stored.

@@ -1,6 +1,7 @@
 """The three feeds as deliveries of CSV files, each file with its own header and its feed's encoding.
 
-Deliveries are opened as *sheets* (see ``sources.csv_files``), from a table of file contents or from folders.
+Deliveries are opened as *sheets* (see ``sources.csv_files``), from a table of file contents, from folders, or from the
+blocks of one large file.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,9 +15,10 @@ from tidewell.feeds.catalog import DRIFTER, FEEDS, GROUNDWATER, STATION, Feed
 from tidewell.functions.text import word_characters
 from tidewell.functions.times import season_timestamp
 from tidewell.operators.joins import Sized
-from tidewell.sources import csv_files, csv_folders
+from tidewell.sources import csv_blocks, csv_files, csv_folders
 
 BUOY_COLUMNS = ["year", "month", "day", "time", "timestamp", "latitude", "longitude", "water_temp"]
+SKIP_REASONS = ["no_timestamp", "unknown_station", "no_position"]
 
 _FILE_COLUMNS = ["file_id", "feed", "file_name", "station_code"]
 _LATIN1_FEEDS = [feed.name for feed in FEEDS if feed.is_latin1]
@@ -39,6 +41,21 @@ def open_folders(spark: SparkSession, folders: Mapping[str, str], station_code:
     return reduce(DataFrame.unionByName, opened).withColumn("station_code", station_of_file(station_code))
 
 
+def open_blocks(blocks: DataFrame, feed: Feed, station_code: str | None = None) -> DataFrame:
+    """Sheets for one file that comes as a table of ``block_no`` and ``content``."""
+    names = {"feed": feed.name, "file_name": None, "station_code": station_code}
+    sheets = csv_blocks.open_blocks(blocks, feed.is_latin1)
+    return sheets.withColumns({name: F.lit(value).cast("string") for name, value in names.items()})
+
+
+def open_inbox(spark: SparkSession, inbox: str, arrived: Sequence[str]) -> DataFrame:
+    """Sheets for some files in ``<inbox>/<feed>/``, and for all there that Spark's readers pass over."""
+    feed = F.regexp_extract("file_name", f".*/({'|'.join(feed.name for feed in FEEDS)})/", 1)
+    sheets = csv_folders.open_paths(spark, arrived, feed.isin(_LATIN1_FEEDS))
+    named = sheets.unionByName(csv_folders.passed_over(spark, inbox)).withColumn("feed", feed)
+    return named.withColumn("station_code", station_of_file())
+
+
 def station_of_file(station_code: str | None = None) -> Column:
     """For a station's file, the given code or else the name of the folder in its ``file_name``."""
     code = F.try_element_at(F.split("file_name", "/"), F.lit(-2)) if station_code is None else F.lit(station_code)
@@ -73,7 +90,7 @@ def well_cells(sheets: DataFrame) -> DataFrame:
             season_timestamp(label).alias("season_time"),
             word_characters(label).alias("season_suffix"),
         )
-        return F.when(label.rlike(f"(?i){groundwater.SEASON_WORD}"), column)
+        return F.when(_mentions_monsoon(label), column)
 
     names = {name.lower(): name for name in GROUNDWATER.required_columns}
     records = csv_files.read_records(
@@ -95,20 +112,55 @@ def well_cells(sheets: DataFrame) -> DataFrame:
     )
 
 
-def normalize(sheets: DataFrame, stations: DataFrame | Sized) -> dict[Feed, DataFrame]:
+def normalize(sheets: DataFrame, stations: DataFrame | Sized, formats: Sequence[str] = ()) -> dict[Feed, DataFrame]:
     """The signals of all loadable files. Of repeats, the earliest file wins, then its earliest record and column."""
+    raw = _raw_rows(sheets)
+    return {
+        DRIFTER: drifter.normalize(raw[DRIFTER]),
+        STATION: station.normalize(raw[STATION], stations, formats),
+        GROUNDWATER: groundwater.normalize_cells(raw[GROUNDWATER]),
+    }
+
+
+def account(sheets: DataFrame, stations: DataFrame | Sized, formats: Sequence[str] = ()) -> DataFrame:
+    """For each file: its ``status``, ``rows_read``, ``candidates`` for signals, and how many of these are skipped.
+
+    A skipped candidate counts under the first of the ``SKIP_REASONS`` that applies; for wells the position comes first.
+    """
+    raw, unplaced = _raw_rows(sheets), F.isnull("latitude") | F.isnull("longitude")
+    untimed = F.when(F.isnull("timestamp"), "no_timestamp")
+    moored = station.at_stations(station.parse(raw[STATION], formats=formats), stations, "left")
+    cells = groundwater.parse(raw[GROUNDWATER], F.col("season_time").alias("timestamp"))
+    judged = [
+        (DRIFTER, drifter.parse(raw[DRIFTER]), untimed.when(unplaced, "no_position")),
+        (STATION, moored, untimed.when(unplaced, "unknown_station")),
+        (GROUNDWATER, cells, F.when(unplaced, "no_position").otherwise(untimed)),
+    ]
+    reasons = (rows.select(F.lit(feed.name), "row_no.file_id", reason) for feed, rows, reason in judged)
+    skipped = reduce(DataFrame.union, reasons).toDF("feed", "file_id", "reason").groupBy("feed", "file_id")
+    skipped = skipped.agg(*(F.count_if(F.col("reason") == name).alias(name) for name in SKIP_REASONS))
+
+    per_record = F.when(F.col("feed") == GROUNDWATER.name, F.size(F.filter("header", _mentions_monsoon))).otherwise(1)
+    candidates = F.when(F.col("status") == "ok", F.col("record_count") * per_record).otherwise(0)
+    listed = _with_status(sheets.where(F.col("first_record_no") == 0)).select(
+        "feed", "file_id", "file_name", "status", F.col("record_count").alias("rows_read"), candidates.alias("candidates")
+    )
+    return listed.join(skipped, ["feed", "file_id"], "left").fillna(0, SKIP_REASONS)
+
+
+def _raw_rows(sheets: DataFrame) -> dict[Feed, DataFrame]:
     loadable = _with_status(sheets).where(F.col("status") == "ok")
 
-    def rows_of(feed: Feed) -> DataFrame:
+    def records_of(feed: Feed) -> DataFrame:
         records = buoy_records(loadable.where(F.col("feed") == feed.name), feed.required_columns)
         return records.withColumn("row_no", F.struct("file_id", "record_no"))
 
     cells = well_cells(loadable).withColumn("row_no", F.struct("file_id", "record_no", "column_no"))
-    return {
-        DRIFTER: drifter.normalize(rows_of(DRIFTER)),
-        STATION: station.normalize(rows_of(STATION), stations),
-        GROUNDWATER: groundwater.normalize_cells(cells),
-    }
+    return {DRIFTER: records_of(DRIFTER), STATION: records_of(STATION), GROUNDWATER: cells}
+
+
+def _mentions_monsoon(label: Column) -> Column:
+    return label.rlike(f"(?i){groundwater.SEASON_WORD}")
 
 
 def _with_status(sheets: DataFrame) -> DataFrame:
@@ -116,6 +168,7 @@ def _with_status(sheets: DataFrame) -> DataFrame:
     missing = F.concat_ws(",", F.array_except(required, F.coalesce("header", F.array())))
     status = (
         F.when(required.isNull(), "unknown_feed")
+        .when(F.col("fault").isNotNull(), F.col("fault"))
         .when(F.col("header").isNull(), "empty")
         .when(missing != "", "missing_columns")
         .when(F.col("record_count") == 0, "no_rows")

@@ -1,5 +1,6 @@
 """The three raw feed tables of one load, with the list of stations."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -25,11 +26,11 @@ class RawFeeds:
         names = ("drifter_feed", "station_feed", "well_feed", "stations")
         return cls(*(read_table(spark, data_dir, name) for name in names))
 
-    def normalized(self) -> dict[Feed, DataFrame]:
-        """The signals of each feed, in the order in which the feeds are registered."""
+    def normalized(self, formats: Sequence[str] = ()) -> dict[Feed, DataFrame]:
+        """The signals of each feed, in the order in which they are registered. For ``formats``, see ``station``."""
         return {
             DRIFTER: drifter.normalize(self.drifter_feed),
-            STATION: station.normalize(self.station_feed, self.stations),
+            STATION: station.normalize(self.station_feed, self.stations, formats),
             GROUNDWATER: groundwater.normalize(self.well_feed),
         }
 

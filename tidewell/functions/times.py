@@ -60,6 +60,11 @@ def calendar_date(timestamp: Column | str = "timestamp") -> Column:
     return as_column(timestamp).cast("date")
 
 
+def epoch_day(timestamp: Column | str = "timestamp") -> Column:
+    """The number of a timestamp's day, counted from 1 January 1970."""
+    return F.unix_date(calendar_date(timestamp))
+
+
 def month_start(timestamp: Column | str = "timestamp") -> Column:
     """Midnight on the first day of the timestamp's month."""
     return F.trunc(calendar_date(timestamp), "month").cast("timestamp_ntz")

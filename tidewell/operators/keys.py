@@ -1,6 +1,6 @@
 """Finding out which keys of a batch a far larger table already holds, without shuffling that table.
 
-Three sieves run in the table's scan. The periods and feature types of the batch skip whole files. Hashes of the
+Only the partitions that the batch touches are read, and its periods skip row groups within them. Hashes of the
 batch's keys, if they are few enough to broadcast, then drop nearly every other row. A batch too large for that is
 first cut down to the hours that it shares with the table, which leaves little of a batch of mostly new readings.
 """
@@ -12,9 +12,14 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewell.functions.times import calendar_date, hour_start
+from tidewell.functions.times import epoch_day, hour_start
 from tidewell.operators.joins import Sized, can_prefilter, prefiltered, sized
 from tidewell.schema import SIGNAL_KEY
+from tidewell.sources.layout import partition_of
+from tidewell.sources.tables import Table
+
+# Stored rows, best given as their monthly table.
+Stored = DataFrame | Table
 
 # A batch's days are joined into at most this many periods, parted only by pauses of more than so many days.
 MAX_PERIODS = 16
@@ -22,14 +27,16 @@ MIN_PAUSE_DAYS = 7
 
 
 def sized_batch(batch: DataFrame, **stats: Column) -> Sized:
-    """Materialize a batch and note its days and its range of feature types, ready for ``stored_keys``."""
+    """Materialize a batch and note its days, partitions and range of feature types, ready for ``stored_keys``."""
     if "feature_type" in batch.columns:
         stats["types"] = F.array(F.min("feature_type"), F.max("feature_type"))
-    return sized(batch, days=F.collect_set(F.unix_date(calendar_date())), **stats)
+    return sized(batch, days=F.collect_set(epoch_day()), partitions=F.collect_set(partition_of(batch.columns)), **stats)
 
 
-def sieved(stored: DataFrame, batch: Sized, key: Sequence[str] = SIGNAL_KEY) -> DataFrame:
+def sieved(stored: Stored, batch: Sized, key: Sequence[str] = SIGNAL_KEY) -> DataFrame:
     """All stored rows that share a key with ``batch``, and as few others as can be had without a shuffle."""
+    if isinstance(stored, Table):
+        stored = stored.read_partitions(batch.stats["partitions"], batch.stats["days"])
     stored = stored.where(_in_periods_around(batch.stats["days"]))
     if "feature_type" in key:
         stored = stored.where(F.col("feature_type").between(*batch.stats["types"]))
@@ -38,7 +45,7 @@ def sieved(stored: DataFrame, batch: Sized, key: Sequence[str] = SIGNAL_KEY) ->
     return prefiltered(stored, batch, key)
 
 
-def stored_keys(stored: DataFrame, batch: Sized, key: Sequence[str] = SIGNAL_KEY, **aggregates: Column) -> DataFrame:
+def stored_keys(stored: Stored, batch: Sized, key: Sequence[str] = SIGNAL_KEY, **aggregates: Column) -> DataFrame:
     """One row per stored key, with optional ``aggregates``, for at least every key that ``batch`` shares with it."""
     nearby = sieved(stored, batch, key)
     if not aggregates:
@@ -46,7 +53,7 @@ def stored_keys(stored: DataFrame, batch: Sized, key: Sequence[str] = SIGNAL_KEY
     return nearby.groupBy(*key).agg(*(column.alias(name) for name, column in aggregates.items()))
 
 
-def without_stored_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str] = SIGNAL_KEY) -> DataFrame:
+def without_stored_keys(rows: DataFrame, stored: Stored, key: Sequence[str] = SIGNAL_KEY) -> DataFrame:
     """Of rows with distinct keys, those whose key is not in ``stored``."""
     batch = sized_batch(rows)
     return batch.rows.join(stored_keys(stored, batch, key), list(key), "left_anti")

@@ -35,12 +35,19 @@ def with_serial_ids(rows: DataFrame, name: str, order: Sequence[str], after: int
     return numbered.drop(CHUNK, "_start")
 
 
-def with_unique_ids(rows: DataFrame, name: str, after: int = 0) -> DataFrame:
-    """Give all rows distinct ids above ``after``, with gaps, and without a shuffle or a second pass.
+def with_unique_ids(rows: DataFrame, name: str, after: int = 0, step: int = 1) -> DataFrame:
+    """Give all rows distinct ids of the form ``after + 1 + n * step``, without a shuffle or a second pass.
 
-    Call this as the last step before a write. Each task draws from a range of its own, so retries cannot collide.
+    Call this as the last step before a write. An id follows from the number of the task and of the row in it, so
+    retries cannot collide. Such pairs are counted off in the order of their summed bit lengths. Rows that are spread
+    about evenly therefore use up at most ``2 * log2(rows)`` ids each, be they in one task or in a million.
     """
-    return rows.withColumn(name, F.monotonically_increasing_id() + (after + 1))
+    task, place = "(spark_partition_id() + 1L)", f"((monotonically_increasing_id() & {2**33 - 1}) + 1)"
+    numbered = rows.selectExpr("*", f"{task} AS _task", f"{place} AS _place")
+    measured = numbered.selectExpr("*", "int(log2(_task + 0.5d)) AS _a", "int(log2(_place + 0.5d)) AS _b")
+    # Before a pair come all with fewer bits, then those with as many but a shorter task number, then lower ones.
+    rank = "shiftleft(2L * _a + _b - 2, _a + _b) + shiftleft(_task - 1, _b) + _place + 1"
+    return measured.withColumn(name, F.expr(rank) * step + (after + 1)).drop("_task", "_place", "_a", "_b")
 
 
 def with_running_total(

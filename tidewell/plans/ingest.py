@@ -6,23 +6,26 @@ reuses its registrations and skips the feeds that it has stored; starting a fini
 
 import logging
 import uuid
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidewell.feeds import files, station
-from tidewell.feeds.catalog import FEEDS, Feed
+from tidewell.feeds.catalog import FEEDS, GROUNDWATER, Feed
 from tidewell.feeds.raw import RawFeeds
 from tidewell.operators.constraints import first_broken_rule, storage_rules
 from tidewell.operators.joins import sized
 from tidewell.operators.keys import sized_batch, stored_keys
 from tidewell.plans.registry import confirmed_ids, register
-from tidewell.schema import LONG, SIGNAL_KEY, TEXT, columns
-from tidewell.session import literal_frame, scratch_path, side_by_side
+from tidewell.schema import DOUBLE, LONG, NORMALIZED, SIGNAL_KEY, SIGNALS, TEXT, columns
+from tidewell.session import literal_frame, materialize, materialize_with, scratch_path, side_by_side
 from tidewell.sources import csv_files
 from tidewell.sources.inputs import read_table
+from tidewell.sources.tables import Part, Table
 from tidewell.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -30,6 +33,9 @@ log = logging.getLogger(__name__)
 # A file with more records than this would hold up its stage for longer than it takes to spread it out.
 LONG_FILE_RECORDS = 100_000
 
+_REFUSED = StructType([*NORMALIZED, *columns(reason=TEXT)])
+_OUTCOMES = columns(file_id=LONG, reason=TEXT, normalized_value=DOUBLE)
+
 
 class KeyConflictError(RuntimeError):
     """A strict load met signals that are already stored."""
@@ -48,22 +54,26 @@ class FeedLoad:
 
 @dataclass(frozen=True)
 class CheckedBatch:
-    """Signals sorted into ``fresh`` and ``refused`` ones; those whose key is already stored are only counted."""
+    """Signals with the ``reason``, if any, to refuse each. Those whose key is already stored are only counted."""
 
-    fresh: DataFrame
-    refused: DataFrame
-    refused_count: int
+    rows: DataFrame
     stored_count: int
 
 
 def ingest_feeds(
-    feeds: RawFeeds, warehouse: Warehouse | str, *, run: str | None = None, strict: bool = False
+    feeds: RawFeeds,
+    warehouse: Warehouse | str,
+    *,
+    run: str | None = None,
+    strict: bool = False,
+    formats: Sequence[str] = (),
 ) -> list[FeedLoad]:
     """Load the three raw feed tables into a warehouse, or into the one at a location.
 
     Signals whose key is already stored are skipped. With ``strict`` they raise instead, before any signal is written.
+    ``formats`` are datetime patterns for station times in further spellings.
     """
-    return ingest(feeds.normalized(), _opened(feeds.stations.sparkSession, warehouse), run=run, strict=strict)
+    return ingest(feeds.normalized(formats), _opened(feeds.stations.sparkSession, warehouse), run=run, strict=strict)
 
 
 def ingest_files(
@@ -74,13 +84,14 @@ def ingest_files(
     *,
     run: str | None = None,
     strict: bool = False,
+    formats: Sequence[str] = (),
 ) -> list[FeedLoad]:
     """Like ``ingest_feeds``, for CSV files: a table of file contents, or a folder or file for each feed name.
 
-    Files that fail the header check go to the quarantine and do not affect the others. Without a list of
-    ``stations``, all station files in a folder are taken to come from the default station.
+    Files that cannot be loaded go to the quarantine and do not affect the others. The warehouse's ``file_report`` then
+    accounts for every record of every file. Without a list of ``stations``, all station files in a folder are taken to
+    come from the default station.
     """
-    warehouse, run = _opened(spark, warehouse), run or _new_run()
     if isinstance(deliveries, DataFrame):
         sheets, feeds = files.open_deliveries(deliveries), FEEDS
     else:
@@ -88,9 +99,27 @@ def ingest_files(
         if not 0 < len(feeds) == len(deliveries):
             raise ValueError(f"Name some of the feeds {[feed.name for feed in FEEDS]}, not {list(deliveries)}")
         sheets = files.open_folders(spark, deliveries, station.DEFAULT_STATION[0] if stations is None else None)
-    sheets = screen_files(sheets, warehouse, run)
-    batches = files.normalize(sheets, station.default_stations(spark) if stations is None else stations)
-    return ingest({feed: batches[feed] for feed in feeds}, warehouse, run=run, strict=strict)
+    return _ingest_sheets(sheets, feeds, _opened(spark, warehouse), stations, run, strict, formats)
+
+
+def ingest_large_file(
+    spark: SparkSession,
+    file: DataFrame | str,
+    feed: Feed,
+    warehouse: Warehouse | str,
+    stations: DataFrame | None = None,
+    station_code: str = station.DEFAULT_STATION[0],
+    *,
+    run: str | None = None,
+    strict: bool = False,
+    formats: Sequence[str] = (),
+) -> list[FeedLoad]:
+    """Like ``ingest_files``, for one file of any size: its path, or a table of its ``block_no`` and ``content``."""
+    if isinstance(file, DataFrame):
+        sheets = files.open_blocks(file, feed, station_code)
+    else:
+        sheets = files.open_folders(spark, {feed.name: file}, station_code)
+    return _ingest_sheets(sheets, FEEDS, _opened(spark, warehouse), stations, run, strict, formats)
 
 
 def ingest(
@@ -108,78 +137,129 @@ def ingest(
 def load_one_by_one(
     batches: Mapping[Feed, DataFrame], warehouse: Warehouse, run: str, strict: bool = False
 ) -> Iterator[FeedLoad]:
-    """Register and check all feeds, then store one after the other, yielding after each."""
+    """Register, check and write all feeds side by side. Then commit one after the other, yielding after each."""
     if len({feed.feature_type for feed in batches}) < len(batches):
         raise ValueError("Feeds of one feature type could repeat each other's keys; load them in separate runs")
     ids = dict(zip(batches, register(warehouse, [feed.registration for feed in batches], run)))
-    labels = {feed: f"{run}-{feed.name}" for feed in batches}
-    waiting = [feed for feed in batches if not warehouse.signals.has(labels[feed])]
-    registered, stored = confirmed_ids(warehouse, ids.values()), stored_signals(warehouse)
+    waiting = [feed for feed in batches if not warehouse.signals.has(_label(run, feed))]
+    registered = confirmed_ids(warehouse, ids.values())
 
     def check(feed: Feed) -> CheckedBatch:
-        return check_batch(batches[feed].withColumn("dataset_id", F.lit(ids[feed]).cast("long")), registered, stored)
+        signals = batches[feed].withColumn("dataset_id", F.lit(ids[feed]).cast("long"))
+        return check_batch(signals, registered, warehouse)
+
+    def write(feed: Feed) -> Part:
+        return write_batch(checked[feed], warehouse, lane=(waiting.index(feed), len(waiting)))
 
     checked = dict(zip(waiting, side_by_side(warehouse.spark, check, waiting)))
     conflicts = {feed.name: batch.stored_count for feed, batch in checked.items() if batch.stored_count}
     if strict and conflicts:
         raise KeyConflictError(f"Signals are already stored: {conflicts}")
 
-    for feed, label in labels.items():
-        if feed in checked:
-            batch = checked[feed]
-            inserted = store_batch(batch, warehouse, label)
-            load = FeedLoad(feed.name, ids[feed], inserted, batch.stored_count, batch.refused_count)
+    parts = dict(zip(waiting, side_by_side(warehouse.spark, write, waiting)))
+    for feed in batches:
+        if feed in parts:
+            inserted = commit_batch(parts[feed], warehouse, _label(run, feed))
+            load = FeedLoad(feed.name, ids[feed], inserted, checked[feed].stored_count, parts[feed].set_aside)
         else:
-            load = FeedLoad(feed.name, ids[feed], warehouse.signals.read(label).count())
+            load = FeedLoad(feed.name, ids[feed], warehouse.signals.written(_label(run, feed)).rows)
         log.info("Run %s: %s", run, load)
         yield load
 
 
-def check_batch(signals: DataFrame, registered: Collection[int], stored: DataFrame | None) -> CheckedBatch:
-    """Check signals with distinct keys for required columns, lengths, a ``registered`` dataset and stored keys."""
+def check_batch(signals: DataFrame, registered: Collection[int], warehouse: Warehouse) -> CheckedBatch:
+    """Check signals with distinct keys for required columns, lengths, a ``registered`` dataset and stored keys.
+
+    Only their keys are materialized for this, and not even those if the warehouse is empty.
+    """
     rules = {**storage_rules(), "dataset_unregistered": ~F.col("dataset_id").isin(*registered)}
-    batch = sized_batch(signals.withColumn("reason", first_broken_rule(rules)), refused=F.count("reason"))
-    valid, refused = batch.rows.where("reason IS NULL"), batch.rows.where("reason IS NOT NULL")
-    if stored is None:
-        return CheckedBatch(valid, refused, batch.stats["refused"], 0)
-    known = sized(valid.select(*SIGNAL_KEY).join(stored_keys(stored, batch), SIGNAL_KEY, "left_semi"))
-    fresh = valid.join(known.hinted(), SIGNAL_KEY, "left_anti") if known.count else valid
-    return CheckedBatch(fresh, refused, batch.stats["refused"], known.count)
-
-
-def store_batch(batch: CheckedBatch, warehouse: Warehouse, label: str) -> int:
-    """Quarantine the refused signals, store the fresh ones and return their number. Storing marks the batch done."""
-    if batch.refused_count:
-        warehouse.quarantine("signals").append(batch.refused, label)
-    return warehouse.append_signals(batch.fresh, label)
-
-
-def stored_signals(warehouse: Warehouse) -> DataFrame | None:
-    """The signal table, or None if nothing was ever written to it and so no key needs looking up."""
-    return warehouse.signals.read() if warehouse.signals.parts() else None
-
-
-def screen_files(sheets: DataFrame, warehouse: Warehouse, label: str) -> DataFrame:
-    """Note the files that cannot be loaded in the quarantine. Returns the sheets, spread out if any is very long."""
-    seen = Observation()
-    headers = files.check_headers(sheets.observe(seen, F.max(F.size("records")).alias("longest")))
-    refused = headers.where(F.col("status") != "ok").withColumnRenamed("status", "reason")
-    if refused.schema["file_id"].dataType != LONG:
-        # Files from a watched folder have an order but no number. Their name identifies them.
-        refused = refused.withColumn("file_id", F.lit(None).cast(LONG))
+    rows = signals.withColumn("reason", first_broken_rule(rules))
+    if not warehouse.signals.parts():
+        return CheckedBatch(rows, 0)
+    keys = sized_batch(rows.where("reason IS NULL").select(*SIGNAL_KEY))
+    known = sized(keys.rows.join(stored_keys(warehouse.signals, keys), SIGNAL_KEY, "left_semi"))
+    if known.count:
+        valid = known.hinted().withColumn("valid", F.lit(True))
+        rows = rows.withColumn("valid", F.isnull("reason")).join(valid, valid.columns, "left_anti").drop("valid")
+    return CheckedBatch(rows, known.count)
+
+
+def write_batch(batch: CheckedBatch, warehouse: Warehouse, lane: tuple[int, int] = (0, 1)) -> Part:
+    """Write a checked batch in one pass, with the refused signals set aside. None of it counts yet."""
+    further = [name for name in batch.rows.columns if name not in SIGNALS.names]
+    return warehouse.write_signals(batch.rows, F.isnotnull("reason"), further, lane)
+
+
+def commit_batch(part: Part, warehouse: Warehouse, label: str) -> int:
+    """Quarantine a written batch's refused signals, then commit the others, which marks it done. Returns their number."""
+    if part.set_aside:
+        warehouse.quarantine("signals").append(warehouse.signals.read_set_aside(part, _REFUSED), label)
+    return warehouse.signals.commit(part, label)
+
+
+def cut_once(sheets: DataFrame) -> DataFrame:
+    """Keep the sheets for all later steps, so that no file is read or cut again, and spread out any very long one."""
+    sheets, seen = materialize_with(sheets, longest=F.max(F.size("records")))
+    return sheets if (seen["longest"] or 0) <= LONG_FILE_RECORDS else csv_files.split_long_sheets(sheets)
+
+
+def quarantine_files(sheets: DataFrame, warehouse: Warehouse, label: str) -> None:
+    """Note the files that cannot be loaded, each with its reason."""
+    refused = files.check_headers(sheets).where(F.col("status") != "ok").withColumnRenamed("status", "reason")
     quarantine = warehouse.quarantine("files")
-    if not quarantine.has(label):
-        if count := quarantine.append(refused, label):
-            log.info("%d files cannot be loaded; see %s", count, quarantine.folder.path)
-        if (seen.get["longest"] or 0) <= LONG_FILE_RECORDS:
-            return sheets
-    return csv_files.split_long_sheets(sheets)
+    if count := quarantine.append(refused, label):
+        log.warning("%d files cannot be loaded; see %s", count, quarantine.folder.path)
+
+
+def _ingest_sheets(
+    sheets: DataFrame,
+    feeds: Sequence[Feed],
+    warehouse: Warehouse,
+    stations: DataFrame | None,
+    run: str | None,
+    strict: bool,
+    formats: Sequence[str],
+) -> list[FeedLoad]:
+    run, sheets = run or _new_run(), cut_once(sheets)
+    moorings = station.moorings(station.default_stations(warehouse.spark) if stations is None else stations)
+    batches = files.normalize(sheets, moorings, formats)
+    steps = [
+        lambda: ingest({feed: batches[feed] for feed in feeds}, warehouse, run=run, strict=strict),
+        lambda: materialize(files.account(sheets, moorings, formats)),
+        lambda: quarantine_files(sheets, warehouse, run),
+    ]
+    loads, account, _ = side_by_side(warehouse.spark, lambda step: step(), steps)
+    warehouse.file_report.replace(_with_outcomes(account, warehouse.signals, feeds, run), run)
+    return loads
+
+
+def _with_outcomes(account: DataFrame, signals: Table, feeds: Sequence[Feed], run: str) -> DataFrame:
+    """Add what became of each file's usable candidates, as the written parts tell. The rest lost their key to another."""
+
+    def outcomes(feed: Feed) -> DataFrame:
+        part = signals.written(_label(run, feed))
+        rows = signals.read_parts([part], _OUTCOMES).unionByName(signals.read_set_aside(part, _OUTCOMES))
+        return rows.withColumn("feed", F.lit(feed.name))
+
+    counts = {
+        "too_long": F.count("reason"),
+        "inserted": F.count_if(F.isnull("reason")),
+        "null_values": F.count_if(F.isnull("reason") & F.isnull("normalized_value")),
+    }
+    written = reduce(DataFrame.unionByName, map(outcomes, feeds)).groupBy("file_id", "feed")
+    known = account.join(written.agg(*(count.alias(name) for name, count in counts.items())), ["file_id", "feed"], "left")
+    duplicates = F.expr(" - ".join(["candidates", *files.SKIP_REASONS, "too_long", "inserted"])).alias("duplicates")
+    return known.fillna(0, list(counts)).select(*known.drop(*counts).columns, duplicates, *counts)
 
 
 def _opened(spark: SparkSession, warehouse: Warehouse | str) -> Warehouse:
     return warehouse if isinstance(warehouse, Warehouse) else Warehouse(spark, warehouse)
 
 
+def _label(run: str, feed: Feed) -> str:
+    return f"{run}-{feed.name}"
+
+
 def _new_run() -> str:
     run = f"run-{uuid.uuid4().hex[:12]}"
     log.info("Starting %s; pass this name to resume it", run)
@@ -200,6 +280,20 @@ def ingest_csv_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.signals.read().drop("created_at")
 
 
+def csv_load_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the delivered CSV files into a new warehouse, and account for every record of each."""
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
+    ingest_files(spark, read_table(spark, data_dir, "feed_files"), warehouse, read_table(spark, data_dir, "stations"))
+    return warehouse.file_report.read().drop("file_name")
+
+
+def ingest_large_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the well survey that comes in blocks into a new warehouse, and return its signals."""
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
+    ingest_large_file(spark, read_table(spark, data_dir, "survey_file_blocks"), GROUNDWATER, warehouse)
+    return warehouse.signals.read().drop("created_at")
+
+
 def load_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the three feeds into a new warehouse, and return the run report."""
     warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))

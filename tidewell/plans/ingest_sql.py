@@ -36,6 +36,44 @@ SIGNALS_OF_FILES = f"""
         WHERE status = 'ok')
     {_FILE_SIGNALS}"""
 
+_UNPLACED = "latitude IS NULL OR longitude IS NULL"
+
+CSV_LOAD_AUDIT = rf"""
+    WITH checked AS ({feeds.FILE_HEADER_CHECK}),
+    loadable AS (SELECT file_id, station_code FROM checked JOIN feed_files USING (file_id) WHERE status = 'ok'),
+    offered AS (
+        SELECT 1 AS kind, row_no, name AS source_id, '' AS source, timestamp, latitude, longitude, normalized_value,
+            CASE WHEN timestamp IS NULL THEN 'time' WHEN {_UNPLACED} THEN 'position' END AS lacks
+        FROM {feeds.parsed_drifters(_buoy_records("drifting_buoy"))}
+        UNION ALL
+        SELECT 2, row_no, station_code || '_' || timestamp::VARCHAR, source_reference, timestamp, latitude, longitude,
+            normalized_value, CASE WHEN timestamp IS NULL THEN 'time' WHEN {_UNPLACED} THEN 'station' END
+        FROM {feeds.parsed_stations(_buoy_records("met_buoy"))}
+        UNION ALL
+        SELECT 3, row_no, well_id || '_' || regexp_replace(label, '[^\pL\pN_]', '', 'g'), '', timestamp, latitude,
+            longitude, normalized_value, CASE WHEN {_UNPLACED} THEN 'position' WHEN timestamp IS NULL THEN 'time' END
+        FROM {feeds.parsed_cells(_WELL_CELLS)}),
+    judged AS (
+        SELECT row_no[1] AS file_id, normalized_value, coalesce(lacks, CASE
+            WHEN row_number() OVER (PARTITION BY kind, source_id, timestamp, latitude, longitude ORDER BY row_no) > 1
+                THEN 'repeat'
+            WHEN greatest(length(source_id), length(source)) > 200 THEN 'long' ELSE 'stored' END) AS outcome
+        FROM offered)
+    SELECT file_id, feed, status, record_count AS rows_read, count(outcome) AS candidates,
+        count(*) FILTER (outcome = 'time') AS no_timestamp, count(*) FILTER (outcome = 'station') AS unknown_station,
+        count(*) FILTER (outcome = 'position') AS no_position, count(*) FILTER (outcome = 'repeat') AS duplicates,
+        count(*) FILTER (outcome = 'long') AS too_long, count(*) FILTER (outcome = 'stored') AS inserted,
+        count(*) FILTER (outcome = 'stored' AND normalized_value IS NULL) AS null_values
+    FROM checked LEFT JOIN judged USING (file_id) GROUP BY ALL"""
+
+# The blocks, joined, take the place of the delivered files.
+SIGNALS_OF_BLOCKS = f"""
+    WITH feed_files AS (
+        SELECT 1::BIGINT AS file_id, 'groundwater' AS feed, NULL::VARCHAR AS station_code,
+            unhex(string_agg(hex(content), '' ORDER BY block_no)) AS content
+        FROM survey_file_blocks)
+    FROM ({SIGNALS_OF_FILES})"""
+
 LOAD_SUMMARY = f"""
     SELECT coalesce(feed, 'TOTAL') AS feed, count(timestamp) AS signals_inserted
     FROM {_FEEDS} LEFT JOIN ({SIGNALS_OF_FEEDS}) USING (dataset_id) GROUP BY ROLLUP (feeds.feed)"""

@@ -8,7 +8,7 @@ from tidewell.functions.values import is_finite
 from tidewell.operators import constraints
 from tidewell.operators.dedupe import first_per_key
 from tidewell.operators.joins import balanced_join
-from tidewell.operators.keys import has_whole_key, sized_batch, stored_keys
+from tidewell.operators.keys import Stored, has_whole_key, sized_batch, stored_keys
 from tidewell.operators.projection import fence
 from tidewell.schema import NORMALIZED, POSITION, SIGNAL_KEY
 from tidewell.sources.inputs import read_registry, read_signals, read_table
@@ -19,7 +19,7 @@ def dedupe_first(staged: DataFrame) -> DataFrame:
     return first_per_key(staged.select("row_no", *NORMALIZED.names), SIGNAL_KEY, count_as="copies")
 
 
-def with_key_status(staged: DataFrame, stored: DataFrame) -> DataFrame:
+def with_key_status(staged: DataFrame, stored: Stored) -> DataFrame:
     """Add a ``status``: ``stored``, with the ``stored_signal_id``; ``repeat`` of an earlier staged row; or ``new``.
 
     A key that holds a null or NaN equals no other. Only keys that are stored or repeated are joined back to the rows.

@@ -1,90 +1,86 @@
-"""Copies of the warehouse for other readers: arranged for selective reading, or in a relational database."""
+"""Copies of the warehouse for other readers: arranged for selective reading, or as GeoJSON for map tools."""
 
 import logging
-from pathlib import Path
-from urllib.parse import urlparse
+import math
+import re
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
-from tidewell.schema import REGISTRY, SIGNALS
-from tidewell.session import is_local, materialize, scratch_path
+from tidewell.functions.values import finite_or_null, is_valid_position
+from tidewell.operators.joins import balanced_join
+from tidewell.operators.projection import located
+from tidewell.schema import POSITION, SIGNALS
+from tidewell.session import scratch_path
 from tidewell.sources import layout
-from tidewell.sources.database import Database
+from tidewell.sources.folders import Folder, literal_pattern
 from tidewell.sources.inputs import read_registry, read_signals
-from tidewell.sources.warehouse import Warehouse
+from tidewell.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-EXPORT_URL_SETTING = "spark.tidewell.export.url"
-EXPORT_ATTEMPTS = 3
+FEATURES_PER_FILE = 20_000
 
+_PROVENANCE = ["source", "trust_level"]
+_PROPERTIES = {
+    **{own.name: own.dataType.simpleString() for own in SIGNALS if own.name not in ("signal_id", "geom", *POSITION)},
+    **dict.fromkeys(_PROVENANCE, "string"),
+}
+_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": False}
 
-def compact(warehouse: Warehouse) -> int:
-    """Fold the many parts that loads leave in the signal table into one, sorted for selective reading.
-
-    Loads and streams may go on appending meanwhile.
-    """
-    return warehouse.signals.compact(layout.arrange)
 
+def export_geojson(
+    signals: DataFrame, registry: DataFrame, folder: str, features_per_file: int = FEATURES_PER_FILE
+) -> dict[str, int]:
+    """Publish signals with their provenance as point features, and return how many were written and set aside.
 
-def export_to_database(signals: DataFrame, registry: DataFrame, database: Database) -> dict[str, int]:
-    """Copy the registry and then the signals into a database, and return the rows written to each table.
-
-    Rows whose id is already there are left out, so an export that failed can simply be run again.
-    """
-    return {
-        "dataset_registry": _export(registry, database, "dataset_registry", REGISTRY, "dataset_id"),
-        "marine_signals": _export(signals, database, "marine_signals", SIGNALS, "signal_id"),
-    }
-
-
-def _export(rows: DataFrame, database: Database, table: str, schema: StructType, id_column: str) -> int:
-    spark, rows = rows.sparkSession, rows.select(*schema.names)
-
-    def not_yet_exported() -> DataFrame:
-        if database.id_range(spark, table, id_column) == (None, None):
-            return rows
-        return materialize(rows.join(database.read(spark, table, schema, id_column), id_column, "left_anti"))
-
-    database.create(table, rows, id_column)
-    missing = not_yet_exported()
-    count = missing.count()
-    for attempts_left in reversed(range(EXPORT_ATTEMPTS)):
-        try:
-            database.append(table, missing)
-            break
-        except (Py4JJavaError, PySparkException):
-            # A task that is lost just after its commit is run again, and the unique index then refuses its rows.
-            if not attempts_left:
-                raise
-            log.warning("The export of %s failed; going on with the rows still missing", table, exc_info=True)
-            missing = not_yet_exported()
-    log.info("%s: %d rows exported", table, count)
-    return count
-
-
-def configured_database(spark: SparkSession) -> Database:
-    """The database at the JDBC URL in ``spark.tidewell.export.url``.
-
-    A local session without that setting gets a new Derby database inside its own process, which needs no server.
+    Each file is a FeatureCollection of its own, of about ``features_per_file``. The files go to a new numbered folder
+    below ``folder``, which takes the place of earlier exports once it is complete; see ``current_export``. Signals
+    without a valid position go to the table ``set_aside`` there.
     """
-    if url := spark.conf.get(EXPORT_URL_SETTING, None):
-        return Database(url)
-    if not is_local(spark):
-        raise RuntimeError(f"Set {EXPORT_URL_SETTING} to a database that all executors can reach")
-    derby_settings = spark._jvm.System.getProperties()
-    # Derby may lock the whole table for one large insert; the other connections must then wait however long it takes.
-    derby_settings.putIfAbsent("derby.locks.waitTimeout", "-1")
-    place = urlparse(scratch_path(spark, "database"))
-    if place.scheme not in ("", "file"):
-        return Database(f"jdbc:derby:memory:{place.path};create=true")
-    folder = Path(place.path)
-    folder.mkdir(parents=True)
-    derby_settings.putIfAbsent("derby.stream.error.file", str(folder / "derby.log"))
-    return Database(f"jdbc:derby:{folder / 'export'};create=true")
+    spark, valid = signals.sparkSession, is_valid_position().eqNullSafe(True)
+    refused = signals.where(~valid).withColumn("reason", F.lit("invalid_position"))
+    counts = {"written": signals.where(valid).count(), "set_aside": Table(spark, f"{folder}/set_aside").replace(refused)}
+
+    sources = registry.select("dataset_id", *_PROVENANCE)
+    rows = balanced_join(located(signals), sources, ["dataset_id"], "left", row_id=["signal_id"])
+    feature = F.struct(
+        F.lit("Feature").alias("type"),
+        F.col("signal_id").alias("id"),
+        F.struct(F.lit("Point").alias("type"), F.array("longitude", "latitude").alias("coordinates")).alias("geometry"),
+        F.struct(*(finite_or_null(name).alias(name) if kind == "double" else name for name, kind in _PROPERTIES.items())).alias("properties"),
+    )
+    sheets = max(math.ceil(counts["written"] / features_per_file), 1)
+    dealt = rows.withColumn("sheet", F.pmod(F.xxhash64("signal_id"), F.lit(sheets))).repartition(sheets, "sheet")
+    collections = dealt.groupBy("sheet").agg(F.lit("FeatureCollection").alias("type"), F.collect_list(feature).alias("features"))
+    target = f"{folder}/export-{max(_export_numbers(Folder(spark, folder)), default=0) + 1}"
+    collections.write.options(**_JSON_OPTIONS).partitionBy("sheet").json(target)
+    log.info("%s: %s", target, counts)
+    return counts
+
+
+def current_export(spark: SparkSession, folder: str) -> str:
+    """The folder that holds the files of the latest complete export."""
+    exports = Folder(spark, folder)
+    for number in sorted(_export_numbers(exports), reverse=True):
+        if exports.has(f"export-{number}/_SUCCESS"):
+            return f"{exports.path}/export-{number}"
+    raise FileNotFoundError(f"{folder} holds no export")
+
+
+def read_geojson(spark: SparkSession, folder: str) -> DataFrame:
+    """The features of the current export, as signals with their provenance."""
+    properties = ", ".join(f"`{name}`: {kind}" for name, kind in _PROPERTIES.items())
+    feature = f"struct<id: long, geometry: struct<coordinates: array<double>>, properties: struct<{properties}>>"
+    reader = spark.read.schema(f"features array<{feature}>").options(**_JSON_OPTIONS, mode="FAILFAST")
+    features = reader.json(literal_pattern(current_export(spark, folder))).select(F.inline("features"))
+    position = "geometry.coordinates[1] AS latitude", "geometry.coordinates[0] AS longitude"
+    flat = features.selectExpr("id AS signal_id", *position, "properties.*")
+    return flat.select(*(name for name in SIGNALS.names if name != "geom"), *_PROVENANCE)
+
+
+def _export_numbers(exports: Folder) -> list[int]:
+    return [int(match[1]) for name in exports.names() if (match := re.fullmatch(r"export-(\d+)", name))]
 
 
 def clustered_layout_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,8 +90,8 @@ def clustered_layout_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout.read_clustered(spark, path)
 
 
-def database_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the registry and signals to the configured database, and return the signals as read back."""
-    database = configured_database(spark)
-    export_to_database(read_signals(spark, data_dir), read_registry(spark, data_dir), database)
-    return database.read(spark, "marine_signals", SIGNALS, "signal_id")
+def geojson_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the stored signals as GeoJSON in a new folder, and return the features as read back."""
+    folder = scratch_path(spark, "geojson")
+    export_geojson(read_signals(spark, data_dir), read_registry(spark, data_dir), folder)
+    return read_geojson(spark, folder)

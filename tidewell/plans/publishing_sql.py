@@ -1,4 +1,12 @@
-"""The results of ``publishing`` in DuckDB SQL: both copies read back exactly what was written."""
+"""The results of ``publishing`` in DuckDB SQL."""
+
+from tidewell.plans.common_sql import VALID
 
 CLUSTERED_LAYOUT = "SELECT * FROM marine_signals"
-DATABASE_EXPORT = "SELECT * FROM marine_signals"
+
+GEOJSON_EXPORT = f"""
+    SELECT signals.* EXCLUDE (geom) REPLACE (
+            if(isfinite(normalized_value), normalized_value, NULL) AS normalized_value,
+            if(isfinite(confidence_score), confidence_score, NULL) AS confidence_score),
+        source, trust_level
+    FROM marine_signals signals LEFT JOIN dataset_registry USING (dataset_id) WHERE {VALID}"""

@@ -17,7 +17,8 @@ from tidewell.operators.projection import measured
 from tidewell.schema import REGISTRATION_REQUESTS
 from tidewell.session import literal_frame, materialize, scratch_path
 from tidewell.sources.inputs import read_registry, read_signals, read_table
-from tidewell.sources.warehouse import Warehouse, highest_id
+from tidewell.sources.layout import partition_of
+from tidewell.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +37,7 @@ def register(warehouse: Warehouse, registrations: Sequence[Registration], label:
             raise ValueError(f"{label!r} was used before, to register other sources")
         return [row.dataset_id for row in earlier]
 
-    first = highest_id(warehouse.registry, "dataset_id") + 1
+    first = warehouse.registry.highest_id() + 1
     numbered = [(dataset_id, *astuple(registration)) for dataset_id, registration in enumerate(registrations, first)]
     rows = literal_frame(warehouse.spark, numbered, REGISTRATION_REQUESTS).withColumnRenamed("request_no", "dataset_id")
     refused = rows.select("source", first_broken_rule(registration_rules()).alias("reason")).dropna(subset="reason")
@@ -61,7 +62,7 @@ def register_requests(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """
     checked = requests.fillna(_DEFAULTS).withColumn("reason", first_broken_rule(registration_rules()))
     warehouse.quarantine("registrations").append(checked.where(F.col("reason").isNotNull()))
-    highest = highest_id(warehouse.registry, "dataset_id")
+    highest = warehouse.registry.highest_id()
     numbered = with_serial_ids(checked.where(F.col("reason").isNull()), "dataset_id", ["request_no"], after=highest)
     accepted = materialize(numbered.select("request_no", "dataset_id", *_DESCRIPTION))
     warehouse.registry.append(accepted.withColumn("ingested_at", F.localtimestamp()))
@@ -71,15 +72,19 @@ def register_requests(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
 def detach_datasets(warehouse: Warehouse, condition: Column) -> int:
     """Delete the registrations that meet ``condition`` and return their number. Their signals stay, without a dataset.
 
-    The signals are written first, so a stop in between leaves none that points to a deleted registration.
+    Only the partitions that hold such signals are rewritten. They are written first, so a stop in between leaves no
+    signal that points to a deleted registration.
     """
-    registry = warehouse.registry.read()
+    registry, signals = warehouse.registry.read(), warehouse.signals
     deleted = sized(registry.where(condition).select("dataset_id", F.lit(True).alias("deleted")))
-    if deleted.count:
-        marked = balanced_join(warehouse.signals.read(), deleted, ["dataset_id"], "left", row_id=["signal_id"])
+    if not deleted.count:
+        return 0
+    holdings = signals.read().select("dataset_id", partition_of().alias("partition")).distinct()
+    if touched := holdings.join(deleted.hinted(), "dataset_id").agg(F.collect_set("partition")).first()[0]:
+        marked = balanced_join(signals.read_partitions(touched), deleted, ["dataset_id"], "left", row_id=["signal_id"])
         kept_id = F.when(F.col("deleted").isNull(), F.col("dataset_id"))
-        warehouse.signals.replace(marked.withColumn("dataset_id", kept_id))
-        warehouse.registry.replace(registry.where(~condition.eqNullSafe(True)))
+        signals.replace_partitions(touched, marked.withColumn("dataset_id", kept_id))
+    warehouse.registry.replace(registry.where(~condition.eqNullSafe(True)))
     return deleted.count
 
 

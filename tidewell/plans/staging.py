@@ -7,10 +7,11 @@ from tidewell.functions.values import finite_or_null
 from tidewell.operators.constraints import registered_ids, with_refusal
 from tidewell.operators.dedupe import first_per_key, last_per_key
 from tidewell.operators.joins import Sized, balanced_join, sized
-from tidewell.operators.keys import has_whole_key, sieved, sized_batch, stored_keys
+from tidewell.operators.keys import Stored, has_whole_key, sieved, sized_batch, stored_keys
 from tidewell.schema import NORMALIZED, SIGNAL_KEY, SIGNALS
 from tidewell.session import materialize, scratch_path
 from tidewell.sources.inputs import read_table
+from tidewell.sources.layout import PARTITION, with_partition
 from tidewell.sources.warehouse import Warehouse
 
 _VALUE = "normalized_value"
@@ -26,7 +27,7 @@ def append_loads(staged: DataFrame, warehouse: Warehouse, label: str = "") -> Da
     rows = staged.select("row_no", "load_id", *NORMALIZED.names)
     first = first_per_key(rows, ["load_id", *SIGNAL_KEY], count_as="copies")
     kept = sized_batch(with_refusal(first, registered_ids(warehouse.registry.read()), ["row_no"]))
-    verdicts = sized(_judge_loads(kept, warehouse.signals.read()))
+    verdicts = sized(_judge_loads(kept, warehouse.signals))
 
     def with_status(load_rows: DataFrame) -> DataFrame:
         return balanced_join(load_rows, verdicts, ["load_id"], row_id=["row_no"]).select(*load_rows.columns, "status")
@@ -37,7 +38,7 @@ def append_loads(staged: DataFrame, warehouse: Warehouse, label: str = "") -> Da
     return verdicts.rows
 
 
-def _judge_loads(kept: Sized, stored: DataFrame) -> DataFrame:
+def _judge_loads(kept: Sized, stored: Stored) -> DataFrame:
     """A load is free of conflicts if it is the first to bring each of its keys, which two counts can tell.
 
     Counting avoids joining each key back to its rows, where a much repeated key would be hot.
@@ -72,30 +73,34 @@ def upsert_corrections(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
     Invalid rows, and rows without a ``source_id`` to match by, go to the quarantine. Returns every row of the merged
     table with its ``action`` and its ``origin_id``: the ``row_no`` if inserted, else the ``signal_id``.
 
-    Corrections are first boiled down to the ids whose value really changes. The table is rewritten only if there are
-    any, and without a shuffle as long as they fit a broadcast.
+    Corrections are first boiled down to the ids whose value really changes. Only the partitions of these are rewritten.
     """
-    stored, winners = warehouse.signals.read(), _last_usable_rows(staged, warehouse)
+    signals, winners = warehouse.signals, _last_usable_rows(staged, warehouse)
     offers = winners.rows.select(*SIGNAL_KEY, "row_no", F.col(_VALUE).alias("correct"))
-    nearby = sieved(stored, winners).select("signal_id", *SIGNAL_KEY, _VALUE)
+    nearby = with_partition(sieved(signals, winners).select("signal_id", *SIGNAL_KEY, _VALUE))
     matches = materialize(balanced_join(nearby, offers, SIGNAL_KEY, row_id=["signal_id"]).drop(*SIGNAL_KEY))
     inserts = winners.rows.join(matches.select("row_no").distinct(), "row_no", "left_anti")
-    changes = sized(matches.where(f"NOT correct <=> {_VALUE}").selectExpr("signal_id", "correct", "true AS changed"))
-
-    changed = F.col("changed")
-    corrected = stored.join(changes.hinted(), "signal_id", "left").withColumns(
-        {
-            "action": F.when(changed, "updated").otherwise("unchanged"),
-            _VALUE: F.when(changed, F.col("correct")).otherwise(F.col(_VALUE)),
-        }
-    )
-    if changes.count:
-        warehouse.signals.replace(warehouse.as_stored(inserts).unionByName(corrected.select(*SIGNALS.names)))
+    differing = matches.where(f"NOT correct <=> {_VALUE}").select("signal_id", "correct", PARTITION)
+    changes = sized(differing, partitions=F.collect_set(PARTITION))
+
+    def corrected(stored: DataFrame) -> DataFrame:
+        changed = F.isnotnull(PARTITION)
+        return stored.join(changes.hinted(), "signal_id", "left").withColumns(
+            {
+                "action": F.when(changed, "updated").otherwise("unchanged"),
+                _VALUE: F.when(changed, F.col("correct")).otherwise(F.col(_VALUE)),
+            }
+        )
+
+    merged = corrected(signals.read()).selectExpr("action", "signal_id AS origin_id", *SIGNAL_KEY, _VALUE)
+    if touched := changes.stats["partitions"]:
+        # The new ids are fixed before the rows are dealt to their partitions, so that no retry can repeat one.
+        added = materialize(warehouse.as_stored(inserts).select(*SIGNALS.names))
+        rewritten = corrected(signals.read_partitions(touched)).select(*SIGNALS.names)
+        signals.replace_partitions(touched, rewritten.unionByName(added))
     else:
         warehouse.append_signals(inserts)
-    return corrected.selectExpr("action", "signal_id AS origin_id", *SIGNAL_KEY, _VALUE).unionByName(
-        inserts.selectExpr("'inserted' AS action", "row_no AS origin_id", *SIGNAL_KEY, _VALUE)
-    )
+    return merged.unionByName(inserts.selectExpr("'inserted' AS action", "row_no AS origin_id", *SIGNAL_KEY, _VALUE))
 
 
 def _last_usable_rows(staged: DataFrame, warehouse: Warehouse) -> Sized:

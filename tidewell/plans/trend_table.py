@@ -1,12 +1,13 @@
 """A stored monthly trend that takes in newly staged signals without reading the old values again."""
 
-import uuid
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.functions.times import month_start
 from tidewell.operators.joins import sized
+from tidewell.operators.keys import has_whole_key
 from tidewell.operators.projection import measured
 from tidewell.plans.integrity import with_key_status
 from tidewell.schema import DOUBLE, LONG, SIGNAL_KEY, SIGNALS, TEXT, TIME, columns
@@ -16,13 +17,14 @@ from tidewell.sources.tables import KeyedTable, Table
 
 _MONTH = ["feature_type", "month"]
 _MOMENTS = columns(feature_type=TEXT, month=TIME, count=LONG, added=LONG, mean=DOUBLE, squares=DOUBLE)
-_COUNTED = columns(row_no=LONG, **{name: SIGNALS[name].dataType for name in [*SIGNAL_KEY, "normalized_value"]})
+_COUNTED = columns(load_id=LONG, row_no=LONG, **{name: SIGNALS[name].dataType for name in [*SIGNAL_KEY, "normalized_value"]})
 
 
 class TrendTable:
     """Per feature type and month, the count, mean and summed squared deviations, which two sets of values can merge.
 
-    A second table lists the staged rows that were taken in, so that offering them again counts nothing twice.
+    A second table lists the staged rows that were taken in, so that offering them again counts nothing twice. They are
+    recognized by their signal key, or if that is not whole by what there is of it together with their load and row.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -38,15 +40,17 @@ class TrendTable:
         offered, known = staged.select(*_COUNTED.names), stored.select("signal_id", *SIGNAL_KEY)
         if self.counted.parts():
             counted = self.counted.read()
-            offered = offered.join(counted, "row_no", "left_anti")
+            identity = F.struct("load_id", "row_no", *SIGNAL_KEY)
+            keyless = counted.where(~has_whole_key()).select(identity.alias("identity"))
+            offered = offered.withColumn("identity", identity).join(keyless, "identity", "left_anti").drop("identity")
             known = known.unionByName(counted.select(F.col("row_no").alias("signal_id"), *SIGNAL_KEY))
         new = with_key_status(offered.dropna(subset=["timestamp", "feature_type"]), known).where("status = 'new'")
-        self.counted.append(new, f"refresh-{uuid.uuid4().hex[:12]}")
+        self.counted.append(new, f"refresh@{len(self.counted.parts())}")
 
         # This also catches up on a refresh that stopped between its two writes.
-        for part in self.counted.parts():
-            if not self.moments.has(part.label):
-                self.moments.update(self._merged_with(self.counted.read(part.label)), part.label)
+        waiting = takewhile(lambda part: not self.moments.has(part.label), reversed(self.counted.parts()))
+        for part in reversed(list(waiting)):
+            self.moments.update(self._merged_with(self.counted.read_parts([part])), part.label)
 
     def read(self) -> DataFrame:
         """The trend, with the number of readings that refreshes have added to each month."""

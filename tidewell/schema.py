@@ -97,6 +97,7 @@ INPUT_TABLES = {
     "feed_files": columns(
         file_id=LONG, feed=TEXT, file_name=TEXT, station_code=TEXT, content=BinaryType(), received_at=TIME
     ),
+    "survey_file_blocks": columns(block_no=LONG, content=BinaryType()),
     "search_requests": columns(
         search_id=LONG, latitude=DOUBLE, longitude=DOUBLE, radius_m=DOUBLE, period_start=TIME, period_end=TIME
     ),

@@ -12,7 +12,8 @@ Opened files are *sheets*: rows with the file's own columns and
 - ``header``: its column names, null if it has no records at all;
 - ``record_count``: its number of records after the header;
 - ``records``: a run of its records as text, all of them unless the file is very large;
-- ``first_record_no``: the number of the first of these, where the header is record 0.
+- ``first_record_no``: the number of the first of these, where the header is record 0;
+- ``fault``: why the file cannot be read at all, or null. Such a file has neither a header nor records.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -23,8 +24,12 @@ from tidewell.operators.projection import fence, spread
 
 SHEET_RECORDS = 10_000
 
+UNCLOSED_QUOTE = "unclosed_quote"
+
 # All repetition is possessive. Java would otherwise recurse for each step and overflow its stack on long fields.
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
+CLOSED_FIELD = rf'(?:"{QUOTED_TEXT}"|(?!"))[^,\n]*+'
+_ENDS_IN_QUOTES = rf'\A(?:{CLOSED_FIELD}[,\n])*+"{QUOTED_TEXT}\z'
 _FIELD = rf'(?:"{QUOTED_TEXT}")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 _FIELD_AND_COMMA = rf'((?:"{QUOTED_TEXT}")?+[^,]*+),'
@@ -34,14 +39,22 @@ _BYTE_ORDER_MARK = r"\A(?:\x{FEFF}|\xEF\xBB\xBF)"
 
 def open_files(files: DataFrame, is_latin1: Column) -> DataFrame:
     """One sheet for each row with a whole file in ``content``. Files that are not Latin-1 are UTF-8."""
-    text = F.regexp_replace(decoded(F.col("content"), is_latin1), _BYTE_ORDER_MARK, "")
-    cut = files.withColumn("records", split_records(F.coalesce(text, F.lit("")))).drop("content")
+    text = F.coalesce(without_byte_order_mark(decoded(F.col("content"), is_latin1)), F.lit(""))
+    texts = fence(files.withColumn("text", text).drop("content"), "text")
+    checked = texts.withColumn("fault", F.when(ends_in_quotes(F.col("text")), UNCLOSED_QUOTE))
+    cut = checked.withColumn("records", split_records(F.when(F.isnull("fault"), F.col("text")).otherwise("")))
     described = {
         "header": header_names("get(records, 0)"),
         "record_count": F.greatest(F.size("records") - 1, F.lit(0)).cast("long"),
         "first_record_no": F.lit(0).cast("long"),
     }
-    return fence(fence(cut, "records").withColumns(described), "header")
+    return fence(fence(cut.drop("text"), "fault", "records").withColumns(described), "header")
+
+
+def blank_sheets(files: DataFrame, fault: Column) -> DataFrame:
+    """A sheet without records for each row."""
+    opened = open_files(files.withColumn("content", F.lit(None).cast("binary")), F.lit(False))
+    return opened.withColumn("fault", fault.cast("string"))
 
 
 def split_long_sheets(sheets: DataFrame, max_records: int = SHEET_RECORDS) -> DataFrame:
@@ -81,6 +94,16 @@ def decoded(content: Column, is_latin1: Column) -> Column:
     return F.when(is_latin1, F.decode(content, "ISO-8859-1")).otherwise(F.make_valid_utf8(content.cast("string")))
 
 
+def without_byte_order_mark(text: Column) -> Column:
+    """The start of a file without the mark of UTF-8, however that was decoded."""
+    return F.regexp_replace(text, _BYTE_ORDER_MARK, "")
+
+
+def ends_in_quotes(text: Column) -> Column:
+    """Whether CSV text opens a quoted field that it never closes."""
+    return text.contains('"') & text.rlike(_ENDS_IN_QUOTES)
+
+
 def split_records(text: Column) -> Column:
     """The records of CSV text, each still in one piece."""
     return F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")

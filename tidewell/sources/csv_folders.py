@@ -1,27 +1,26 @@
-"""Opening folders of CSV files of any size as sheets.
+"""Opening folders of CSV files as sheets. The same bytes give the same records at any size, compressed or not.
 
-Ordinary files are read whole, many to a task. A very large file is read in *pages* of lines by many tasks, and a
-compressed one, whose true size is unknown, is paged too. A quoted field may run across the end of a page, so such pages
-are joined before they are cut into records.
+Spark's binary source reads ordinary files whole, many to a task. Its text source reads large files in splits, and
+unpacks compressed ones, whose true size is unknown; their lines go on as pages.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.operators.joins import Sized, balanced_join, sized
-from tidewell.operators.ordered import in_chunks, with_adjacent, with_running_total, with_serial_ids
-from tidewell.session import materialize, materialize_with
-from tidewell.sources import csv_files
+from tidewell.operators.ordered import with_serial_ids
+from tidewell.schema import TEXT, columns
+from tidewell.session import literal_frame, materialize, materialize_with
+from tidewell.sources import csv_blocks, csv_files
+from tidewell.sources.folders import Folder, literal_pattern
 
 LARGE_FILE_BYTES = 32 * 1024 * 1024
 PAGE_LINES = 4096
+FILES_PER_BATCH = 10_000
 
-# A quote that stays open for more pages than this is a stray one, and the lines after it are read as records.
-MAX_QUOTED_PAGES = 256
-
-_CLOSED_FIELDS = rf'(?:(?:"{csv_files.QUOTED_TEXT}"|(?!"))[^,\n]*+[,\n])*+'
-_ENDS_IN_QUOTES = rf'\A{_CLOSED_FIELDS}"{csv_files.QUOTED_TEXT}\z'
-_FILE, _PAGE = ["file_id"], ["page"]
+HIDDEN_NAME = "hidden_name"
 
 
 def open_folder(
@@ -31,95 +30,87 @@ def open_folder(
     large_file_bytes: int = LARGE_FILE_BYTES,
     page_lines: int = PAGE_LINES,
 ) -> DataFrame:
-    """Sheets for all files at or below ``path``, with their ``file_name`` and a ``file_id`` in order of arrival.
+    """Sheets for every file at or below ``path``: those of ``open_paths``, and those ``passed_over``."""
+    sheets = open_paths(spark, [path], F.lit(is_latin1), large_file_bytes, page_lines)
+    return sheets.unionByName(passed_over(spark, path))
 
-    As everywhere in Spark, files of no bytes and names that start with ``.`` or ``_`` are not seen.
-    """
 
-    def needs_pages(name: str, size: str) -> Column:
-        return (F.col(size) > large_file_bytes) | F.col(name).rlike(r"\.(gz|bz2)\z")
+def open_paths(
+    spark: SparkSession,
+    paths: Sequence[str],
+    is_latin1: Column,
+    large_file_bytes: int = LARGE_FILE_BYTES,
+    page_lines: int = PAGE_LINES,
+) -> DataFrame:
+    """Sheets for the files that Spark reads at or below some paths, with a ``file_id`` in order of arrival.
 
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(str(path))
-    is_large = needs_pages("path", "length")
-    listing, seen = materialize_with(found.select("path", "length", "modificationTime"), large=F.count_if(is_large))
-    numbered = with_serial_ids(listing, "file_id", ["modificationTime", "path"])
-    file_ids = sized(numbered.select(F.xxhash64("path").alias("path_hash"), "file_id"))
-    whole = _with_file_id(found.where(~is_large).select("path", "content"), file_ids, "path")
-    sheets = csv_files.open_files(whole, F.lit(is_latin1))
-    if seen["large"]:
-        lines = spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True)
-        large = lines.where(needs_pages("_metadata.file_path", "_metadata.file_size"))
-        sheets = sheets.unionByName(_sheets_of_pages(_pages(large, file_ids, is_latin1, page_lines)))
-    return sheets.withColumnRenamed("path", "file_name")
+    They also have their ``file_name``, on which ``is_latin1`` may depend.
+    """
+    patterns = list(map(literal_pattern, paths))
+    is_large = (F.col("_metadata.file_size") > large_file_bytes) | F.col("_metadata.file_name").rlike(r"\.(gz|bz2)\z")
+    found = _binary_files(spark, patterns)
+    described = found.select(_file_name(), "modificationTime", is_large.alias("large"))
+    listing, seen = materialize_with(described, large=F.count_if("large"))
+    files = sized(with_serial_ids(listing, "file_id", ["modificationTime", "file_name"]).drop("modificationTime"))
+    file_ids = sized(files.rows.select(F.xxhash64("file_name").alias("name_hash"), "file_id"))
+
+    whole = _with_file_id(found.where(~is_large).select(_file_name(), "content"), file_ids, "file_name")
+    sheets = csv_files.open_files(whole, is_latin1)
+    if not seen["large"]:
+        return sheets
+    lines = spark.read.text(patterns, lineSep="\n", recursiveFileLookup=True).where(is_large)
+    pages = _with_file_id(_pages(lines, is_latin1, page_lines), file_ids, "page")
+    paged = materialize(balanced_join(csv_blocks.open_pages(pages), files, ["file_id"], row_id=["first_record_no"]))
+    lineless = files.rows.where("large").join(paged.select("file_id").distinct(), "file_id", "left_anti")
+    return sheets.unionByName(paged.unionByName(csv_files.blank_sheets(lineless, F.lit(None))).drop("large"))
+
+
+def passed_over(spark: SparkSession, path: str) -> DataFrame:
+    """A blank sheet, without a ``file_id``, for each file that Spark's readers skip in silence.
+
+    These are the files of no bytes, and those with the fault ``HIDDEN_NAME``, whose name or whose folder's name starts
+    with ``_`` or ``.``. Such names mark files that are still being written, so they are to be renamed for loading.
+    """
+    visible = _binary_files(spark, [literal_pattern(path)])
+    addresses = spark._jvm.org.apache.hadoop.util.StringUtils.join(" \n", visible._jdf.inputFiles()).split()
+    listed = literal_frame(spark, zip(addresses), columns(address=TEXT))
+    empty = listed.select(_file_name("address")).subtract(visible.select(_file_name()))
+    hidden = literal_frame(spark, zip(Folder(spark, path).hidden_paths()), columns(file_name=TEXT))
+    blank = csv_files.blank_sheets(empty, F.lit(None)).unionByName(csv_files.blank_sheets(hidden, F.lit(HIDDEN_NAME)))
+    return blank.withColumn("file_id", F.lit(None).cast("long"))
 
 
 def stream_folder(spark: SparkSession, path: str) -> DataFrame:
-    """A stream of the files that arrive at or below ``path``, each whole, with a ``file_id`` that sorts by arrival."""
+    """A stream of the ``file_name`` of each file that arrives at or below ``path``, ``FILES_PER_BATCH`` at a time."""
     schema = "path string, modificationTime timestamp, length long, content binary"
-    arrived = spark.readStream.format("binaryFile").schema(schema).option("recursiveFileLookup", "true").load(str(path))
-    file_id = F.struct("modificationTime", "path")
-    return arrived.select(file_id.alias("file_id"), F.col("path").alias("file_name"), "content")
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": FILES_PER_BATCH}
+    arrived = spark.readStream.load(literal_pattern(path), "binaryFile", schema, **options)
+    return arrived.select(F.col("path").alias("file_name"))
+
+
+def _binary_files(spark: SparkSession, patterns: list[str]) -> DataFrame:
+    return spark.read.load(patterns, "binaryFile", recursiveFileLookup=True)
+
+
+def _file_name(address: str = "_metadata.file_path") -> Column:
+    """A file's URI as a plain path. In a URI, unlike in a form, a plus sign is itself."""
+    plain = F.url_decode(F.replace(F.col(address), F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(plain, "^file:/+", "file:/").alias("file_name")
 
 
 def _with_file_id(rows: DataFrame, file_ids: Sized, row_id: str) -> DataFrame:
-    """Ids are looked up by a hash of the path. Millions of those fit a broadcast, so no content is shuffled."""
-    hashed = rows.withColumn("path_hash", F.xxhash64("path"))
-    return balanced_join(hashed, file_ids, ["path_hash"], row_id=[row_id]).drop("path_hash")
+    """Ids are looked up by a hash of the name. Millions of those fit a broadcast, so no content is shuffled."""
+    hashed = rows.withColumn("name_hash", F.xxhash64("file_name"))
+    return balanced_join(hashed, file_ids, ["name_hash"], row_id=[row_id]).drop("name_hash")
 
 
-def _pages(lines: DataFrame, file_ids: Sized, is_latin1: bool, page_lines: int) -> DataFrame:
-    # The text source escapes paths as URIs, in which a plus sign is itself. The binary source does not escape them.
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+def _pages(lines: DataFrame, is_latin1: Column, page_lines: int) -> DataFrame:
     numbered = lines.select(
-        path.alias("path"),
-        F.col("_metadata.file_block_start").alias("split"),
+        _file_name(),
+        F.col("_metadata.file_block_start").alias("section"),
         F.monotonically_increasing_id().alias("line"),
-        F.concat(csv_files.decoded(F.col("value").cast("binary"), F.lit(is_latin1)), F.lit("\n")).alias("text"),
-    )
-    page = F.expr(f"struct(split, line div {int(page_lines)} AS number)").alias("page")
-    pages = numbered.groupBy("path", page).agg(_joined_text("line").alias("text"))
-    return materialize(_with_file_id(pages, file_ids, "page"))
-
-
-def _sheets_of_pages(pages: DataFrame) -> DataFrame:
-    continued = _continued_pages(pages)
-    pieces = materialize(
-        balanced_join(pages, continued, [*_FILE, *_PAGE], "left", row_id=_PAGE)
-        .groupBy("file_id", "path", F.coalesce("begun_on", "page").alias("piece"))
-        .agg(csv_files.split_records(_joined_text("page")).alias("records"))
-    ).where(F.size("records") > 0)
-    sizes = in_chunks(pieces.select("file_id", "piece", F.size("records").alias("size")), _FILE, ["piece"])
-    numbers = with_running_total(sizes, _FILE, ["piece"], F.col("size"), "first_record_no", "total")
-    headers = pieces.groupBy("file_id").agg(csv_files.header_names("min_by(records[0], piece)").alias("header"))
-    numbered = balanced_join(pieces, numbers, ["file_id", "piece"], row_id=["piece"])
-    described = balanced_join(numbered, headers, _FILE, row_id=["piece"])
-    return described.withColumn("record_count", F.col("total") - 1).drop("piece", "size", "total")
-
-
-def _continued_pages(pages: DataFrame) -> DataFrame:
-    """The pages that start inside quotes, each with the last page before it that does not, as ``begun_on``.
-
-    Each page is tried from both states. Either it ends the same way from both, which fixes the state after it, or it
-    keeps or swaps the state it was given. So a page starts in the last fixed state, swapped as often as since then.
-    """
-    from_outside, from_inside = F.col("from_outside"), F.col("from_inside")
-    endings = pages.select(
-        *_FILE,
-        *_PAGE,
-        F.col("text").rlike(_ENDS_IN_QUOTES).alias("from_outside"),
-        F.concat(F.lit('"'), "text").rlike(_ENDS_IN_QUOTES).alias("from_inside"),
-    )
-    swap = (from_outside & ~from_inside).cast("long")
-    swapped = with_running_total(in_chunks(endings, _FILE, _PAGE), _FILE, _PAGE, swap, "swaps")
-    fixed = F.when(from_outside == from_inside, from_outside.cast("long") + F.col("swaps"))
-    carried = with_adjacent(in_chunks(swapped, _FILE, _PAGE), _FILE, _PAGE, fixed, previous="fixed")
-    states = carried.select(*_FILE, *_PAGE, ((F.coalesce("fixed", F.lit(0)) + F.col("swaps")) % 2 == 1).alias("inside"))
-    fresh_page = F.when(~F.col("inside"), F.col("page"))
-    begun = with_adjacent(in_chunks(states, _FILE, _PAGE), _FILE, _PAGE, fresh_page, previous="begun_on")
-    continued = begun.where("inside").drop("inside")
-    runaway = continued.groupBy(*_FILE, "begun_on").count().where(F.col("count") > MAX_QUOTED_PAGES)
-    return balanced_join(continued, runaway, [*_FILE, "begun_on"], "left_anti", row_id=_PAGE)
-
-
-def _joined_text(order: str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(order, "text")))["text"], "")
+        "value",
+    ).withColumn("text", F.concat(csv_files.decoded(F.col("value").cast("binary"), is_latin1), F.lit("\n")))
+    page = F.expr(f"struct(section, line div {int(page_lines)} AS number)").alias("page")
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("line", "text")))["text"], "")
+    return numbered.groupBy("file_name", page).agg(joined.alias("text"))

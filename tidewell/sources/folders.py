@@ -1,10 +1,17 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
 
 import re
+import uuid
+from itertools import count
 
 from pyspark.sql import SparkSession
 
 
+def literal_pattern(path: str) -> str:
+    """A path for Spark's readers, which unlike its writers take brackets and stars as wildcards."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", str(path))
+
+
 class Folder:
     """A folder on a local disk, HDFS or an object store."""
 
@@ -13,11 +20,12 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own: set[str] = set()
 
     @property
     def pattern(self) -> str:
-        """The path for Spark's readers, which unlike its writers take brackets and stars as wildcards."""
-        return re.sub(r"([\[\]{}*?])", r"\\\1", self.path)
+        """The path as a ``literal_pattern``."""
+        return literal_pattern(self.path)
 
     def absolute(self) -> str:
         """The path with its file system, so that it means the same from any working folder."""
@@ -33,22 +41,53 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._root)]
 
+    def hidden_paths(self) -> list[str]:
+        """The files and folders at any depth that Spark's readers pass over, as their names start with ``_`` or ``.``."""
+        found = [self.absolute()] if self._files.isFile(self._root) and self._root.getName()[0] in "_." else []
+        for depth in count():
+            level = self.pattern + "/*" * depth
+            if not self._files.globStatus(self._hadoop_path(level)):
+                return found
+            hidden = self._files.globStatus(self._hadoop_path(f"{level}/[_.]*")) or []
+            found += [status.getPath().toString() for status in hidden]
+
     def has(self, name: str) -> bool:
         """Whether a file or folder exists below this folder."""
-        return self._files.exists(self._hadoop_path(f"{self.path}/{name}"))
+        return self._files.exists(self._below(name))
 
-    def write_text(self, name: str, text: str) -> None:
-        """Write a small new file. An existing one is an error."""
-        stream = self._files.create(self._hadoop_path(f"{self.path}/{name}"), False)
+    def new_name(self, prefix: str) -> str:
+        """An unused name, for something that this object may later ``discard``."""
+        name = f"{prefix}-{uuid.uuid4().hex[:16]}"
+        self._own.add(name)
+        return name
+
+    def discard(self, name: str) -> bool:
+        """Remove what was made under a ``new_name`` of this very object. Anything else is left, and gives False."""
+        return name in self._own and self._files.delete(self._below(name), True)
+
+    def publish_text(self, name: str, text: str) -> bool:
+        """Make a small file appear whole, and return True, unless the name is taken."""
+        draft = self.new_name("_draft")
+        stream = self._files.create(self._below(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        published = not self.has(name) and self._files.rename(self._below(draft), self._below(name))
+        if not published:
+            self.discard(draft)
+            if not self.has(name):
+                raise OSError(f"Cannot write {self.path}/{name}")
+        self._own.remove(draft)
+        return published
 
     def read_text(self, name: str) -> str:
         """Read a small file."""
-        stream = self._files.open(self._hadoop_path(f"{self.path}/{name}"))
+        stream = self._files.open(self._below(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+    def _below(self, name: str):
+        return self._hadoop_path(f"{self.path}/{name}")

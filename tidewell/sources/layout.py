@@ -1,9 +1,14 @@
 """Arranging signals on disk so that searches by type, time, area or dataset read little.
 
-Folders divide the table by feature type and year. Inside them, rows are sorted by region, then dataset, then along a
-Z-order curve, which keeps the minimum and maximum of every Parquet row group and page close in all of these.
+The warehouse serves loads and corrections, which look for keys. It is partitioned by feature type and month, and sorted
+by time and then by place.
+
+A *clustered* copy serves searches. Folders divide it by feature type and year. Inside them, rows are sorted by region,
+then dataset, then along a Z-order curve, which keeps the minimum and maximum of every Parquet row group and page close
+in all of these.
 """
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,12 +21,33 @@ from tidewell.schema import LONG, SIGNALS, columns
 ROW_GROUP_BYTES = 32 * 1024 * 1024
 PAGE_ROWS = 1024
 
+PARTITION = "type_month"
+# No month has this number.
+ASIDE = 0
+
 _TYPE_BUCKETS = 64
 _AXIS_BITS = 16
 _REGION_BITS = 5
 _FOLDERS = columns(type_bucket=LONG, year=LONG)
 
 
+def partition_of(names: Collection[str] = SIGNALS.names) -> Column:
+    """The warehouse partition of a row with these columns: the digits of its type's bucket, its year and its month."""
+    month = F.year("timestamp").cast("long") * 100 + F.month("timestamp")
+    return month + _type_bucket(F.col("feature_type")) * 1_000_000 if "feature_type" in names else month
+
+
+def with_partition(rows: DataFrame, aside: Column | None = None) -> DataFrame:
+    """Add ``PARTITION``, which is ``ASIDE`` for the rows that meet the condition ``aside``."""
+    partition = partition_of(rows.columns)
+    return rows.withColumn(PARTITION, partition if aside is None else F.when(aside, ASIDE).otherwise(partition))
+
+
+def write_order(rows: DataFrame) -> list[str]:
+    """The columns by which the warehouse's files are sorted."""
+    return [name for name in (PARTITION, "feature_type", "timestamp", "latitude", "longitude") if name in rows.columns]
+
+
 def arrange(signals: DataFrame) -> DataFrame:
     """Sort signals for selective reading, and add the ``type_bucket`` and ``year`` that name their folder.
 

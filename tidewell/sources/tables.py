@@ -1,125 +1,248 @@
 """Parquet tables whose writes happen wholly or not at all, and only once.
 
-Each write goes to a new sub-folder, a *part*, which counts once Spark has put its ``_SUCCESS`` marker there. A write
-that dies halfway is therefore never read. A write may carry a *label*; repeating it under the same label does nothing,
-which is what lets loads and streams start again after a failure.
+Each write goes to a new sub-folder, a *part*, which counts once it has a numbered entry in the folder ``_commits``. A
+write that dies halfway is therefore never read. A write may carry a *label*; repeating it under the same label does
+nothing, which is what lets loads and streams start again after a failure. Of a stream's labels, ``<name>@<batch>``,
+only the last is remembered. An open table reads only the entries that are new to it, and never lists its folder.
 
-Nothing is ever overwritten or deleted, so a running query keeps its files. Each table takes one writer at a time,
-beside which it may be compacted.
+Nothing is overwritten, so a running query keeps its files. Each table takes one writer at a time, beside whose appends
+it may be compacted.
 """
 
+import json
 import re
-import uuid
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+import threading
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
+from tidewell.functions.times import epoch_day
 from tidewell.operators.dedupe import last_per_key
 from tidewell.operators.joins import Sized, sized
 from tidewell.schema import LONG, columns
 from tidewell.session import literal_frame
-from tidewell.sources.folders import Folder
+from tidewell.sources.folders import Folder, literal_pattern
+from tidewell.sources.layout import ASIDE, PARTITION, partition_of, with_partition, write_order
 
-_LABEL = re.compile(r"[A-Za-z0-9_-]*")
-_PART_NAME = re.compile(rf"(\d+)\.(append|replace|adopt)\.({_LABEL.pattern})\.[0-9a-f]+")
-_DONE, _LOCATION = "_SUCCESS", "_LOCATION"
 
+@dataclass(frozen=True)
+class Part:
+    """One write. It takes the place of the partitions that it ``replaces``, or of all, in the parts up to ``covers``.
 
-class Part(NamedTuple):
-    """One finished write."""
+    ``location`` lies below the table's folder, unless the files are shared with another table. What is not known of
+    such files is None. ``days`` are the first and last day of the rows, counted from 1970.
+    """
+
+    location: str
+    rows: int | None = None
+    highest_id: int | None = None
+    partitions: Sequence[int] | None = None
+    days: Sequence[int] | None = None
+    set_aside: int = 0
+    number: int = 0
+    label: str = ""
+    covers: int = 0
+    replaces: Sequence[int] | None = ()
 
-    number: int
-    kind: str
-    label: str
-    name: str
+    @property
+    def is_shared(self) -> bool:
+        """Whether the files belong to another table."""
+        return self.rows is None
 
 
 class Table:
-    """A table in a folder. Without a ``schema`` it takes that of the rows written to it."""
+    """A table in a folder. Without a ``schema`` it takes that of the rows written to it.
+
+    A ``monthly`` table is partitioned by the month of its ``timestamp``, and by ``feature_type`` if it has one.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
-        self.spark, self.schema = spark, schema
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None = None,
+        id_column: str | None = None,
+        monthly: bool = False,
+    ):
+        self.spark, self.schema, self.id_column, self.monthly = spark, schema, id_column, monthly
         self.folder = Folder(spark, path)
-        self._finished: dict[str, Part] = {}
+        self._commits = Folder(spark, f"{self.folder.path}/_commits")
+        self._parts: list[Part] = []
+        self._labelled: dict[str, Part] = {}
+        self._shared_ids: dict[str, int | None] = {}
+        self._lock = threading.RLock()
 
     def parts(self) -> list[Part]:
-        """All finished writes, oldest first."""
-        for name in self.folder.names():
-            match = name not in self._finished and _PART_NAME.fullmatch(name)
-            if match and self.folder.has(f"{name}/{_DONE}"):
-                self._finished[name] = Part(int(match[1]), match[2], match[3], name)
-        # A compaction shares its number with the first append that it did not see, and goes before it.
-        return sorted(self._finished.values(), key=lambda part: (part.number, part.kind == "append"))
-
-    def current_parts(self) -> list[Part]:
-        """The parts that hold the table's rows: the latest replacement and all appends since."""
-        parts = self.parts()
-        start = max((index for index, part in enumerate(parts) if part.kind != "append"), default=0)
-        return parts[start:]
+        """The parts that hold the table's rows, oldest first."""
+        with self._lock:
+            self._catch_up()
+            return list(self._parts)
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return any(part.label == label for part in self.parts())
+        last = self.written(label)
+        return last is not None and _series(last.label) >= _series(label)
+
+    def written(self, label: str) -> Part | None:
+        """The part with this label, or for a stream's label the stream's last part."""
+        self.parts()
+        return self._labelled.get(_series(label)[0])
+
+    def highest_id(self) -> int:
+        """The highest value of the ``id_column``, or 0 if there is none."""
+        with self._lock:
+            ids = [self._shared_id(part) if part.is_shared else part.highest_id for part in self.parts()]
+        return max((own for own in ids if own is not None), default=0)
 
     def read(self, label: str | None = None) -> DataFrame:
-        """The table's rows as of now, or only those written under ``label``."""
-        parts = self.current_parts() if label is None else [part for part in self.parts() if part.label == label]
-        return self.read_parts(parts)
+        """The table's rows as of now, or only those ``written`` under ``label``."""
+        return self._current(self.parts()) if label is None else self.read_parts([self.written(label)])
 
-    def read_parts(self, parts: Sequence[Part]) -> DataFrame:
-        """The rows of some of the table's parts."""
-        if not parts and self.schema is None:
-            raise FileNotFoundError(f"Nothing has been written to {self.folder.path}")
-        if not parts:
-            return literal_frame(self.spark, [], self.schema)
-        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
-        return reader.parquet(*map(self._location, parts))
+    def read_partitions(self, partitions: Collection[int], days: Collection[int] | None = None) -> DataFrame:
+        """The rows of some partitions, for which no other partition's files are listed or opened.
+
+        With ``days``, parts that lie wholly before, between or after these are passed over too.
+        """
+        return self._current(self.parts(), set(partitions), days and sorted(days))
+
+    def read_parts(self, parts: Sequence[Part], schema: StructType | None = None) -> DataFrame:
+        """The rows of some parts as they were written, committed or not, optionally with further stored columns."""
+        return self._load([path for part in parts for path in self._paths(part, part.partitions)], schema)
+
+    def read_set_aside(self, part: Part, schema: StructType | None = None) -> DataFrame:
+        """The rows that were written with a part but do not belong to the table."""
+        return self._load(self._paths(part, [ASIDE] if part.set_aside else []), schema)
 
     def append(self, rows: DataFrame, label: str = "") -> int:
         """Add rows and return their number; 0 if ``label`` was written before."""
-        return self._write_once(rows, "append", label)
+        return 0 if self.has(label) else self.commit(self.write(self._arranged(rows)), label)
 
     def replace(self, rows: DataFrame, label: str = "") -> int:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
-        return self._write_once(rows, "replace", label)
+        return 0 if self.has(label) else self.commit(self.write(self._arranged(rows)), label, replaces=None)
 
-    def compact(self, arrange: Callable[[DataFrame], DataFrame]) -> int:
-        """Fold all parts into one that holds the same rows, as ``arrange`` lays them out. Later appends are kept."""
-        parts = self.current_parts()
-        return self._write(arrange(self.read_parts(parts)), self._new_part("replace", "", parts))
+    def replace_partitions(self, partitions: Collection[int], rows: DataFrame) -> int:
+        """Drop some partitions and add ``rows``, in one step. The files of all other partitions stay in use."""
+        return self.commit(self.write(self._arranged(rows)), replaces=sorted(partitions))
 
-    def adopt(self, path: str) -> None:
-        """Start as a copy of the Parquet table at ``path``, by sharing its files. They are only ever read."""
-        name = self._new_part("adopt", "", self.parts())
-        self.folder.write_text(f"{name}/{_LOCATION}", Folder(self.spark, path).absolute())
-        self.folder.write_text(f"{name}/{_DONE}", "")
+    def compact(self, arrange: Callable[[DataFrame], DataFrame]) -> tuple[Part, list[Part]]:
+        """Fold all parts into one with the same rows, which ``arrange`` deals to tasks. Returns it and those folded.
 
-    def _write_once(self, rows: DataFrame, kind: str, label: str) -> int:
-        return 0 if label and self.has(label) else self._write(rows, self._new_part(kind, label, self.parts()))
+        Rows that are appended meanwhile are kept.
+        """
+        parts = self.parts()
+        folded = self.write(arrange(self._current(parts)))
+        self.commit(folded, replaces=None, covers=parts[-1].number if parts else 0)
+        return folded, parts
 
-    def _write(self, rows: DataFrame, name: str) -> int:
+    def adopt(self, path: str) -> None:
+        """Add the Parquet table at ``path`` by sharing its files. They are only ever read."""
+        self.commit(Part(Folder(self.spark, path).absolute()))
+
+    def write(self, rows: DataFrame) -> Part:
+        """Write rows from the tasks that they are in, to a part that does not count until it is committed.
+
+        For a monthly table they name their ``PARTITION``. Those in the partition ``ASIDE`` never join the table.
+        """
+        location, stored = self.folder.new_name("part"), F.col(PARTITION) != ASIDE if self.monthly else F.lit(True)
+        facts = {"rows": F.count_if(stored), "set_aside": F.count_if(~stored)}
+        if self.id_column:
+            facts["highest_id"] = F.max(F.when(stored, F.col(self.id_column)))
+        if self.monthly:
+            rows, day = rows.sortWithinPartitions(*write_order(rows)), F.when(stored, epoch_day())
+            facts |= {"days": F.array(F.min(day), F.max(day)), "partitions": F.collect_set(F.when(stored, rows[PARTITION]))}
+        seen = Observation()
+        writer = rows.observe(seen, *(fact.alias(name) for name, fact in facts.items())).write
+        writer.parquet(f"{self.folder.path}/{location}", partitionBy=PARTITION if self.monthly else None)
+        return Part(location, **seen.get)
+
+    def commit(self, part: Part, label: str = "", replaces: Sequence[int] | None = (), covers: int | None = None) -> int:
+        """Make a written part count, and return its number of rows."""
+        self._commits.create()
+        while True:
+            last = self._parts[-1].number if self.parts() else 0
+            part = replace(part, number=last + 1, label=label, replaces=replaces, covers=last if covers is None else covers)
+            # A part that replaces everything carries the labels on, so that no earlier entry is ever read again.
+            labelled = [vars(own) for own in self._labelled.values()] if replaces is None else []
+            if self._commits.publish_text(f"{part.number:09d}.json", json.dumps({"part": vars(part), "labelled": labelled})):
+                return part.rows
+
+    def _catch_up(self) -> None:
+        known = self._parts[-1].number if self._parts else 0
+        number, entries = self._last_commit(known), []
+        while number > known:
+            entry = json.loads(self._commits.read_text(f"{number:09d}.json"))
+            entries.append((Part(**entry["part"]), [Part(**earlier) for earlier in entry["labelled"]]))
+            if entry["part"]["replaces"] is None:
+                known = max(known, entry["part"]["covers"])
+            number -= 1
+        for part, labelled in reversed(entries):
+            self._labelled.update((_series(own.label)[0], own) for own in (*labelled, part) if own.label)
+            if part.replaces is None:
+                self._parts = [earlier for earlier in self._parts if earlier.number > part.covers]
+            self._parts.append(part)
+
+    def _shared_id(self, part: Part) -> int | None:
+        if part.location not in self._shared_ids:
+            self._shared_ids[part.location] = self.read_parts([part]).agg(F.max(self.id_column)).first()[0]
+        return self._shared_ids[part.location]
+
+    def _last_commit(self, known: int) -> int:
+        """Entries are numbered without gaps, so the last is found by doubling and halving a step."""
+        step, growing = 1, True
+        while step:
+            found = self._commits.has(f"{known + step:09d}.json")
+            known, growing = known + step * found, growing and found
+            step = 2 * step if growing else step // 2
+        return known
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
         if self.schema is not None:
             rows = rows.select(*self.schema.names).to(self.schema)
-        written = Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.folder.path}/{name}")
-        return written.get["rows"]
+        return with_partition(rows).hint("rebalance", PARTITION) if self.monthly else rows
+
+    def _current(self, parts: Sequence[Part], wanted: set[int] | None = None, days: list[int] | None = None) -> DataFrame:
+        """What later parts have left of each part. Shared files have no partition folders, so they are filtered."""
+        paths, filtered, replaced = [], [], set()
+        for part in reversed(parts):
+            if part.partitions is not None:
+                if not (days and part.rows) or bisect_left(days, part.days[0]) < bisect_left(days, part.days[1] + 1):
+                    left = set(part.partitions) - replaced
+                    paths += self._paths(part, left if wanted is None else left & wanted)
+            elif replaced or wanted is not None:
+                partition = partition_of(self.schema.names)
+                live = ~partition.isin(*replaced) if wanted is None else partition.isin(*(wanted - replaced))
+                filtered.append(self.read_parts([part]).where(live))
+            else:
+                paths += self._paths(part, None)
+            replaced.update(part.replaces or ())
+        return reduce(DataFrame.unionByName, filtered + [self._load(paths)] if paths or not filtered else filtered)
+
+    def _paths(self, part: Part, partitions: Collection[int] | None) -> list[str]:
+        root = literal_pattern(part.location if part.is_shared else f"{self.folder.path}/{part.location}")
+        if partitions is None or (partitions and not part.set_aside and set(partitions) == set(part.partitions)):
+            return [root]
+        return [f"{root}/{PARTITION}={partition}" for partition in partitions]
+
+    def _load(self, paths: Sequence[str], schema: StructType | None = None) -> DataFrame:
+        schema = schema or self.schema
+        if not paths and schema is None:
+            raise FileNotFoundError(f"Nothing has been written to {self.folder.path}")
+        if not paths:
+            return literal_frame(self.spark, [], schema)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*paths, recursiveFileLookup=True)
 
-    @staticmethod
-    def _new_part(kind: str, label: str, after: Sequence[Part]) -> str:
-        if not _LABEL.fullmatch(label):
-            raise ValueError(f"A label holds only letters, digits, '_' and '-', unlike {label!r}")
-        number = max((part.number for part in after), default=0) + 1
-        return f"{number:08d}.{kind}.{label}.{uuid.uuid4().hex[:12]}"
 
-    def _location(self, part: Part) -> str:
-        if part.kind == "adopt":
-            return self.folder.read_text(f"{part.name}/{_LOCATION}")
-        return f"{self.folder.pattern}/{part.name}"
+def _series(label: str) -> tuple[str, int]:
+    if not (match := re.fullmatch(r"([A-Za-z0-9_-]*)(?:@([0-9]+))?", label)):
+        raise ValueError(f"A label holds only letters, digits, '_' and '-', unlike {label!r}")
+    return match[1], int(match[2] or 0)
 
 
 class KeyedTable:
@@ -147,7 +270,7 @@ class KeyedTable:
 
     def update(self, rows: DataFrame, label: str = "", removed: str | None = None) -> None:
         """Insert or change ``rows``, at most one per key. Rows whose column ``removed`` is true delete their key."""
-        parts = self.versions.current_parts()
+        parts = self.versions.parts()
         changes = rows.select(
             *self.schema.names,
             F.lit(parts[-1].number + 1 if parts else 1).alias("_version"),

@@ -1,6 +1,8 @@
-"""The warehouse: the signal table, the dataset registry, the quarantine and the latest run report."""
+"""The warehouse: the signal table, the dataset registry, the quarantine and the reports of loads."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.functions.values import finite_or_null
@@ -8,7 +10,8 @@ from tidewell.operators.ordered import with_unique_ids
 from tidewell.schema import LONG, NORMALIZED, REGISTRY, SIGNALS, TEXT, TIME, columns
 from tidewell.sources.folders import Folder
 from tidewell.sources.inputs import table_path
-from tidewell.sources.tables import Table
+from tidewell.sources.layout import PARTITION, with_partition
+from tidewell.sources.tables import Part, Table
 
 RUN_REPORT = columns(feed=TEXT, signals_inserted=LONG, executed_at=TIME)
 
@@ -18,9 +21,11 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, str(path).rstrip("/")
-        self.signals = Table(spark, f"{self.path}/marine_signals", SIGNALS)
-        self.registry = Table(spark, f"{self.path}/dataset_registry", REGISTRY)
+        self.signals = Table(spark, f"{self.path}/marine_signals", SIGNALS, "signal_id", monthly=True)
+        self.registry = Table(spark, f"{self.path}/dataset_registry", REGISTRY, "dataset_id")
         self.report = Table(spark, f"{self.path}/run_report", RUN_REPORT)
+        self.file_report = Table(spark, f"{self.path}/file_report")
+        self._quarantines: dict[str, Table] = {}
         self.signals.folder.create()
         self.registry.folder.create()
 
@@ -46,31 +51,32 @@ class Warehouse:
 
     def quarantine(self, name: str) -> Table:
         """The table in which refused rows of one kind are set aside, each with its reason."""
-        return Table(self.spark, f"{self.path}/quarantine/{name}")
+        return self._quarantines.setdefault(name, Table(self.spark, f"{self.path}/quarantine/{name}"))
+
+    def as_stored(self, signals: DataFrame, lane: tuple[int, int] = (0, 1)) -> DataFrame:
+        """Checked signals as rows of the signal table: ids above all stored ones, the load time, and no NaN values.
 
-    def as_stored(self, signals: DataFrame) -> DataFrame:
-        """Checked signals as rows of the signal table: ids above all stored ones, the load time, and no NaN values."""
+        Writes that run side by side each take a ``lane`` of ids: their own number from 0, and the number of lanes.
+        """
         cleaned = {name: finite_or_null(name) for name in ("normalized_value", "confidence_score")}
-        stamped = signals.select(*NORMALIZED.names).withColumns({**cleaned, "created_at": F.localtimestamp()})
-        highest = max(highest_id(self.signals, "signal_id"), 0)
-        return with_unique_ids(stamped, "signal_id", after=highest).select(*SIGNALS.names)
+        stamped = signals.withColumns({**cleaned, "created_at": F.localtimestamp()})
+        return with_unique_ids(stamped, "signal_id", after=max(self.signals.highest_id(), 0) + lane[0], step=lane[1])
+
+    def write_signals(
+        self, signals: DataFrame, aside: Column | None = None, further: Sequence[str] = (), lane: tuple[int, int] = (0, 1)
+    ) -> Part:
+        """Write new signals once, to be committed later. Those that meet ``aside`` are kept apart from the table.
+
+        ``further`` columns are stored beside them, where only readers of this part see them.
+        """
+        typed = signals.selectExpr(*(f"CAST({own.name} AS {own.dataType.simpleString()})" for own in NORMALIZED), *further)
+        return self.signals.write(self.as_stored(with_partition(typed, aside).hint("rebalance", PARTITION), lane))
 
     def append_signals(self, signals: DataFrame, label: str = "") -> int:
         """Store signals that have passed the checks, all or none, and return their number."""
-        return self.signals.append(self.as_stored(signals), label)
+        return 0 if self.signals.has(label) else self.signals.commit(self.write_signals(signals), label)
 
     def create_views(self) -> None:
         """Make the current ``marine_signals`` and ``dataset_registry`` available to ``spark.sql``."""
         self.signals.read().createOrReplaceTempView("marine_signals")
         self.registry.read().createOrReplaceTempView("dataset_registry")
-
-
-def highest_id(table: Table, column: str) -> int:
-    """The highest id in a table, or 0 if it is empty. Ids rise from part to part, so the newest rows hold it."""
-    parts, newest = table.current_parts(), 1
-    while parts:
-        highest = table.read_parts(parts[-newest:]).agg(F.max(column)).first()[0]
-        if highest is not None:
-            return highest
-        parts, newest = parts[:-newest], 4 * newest
-    return 0

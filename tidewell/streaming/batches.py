@@ -19,7 +19,7 @@ def for_each_labelled_batch(stream: DataFrame, handle: Callable[[DataFrame, str]
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         if stream_id is None:
             raise RuntimeError("The stream's id is not visible; leave PYSPARK_PIN_THREAD at its default")
-        handle(batch, f"{stream_id}-{batch_id}")
+        handle(batch, f"{stream_id}@{batch_id}")
 
     return stream.writeStream.foreachBatch(labelled)
 

@@ -4,6 +4,7 @@ A repeat may come years after the original, so the table itself is the record of
 in Spark's state store. Within a batch the earliest row wins; across batches the stored one does.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,31 +34,46 @@ _FILE_STREAM_LABEL = "file-stream"
 
 def watch_folder(spark: SparkSession, path: str) -> DataFrame:
     """A stream of the CSV files that arrive in ``<path>/<feed>/``, and for stations in ``<path>/<feed>/<code>/``."""
-    arrived = csv_folders.stream_folder(spark, path)
-    names = "|".join(feed.name for feed in FEEDS)
-    named = arrived.withColumn("feed", F.regexp_extract("file_name", f".*/({names})/", 1))
-    return named.withColumn("station_code", files.station_of_file())
+    return csv_folders.stream_folder(spark, path).withMetadata("file_name", {"inbox": str(path)})
 
 
-def ingest_files(deliveries: DataFrame, stations: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Load a stream of CSV deliveries into the warehouse. The feeds are registered once, however often it restarts."""
+def ingest_files(
+    deliveries: DataFrame, stations: DataFrame, warehouse: Warehouse, formats: Sequence[str] = ()
+) -> DataStreamWriter:
+    """Load a stream of CSV deliveries, given by their contents or by ``watch_folder``, as a batch load would.
+
+    The feeds are registered once, however often the stream restarts.
+    """
     ids = register(warehouse, [feed.registration for feed in FEEDS], _FILE_STREAM_LABEL)
     registered, moorings = confirmed_ids(warehouse, ids), station.moorings(stations)
+    inbox = deliveries.schema["file_name"].metadata.get("inbox")
 
     def load(batch: DataFrame, label: str) -> None:
         if warehouse.signals.has(label):
             return
-        sheets = ingest.screen_files(materialize(files.open_deliveries(batch)), warehouse, label)
-        signals = files.normalize(sheets, moorings)
+        sheets = ingest.cut_once(_open_arrivals(batch, inbox, warehouse) if inbox else files.open_deliveries(batch))
+        ingest.quarantine_files(sheets, warehouse, label)
+        signals = files.normalize(sheets, moorings, formats)
         feeds = [signals[feed].withColumn("dataset_id", F.lit(id_).cast("long")) for feed, id_ in zip(FEEDS, ids)]
-        checked = ingest.check_batch(reduce(DataFrame.unionByName, feeds), registered, ingest.stored_signals(warehouse))
-        ingest.store_batch(checked, warehouse, label)
+        checked = ingest.check_batch(reduce(DataFrame.unionByName, feeds), registered, warehouse)
+        ingest.commit_batch(ingest.write_batch(checked, warehouse), warehouse, label)
 
     return for_each_labelled_batch(deliveries, load)
 
 
+def _open_arrivals(batch: DataFrame, inbox: str, warehouse: Warehouse) -> DataFrame:
+    """The sheets of the new files. Those that Spark passes over never arrive, so they join the first batch to see them."""
+    sheets = files.open_inbox(warehouse.spark, inbox, [row.file_name for row in batch.collect()])
+    quarantine = warehouse.quarantine("files")
+    if not quarantine.parts():
+        return sheets
+    noted = quarantine.read().where("file_id IS NULL").select(F.col("file_name").alias("noted"))
+    unseen = sheets.where("file_id IS NULL").join(noted, F.col("file_name") == F.col("noted"), "left_anti")
+    return sheets.where("file_id IS NOT NULL").unionByName(unseen)
+
+
 def ingest_buoys(
-    drifter_feed: DataFrame, station_feed: DataFrame, stations: DataFrame, table: Table
+    drifter_feed: DataFrame, station_feed: DataFrame, stations: DataFrame, table: Table, formats: Sequence[str] = ()
 ) -> DataStreamWriter:
     """Normalize both live buoy feeds into one table. They run as one stream, so that the table has one writer."""
     moorings = station.moorings(stations)
@@ -68,8 +84,8 @@ def ingest_buoys(
         if table.has(label):
             return
         drifting_rows, moored_rows = (batch.where(F.isnotnull(name)).select(f"{name}.*") for name in batch.columns)
-        signals = drifter.normalize(drifting_rows).unionByName(station.normalize(moored_rows, moorings))
-        table.append(without_stored_keys(signals, table.read()) if table.parts() else signals, label)
+        signals = drifter.normalize(drifting_rows).unionByName(station.normalize(moored_rows, moorings, formats))
+        table.append(without_stored_keys(signals, table) if table.parts() else signals, label)
 
     return for_each_labelled_batch(drifting.unionByName(moored, allowMissingColumns=True), load)
 
@@ -91,7 +107,7 @@ def append_signals(staged: DataFrame, warehouse: Warehouse, outcomes: Table) ->
             "reason": F.when(~is_new, "duplicate_key"),
             "outcome": F.when(is_new, "appended").otherwise("duplicate"),
         }
-        valid = with_key_status(checked.where("reason IS NULL"), warehouse.signals.read()).withColumns(verdict)
+        valid = with_key_status(checked.where("reason IS NULL"), warehouse.signals).withColumns(verdict)
         judged = materialize(invalid.unionByName(valid.select(*invalid.columns)))
         records = {outcomes: judged, warehouse.quarantine("staged_signals"): judged.where("reason IS NOT NULL")}
         side_by_side(warehouse.spark, lambda table: table.append(records[table], label), records)
@@ -110,7 +126,8 @@ def stream_ingest_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ingest_buoys_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay both buoy feeds into a new table, and return it."""
-    table, stations = Table(spark, scratch_path(spark, "buoys"), NORMALIZED), read_table(spark, data_dir, "stations")
+    table = Table(spark, scratch_path(spark, "buoys"), NORMALIZED, monthly=True)
+    stations = read_table(spark, data_dir, "stations")
     feeds = [read_table(spark, data_dir, name) for name in ("drifter_feed", "station_feed")]
     replay(feeds, "row_no", lambda drifting, moored: ingest_buoys(drifting, moored, stations, table))
     return table.read()

@@ -56,7 +56,7 @@ class StationHours:
         hours = columns(station_code=TEXT, hour_start=TIME, reading_count=LONG, measured_count=LONG, **_VALUES)
         readings = columns(station_code=TEXT, timestamp=TIME, normalized_value=DOUBLE)
         self.table = KeyedTable(spark, f"{path}/hours", hours, ["station_code", "hour_start"])
-        self.counted = Table(spark, f"{path}/counted_readings", readings)
+        self.counted = Table(spark, f"{path}/counted_readings", readings, monthly=True)
 
     def follow(self, station_feed: DataFrame, stations: DataFrame) -> DataStreamWriter:
         """Keep the table current from the live feed. A late reading counts in its own hour."""
@@ -66,7 +66,7 @@ class StationHours:
             if not self.counted.has(label):
                 readings = station.at_stations(station.first_readings(batch), moorings, "left_semi")
                 if self.counted.parts():
-                    readings = without_stored_keys(readings, self.counted.read(), station.IDENTITY)
+                    readings = without_stored_keys(readings, self.counted, station.IDENTITY)
                 self.counted.append(readings, label)
             measured = F.sum("measured_count")
             self.table.merge(
