@@ -96,7 +96,8 @@ def test_a_quoted_field_stays_whole_over_any_number_of_pages(spark, tmp_path):
 
 def test_blocks_may_end_at_any_byte(spark):
     content = '\ufeff"x",y\r\n\r\n"é ""a"",\r\n",19°04\'30"\n"""","\U0001f30a"'.encode()
-    blocks = literal_frame(spark, [(7 * place, bytes([byte])) for place, byte in enumerate(content)], INPUT_TABLES["survey_file_blocks"])
+    rows = [(7 * place, bytes([byte])) for place, byte in enumerate(content)]
+    blocks = literal_frame(spark, rows, INPUT_TABLES["survey_file_blocks"])
     found = read_columns(csv_blocks.open_blocks(blocks, is_latin1=False), ["x", "y"])
     assert found == [(1, 1, 'é "a",\r\n', "19°04'30\""), (1, 2, '"', "\U0001f30a")]
 

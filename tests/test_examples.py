@@ -6,7 +6,19 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from tests.awkward_tables import SEASONS, WELL_FEED
-from tidewell.plans import aquifers, drifters, grids, outliers, profile, registry, repairs, search, standard, stations, wells
+from tidewell.plans import (
+    aquifers,
+    drifters,
+    grids,
+    outliers,
+    profile,
+    registry,
+    repairs,
+    search,
+    standard,
+    stations,
+    wells,
+)
 from tidewell.schema import DRIFTER_READING, GROUNDWATER_LEVEL, INPUT_TABLES, REGISTRY, SIGNALS, STATION_READING
 from tidewell.session import literal_frame
 
@@ -182,7 +194,8 @@ def test_a_false_fix_is_too_far_from_both_its_neighbours(spark):
 
 
 def test_a_track_crosses_the_antimeridian_and_turns_back(spark):
-    feed = drifter_feed(spark, ("a", 4, 0, 180), ("a", 0, 0, 179.99), ("a", 2, 0, -179.98), ("a", 2, 5, 5), ("b", 1, 9, 9))
+    fixes = [("a", 4, 0, 180), ("a", 0, 0, 179.99), ("a", 2, 0, -179.98), ("a", 2, 5, 5), ("b", 1, 9, 9)]
+    feed = drifter_feed(spark, *fixes)
     found = values(drifters.drifter_tracks(feed), "buoy_id", "fix_count", "path_m", "displacement_m", "max_speed")
     assert found == near(("a", 3, 5 * EAST_METRES, EAST_METRES, 3 * EAST_METRES / 7200), ("b", 1, 0, 0, None))
 
@@ -210,7 +223,8 @@ def test_a_pyramid_rounds_down_and_merges_cells_level_by_level(signals):
 
 
 def test_a_yearly_change_needs_the_year_just_before(signals):
-    rows = signals(timestamp=[datetime(year, 1, 1) for year in (2015, 2016, 2016, 2018)], normalized_value=[5.0, 1.0, 3.0, 9.0])
+    times = [datetime(year, 1, 1) for year in (2015, 2016, 2016, 2018)]
+    rows = signals(timestamp=times, normalized_value=[5.0, 1.0, 3.0, 9.0])
     found = values(grids.grid_yearly_change(rows), "year", "reading_count", "avg_value", "yearly_change")
     assert found == [(2015, 1, 5, None), (2016, 2, 2, -3), (2018, 1, 9, None)]
 
@@ -230,8 +244,10 @@ def test_a_pure_yearly_cycle_is_recovered_from_four_months(signals):
     days = [0, 40, 100, 200, 0, 40, 100, 365]
     cycle = [20 + 3 * math.sin(math.tau * day / 365.25) - 2 * math.cos(math.tau * day / 365.25) for day in days]
     times = [datetime(1970, 1, 1) + timedelta(days=day) for day in days]
-    fitted = stations.station_seasonal_model(signals(timestamp=times, normalized_value=cycle, latitude=[1.0] * 4 + [2.0] * 4))
-    assert values(fitted, "latitude", "day_count", "mean_level", "sin_weight", "cos_weight", "rmse") == near((1, 4, 20, 3, -2, 0))
+    rows = signals(timestamp=times, normalized_value=cycle, latitude=[1.0] * 4 + [2.0] * 4)
+    fitted = stations.station_seasonal_model(rows)
+    found = values(fitted, "latitude", "day_count", "mean_level", "sin_weight", "cos_weight", "rmse")
+    assert found == near((1, 4, 20, 3, -2, 0))
 
 
 def test_trends_and_recharge_use_only_the_survey_dates(signals):
@@ -243,7 +259,8 @@ def test_trends_and_recharge_use_only_the_survey_dates(signals):
 
 
 def test_a_missing_cell_ends_a_dry_spell_and_only_a_number_is_recovery(spark):
-    feed = well_feed(spark, ("W", "North", ["Dry", " DRY ", None, "dry", "4", "dry", "dry", "dry", "MM"]), ("W", "", ["dry"] * 16))
+    cells = ["Dry", " DRY ", None, "dry", "4", "dry", "dry", "dry", "MM"]
+    feed = well_feed(spark, ("W", "North", cells), ("W", "", ["dry"] * 16))
     assert values(wells.dry_spells(feed), "first_season", "last_season", "season_count", "recovered") == [
         ("postmonsoon_2017", "postmonsoon_2018", 3, False),
         ("premonsoon_2015", "postmonsoon_2015", 2, True),
@@ -252,18 +269,21 @@ def test_a_missing_cell_ends_a_dry_spell_and_only_a_number_is_recovery(spark):
 
 def test_districts_with_the_same_median_fall_share_a_rank(spark):
     falls = [("North", 1), (" NORTH", 4), ("South", 2.5), ("East", -1), ("East", 0), ("East", 50)]
-    feed = well_feed(spark, *((f"W{n}", district, ["10"] * 14 + [str(10 + fall)]) for n, (district, fall) in enumerate(falls)))
+    listed = ((f"W{n}", district, ["10"] * 14 + [str(10 + fall)]) for n, (district, fall) in enumerate(falls))
+    feed = well_feed(spark, *listed)
     found = values(wells.district_depletion_ranking(feed), "district_name", "well_count", "median_fall", "fall_rank")
     assert found == [("east", 3, 0, 3), ("north", 2, 2.5, 1), ("south", 1, 2.5, 1)]
 
 
 def test_only_positive_confidence_weighs_in_a_trend(spark, signals):
-    rows = signals(dataset_id=[1, 1, 1, 9, None], normalized_value=[1.0, 5.0, 9.0, 2.0, 4.0], confidence_score=[0.75, 0.25, 0.0, None, NAN])
+    scores = [0.75, 0.25, 0.0, None, NAN]
+    rows = signals(dataset_id=[1, 1, 1, 9, None], normalized_value=[1.0, 5.0, 9.0, 2.0, 4.0], confidence_score=scores)
     trend = registry.trust_weighted_trend(rows, registrations(spark))
     found = values(trend, "trust_level", "reading_count", "avg_value", "weighted_avg")
     assert found == [("high", 3, 5, 2), ("unregistered", 2, 3, None)]
 
 
 def test_freshness_sums_a_source_over_its_registrations(spark, signals):
-    fresh = registry.source_freshness(signals(dataset_id=[1, 1, 9], created_at=after(hours=[-12, 60, 999])), registrations(spark))
+    rows = signals(dataset_id=[1, 1, 9], created_at=after(hours=[-12, 60, 999]))
+    fresh = registry.source_freshness(rows, registrations(spark))
     assert values(fresh, *fresh.columns) == [("A", 2, 1, 2, 2, MIDNIGHT, 1, 2.5), ("a", 1, 1, 3, 0, None, None, None)]

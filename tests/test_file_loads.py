@@ -90,6 +90,7 @@ def test_one_large_file_by_its_path_or_refused_as_blocks(spark, inbox, tmp_path)
     assert warehouse.file_report.read().select("rows_read", "no_timestamp", "inserted").collect() == [(2, 1, 1)]
 
     blocks = [(1, b"Well_ID,Latitude,Longitude,Pre-monsoon_2015\nW1,1,2,3\n"), (2, b'"W2,1,2,3\n')]
-    ingest.ingest_large_file(spark, literal_frame(spark, blocks, INPUT_TABLES["survey_file_blocks"]), GROUNDWATER, warehouse)
+    survey = literal_frame(spark, blocks, INPUT_TABLES["survey_file_blocks"])
+    ingest.ingest_large_file(spark, survey, GROUNDWATER, warehouse)
     assert warehouse.signals.read().count() == 1
     assert [row.reason for row in warehouse.quarantine("files").read().collect()] == ["unclosed_quote"]

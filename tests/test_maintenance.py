@@ -99,7 +99,7 @@ def test_trend_counts_nothing_twice_across_repeats_and_a_failure(spark, awkward_
 
 def test_trend_counts_later_deliveries_that_number_their_rows_anew(spark, tmp_path):
     def delivery(load_id, source_id):
-        row = (1, load_id, source_id, datetime(2024, 1, 5), 1.0, 2.0, None, "tide", float(load_id), None, None, None, None)
+        row = (1, load_id, source_id, datetime(2024, 1, 5), 1.0, 2.0, None, "tide", float(load_id), *[None] * 4)
         return literal_frame(spark, [row], INPUT_TABLES["staged_signals"])
 
     trend, stored = TrendTable(spark, tmp_path), literal_frame(spark, [], SIGNALS)

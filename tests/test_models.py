@@ -154,7 +154,8 @@ def test_an_index_that_cannot_be_solved_is_an_error(spark):
 def test_scores_read_the_table_four_times_and_keep_a_type_without_values(spark, small_dir, configure, spark_work):
     configure({"spark.tidewell.broadcastBytes": 1000})
     signals = read_signals(spark, small_dir)
-    blank = signals.withColumn("normalized_value", F.expr(f"if(feature_type = '{GROUNDWATER_LEVEL}', null, normalized_value)"))
+    value = F.when(F.col("feature_type") != GROUNDWATER_LEVEL, F.col("normalized_value"))
+    blank = signals.withColumn("normalized_value", value)
     with spark_work() as work:
         scored = anomaly_scores.learned_anomaly_scores(blank).toPandas()
     assert len(scored) == signals.count() and (scored.anomaly_score.isna() == scored.normalized_value.isna()).all()
@@ -204,12 +205,13 @@ def test_kriging_predicts_held_out_wells_within_its_stated_error(spark, large_di
     wells, held_out = readings(read_signals(spark, large_dir), GROUNDWATER_LEVEL), F.xxhash64(*POSITION) % 10 == 0
     blocks, variogram = kriging.learn(wells.where(~held_out), metres=30_000, block_metres=4000)
     targets = wells.where(held_out).select("signal_id", "timestamp", "normalized_value", surface_point().alias("node"))
-    pairs = targets.join(blocks.withColumn("point", surface_point()), "timestamp").where(is_within("point", "node", 30_000))
+    pairs = targets.join(blocks.withColumn("point", surface_point()), "timestamp")
+    pairs = pairs.where(is_within("point", "node", 30_000))
     estimates = kriging.krige(pairs, ["signal_id", "timestamp", "normalized_value"], variogram)
     means = wells.where(~held_out).groupBy("timestamp").agg(F.avg("normalized_value").alias("date_mean"))
     found = estimates.join(means, "timestamp").toPandas()
     errors = found[["estimate", "date_mean"]].sub(found.normalized_value, axis=0).abs()
-    print(variogram, len(found), errors.mean(), (errors.estimate <= 2 * found.stddev).mean(), found.stddev.describe())
+    print(variogram, len(found), errors.mean(), (errors.estimate <= 2 * found.stddev).mean())
     assert len(found) > 0.98 * targets.count()
     assert errors.estimate.mean() < 0.6 * errors.date_mean.mean()
     assert 0.93 < (errors.estimate <= 2 * found.stddev).mean() < 0.97

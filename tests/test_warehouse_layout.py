@@ -40,7 +40,7 @@ def warehouse(spark, loaded, tmp_path) -> Warehouse:
 
 
 def files_holding(warehouse, condition="true"):
-    return {row[0] for row in warehouse.signals.read().where(condition).select(F.input_file_name()).distinct().collect()}
+    return set(warehouse.signals.read().where(condition).select(F.input_file_name()).toArrow()[0].to_pylist())
 
 
 def same_month(signal):
@@ -120,14 +120,15 @@ def test_compaction_sorts_survives_a_stop_and_keeps_the_labels(spark, small_dir,
     assert by_file.is_monotonic_increasing.all()
     for _, spans in by_file.agg(["min", "max"]).sort_values(["min", "max"]).groupby("feature_type"):
         assert (spans["max"].to_numpy()[:-1] <= spans["min"].to_numpy()[1:]).all()
-    assert (report.rows_before, report.rows_after, report.files_after) == (len(before), len(before), placed.data_file.nunique())
+    assert report.rows_before == report.rows_after == len(before) and report.files_after == placed.data_file.nunique()
     assert [Path(warehouse.signals.folder.path, part.location).exists() for part in (earlier, own)] == [True, False]
     assert len(report.to_expire) == 3
 
     reopened = Warehouse(spark, warehouse.path)
     compacted = reopened.signals.read()
     ingest.ingest_feeds(RawFeeds.read(spark, small_dir), reopened, run="first")
-    assert [reopened.append_signals(staged_like(spark, signal, source_id="later"), f"live@{n}") for n in (0, 1)] == [0, 1]
+    later = staged_like(spark, signal, source_id="later")
+    assert [reopened.append_signals(later, label) for label in ("live@0", "live@1")] == [0, 1]
     assert assert_ids_are_sound(reopened.signals.read(), compacted).count() == 1
 
 
@@ -137,9 +138,12 @@ def test_every_geojson_file_stands_alone_and_a_new_export_replaces_the_old(spark
     counts = publishing.export_geojson(signals, registrations, tmp_path, features_per_file=300)
     files = list(Path(publishing.current_export(spark, tmp_path)).glob("*/*.json"))
     collections = [json.loads(file.read_text("utf-8"), parse_constant=pytest.fail) for file in files]
-    assert len(files) > 5 and all(list(own) == ["type", "features"] and own["type"] == "FeatureCollection" for own in collections)
+    assert len(files) > 5
+    assert all(list(own) == ["type", "features"] and own["type"] == "FeatureCollection" for own in collections)
     features = {feature["id"]: feature for own in collections for feature in own["features"]}
     assert len(features) == counts["written"] == signals.count() - counts["set_aside"]
     in_mumbai = features[signals.where("latitude = 19.076").first().signal_id]
-    assert (in_mumbai["type"], in_mumbai["geometry"]) == ("Feature", {"type": "Point", "coordinates": [72.8777, 19.076]})
-    assert Table(spark, tmp_path / "set_aside").read().where("reason = 'invalid_position'").count() == counts["set_aside"] > 0
+    assert in_mumbai["type"] == "Feature"
+    assert in_mumbai["geometry"] == {"type": "Point", "coordinates": [72.8777, 19.076]}
+    set_aside = Table(spark, tmp_path / "set_aside").read()
+    assert set_aside.where("reason = 'invalid_position'").count() == counts["set_aside"] > 0

@@ -142,9 +142,8 @@ def account(sheets: DataFrame, stations: DataFrame | Sized, formats: Sequence[st
 
     per_record = F.when(F.col("feed") == GROUNDWATER.name, F.size(F.filter("header", _mentions_monsoon))).otherwise(1)
     candidates = F.when(F.col("status") == "ok", F.col("record_count") * per_record).otherwise(0)
-    listed = _with_status(sheets.where(F.col("first_record_no") == 0)).select(
-        "feed", "file_id", "file_name", "status", F.col("record_count").alias("rows_read"), candidates.alias("candidates")
-    )
+    sizes = F.col("record_count").alias("rows_read"), candidates.alias("candidates")
+    listed = _with_status(sheets.where("first_record_no = 0")).select("feed", "file_id", "file_name", "status", *sizes)
     return listed.join(skipped, ["feed", "file_id"], "left").fillna(0, SKIP_REASONS)
 
 

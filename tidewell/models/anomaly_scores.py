@@ -92,7 +92,8 @@ def _with_suggestions(signals: DataFrame) -> DataFrame:
 
     def summed(groups: list[_Peers]) -> Sized:
         """Per cell, the sums of all its groups. The calendar and the grid bound the cells that meet in a window."""
-        cells = keyed.groupBy(*_cell(groups)).agg(F.sum("value").alias("sum"), F.count("value").alias("count"), F.count("*").alias("rows"))
+        totals = F.sum("value").alias("sum"), F.count("value").alias("count"), F.count("*").alias("rows")
+        cells = keyed.groupBy(*_cell(groups)).agg(*totals)
         sums = (
             F.sum(part).over(Window.partitionBy(*_TYPE, *group.key)).alias(f"{group.name}_{part}")
             for group in groups

@@ -43,7 +43,8 @@ def groundwater_index(signals: DataFrame, logger_timestamps: int = LOGGER_TIMEST
     times, links = side_by_side(signals.sparkSession, DataFrame.toArrow, [sums, _links(visits, logger_timestamps)])
     places, nodes = pd.factorize(np.concatenate([own.to_numpy() for own in (times["node"], links["a"], links["b"])]))
     a, b = np.split(places[len(times) :], 2)
-    excess, share, level = (np.pad(times[name].to_numpy(), (0, len(nodes) - len(times))) for name in times.column_names[-3:])
+    loggers = 0, len(nodes) - len(times)
+    excess, share, level = (np.pad(times[name].to_numpy(), loggers) for name in ("excess", "site_share", "site_level"))
 
     component = _components(a, b, len(nodes))
     levels = _solve(a, b, links["weight"].to_numpy(), excess, component)
@@ -91,7 +92,7 @@ def _components(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
 
 
 def _solve(a: np.ndarray, b: np.ndarray, weight: np.ndarray, excess: np.ndarray, component: np.ndarray) -> np.ndarray:
-    """Levels whose weighted differences along each node's links add up to its ``excess``, but for a constant per set."""
+    """Levels, but for a constant per set, whose weighted differences around each node add up to its ``excess``."""
     size = len(excess)
     degree = np.bincount(a, weight, size) + np.bincount(b, weight, size)
     scale = np.divide(1, degree, out=np.zeros(size), where=degree > 0)

@@ -25,7 +25,8 @@ from tidewell.session import materialize_with
 from tidewell.sources.inputs import read_signals
 
 FINEST_PAIR_METRES = 100
-# A level may lie this many interquartile ranges outside the quartiles of its well, if that has enough readings to tell.
+# Beyond its well's quartiles a level may lie by this many times their distance and half the median. Otherwise the
+# median takes its place, if the well has enough readings to tell.
 FENCE = 3.0
 MIN_HISTORY = 4
 
@@ -68,7 +69,8 @@ def well_levels(signals: DataFrame) -> DataFrame:
     quartiles = F.percentile_approx(value, [0.25, 0.5, 0.75], 200).alias("quartiles")
     histories = wells.groupBy(*POSITION).agg(quartiles, F.count("*").alias("history"))
     low, usual, high = (F.col("quartiles")[place] for place in range(3))
-    is_gross = (F.col("history") >= MIN_HISTORY) & (F.greatest(low - value, value - high) > FENCE * (high - low) + F.abs(usual) / 2)
+    allowance = FENCE * (high - low) + F.abs(usual) / 2
+    is_gross = (F.col("history") >= MIN_HISTORY) & ~value.between(low - allowance, high + allowance)
     return (
         balanced_join(wells, histories, POSITION, row_id=["signal_id"], row_counts="history")
         .groupBy("timestamp", *POSITION)
@@ -99,7 +101,8 @@ def empirical_variogram(wells: DataFrame, metres: float) -> DataFrame:
     """
     levels = range(cubes.level_of_edge(metres), cubes.level_of_edge(min(metres, FINEST_PAIR_METRES)) + 1)
     draw = F.xxhash64("timestamp", "cube", *POSITION)
-    ends = [pick(name, draw).alias(f"{end}_{name}") for end, pick in (("a", F.min_by), ("b", F.max_by)) for name in (*POSITION, "level")]
+    picks = {"a": F.min_by, "b": F.max_by}
+    ends = [pick(name, draw).alias(f"{end}_{name}") for end, pick in picks.items() for name in (*POSITION, "level")]
     return (
         wells.withColumn("point", surface_point())
         .withColumn("cube", cubes.cubes_of("point", levels))
@@ -157,7 +160,8 @@ def _kriging_solver(
     spatial = min(sill / total, 1 - 1e-6) if 0 < sill < np.inf else 0.0
 
     def solve(blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        places, (levels, wells, scatter, extent), size = blocks[..., :3], np.moveaxis(blocks[..., 3:], -1, 0), blocks.shape[1]
+        places, size = blocks[..., :3], blocks.shape[1]
+        levels, wells, scatter, extent = np.moveaxis(blocks[..., 3:], -1, 0)
         # Two wells of two blocks lie this far apart in the mean square.
         apart = np.square(places[:, :, None] - places[:, None]).sum(axis=-1) + extent[:, :, None] + extent[:, None]
         system, target = np.ones((len(blocks), size + 1, size + 1)), np.ones((len(blocks), size + 1))

@@ -54,8 +54,9 @@ def with_places(signals: DataFrame) -> DataFrame:
     """Add the ``data_file`` that holds each row of a compacted table, and the ``file_row`` there, counted from 1."""
     if not signals.inputFiles():
         return signals.withColumns({"data_file": F.lit(""), "file_row": F.lit(1).cast("long")})
-    return signals.withColumns({"data_file": F.col("_metadata.file_path"), "file_row": F.col("_metadata.row_index") + 1})
+    return signals.selectExpr("*", "_metadata.file_path AS data_file", "_metadata.row_index + 1 AS file_row")
 
 
 def _size(table: Table) -> tuple[int, int]:
-    return tuple(table.read().select(F.input_file_name().alias("file")).agg(F.count_distinct("file"), F.count("*")).first())
+    rows = table.read().select(F.input_file_name().alias("file"))
+    return tuple(rows.agg(F.count_distinct("file"), F.count("*")).first())

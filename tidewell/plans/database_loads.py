@@ -51,7 +51,8 @@ def export_to_database(signals: DataFrame, registry: DataFrame, database: Databa
 
     Rows whose id is already there are left out, so an export that failed can simply be run again.
     """
-    return {table.name: _insert(rows, database, table) for table, rows in ((REGISTRY_TABLE, registry), (SIGNAL_TABLE, signals))}
+    copies = (REGISTRY_TABLE, registry), (SIGNAL_TABLE, signals)
+    return {table.name: _insert(rows, database, table) for table, rows in copies}
 
 
 def load_with_keys(
@@ -72,15 +73,17 @@ def load_with_keys(
     verdict = F.when(first_broken_rule(registration_rules()).isNull(), "inserted").otherwise("invalid")
     registrations = _offered(registry, "dataset_registry", "dataset_id").withColumn("outcome", verdict)
     offered = _offered(stored, "marine_signals", "signal_id").unionByName(
-        _offered(staged.withColumn("created_at", F.localtimestamp()), "staged_signals", "row_no"), allowMissingColumns=True
+        _offered(staged.withColumn("created_at", F.localtimestamp()), "staged_signals", "row_no"),
+        allowMissingColumns=True,
     )
     judged = _with_outcome(offered, registrations.where(inserted), database.pads_text(spark, KEYED_SIGNAL_TABLE))
     signals, seen = materialize_with(judged, highest=F.max("signal_id"))
 
     for name, rows in (("registrations", registrations), ("signals", signals)):
         Table(spark, f"{quarantine_folder}/{name}").replace(rows.where(~inserted))
-    accepted = signals.where(inserted).withColumns({name: finite_or_null(name) for name in ("normalized_value", "confidence_score")})
-    new = with_serial_ids(accepted.where("signal_id IS NULL"), "signal_id", ["row_id"], after=max(seen["highest"] or 0, 0))
+    finite = {name: finite_or_null(name) for name in ("normalized_value", "confidence_score")}
+    accepted, highest = signals.where(inserted).withColumns(finite), max(seen["highest"] or 0, 0)
+    new = with_serial_ids(accepted.where("signal_id IS NULL"), "signal_id", ["row_id"], after=highest)
     _insert(registrations.where(inserted), database, KEYED_REGISTRY_TABLE)
     _insert(accepted.where("signal_id IS NOT NULL").unionByName(materialize(new)), database, KEYED_SIGNAL_TABLE)
 
@@ -97,7 +100,8 @@ def configured_database(spark: SparkSession) -> Database:
     """
     given = {name: spark.conf.get(f"{SETTINGS}.{name}", None) for name in ("url", "user", "password", "connections")}
     credentials = {name: given[name] for name in ("user", "password") if given[name] is not None}
-    return Database(given["url"] or _embedded_url(spark), credentials, int(given["connections"] or Database.connections))
+    connections = int(given["connections"] or Database.connections)
+    return Database(given["url"] or _embedded_url(spark), credentials, connections)
 
 
 def _embedded_url(spark: SparkSession) -> str:
@@ -133,7 +137,8 @@ def _with_outcome(offered: DataFrame, registry: DataFrame, pads_text: bool) -> D
         .when(F.col("turn") > F.col("first_turn"), "duplicate")
         .otherwise("inserted")
     )
-    return balanced_join(keyed, repeated, ["key"], "left", row_id=["turn"]).select(*checked.columns, outcome.alias("outcome"))
+    joined = balanced_join(keyed, repeated, ["key"], "left", row_id=["turn"])
+    return joined.select(*checked.columns, outcome.alias("outcome"))
 
 
 def _insert(rows: DataFrame, database: Database, table: Relation) -> int:

@@ -191,7 +191,7 @@ def write_batch(batch: CheckedBatch, warehouse: Warehouse, lane: tuple[int, int]
 
 
 def commit_batch(part: Part, warehouse: Warehouse, label: str) -> int:
-    """Quarantine a written batch's refused signals, then commit the others, which marks it done. Returns their number."""
+    """Quarantine a written batch's refused signals, then commit the others and return their number."""
     if part.set_aside:
         warehouse.quarantine("signals").append(warehouse.signals.read_set_aside(part, _REFUSED), label)
     return warehouse.signals.commit(part, label)
@@ -234,7 +234,7 @@ def _ingest_sheets(
 
 
 def _with_outcomes(account: DataFrame, signals: Table, feeds: Sequence[Feed], run: str) -> DataFrame:
-    """Add what became of each file's usable candidates, as the written parts tell. The rest lost their key to another."""
+    """Add what the written parts hold of each file. Its other usable candidates lost their key to another."""
 
     def outcomes(feed: Feed) -> DataFrame:
         part = signals.written(_label(run, feed))
@@ -247,7 +247,8 @@ def _with_outcomes(account: DataFrame, signals: Table, feeds: Sequence[Feed], ru
         "null_values": F.count_if(F.isnull("reason") & F.isnull("normalized_value")),
     }
     written = reduce(DataFrame.unionByName, map(outcomes, feeds)).groupBy("file_id", "feed")
-    known = account.join(written.agg(*(count.alias(name) for name, count in counts.items())), ["file_id", "feed"], "left")
+    counted = written.agg(*(count.alias(name) for name, count in counts.items()))
+    known = account.join(counted, ["file_id", "feed"], "left")
     duplicates = F.expr(" - ".join(["candidates", *files.SKIP_REASONS, "too_long", "inserted"])).alias("duplicates")
     return known.fillna(0, list(counts)).select(*known.drop(*counts).columns, duplicates, *counts)
 

@@ -40,7 +40,8 @@ def export_geojson(
     """
     spark, valid = signals.sparkSession, is_valid_position().eqNullSafe(True)
     refused = signals.where(~valid).withColumn("reason", F.lit("invalid_position"))
-    counts = {"written": signals.where(valid).count(), "set_aside": Table(spark, f"{folder}/set_aside").replace(refused)}
+    set_aside = Table(spark, f"{folder}/set_aside").replace(refused)
+    counts = {"written": signals.where(valid).count(), "set_aside": set_aside}
 
     sources = registry.select("dataset_id", *_PROVENANCE)
     rows = balanced_join(located(signals), sources, ["dataset_id"], "left", row_id=["signal_id"])
@@ -48,11 +49,13 @@ def export_geojson(
         F.lit("Feature").alias("type"),
         F.col("signal_id").alias("id"),
         F.struct(F.lit("Point").alias("type"), F.array("longitude", "latitude").alias("coordinates")).alias("geometry"),
-        F.struct(*(finite_or_null(name).alias(name) if kind == "double" else name for name, kind in _PROPERTIES.items())).alias("properties"),
+        F.struct(*_PROPERTIES).alias("properties"),
     )
     sheets = max(math.ceil(counts["written"] / features_per_file), 1)
     dealt = rows.withColumn("sheet", F.pmod(F.xxhash64("signal_id"), F.lit(sheets))).repartition(sheets, "sheet")
-    collections = dealt.groupBy("sheet").agg(F.lit("FeatureCollection").alias("type"), F.collect_list(feature).alias("features"))
+    finite = {name: finite_or_null(name) for name, kind in _PROPERTIES.items() if kind == "double"}
+    members = F.lit("FeatureCollection").alias("type"), F.collect_list(feature).alias("features")
+    collections = dealt.withColumns(finite).groupBy("sheet").agg(*members)
     target = f"{folder}/export-{max(_export_numbers(Folder(spark, folder)), default=0) + 1}"
     collections.write.options(**_JSON_OPTIONS).partitionBy("sheet").json(target)
     log.info("%s: %s", target, counts)

@@ -17,7 +17,8 @@ from tidewell.sources.tables import KeyedTable, Table
 
 _MONTH = ["feature_type", "month"]
 _MOMENTS = columns(feature_type=TEXT, month=TIME, count=LONG, added=LONG, mean=DOUBLE, squares=DOUBLE)
-_COUNTED = columns(load_id=LONG, row_no=LONG, **{name: SIGNALS[name].dataType for name in [*SIGNAL_KEY, "normalized_value"]})
+_READING = {name: SIGNALS[name].dataType for name in [*SIGNAL_KEY, "normalized_value"]}
+_COUNTED = columns(load_id=LONG, row_no=LONG, **_READING)
 
 
 class TrendTable:

@@ -59,7 +59,7 @@ def open_pages(pages: DataFrame) -> DataFrame:
 
 
 def _recut(parts: DataFrame, boundary: Column) -> DataFrame:
-    """Move each part's first ``boundary`` characters, or all if that is null, to the last earlier part with a boundary."""
+    """Move each part's first ``boundary`` characters, or all if it has none, to the last earlier part with one."""
     parts, at = parts.select(*_FILE, *_PAGE, "text", boundary.alias("at")), F.col("at")
     leads = _in_sections(parts.withColumn("text", F.coalesce(F.left("text", at), "text")))
     leads = with_adjacent(leads, _FILE, _PAGE, F.when(at.isNotNull(), F.col("page")), previous="owner")

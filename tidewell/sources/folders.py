@@ -42,7 +42,7 @@ class Folder:
         return [status.getPath().getName() for status in self._files.listStatus(self._root)]
 
     def hidden_paths(self) -> list[str]:
-        """The files and folders at any depth that Spark's readers pass over, as their names start with ``_`` or ``.``."""
+        """The files and folders at any depth whose names start with ``_`` or ``.``, which Spark's readers skip."""
         found = [self.absolute()] if self._files.isFile(self._root) and self._root.getName()[0] in "_." else []
         for depth in count():
             level = self.pattern + "/*" * depth

@@ -155,21 +155,26 @@ class Table:
             facts["highest_id"] = F.max(F.when(stored, F.col(self.id_column)))
         if self.monthly:
             rows, day = rows.sortWithinPartitions(*write_order(rows)), F.when(stored, epoch_day())
-            facts |= {"days": F.array(F.min(day), F.max(day)), "partitions": F.collect_set(F.when(stored, rows[PARTITION]))}
+            facts["days"] = F.array(F.min(day), F.max(day))
+            facts["partitions"] = F.collect_set(F.when(stored, F.col(PARTITION)))
         seen = Observation()
         writer = rows.observe(seen, *(fact.alias(name) for name, fact in facts.items())).write
         writer.parquet(f"{self.folder.path}/{location}", partitionBy=PARTITION if self.monthly else None)
         return Part(location, **seen.get)
 
-    def commit(self, part: Part, label: str = "", replaces: Sequence[int] | None = (), covers: int | None = None) -> int:
+    def commit(
+        self, part: Part, label: str = "", replaces: Sequence[int] | None = (), covers: int | None = None
+    ) -> int:
         """Make a written part count, and return its number of rows."""
         self._commits.create()
         while True:
             last = self._parts[-1].number if self.parts() else 0
-            part = replace(part, number=last + 1, label=label, replaces=replaces, covers=last if covers is None else covers)
+            covered = last if covers is None else covers
+            part = replace(part, number=last + 1, label=label, replaces=replaces, covers=covered)
             # A part that replaces everything carries the labels on, so that no earlier entry is ever read again.
             labelled = [vars(own) for own in self._labelled.values()] if replaces is None else []
-            if self._commits.publish_text(f"{part.number:09d}.json", json.dumps({"part": vars(part), "labelled": labelled})):
+            entry = json.dumps({"part": vars(part), "labelled": labelled})
+            if self._commits.publish_text(f"{part.number:09d}.json", entry):
                 return part.rows
 
     def _catch_up(self) -> None:
@@ -206,7 +211,7 @@ class Table:
             rows = rows.select(*self.schema.names).to(self.schema)
         return with_partition(rows).hint("rebalance", PARTITION) if self.monthly else rows
 
-    def _current(self, parts: Sequence[Part], wanted: set[int] | None = None, days: list[int] | None = None) -> DataFrame:
+    def _current(self, parts: Sequence[Part], wanted: set[int] | None = None, days: Sequence[int] = ()) -> DataFrame:
         """What later parts have left of each part. Shared files have no partition folders, so they are filtered."""
         paths, filtered, replaced = [], [], set()
         for part in reversed(parts):

@@ -63,13 +63,17 @@ class Warehouse:
         return with_unique_ids(stamped, "signal_id", after=max(self.signals.highest_id(), 0) + lane[0], step=lane[1])
 
     def write_signals(
-        self, signals: DataFrame, aside: Column | None = None, further: Sequence[str] = (), lane: tuple[int, int] = (0, 1)
+        self,
+        signals: DataFrame,
+        aside: Column | None = None,
+        further: Sequence[str] = (),
+        lane: tuple[int, int] = (0, 1),
     ) -> Part:
         """Write new signals once, to be committed later. Those that meet ``aside`` are kept apart from the table.
 
         ``further`` columns are stored beside them, where only readers of this part see them.
         """
-        typed = signals.selectExpr(*(f"CAST({own.name} AS {own.dataType.simpleString()})" for own in NORMALIZED), *further)
+        typed = signals.select(*(F.col(own.name).cast(own.dataType) for own in NORMALIZED), *further)
         return self.signals.write(self.as_stored(with_partition(typed, aside).hint("rebalance", PARTITION), lane))
 
     def append_signals(self, signals: DataFrame, label: str = "") -> int:

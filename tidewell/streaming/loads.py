@@ -62,7 +62,7 @@ def ingest_files(
 
 
 def _open_arrivals(batch: DataFrame, inbox: str, warehouse: Warehouse) -> DataFrame:
-    """The sheets of the new files. Those that Spark passes over never arrive, so they join the first batch to see them."""
+    """The sheets of the new files, and of those that Spark passes over unless an earlier batch has noted them."""
     sheets = files.open_inbox(warehouse.spark, inbox, [row.file_name for row in batch.collect()])
     quarantine = warehouse.quarantine("files")
     if not quarantine.parts():
