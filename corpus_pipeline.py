@@ -81,7 +81,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Long texts pass whole, further columns are carried, and no rows give no rows."""
+    """Apply all stages to ``documents``. Long texts pass whole, further columns are carried, and no rows give none."""
     docs, folder = read_table(spark, sf_dir, "documents"), scratch_path(spark, "corpus")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")

@@ -63,5 +63,6 @@ def test_odd_rows_and_labels(spark, odd_docs):
 @pytest.mark.parametrize("labels, score", [([], 0.5), ([(0, 1), (1, 1)], 0.75)])
 def test_too_few_labels_give_every_text_their_share(spark, no_docs, labels, score):
     docs, labels = documents(spark, ["a", "b", None]), table(spark, labels, LABELS)
-    assert [row.quality_score for row in with_scores(docs, fit_classifiers(docs, labels)).collect()] == pytest.approx([score] * 3)
+    scored = with_scores(docs, fit_classifiers(docs, labels))
+    assert [row.quality_score for row in scored.collect()] == pytest.approx([score] * 3)
     assert with_scores(no_docs, fit_classifiers(no_docs, labels)).isEmpty()

@@ -32,11 +32,14 @@ def brute_force(text, items, min_words=10, min_coverage=1.0):
 def test_the_automaton_finds_every_window_and_the_longest_match(items, text):
     automaton = SuffixAutomaton.of(*zip(*items))
     found = {
-        (end, longest, item) for end, longest, state, size in automaton.scan(text) for item in automaton.windows[state][size]
+        (end, longest, item)
+        for end, longest, state, size in automaton.scan(text)
+        for item in automaton.windows[state][size]
     }
 
     def longest(end):
-        return max(size for size in range(end + 1) if any(tuple(text[end - size : end]) in runs(own, size) for own, _ in items))
+        endings = (tuple(text[start:end]) for start in range(end + 1))
+        return max(len(ending) for ending in endings if any(ending in runs(own, len(ending)) for own, _ in items))
 
     assert found == {
         (end, longest(end), item)
@@ -68,7 +71,7 @@ def test_spans_are_cut_and_documents_that_mostly_leak_go(spark):
 
 def test_odd_rows(spark, odd_docs):
     items = [(1, ODD_ROWS[5][1][-200:]), (2, prose("repeated", 12))]
-    found = find_leaks(odd_docs, table(spark, items, BENCHMARK)).select("doc_id", "n_words", "n_hit", "item_ids", "found")
+    found = find_leaks(odd_docs, table(spark, items, BENCHMARK))["doc_id", "n_words", "n_hit", "item_ids", "found"]
     assert in_any_order(found) == in_any_order((row[0], *brute_force(row[1], items), "mine") for row in ODD_ROWS)
 
 

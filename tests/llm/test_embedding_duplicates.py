@@ -54,7 +54,8 @@ def test_lookups_give_the_distances_to_the_coded_vectors_and_probes_are_the_near
     index = Index.fit(unit(vectors), lists=64, code_width=4, threshold=0.95, recall=0.99)
     fine, queries = Quantizer(index.fine), vectors[:20]
     codes = fine.encode(vectors[:50])
-    assert fine.distances(codes, queries) == pytest.approx(((fine.decode(codes, 10)[:, None] - queries) ** 2).sum(2), abs=1e-5)
+    exact = np.square(fine.decode(codes, 10)[:, None] - queries).sum(axis=2)
+    assert fine.distances(codes, queries) == pytest.approx(exact, abs=1e-5)
     for query, probes in zip(queries, index.nearest_lists(queries)):
         apart = np.linalg.norm(index.residuals(np.tile(query, (64, 1)), np.arange(64)), axis=1)
         assert 1 < len(probes) < 64 and probes.tolist() == np.argsort(apart)[: len(probes)].tolist()
@@ -67,7 +68,8 @@ def test_odd_rows(spark):
     expected = [(20, 3, 20, True), (20, 3, 20, True), (21, 3, 20, False), (None, 3, 20, False), (22, 0, 22, True)]
     expected += [(30, 1, 30, True), (31, 1, 30, False), (40, 0, 40, True), (None, 0, None, True)]
     expected += [(vec_id, 0, vec_id, True) for vec_id in range(len(unusable))]
-    assert in_any_order(find_embedding_duplicates(with_clashes(table(spark, rows, EMBEDDINGS)))) == in_any_order(expected)
+    found = find_embedding_duplicates(with_clashes(table(spark, rows, EMBEDDINGS)))
+    assert in_any_order(found) == in_any_order(expected)
 
 
 def test_no_rows(spark):

@@ -14,6 +14,10 @@ def shingles(text):
     return set(zip(words, words[1:], words[2:]))
 
 
+def containment(template, text):
+    return len(shingles(template) & shingles(text)) / len(shingles(template))
+
+
 def test_every_template_is_found_at_any_offset_and_beats_its_relatives(spark):
     cases = [(template, offset) for template in TEMPLATES for offset in (0, 1, 2, 7, 33, 190)]
     texts = [f"{prose(1, offset)}\n{template.text.upper()} {prose(2, offset % 5)}" for template, offset in cases]
@@ -31,10 +35,11 @@ def test_edited_notices_match_just_as_by_brute_force(spark):
         for seed in range(13, 40)
     ]
     expected = [
-        [(own.license, share) for own in templates if (share := len(shingles(own.text) & shingles(text)) / len(shingles(own.text))) >= 0.7]
+        [(own.license, share) for own in templates if (share := containment(own.text, text)) >= 0.7]
         for text in texts
     ]
-    found = [[(match.license, match.containment) for match in row.matches] for row in scanned(spark, texts, templates, 0.7)]
+    rows = scanned(spark, texts, templates, 0.7)
+    found = [[(match.license, match.containment) for match in row.matches] for row in rows]
     assert found == expected and 20 < sum(map(len, found)) < len(texts) - 20
 
 

@@ -53,7 +53,12 @@ def test_a_tie_with_the_threshold_links_also_without_broadcasts(spark, nothing_i
 
 def test_work_on_crowds_grows_in_step_with_their_size(spark, monkeypatch):
     base, passage, seats, compared = prose("base", 200), prose("passage", 150), [], near_duplicates._compared
-    monkeypatch.setattr(near_duplicates, "_compared", lambda rows, *rest: seats.append(rows.count()) or compared(rows, *rest))
+
+    def counting(rows, *rest):
+        seats.append(rows.count())
+        return compared(rows, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_compared", counting)
     texts = [edited(base, number, 2) for number in range(400)] + [base]
     texts += [f"{passage} {prose(number, 25)}" for number in range(400)]
     found = find_near_duplicates(documents(spark, texts), Similarity(0.85), tile_texts=10)

@@ -36,16 +36,19 @@ def test_unigram_scores_are_those_of_sql(spark, sample_dir):
 
 def test_held_out_accuracy_of_both_classifiers(spark, large_dir):
     judged = queries.quality_scores(spark, large_dir).join(read_table(spark, large_dir, "labels"), "doc_id")
-    right = judged.where("held_out").selectExpr("avg(int(predicted = quality))", "avg(int(int(toxic_score > 0.5) = toxic))")
+    held_out = judged.where("held_out")
+    right = held_out.selectExpr("avg(int(predicted = quality))", "avg(int(int(toxic_score > 0.5) = toxic))")
     quality, toxicity = right.first()
     assert quality > 0.99 and toxicity > 0.97
 
 
 def test_license_lines_of_the_sample_are_found(spark, sample_dir):
     marks = {"MIT": "MIT License", "Apache-2.0": "Apache License", "GPL-3.0": "GNU General", "CC-BY-NC-4.0": "CC BY-NC"}
-    scanned = queries.license_scan(spark, sample_dir).join(read_table(spark, sample_dir, "documents"), "doc_id").collect()
+    docs = read_table(spark, sample_dir, "documents")
+    scanned = queries.license_scan(spark, sample_dir).join(docs, "doc_id").collect()
     for name, mark in marks.items():
-        assert {row.doc_id for row in scanned if name in row.licenses} == {row.doc_id for row in scanned if mark in row.text} != set()
+        marked = {row.doc_id for row in scanned if mark in row.text}
+        assert marked and {row.doc_id for row in scanned if name in row.licenses} == marked
 
 
 @pytest.mark.parametrize("job", [queries.source_mix, queries.boilerplate_removal, queries.shard_placement])
@@ -70,8 +73,9 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir, tmp_path):
     assert all(stage.dtypes == raw.dtypes for stage in stages[:-1])
 
     labels, benchmark = read_table(spark, sample_dir, "labels"), read_table(spark, sample_dir, "benchmark")
-    before, after = (Counter(map(tuple, own.join(labels, "doc_id").select("quality", "toxic").collect())) for own in stages[:2])
-    assert after[1, 0] >= 0.98 * before[1, 0] and after[0, 0] <= 0.05 * before[0, 0] and after[1, 1] <= 0.2 * before[1, 1]
+    before, after = (Counter(own.join(labels, "doc_id")["quality", "toxic"].collect()) for own in (raw, filtered))
+    good, junk, toxic = (after[kind] / before[kind] for kind in ((1, 0), (0, 0), (1, 1)))
+    assert good >= 0.98 and junk <= 0.05 and toxic <= 0.2
     assert unique.count() == unique.select("text").distinct().count() < filtered.select("text").distinct().count()
 
     leaks = find_leaks(unique, benchmark)
@@ -79,7 +83,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir, tmp_path):
     assert leaks.where("n_hit = 0").select(raw.columns).exceptAll(clean).isEmpty()
     assert clean.where("n_chars != length(text)").isEmpty() and mixed.subtract(clean).isEmpty()
 
-    stream = [row.doc_id for row in mixed.orderBy("_metadata.file_name", "_metadata.row_index").select("doc_id").collect()]
+    stream = [row.doc_id for row in mixed.orderBy("_metadata.file_name", "_metadata.row_index").collect()]
     assert set(Counter(stream).values()) == {1, 2}
     assert [row.doc_id for row in tokens.orderBy("start").collect()] == stream
 
@@ -87,7 +91,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir, tmp_path):
 @pytest.mark.parametrize("rows, doc_ids", [(ODD_ROWS, {4, 5, 6, 7, 2**62, None}), ([], set())], ids=["odd", "none"])
 def test_the_pipeline_runs_on_odd_rows_and_on_none(spark, tmp_path, rows, doc_ids):
     tables = {
-        "documents": with_clashes(table(spark, rows).selectExpr("*", "string(null) AS lang", "bigint(null) AS n_chars")),
+        "documents": with_clashes(table(spark, rows).selectExpr("*", "string(null) lang", "bigint(null) n_chars")),
         "labels": table(spark, [(4, None, None)], "doc_id long, quality int, toxic int"),
         "benchmark": table(spark, [(1, prose("repeated", 30)), (None, None)], "item_id long, text string"),
     }

@@ -21,7 +21,9 @@ from tidewell.session import materialize
 DOUBT = 6
 
 
-def widespread_lines(docs: DataFrame, min_sites: int = 5, site: Column | str = "source", precision: int = 12) -> DataFrame:
+def widespread_lines(
+    docs: DataFrame, min_sites: int = 5, site: Column | str = "source", precision: int = 12
+) -> DataFrame:
     """The hash, ``line``, of each line that is not blank and is found on ``min_sites`` sites or more.
 
     ``n_sites`` is their number, and ``exact`` tells whether it was counted or estimated. A sketch has at most
@@ -62,7 +64,8 @@ def remove_boilerplate(
     removals = found.groupBy(*key).agg(F.collect_set("number").alias("removed"))
 
     lines, removed = F.col("lines"), F.col("removed")
-    staying = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed), lambda number: lines[number])
+    numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+    staying = F.transform(numbers, lambda number: lines[number])
     return restore(
         rows.join(sized(removals).hinted(), list(key), "left").withColumn("lines", F.split("text", "\n")),
         docs,

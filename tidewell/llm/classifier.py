@@ -60,7 +60,8 @@ def with_scores(docs: DataFrame, models: dict[str, np.ndarray]) -> DataFrame:
     Each row is scored by itself on its whole text, without a shuffle, so equal texts tie. Null and empty texts have no
     features and get the score of the intercept. No rows give no rows. A model takes 8 MiB in the broadcast.
     """
-    shared, names = docs.sparkSession.sparkContext.broadcast(list(models.values())), [f"{name}_score" for name in models]
+    shared = docs.sparkSession.sparkContext.broadcast(list(models.values()))
+    names = [f"{target}_score" for target in models]
 
     def score(texts: list[bytes]) -> pa.Array:
         present, bounds = nbsvm.features(texts)

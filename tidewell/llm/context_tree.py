@@ -30,6 +30,7 @@ from tidewell.session import materialize
 EDGE = b"\xff"
 
 _TOP_NODES = 1 << 16
+_SUMS = ["zeros", "ones", "children"]
 
 
 def byte_grams(texts: Sequence[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -43,20 +44,21 @@ def byte_grams(texts: Sequence[bytes], depth: int) -> tuple[np.ndarray, np.ndarr
 
 
 def fit_context_tree(texts: DataFrame, depth: int) -> KeyTable:
-    """The log10 probability of each gram in ``text``, from the rows to ``learn`` and up to ``depth`` bytes of context."""
+    """The log10 probability of each gram in ``text``, from the rows to ``learn`` and ``depth`` bytes of context."""
     if not 2 <= depth <= 6:
         raise ValueError("The depth must be from 2 to 6 bytes")
     keys_of = partial(byte_grams, depth=depth)
     subtree = F.shiftright("key", 8 * (depth - 2)).bitwiseAND(0xFFFF)
-    grams = count_keys(texts, keys_of).withColumn("subtree", subtree).repartition("subtree").sortWithinPartitions("subtree")
+    grams = count_keys(texts, keys_of).withColumn("subtree", subtree)
+    grams = grams.repartition("subtree").sortWithinPartitions("subtree")
 
     def report_upwards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "subtree"):
             level = _subtrees(table, depth)[0].parents()[0]
-            yield pa.record_batch([level.nodes, *level.counts, level.log_children], ["node", "zeros", "ones", "children"])
+            yield pa.record_batch([level.nodes, *level.counts, level.log_children], ["node", *_SUMS])
 
     reports = grams.mapInArrow(report_upwards, "node long, zeros double, ones double, children double")
-    top = texts.sparkSession.sparkContext.broadcast(_top(reports.groupBy("node").sum("zeros", "ones", "children").toArrow()))
+    top = texts.sparkSession.sparkContext.broadcast(_top(reports.groupBy("node").sum(*_SUMS).toArrow()))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, passed_down = top.value
@@ -64,7 +66,8 @@ def fit_context_tree(texts: DataFrame, depth: int) -> KeyTable:
             level, at, bits, deeper = _subtrees(table, depth)
             node = level.nodes[at] >> 8
             decisions = np.log10(own[bits, node] + passed_down[node] * deeper)
-            yield from table.drop_columns("subtree").append_column("value", [decisions.reshape(8, -1).sum(axis=0)]).to_batches()
+            values = decisions.reshape(8, -1).sum(axis=0)
+            yield from table.drop_columns("subtree").append_column("value", [values]).to_batches()
 
     return KeyTable(keys_of, materialize(grams.mapInArrow(predict, "key long, uses long, count long, value double")))
 
@@ -92,7 +95,7 @@ class _Level:
         return level, np.cumsum(fresh) - 1
 
     def predict(self, at: np.ndarray, bits: np.ndarray, deeper: np.ndarray | float | None) -> np.ndarray:
-        """The probability of ``bits`` at these nodes: their own estimate and the ``deeper`` one, by posterior weight."""
+        """The probability of ``bits`` at these nodes: their estimate and the ``deeper`` one, by posterior weight."""
         own = ((self.counts + 0.5) / (self.counts.sum(axis=0) + 1))[bits, at]
         if deeper is None:
             return own
@@ -118,7 +121,7 @@ def _subtrees(grams: pa.Table, depth: int) -> tuple[_Level, np.ndarray, np.ndarr
 
 
 def _top(reports: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Per node of depth 1: what it and its root add to the probability of each bit, and the weight left for subtrees."""
+    """Per node of depth 1: what it and its root add to each bit's probability, and the weight left for subtrees."""
     node, *sums = (column.to_numpy() for column in reports.columns)
     nodes, totals = np.arange(_TOP_NODES), np.zeros((3, _TOP_NODES))
     totals[:, node] = sums

@@ -64,7 +64,9 @@ def plan_mix(
     return restore(lined_up, docs, "size", "source_size", "target", taken=size * copies, positions=positions)
 
 
-def mix(docs: DataFrame, schedules: DataFrame, budget: float = 1.0, max_epochs: float = 2.0, seed: int = 0) -> DataFrame:
+def mix(
+    docs: DataFrame, schedules: DataFrame, budget: float = 1.0, max_epochs: float = 2.0, seed: int = 0
+) -> DataFrame:
     """The training stream: a row for each copy that ``plan_mix`` takes, range-sorted by position.
 
     Rows gain ``epoch``, counted from 0, and ``position``, in place of any columns of these names. Ties go by

@@ -94,10 +94,11 @@ def find_embedding_duplicates(vectors: DataFrame, search: Search = Search()) ->
 
 
 def _searched(nodes: DataFrame, count: int, search: Search) -> DataFrame:
-    """Findings for nodes of one length: rows that add ``n_links`` to a ``node``, and rows that link it to a ``peer``."""
+    """Findings for nodes of one length: rows that add ``n_links`` to a ``node``, or that link it to a ``peer``."""
     drawn = nodes.where(F.pmod("vector_low", F.lit(count)) < search.sample_rows)
     sample = _matrix(drawn.orderBy("vector_high").limit(search.sample_rows).select("embedding").toArrow()["embedding"])
-    fitted = Index.fit(unit(sample), math.ceil(count / search.list_size), search.code_width, search.threshold, search.recall)
+    lists = math.ceil(count / search.list_size)
+    fitted = Index.fit(unit(sample), lists, search.code_width, search.threshold, search.recall)
     shared = nodes.sparkSession.sparkContext.broadcast(vars(fitted))
 
     def add_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,7 +116,7 @@ def _searched(nodes: DataFrame, count: int, search: Search) -> DataFrame:
         return _search_tile(tile, Index(**shared.value), search.threshold)
 
     plain = nodes.select("node", "copies", "embedding")
-    schema = f"node long, copies long, embedding {dict(plain.dtypes)['embedding']}, probes array<long>, code binary, error double"
+    schema = f"{plain.schema.toDDL()}, probes array<long>, code binary, error double"
     coded = materialize(plain.mapInArrow(add_codes, schema)).withColumn("home", F.col("probes")[0])
     members = coded.withColumns({"list": F.col("home"), "left": F.lit(True)})
     queries = coded.select(*plain.columns, "home", F.explode("probes").alias("list"), F.lit(False).alias("left"))
@@ -145,7 +146,8 @@ def _search_tile(tile: pa.Table, index: Index, threshold: float) -> pa.Table:
     rows, others = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
     linked = near[np.ix_(rows, others)] & (member_units[rows] @ query_units[others].T >= threshold)
     nodes = np.concatenate([member_nodes[rows], query_nodes[others]])
-    gained = np.concatenate([linked @ queries["copies"].to_numpy()[others], members["copies"].to_numpy()[rows] @ linked])
+    member_copies, query_copies = members["copies"].to_numpy()[rows], queries["copies"].to_numpy()[others]
+    gained = np.concatenate([linked @ query_copies, member_copies @ linked])
     row, other = np.nonzero(linked)
     peers, joined = spanning_links(member_nodes[rows][row], query_nodes[others][other])
     counts = pa.table([nodes, gained, pa.nulls(len(nodes), pa.int64())], _FINDINGS.names).filter(gained > 0)

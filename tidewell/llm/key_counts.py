@@ -6,7 +6,8 @@ so only a bounded number of its most used keys is broadcast. The others are rare
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import starmap
 
 import numpy as np
 import pandas as pd
@@ -35,7 +36,7 @@ class KeyTable:
 
 
 def count_keys(texts: DataFrame, keys_of: KeysOf) -> DataFrame:
-    """For rows of ``text`` and ``learn``: each ``key``, its ``uses`` in all texts and its ``count`` in those to learn."""
+    """For rows of ``text`` and ``learn``: each ``key``, its ``uses`` in all and its ``count`` in those to learn."""
 
     def merged(parts: list[np.ndarray]) -> np.ndarray:
         entries = np.concatenate(parts, axis=1)
@@ -58,8 +59,8 @@ def count_keys(texts: DataFrame, keys_of: KeysOf) -> DataFrame:
             yield pa.record_batch(list(merged(parts)), ["key", "uses", "count"])
 
     binary = texts.select(F.col("text").cast("string").cast("binary").alias("text"), "learn")
-    partial = binary.mapInArrow(count_in_task, "key long, uses long, count long")
-    return materialize(partial.groupBy("key").agg(F.sum("uses").alias("uses"), F.sum("count").alias("count")))
+    per_task = binary.mapInArrow(count_in_task, "key long, uses long, count long")
+    return materialize(per_task.groupBy("key").agg(F.sum("uses").alias("uses"), F.sum("count").alias("count")))
 
 
 def sum_over_keys(texts: DataFrame, broadcast_keys: int = BROADCAST_KEYS, **tables: KeyTable) -> DataFrame:
@@ -76,9 +77,10 @@ def sum_over_keys(texts: DataFrame, broadcast_keys: int = BROADCAST_KEYS, **tabl
     def rare_values(name: str, table: KeyTable) -> DataFrame:
         wanted = rows.select("row", F.explode(f"{name}.rare").alias("key"))
         found = wanted.join(table.rows.where(F.col("uses") < floors[name]).hint("merge"), "key")
-        return found.select("row", (F.col("count") > 0).cast("long").alias(f"{name}_known"), F.col("value").alias(f"{name}_sum"))
+        known = (F.col("count") > 0).cast("long")
+        return found.select("row", known.alias(f"{name}_known"), F.col("value").alias(f"{name}_sum"))
 
-    rare = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), (rare_values(*item) for item in tables.items()))
+    rare = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), starmap(rare_values, tables.items()))
     rest = rare.groupBy("row").agg(*(F.sum(name).alias(name) for name in rare.columns[1:]))
     totals = (
         (F.col(name)[part] + F.coalesce(f"{name}_{part}", F.lit(0))).alias(f"{name}_{part}")
@@ -105,7 +107,8 @@ def _broadcast_sums(table: KeyTable, floor: int) -> Column:
     common = table.rows.where(F.col("uses") >= floor).select("key", "value", F.col("count") > 0).toArrow()
     keys, values, known = (column.to_numpy() for column in common.columns)
     # The further, last entries are for the rare keys, whose place is -1.
-    lookup = table.rows.sparkSession.sparkContext.broadcast((pd.Index(keys), np.append(values, 0), np.append(known, False)))
+    arrays = pd.Index(keys), np.append(values, 0), np.append(known, False)
+    lookup = table.rows.sparkSession.sparkContext.broadcast(arrays)
     keys_of = table.keys_of
 
     def look_up(texts: list[bytes]) -> pa.Array:
@@ -113,7 +116,8 @@ def _broadcast_sums(table: KeyTable, floor: int) -> Column:
         places = index.get_indexer(keys)
         missed = np.flatnonzero(places < 0)
         rare = pa.ListArray.from_arrays(np.searchsorted(missed, bounds), keys[missed])
-        sums = [np.diff(bounds), run_sums(known[places], bounds).astype(np.int64), run_sums(values[places], bounds), rare]
+        n_known = run_sums(known[places], bounds).astype(np.int64)
+        sums = [np.diff(bounds), n_known, run_sums(values[places], bounds), rare]
         return pa.StructArray.from_arrays(sums, ["keys", "known", "sum", "rare"])
 
     return per_text(look_up, "keys long, known long, sum double, rare array<long>")

@@ -46,4 +46,5 @@ def score_language(docs: DataFrame, learn: Column, depth: int = 4, broadcast_key
 
 def _tokens(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     words = split_words(texts)
-    return np.insert(words.hashes.view(np.int64), words.bounds[1:], _END_TOKEN), words.bounds + np.arange(len(texts) + 1)
+    ended = np.insert(words.hashes.view(np.int64), words.bounds[1:], _END_TOKEN)
+    return ended, words.bounds + np.arange(len(texts) + 1)

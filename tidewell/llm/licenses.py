@@ -72,7 +72,7 @@ def scan_licenses(
 
 
 def bands_for(similarity: float, miss: float) -> int:
-    """How many bands it takes for two sets of this Jaccard similarity to share none with probability ``miss`` at most."""
+    """How many bands it takes for two sets of this Jaccard similarity to share none with a chance below ``miss``."""
     return math.ceil(math.log(miss) / math.log1p(-(similarity**BAND_ROWS)))
 
 
@@ -116,12 +116,13 @@ class _Scale:
         texts = owners(bounds_of(windows))
         starts = bounds[texts] + self.stride * ranges(0, windows)
         ends = np.minimum(starts + width, bounds[texts + 1])
-        # A window with too few shingles of all templates together would fail whatever it retrieved, so it is not signed.
+        # A window with too few shingles of all templates together would fail whatever it retrieved, so it is skipped.
         known = bounds_of(self.vocabulary.get_indexer(shingles) >= 0)
         hopeful = np.flatnonzero(known[ends] - known[starts] >= min(self.needed.values()))
         at_once = max(1, _HASHES_AT_ONCE // (width * len(self.salts)))
         for some in (hopeful[start : start + at_once] for start in range(0, len(hopeful), at_once)):
-            bands = _bands(shingles[np.minimum(starts[some, None] + np.arange(width), ends[some, None] - 1)], self.salts)
+            covered = np.minimum(starts[some, None] + np.arange(width), ends[some, None] - 1)
+            bands = _bands(shingles[covered], self.salts)
             for window, places in zip(some, self.bands.get_indexer(bands.ravel()).reshape(bands.shape)):
                 start, own = int(starts[window]), shingles[starts[window] : ends[window]]
                 for template in {holder for place in places[places >= 0] for holder in self.holders[place]}:

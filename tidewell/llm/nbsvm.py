@@ -114,11 +114,11 @@ def predict(model: np.ndarray, present: np.ndarray, bounds: np.ndarray) -> np.nd
 
 
 def _shapes(words: Words) -> np.ndarray:
-    """Each word's look: its first character, its last two, whether it is short, and whether it repeats the one before."""
+    """Each word's look: its first character, its last two, whether it is short, and whether it repeats the last."""
     repeats = np.append(~changes(words.hashes), False)
     repeats[words.bounds] = False
     first, next_to_last, last = (
-        _LOOKS[words.data[places]] for places in (words.starts, np.maximum(words.ends - 2, words.starts), words.ends - 1)
+        _LOOKS[words.data[at]] for at in (words.starts, np.maximum(words.ends - 2, words.starts), words.ends - 1)
     )
     return mix(first << 24 | next_to_last << 16 | last << 8 | (words.ends - words.starts < 4) << 1 | repeats[:-1])
 

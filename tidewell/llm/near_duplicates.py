@@ -15,7 +15,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewell.llm.arrays import changes, spanning_links, whole_groups
@@ -32,6 +32,7 @@ TILE_TEXTS = 1024
 
 _SHINGLES_PER_TEXT = 512
 _SET = ["set_low", "set_high"]
+_SEAT = ["circle", "doc_id", "label", "left"]
 
 
 def find_near_duplicates(
@@ -68,7 +69,8 @@ def find_near_duplicates(
     named = balanced_join(members, smallest, ["component"], row_id=["node"]).select("node", "component_id")
     found = balanced_join(sketched, named.toDF("doc_id", "component_id"), ["doc_id"], "left", row_id=_SET)
     component = F.coalesce("component_id", doc_id)
-    return found.select("doc_id", "n_shingles", component.alias("component_id"), doc_id.eqNullSafe(component).alias("kept"))
+    kept = doc_id.eqNullSafe(component)
+    return found.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -117,11 +119,8 @@ def _confirmed_links(circles: DataFrame, texts: DataFrame, similarity: Similarit
     labelled = balanced_join(circles, labels, ["doc_id"], "left", row_id=["circle"])
     labelled = balanced_join(labelled, labels.rows.toDF("pivot_label", "circle"), ["circle"], "left", row_id=["doc_id"])
     label = F.coalesce("label", doc_id)
-    seats = materialize(
-        labelled.select(
-            "circle", "doc_id", "n_shingles", label.alias("label"), (label != F.coalesce("pivot_label", circle)).alias("left")
-        )
-    )
+    is_outsider = (label != F.coalesce("pivot_label", circle)).alias("left")
+    seats = materialize(labelled.select("circle", "doc_id", "n_shingles", label.alias("label"), is_outsider))
     seats = _without_hopeless(seats, texts, similarity, tile_texts)
     rest = compare(seats.where(left).unionByName(seats.withColumn("left", F.lit(False))))
     return stars.unionByName(rest).select("a", "b")
@@ -133,13 +132,15 @@ def _without_hopeless(seats: DataFrame, texts: DataFrame, similarity: Similarity
     A text can share with another label only the shingles that some other label holds. If these are too few even for
     the smallest partner in its circle, it can gain no link there. Taking such texts out keeps the work linear.
     """
-    crowded = sized(seats.where("left").groupBy("circle").agg(F.sum(_weight()).alias("n")).where(F.col("n") > tile_texts))
+    outsiders = seats.where("left").groupBy("circle").agg(F.sum(_weight()).alias("weight"))
+    crowded = sized(outsiders.where(F.col("weight") > tile_texts))
     if not crowded.count:
         return seats
     inside, outside = (balanced_join(seats, crowded, ["circle"], how, row_id=["doc_id"]) for how in ("semi", "anti"))
 
     def listed(piece: list[bytes]) -> pa.Array:
-        return pa.array([own.view(np.int64) for own in shingle_sets(piece, similarity.shingle_words)], pa.list_(pa.int64()))
+        signed = [own.view(np.int64) for own in shingle_sets(piece, similarity.shingle_words)]
+        return pa.array(signed, pa.list_(pa.int64()))
 
     sets = inside.select("doc_id", "label").distinct().join(texts, "doc_id")
     sets = materialize(sets.select("doc_id", "label", per_text(listed, "array<long>").alias("shingles")))
@@ -155,16 +156,16 @@ def _without_hopeless(seats: DataFrame, texts: DataFrame, similarity: Similarity
     return outside.unionByName(hopeful.where(similarity.reached(most, size + F.col("smallest"))).select(seats.columns))
 
 
-def _weight():
+def _weight() -> Column:
     return F.greatest(F.col("n_shingles") / _SHINGLES_PER_TEXT, F.lit(1.0))
 
 
 def _compared(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare the whole sets on both sides of each tile, and give links (``circle``, ``a``, ``b``) that span the hits."""
+    """Compare the whole sets on both sides of each tile. The links (``circle``, ``a``, ``b``) span the hits."""
 
     def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "tile"):
-            tile, circle, ids, labels, left = (table[name].to_numpy() for name in ("tile", "circle", "doc_id", "label", "left"))
+            tile, circle, ids, labels, left = (table[name].to_numpy() for name in ("tile", *_SEAT))
             sets = (own for piece in pieces(table["text"]) for own in shingle_sets(piece, similarity.shingle_words))
             links = []
             for start, end in pairwise([*np.flatnonzero(changes(tile)), len(tile)]):
@@ -177,7 +178,7 @@ def _compared(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
 
     tile = F.xxhash64("circle", "left_block", "right_block").alias("tile")
     return (
-        seats.select(tile, "circle", "doc_id", "label", "left")
+        seats.select(tile, *_SEAT)
         .join(texts.withColumn("text", F.col("text").cast("string").cast("binary")).hint("merge"), "doc_id")
         .repartition("tile")
         .sortWithinPartitions("tile")

@@ -110,7 +110,8 @@ class Index:
         ranked = [np.argsort(half, axis=1, kind="stable")[:, : self.probes] for half in halves]
         # The pair of the i-th and j-th nearest centroids is no nearer than i * j pairs, itself included.
         places = np.arange(1, ranked[0].shape[1] + 1)
-        first, second = (own[:, chosen] for own, chosen in zip(ranked, np.nonzero(places[:, None] * places <= self.probes)))
+        hopeful = np.nonzero(places[:, None] * places <= self.probes)
+        first, second = (own[:, chosen] for own, chosen in zip(ranked, hopeful))
         distances = np.take_along_axis(halves[0], first, 1) + np.take_along_axis(halves[1], second, 1)
         best = np.argsort(distances, axis=1, kind="stable")[:, : self.probes]
         return np.take_along_axis(first * self.coarse.shape[1] + second, best, 1)

@@ -34,7 +34,7 @@ END_ID = 2
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies, which share 85% of their five-word shingles, and whether it is the one kept."""
+    """Each document's group of near copies, by 85% of their five-word shingles, and whether it is the one kept."""
     return find_near_duplicates(read_table(spark, data_dir, "documents"), Similarity(threshold=0.85))
 
 

@@ -87,7 +87,8 @@ def sketch(texts: Sequence[bytes], similarity: Similarity, permutations: tuple[n
     numbered = mix(coordinates + (np.arange(coordinates.shape[1]) << 32))
     bands = numbered.reshape(-1, similarity.band_rows).sum(axis=1).view(np.int64)
     listed = pa.ListArray.from_arrays(similarity.bands * np.arange(len(sets) + 1), bands)
-    return pa.StructArray.from_arrays([np.diff(bounds), low, high, listed], ["n_shingles", "set_low", "set_high", "bands"])
+    fields = {"n_shingles": np.diff(bounds), "set_low": low, "set_high": high, "bands": listed}
+    return pa.record_batch(fields).to_struct_array()
 
 
 def overlaps(sets: Sequence[np.ndarray], left: np.ndarray, labels: np.ndarray) -> np.ndarray:
