@@ -193,6 +193,12 @@ def test_a_false_fix_is_too_far_from_both_its_neighbours(spark):
     assert found == near((3, 100 * EAST_METRES / 3600, 99 * EAST_METRES / 3600))
 
 
+def test_a_run_of_false_fixes_counts_only_if_the_track_resumes(spark):
+    tracks = {"returns": [0, 0.01, 5, 5.01, 0.04], "moved twice": [0, 0.01, 5, 5.01, 9]}
+    fixes = [(buoy, hour, 0, east) for buoy, track in tracks.items() for hour, east in enumerate(track)]
+    assert values(repairs.track_jumps(drifter_feed(spark, *fixes)), "row_no") == [3, 4]
+
+
 def test_a_track_crosses_the_antimeridian_and_turns_back(spark):
     fixes = [("a", 4, 0, 180), ("a", 0, 0, 179.99), ("a", 2, 0, -179.98), ("a", 2, 5, 5), ("b", 1, 9, 9)]
     feed = drifter_feed(spark, *fixes)

@@ -6,10 +6,11 @@ Nothing is changed here. The lists are for suppliers, or for staging corrections
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewell.functions.times import seconds_between
+from tidewell.functions.times import month_start, seconds_between
 from tidewell.functions.values import is_finite, is_valid_position
 from tidewell.operators.geodesic import with_distance
 from tidewell.operators.joins import balanced_join, prefiltered, sized
+from tidewell.operators.ordered import CHUNK, over_neighbours
 from tidewell.plans.drifters import MAX_SPEED, linked_fixes
 from tidewell.plans.grids import CELL, cell_of
 from tidewell.plans.wells import well_seasons
@@ -84,17 +85,36 @@ def decimal_slips(well_feed: DataFrame, tolerance: float = 0.25, min_levels: int
     )
 
 
-def track_jumps(drifter_feed: DataFrame, max_speed: float = MAX_SPEED) -> DataFrame:
-    """Fixes that a buoy could reach, and leave again, only faster than any current; with both speeds in m/s."""
-    here = ("latitude", "longitude")
-    fixes = linked_fixes(drifter_feed, previous="before", following="after").dropna(subset=["before", "after"])
-    arrived = with_distance(fixes, ("before.latitude", "before.longitude"), here, "metres_in")
-    speed_in = F.col("metres_in") / seconds_between("before.timestamp", "timestamp")
-    too_fast = arrived.withColumn("speed_in", speed_in).where(F.col("speed_in") > max_speed)
-    left = with_distance(too_fast, here, ("after.latitude", "after.longitude"), "metres_out")
-    speed_out = (F.col("metres_out") / seconds_between("timestamp", "after.timestamp")).alias("speed_out")
-    jumps = left.select("buoy_id", "row_no", "timestamp", *POSITION, "speed_in", speed_out)
-    return jumps.where(F.col("speed_out") > max_speed)
+def track_jumps(drifter_feed: DataFrame, max_speed: float = MAX_SPEED, max_run: int = 6) -> DataFrame:
+    """Fixes that a buoy could reach, and leave again, only faster than any current; with both speeds in m/s.
+
+    Up to ``max_run`` fixes between two such legs count together, if without them the track goes on at a likely speed.
+    A buoy that stays away for longer is taken to have been moved.
+    """
+
+    def between_jumps(fixes: DataFrame, track: list[str]) -> DataFrame:
+        in_time = Window.partitionBy(*track).orderBy("timestamp")
+        jump = F.when(F.col("speed") > max_speed, F.struct("place", "speed", "before", "timestamp", *POSITION))
+        return fixes.withColumn("place", F.row_number().over(in_time)).withColumns(
+            {
+                "away": F.last(jump, ignorenulls=True).over(in_time.rowsBetween(1 - max_run, 0)),
+                "back": F.first(jump, ignorenulls=True).over(in_time.rowsBetween(1, max_run)),
+            }
+        )
+
+    fixes = with_distance(linked_fixes(drifter_feed, "before"), _position_of("before"), tuple(POSITION), "metres")
+    speed = F.col("metres") / seconds_between("before.timestamp", "timestamp")
+    by_month = fixes.withColumns({"speed": speed, CHUNK: month_start()})
+    length = F.col("back.place") - F.col("away.place")
+    runs = over_neighbours(by_month, ["buoy_id"], ["timestamp"], max_run, between_jumps).where(length <= max_run)
+    bridged = with_distance(runs, _position_of("away.before"), _position_of("back"), "bridge")
+    resumes = F.col("bridge") <= max_speed * seconds_between("away.before.timestamp", "back.timestamp")
+    speeds = F.col("away.speed").alias("speed_in"), F.col("back.speed").alias("speed_out")
+    return bridged.where((length == 1) | resumes).select("buoy_id", "row_no", "timestamp", *POSITION, *speeds)
+
+
+def _position_of(fix: str) -> tuple[str, str]:
+    return f"{fix}.latitude", f"{fix}.longitude"
 
 
 def position_repairs_job(spark: SparkSession, data_dir: str) -> DataFrame:

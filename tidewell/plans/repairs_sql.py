@@ -1,6 +1,6 @@
 """The results of ``repairs`` in DuckDB SQL."""
 
-from tidewell.plans.common_sql import VALID
+from tidewell.plans.common_sql import VALID, with_geodesic
 from tidewell.plans.drifters_sql import LEGS
 from tidewell.plans.wells_sql import WELL_SEASONS
 
@@ -38,7 +38,16 @@ DECIMAL_SLIPS = f"""
     FROM (SELECT *, unnest([-2, -1, 1, 2]::BIGINT[]) AS places FROM levels)
     WHERE abs(repaired_level - usual_level) <= 0.25 * usual_level"""
 
+_RUNS = """(
+    SELECT buoy_id, place, latitude, longitude, speed AS speed_in, lead(speed) OVER later AS speed_out,
+        lead(place) OVER later - place AS fixes, epoch(lead(timestamp) OVER later - timestamp)
+            + lead(duration) OVER later AS away,
+        lead(to_latitude) OVER later AS back_latitude, lead(to_longitude) OVER later AS back_longitude
+    FROM legs WHERE speed > 3 WINDOW later AS (PARTITION BY buoy_id ORDER BY timestamp) QUALIFY fixes <= 6)"""
+
 TRACK_JUMPS = f"""
-    SELECT buoy_id, row_no, timestamp, latitude, longitude,
-        lag(speed) OVER (PARTITION BY buoy_id ORDER BY timestamp) AS speed_in, speed AS speed_out
-    FROM {LEGS} QUALIFY speed_in > 3 AND speed_out > 3"""
+    WITH legs AS (SELECT *, row_number() OVER (PARTITION BY buoy_id ORDER BY timestamp) AS place FROM {LEGS})
+    SELECT buoy_id, row_no, timestamp, legs.latitude, legs.longitude, speed_in, speed_out
+    FROM {with_geodesic(_RUNS, "latitude", "longitude", "back_latitude", "back_longitude")} runs
+    JOIN legs USING (buoy_id)
+    WHERE legs.place - runs.place BETWEEN 1 AND fixes AND (fixes = 1 OR runs.metres <= 3 * away)"""
