@@ -211,7 +211,6 @@ def test_kriging_predicts_held_out_wells_within_its_stated_error(spark, large_di
     means = wells.where(~held_out).groupBy("timestamp").agg(F.avg("normalized_value").alias("date_mean"))
     found = estimates.join(means, "timestamp").toPandas()
     errors = found[["estimate", "date_mean"]].sub(found.normalized_value, axis=0).abs()
-    print(variogram, len(found), errors.mean(), (errors.estimate <= 2 * found.stddev).mean())
     assert len(found) > 0.98 * targets.count()
     assert errors.estimate.mean() < 0.6 * errors.date_mean.mean()
     assert 0.93 < (errors.estimate <= 2 * found.stddev).mean() < 0.97
