@@ -222,9 +222,11 @@ def _ingest_sheets(
 ) -> list[FeedLoad]:
     run, sheets = run or _new_run(), cut_once(sheets)
     moorings = station.moorings(station.default_stations(warehouse.spark) if stations is None else stations)
-    batches = files.normalize(sheets, moorings, formats)
+    batches = {feed: rows for feed, rows in files.normalize(sheets, moorings, formats).items() if feed in feeds}
+    if warehouse.file_report.has(run):
+        return ingest(batches, warehouse, run=run)
     steps = [
-        lambda: ingest({feed: batches[feed] for feed in feeds}, warehouse, run=run, strict=strict),
+        lambda: ingest(batches, warehouse, run=run, strict=strict),
         lambda: materialize(files.account(sheets, moorings, formats)),
         lambda: quarantine_files(sheets, warehouse, run),
     ]
