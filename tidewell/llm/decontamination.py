@@ -68,7 +68,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits())
     and an id that repeats is listed once. Each row is scanned whole and by itself, whatever its length or its id. No
     rows give no rows, and with no items nothing leaks.
     """
-    found = _scanned(stow(docs, text="text"), _indexes(benchmark, limits), F.col("text"))
+    found = _scanned(stow(docs, text="text"), _indexes(benchmark, limits))
     return restore(found, docs, "text", "n_words", "n_hit", "longest_match", "item_ids", "spans")
 
 
@@ -79,9 +79,10 @@ def remove_leaks(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits(
     leak. Rows without leaks, among them those with a null or empty text, and all other columns stay as they are.
     """
     indexes, n_hit = _indexes(benchmark, limits), F.col("n_hit")
-    found = _scanned(stow(docs, text="text"), indexes, F.col("text")).where(n_hit <= max_share * F.col("n_words"))
-    cut = found.withColumns({"text": F.when(n_hit > 0, _without_spans()).otherwise(F.col("text")), "cut": n_hit > 0})
-    return restore(_scanned(cut, indexes, F.when(F.col("cut"), F.col("text"))).where(n_hit == 0), docs, "text")
+    found = _scanned(stow(docs, text="text"), indexes).where(n_hit <= max_share * F.col("n_words"))
+    # The few cut texts are stored for their second scan. In the same stage it would double every executor's workers.
+    cut = materialize(found.where(n_hit > 0).withColumn("text", _without_spans()))
+    return restore(found.unionByName(_scanned(cut, indexes)).where(n_hit == 0), docs, "text")
 
 
 def _indexes(benchmark: DataFrame, limits: Limits) -> list[Broadcast]:
@@ -113,11 +114,11 @@ def _index(items: Sequence[Row], limits: Limits) -> dict:
     }
 
 
-def _scanned(rows: DataFrame, indexes: Sequence[Broadcast], text: Column) -> DataFrame:
+def _scanned(rows: DataFrame, indexes: Sequence[Broadcast]) -> DataFrame:
     """Add the columns of ``find_leaks`` for ``text``."""
 
     def scan(index: Broadcast) -> Column:
-        return per_text(lambda texts: _find(texts, index.value), _FOUND, text)
+        return per_text(lambda texts: _find(texts, index.value), _FOUND)
 
     found = F.col("found")
     rows = rows.withColumn("found", scan(indexes[0])).withColumns({name: found[name] for name in _FOUND_IN_ARROW.names})

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.llm.arrays import changes, run_sums
-from tidewell.llm.text import per_text, pieces
+from tidewell.llm.text import per_text, pieces, text_bytes
 from tidewell.session import materialize
 
 # The keys of some texts in one run, and the bounds of each text's own.
@@ -58,7 +58,7 @@ def count_keys(texts: DataFrame, keys_of: KeysOf) -> DataFrame:
         if parts:
             yield pa.record_batch(list(merged(parts)), ["key", "uses", "count"])
 
-    binary = texts.select(F.col("text").cast("string").cast("binary").alias("text"), "learn")
+    binary = texts.select(text_bytes().alias("text"), "learn")
     per_task = binary.mapInArrow(count_in_task, "key long, uses long, count long")
     return materialize(per_task.groupBy("key").agg(F.sum("uses").alias("uses"), F.sum("count").alias("count")))
 

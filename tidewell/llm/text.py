@@ -11,13 +11,14 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.llm.arrays import bounds_of, changes, mix, ranges
 
 # Tasks work through their texts in pieces of about this size, which keeps their arrays small and in the cache.
 PIECE_BYTES = 1 << 19
+BATCH_BYTES = 4 << 20
 
 _SPACE = ord(" ")
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -97,9 +98,20 @@ def per_text(compute: Callable[[list[bytes]], pa.Array], returns: str, text: Col
     def over_texts(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(piece) for piece in pieces(texts)])
 
-    column = F.col(text) if isinstance(text, str) else text
     # Marked as it is, Spark does not repeat the call for a filter on its result.
-    return F.arrow_udf(over_texts, returns).asNondeterministic()(column.cast("string").cast("binary"))
+    return F.arrow_udf(over_texts, returns).asNondeterministic()(text_bytes(text))
+
+
+def text_bytes(text: Column | str = "text") -> Column:
+    """A text column as the bytes that go to Python workers.
+
+    Spark would send thousands of texts in one batch, and both sides keep the memory that this took. So unless the
+    session has a limit of its own, it gets one of ``BATCH_BYTES``.
+    """
+    settings, limit = SparkSession.active().conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    if settings.get(limit, None) is None:
+        settings.set(limit, BATCH_BYTES)
+    return (F.col(text) if isinstance(text, str) else text).cast("string").cast("binary")
 
 
 def word_count(text: Column | str = "text") -> Column:
