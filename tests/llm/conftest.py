@@ -13,3 +13,10 @@ def odd_docs(spark) -> DataFrame:
 @pytest.fixture
 def no_docs(spark) -> DataFrame:
     return table(spark, [])
+
+
+@pytest.fixture
+def no_broadcasts(configure) -> None:
+    """Make every join take the way meant for large tables with hot keys."""
+    limits = dict.fromkeys(["spark.tidewell.broadcastBytes", "spark.sql.autoBroadcastJoinThreshold"], -1)
+    configure({**limits, "spark.tidewell.joinBlockRows": 16})

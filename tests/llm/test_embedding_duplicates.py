@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import in_any_order, table, with_clashes
+from tidewell.llm import embedding_duplicates
 from tidewell.llm.embedding_duplicates import Search, find_embedding_duplicates
 from tidewell.llm.quantizer import Index, Quantizer, unit
 
@@ -44,11 +45,23 @@ def test_recall_of_the_hardest_pairs_against_brute_force(spark):
     assert n_links[true_links == 1].mean() >= 0.97 and n_links.sum() >= 0.97 * true_links.sum()
 
 
-def test_small_tiles_count_each_link_once(spark, nothing_is_small):
+def test_small_tiles_count_each_link_once(spark, no_broadcasts):
     vectors = planted(200, 7)
     assert (found_in(spark, vectors, Search(recall=1.0, list_size=100, tile_rows=40)) == brute_force(vectors)).all()
 
 
+def test_crowds_are_counted_exactly_without_meeting_themselves(spark, monkeypatch):
+    rng, seats, in_tiles = np.random.default_rng(2), [], embedding_duplicates.in_tiles
+    centre = unit(rng.normal(size=(1, 16)))
+    centres = np.vstack([centre, turned(centre, np.array([0.95]), rng)]).repeat([3000, 60], axis=0)
+    fringe = turned(centres[:30], np.full(30, 0.96), rng)
+    vectors = np.vstack([turned(centres, rng.uniform(0.995, 1, 3060), rng), fringe])
+    monkeypatch.setattr(embedding_duplicates, "in_tiles", lambda *given: seats.append(in_tiles(*given)) or seats[0])
+    monkeypatch.setattr(Index, "nearest_lists", lambda index, vectors: np.zeros((len(vectors), 1), int))
+    assert (found_in(spark, vectors, Search(list_size=40, tile_rows=100)) == brute_force(vectors)).all()
+    assert seats[0].count() < 7 * len(vectors)
+
+
 def test_lookups_give_the_distances_to_the_coded_vectors_and_probes_are_the_nearest_lists():
     vectors = planted(400, 10)
     index = Index.fit(unit(vectors), lists=64, code_width=4, threshold=0.95, recall=0.99)

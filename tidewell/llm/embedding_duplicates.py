@@ -4,6 +4,8 @@ Equal vectors collapse into one *node*. Each node is coded in its nearest invert
 the nodes that probe it in bounded tiles, where table lookups give the distance to each code. A vector is at most its
 own coding error nearer than its code, so this step loses no link; only the choice of probes can. What remains is
 reranked in double precision. A tile gives back counts and at most one link per node, never its pairs.
+
+The members of a dense crowd are all linked, so they are counted and never meet each other in a tile.
 """
 
 import math
@@ -17,12 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.llm.arrays import spanning_links
+from tidewell.llm.crowds import NO_CROWD, crowds_of, find_centres
 from tidewell.llm.quantizer import Index, Quantizer, unit
 from tidewell.llm.tiles import in_tiles
 from tidewell.operators.components import connected_components
-from tidewell.operators.joins import balanced_join
+from tidewell.operators.joins import balanced_join, sized
 from tidewell.schema import LONG, columns
-from tidewell.session import literal_frame, materialize
+from tidewell.session import literal_frame
 
 _FINGERPRINT = ["vector_low", "vector_high"]
 _FINDINGS = columns(node=LONG, n_links=LONG, peer=LONG)
@@ -65,20 +68,20 @@ def find_embedding_duplicates(vectors: DataFrame, search: Search = Search()) ->
     usable = F.forall(embedding, lambda value: F.abs(value) < math.inf) & F.exists(embedding, lambda value: value != 0)
     fingerprint = {name: F.when(usable, F.xxhash64(F.lit(name), embedding)) for name in _FINGERPRINT}
     rows = vectors.select(vec_id.cast("long").alias("vec_id"), embedding).withColumns(fingerprint)
-    nodes = materialize(
+    nodes = sized(
         rows.where(usable)
         .groupBy(*_FINGERPRINT)
         .agg(F.min(vec_id).alias("first_id"), F.count("*").alias("copies"), F.first(embedding).alias("embedding"))
         .withColumn("node", F.monotonically_increasing_id())
-    )
+    ).rows
     findings = literal_frame(vectors.sparkSession, [], _FINDINGS)
     for length, count in nodes.groupBy(F.size(embedding)).count().where("count > 1").collect():
         findings = findings.unionByName(_searched(nodes.where(F.size(embedding) == length), count, search))
-    findings = materialize(findings)
+    findings = sized(findings).rows
 
     members = connected_components(findings.select("node", "peer").dropna().toDF("a", "b"))
     linked = findings.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(members, "node")
-    linked = materialize(nodes.drop("embedding").join(linked, "node", "left").where("copies > 1 OR n_links > 0"))
+    linked = sized(nodes.drop("embedding").join(linked, "node", "left").where("copies > 1 OR n_links > 0")).rows
     linked = linked.withColumn("component", F.coalesce("component", "node"))
     smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
     verdicts = balanced_join(linked, smallest, ["component"], row_id=["node"]).select(
@@ -96,10 +99,11 @@ def find_embedding_duplicates(vectors: DataFrame, search: Search = Search()) ->
 def _searched(nodes: DataFrame, count: int, search: Search) -> DataFrame:
     """Findings for nodes of one length: rows that add ``n_links`` to a ``node``, or that link it to a ``peer``."""
     drawn = nodes.where(F.pmod("vector_low", F.lit(count)) < search.sample_rows)
-    sample = _matrix(drawn.orderBy("vector_high").limit(search.sample_rows).select("embedding").toArrow()["embedding"])
+    sample = unit(_matrix(drawn.orderBy("vector_high").limit(search.sample_rows).select("embedding").toArrow()[0]))
     lists = math.ceil(count / search.list_size)
-    fitted = Index.fit(unit(sample), lists, search.code_width, search.threshold, search.recall)
-    shared = nodes.sparkSession.sparkContext.broadcast(vars(fitted))
+    fitted = Index.fit(sample, lists, search.code_width, search.threshold, search.recall)
+    centres = find_centres(sample, search.threshold, search.list_size / count)
+    shared, crowded = map(nodes.sparkSession.sparkContext.broadcast, (vars(fitted), centres))
 
     def add_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = Index(**shared.value)
@@ -108,20 +112,42 @@ def _searched(nodes: DataFrame, count: int, search: Search) -> DataFrame:
             probes = index.nearest_lists(units)
             residuals = index.residuals(units, probes[:, 0])
             codes = fine.encode(residuals)
-            error = np.linalg.norm(residuals - fine.decode(codes, units.shape[1]), axis=1)
-            added = {"probes": list(probes), "code": list(map(bytes, codes.astype(np.uint8))), "error": error}
+            added = {
+                "crowd": crowds_of(units, crowded.value, search.threshold),
+                "probes": list(probes),
+                "code": list(map(bytes, codes.astype(np.uint8))),
+                "error": np.linalg.norm(residuals - fine.decode(codes, units.shape[1]), axis=1),
+            }
             yield pa.record_batch({**dict(zip(batch.schema.names, batch.columns)), **added})
 
     def search_tile(tile: pa.Table) -> pa.Table:
         return _search_tile(tile, Index(**shared.value), search.threshold)
 
     plain = nodes.select("node", "copies", "embedding")
-    schema = f"{plain.schema.toDDL()}, probes array<long>, code binary, error double"
-    coded = materialize(plain.mapInArrow(add_codes, schema)).withColumn("home", F.col("probes")[0])
+    schema = f"{plain.schema.toDDL()}, crowd long, probes array<long>, code binary, error double"
+    coded = sized(plain.mapInArrow(add_codes, schema)).rows.withColumn("home", F.col("probes")[0])
+    seats = in_tiles(_seats(coded), "group", "node", F.lit(1), search.tile_rows)
+    searched = seats.groupBy("group", "left_block", "right_block").applyInArrow(search_tile, _FINDINGS)
+    return searched.unionByName(_within_crowds(coded))
+
+
+def _seats(coded: DataFrame) -> DataFrame:
+    """A list's members form a ``group`` for each crowd and one for the rest. Queries visit all but their own crowd."""
+    crowd = F.col("crowd")
     members = coded.withColumns({"list": F.col("home"), "left": F.lit(True)})
-    queries = coded.select(*plain.columns, "home", F.explode("probes").alias("list"), F.lit(False).alias("left"))
-    seats = in_tiles(members.unionByName(queries, allowMissingColumns=True), "list", "node", F.lit(1), search.tile_rows)
-    return seats.groupBy("list", "left_block", "right_block").applyInArrow(search_tile, _FINDINGS)
+    hosts = members.where(crowd != NO_CROWD).groupBy("list").agg(F.collect_set(crowd).alias("crowds"))
+    probing = coded.select("node", "copies", "embedding", "home", crowd, F.explode("probes").alias("list"))
+    visited = F.array_append(F.array_remove(F.coalesce("crowds", F.array()), crowd), NO_CROWD)
+    queries = balanced_join(probing, hosts, ["list"], "left", row_id=["node"]).withColumn("crowd", F.explode(visited))
+    seats = members.unionByName(queries.drop("crowds").withColumn("left", F.lit(False)), allowMissingColumns=True)
+    return seats.withColumn("group", F.shiftleft("list", 24) + crowd)
+
+
+def _within_crowds(coded: DataFrame) -> DataFrame:
+    """The findings for the members of each crowd among themselves. Crowds are fewer than the sample's rows."""
+    members = coded.where(F.col("crowd") != NO_CROWD)
+    crowds = members.groupBy("crowd").agg(F.sum("copies").alias("total"), F.min("node").alias("peer"))
+    return members.join(F.broadcast(crowds), "crowd").selectExpr("node", "total - copies AS n_links", "peer")
 
 
 def _search_tile(tile: pa.Table, index: Index, threshold: float) -> pa.Table:

@@ -6,6 +6,7 @@ The fine level codes the residual from the list's centre, with one byte for ever
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -41,7 +42,7 @@ class Quantizer:
                 codebook[sizes > 0] = sums[sizes > 0] / sizes[sizes > 0, None]
         return fitted
 
-    def tables(self, vectors: np.ndarray):
+    def tables(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
         """For each subspace in turn, the squared distances from its centroids (rows) to the vectors (columns)."""
         for codebook, part in zip(self.codebooks, _split(vectors, len(self.codebooks), self.codebooks.shape[2])):
             table = (-2 * codebook) @ part.T
