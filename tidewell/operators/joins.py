@@ -44,6 +44,9 @@ def sized(table: DataFrame | Sized, **stats: Column) -> Sized:
     width = " + ".join(_bytes_of(quoted(field.name), field.dataType) for field in table.schema)
     rows, found = materialize_with(table, _count=F.count("*"), _bytes=F.expr(f"sum({width})"), **stats)
     small = (found["_bytes"] or 0) <= _broadcast_limit(table)
+    if small:
+        # However many tasks made it, a small table needs no more than one per core to read it.
+        rows = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
     return Sized(rows, found["_count"], small, {name: found[name] for name in stats})
 
 
@@ -55,7 +58,6 @@ def balanced_join(
     *,
     row_id: Sequence[str],
     table_id: Sequence[str] = (),
-    sample_from: DataFrame | None = None,
     row_counts: str | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join in which no key can overload a task.
@@ -65,8 +67,7 @@ def balanced_join(
     hold many rows per key, name its ``table_id`` (inner joins only) and both sides are dealt into blocks.
 
     The ids must be stored values, never computed sums, so that a retried task deals each row to the same block.
-    Finding hot keys takes a pass over ``rows``, or over ``sample_from`` if that has their keys and is cheaper. It
-    takes none if the table has a column ``row_counts`` that tells how many of the rows have its key.
+    Finding hot keys takes a pass over ``rows``, unless the table's column ``row_counts`` tells how many have each key.
     """
     if table_id and how != "inner":
         raise ValueError("Only an inner join can split both of its sides")
@@ -78,7 +79,7 @@ def balanced_join(
     if row_counts:
         sizes = table.rows.select(fingerprint, F.col(row_counts).alias("_row"), F.lit(1).alias("_table"))
     else:
-        sizes = _sampled_key_sizes(sample_from or rows, table.rows if table_id else None, fingerprint, block_rows)
+        sizes = _sampled_key_sizes(rows, table.rows if table_id else None, fingerprint, block_rows)
     splits = _hot_key_splits(sizes, block_rows)
     if not splits.count:
         return rows.join(table.hinted(), on, how)
