@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import documents, in_any_order, prose, table
-from tidewell.llm import nbsvm
+from tidewell.llm import classifier, nbsvm
 from tidewell.llm.classifier import fit_classifiers, with_scores
 
 LABELS = "doc_id long, quality int"
@@ -26,14 +26,12 @@ def test_held_out_texts_are_told_apart(spark):
     assert all(abs(row.quality_score - truth[row.doc_id]) < 0.3 for row in scored)
 
 
-def test_the_sample_keeps_its_bounds_and_ignores_the_order_of_rows(spark, monkeypatch):
-    sizes, fit = [], nbsvm.fit
-    monkeypatch.setattr(nbsvm, "fit", lambda examples, *rest: sizes.append(len(examples)) or fit(examples, *rest))
-    docs = documents(spark, [f"{'good' if number % 2 else 'junk'} {number:05d}" for number in range(200)])
-    labels = table(spark, [(number, number % 2) for number in range(200)], LABELS)
+def test_the_sample_keeps_its_bounds_and_ignores_the_order_of_rows(spark):
+    docs = documents(spark, [f"{'good' if number % 2 else 'junk'} {number:05d}" for number in range(2000)])
+    labels = table(spark, [(number, number % 2) for number in range(2000)], LABELS)
     first, again = (fit_classifiers(own, labels, sample_rows=50)["quality"] for own in (docs, docs.repartition(7)))
-    fit_classifiers(docs, labels, sample_bytes=305)
-    assert sizes == [50, 50, 30] and (first == again).all()
+    assert first.any() and (first == again).all()
+    assert [classifier._sample(docs, labels, *bounds).count() for bounds in ((50, 10_000), (50, 305))] == [50, 30]
 
 
 def test_dual_coordinate_descent_minimizes_the_hinge_loss(monkeypatch):

@@ -1,17 +1,17 @@
 """Scoring every document with classifiers that are learned from some labelled ones, for quality or any other label."""
 
-from collections.abc import Sequence
-from itertools import accumulate
+from collections.abc import Iterator, Sequence
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewell.llm import nbsvm
 from tidewell.llm.frames import restore, stow
 from tidewell.llm.text import per_text
-from tidewell.session import literal_frame
+from tidewell.operators.joins import sized
 
 
 def fit_classifiers(
@@ -30,28 +30,31 @@ def fit_classifiers(
     Labels that are null or contradict each other, or whose document is missing, teach nothing. Repeated rows count
     once, and a null text is an empty one. Without labels, every score is 0.5.
     """
-    doc_id, draw = F.col("doc_id"), F.xxhash64("text", "doc_id").alias("draw")
     names = [f"label_{place}" for place in range(len(targets))]
-    given = labels.select(doc_id, *(F.col(target).cast("boolean").alias(name) for target, name in zip(targets, names)))
-    agreed = given.groupBy(doc_id).agg(*(F.when(F.min(name) == F.max(name), F.min(name)).alias(name) for name in names))
-    sizes = docs.select(doc_id, draw, F.coalesce(F.octet_length("text"), F.lit(0)).alias("size")).distinct()
-    labelled = sizes.where(F.col("size") <= sample_bytes).join(agreed.dropna("all", subset=names), "doc_id")
-    drawn = labelled.orderBy("draw", doc_id).limit(sample_rows).collect()
-    fitting = [row for row, total in zip(drawn, accumulate(row["size"] for row in drawn)) if total <= sample_bytes]
+    given = labels.select("doc_id", *(F.col(own).cast("boolean").alias(name) for own, name in zip(targets, names)))
 
     def listed(texts: list[bytes]) -> pa.Array:
         present, bounds = nbsvm.features(texts)
         return pa.ListArray.from_arrays(bounds, present.astype(np.int32))
 
-    wanted = F.broadcast(literal_frame(docs.sparkSession, fitting, labelled.schema))
-    texts = docs.select(doc_id, draw, "text").join(wanted, ["doc_id", "draw"]).distinct()
-    sample = texts.select("draw", *names, per_text(listed, "array<int>").alias("features")).toArrow().sort_by("draw")
-    examples = sample["features"].to_numpy()
-
-    def fitted(label: pa.ChunkedArray) -> np.ndarray:
-        return nbsvm.fit(list(examples[label.is_valid().to_numpy()]), label.drop_null().to_numpy(), cost)
-
-    return {target: fitted(sample[name]) for target, name in zip(targets, names)}
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (batches := list(batches)):
+            return
+        sample = pa.Table.from_batches(batches)
+        examples = [own.values.to_numpy() for own in sample["features"]]
+        for place, label in enumerate(sample.select(names).columns):
+            model = nbsvm.fit(list(compress(examples, label.is_valid().to_numpy())), label.drop_null().to_numpy(), cost)
+            used = np.flatnonzero(model)
+            yield pa.record_batch({"target": np.full(len(used), place), "feature": used, "weight": model[used]})
+
+    texts = _sample(docs, given, sample_rows, sample_bytes)
+    sample = texts.select("draw", *names, per_text(listed, "array<int>").alias("features"))
+    in_one_task = sample.repartition(1).sortWithinPartitions("draw")
+    fitted = in_one_task.mapInArrow(fit, "target long, feature long, weight float")
+    target, feature, weight = (column.to_numpy() for column in fitted.toArrow().columns)
+    models = np.zeros((len(targets), nbsvm.INTERCEPT + 1), np.float32)
+    models[target, feature] = weight
+    return dict(zip(targets, models))
 
 
 def with_scores(docs: DataFrame, models: dict[str, np.ndarray]) -> DataFrame:
@@ -70,3 +73,16 @@ def with_scores(docs: DataFrame, models: dict[str, np.ndarray]) -> DataFrame:
 
     scored = stow(docs, scores=per_text(score, "array<double>"))
     return restore(scored, docs, **{name.lower(): F.col("scores")[place] for place, name in enumerate(names)})
+
+
+def _sample(docs: DataFrame, labels: DataFrame, most_rows: int, most_bytes: int) -> DataFrame:
+    """The labelled texts with the lowest random ``draw``, as many as both bounds allow. No other text is shuffled."""
+    names, draw, order = labels.columns[1:], F.xxhash64("text", "doc_id").alias("draw"), ["draw", "doc_id"]
+    agreed = labels.groupBy("doc_id").agg(*(F.when(F.min(own) == F.max(own), F.min(own)).alias(own) for own in names))
+    sizes = docs.select("doc_id", draw, F.coalesce(F.octet_length("text"), F.lit(0)).alias("size")).distinct()
+    labelled = sized(sizes.where(F.col("size") <= most_bytes).join(agreed.dropna("all", subset=names), "doc_id"))
+    # Every task passes on its lowest draws, so those that stand no chance are dropped first.
+    hopeful = labelled.rows.where((F.col("draw") / 2.0**64 + 0.5) * labelled.count <= 2 * most_rows + 100)
+    drawn = hopeful.orderBy(order).limit(most_rows).withColumn("total", F.sum("size").over(Window.orderBy(order)))
+    wanted = F.broadcast(drawn.where(F.col("total") <= most_bytes))
+    return docs.select("doc_id", draw, "text").join(wanted, order).distinct()

@@ -54,8 +54,11 @@ def fit(examples: Sequence[np.ndarray], positive: np.ndarray, cost: float) -> np
         model[INTERCEPT] = np.log((counts[1] + 1) / (counts[0] + 1))
         return model
     # Training sees only the features that are not rare, numbered densely, and the intercept as one that all texts have.
-    used = np.append(np.bincount(np.concatenate(examples), minlength=INTERCEPT) >= _MIN_TEXTS, True)
-    number = np.cumsum(used) - 1
+    texts = np.zeros(INTERCEPT, np.int32)
+    for own in examples:
+        texts[own] += 1
+    used = np.append(texts >= _MIN_TEXTS, True)
+    number = np.cumsum(used, dtype=np.int32) - 1
     rows = [np.append(number[own[used[own]]], number[INTERCEPT]) for own in examples]
 
     fold = np.where(positive, np.cumsum(positive), np.cumsum(~positive)) % _FOLDS
