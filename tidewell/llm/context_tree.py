@@ -54,8 +54,9 @@ def fit_context_tree(texts: DataFrame, depth: int) -> KeyTable:
 
     def report_upwards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "subtree"):
-            level = _subtrees(table, depth)[0].parents()[0]
-            yield pa.record_batch([level.nodes, *level.counts, level.log_children], ["node", *_SUMS])
+            for place in range(8):
+                level = _subtrees(table, depth, place)[0].parents()[0]
+                yield pa.record_batch([level.nodes, *level.counts, level.log_children], ["node", *_SUMS])
 
     reports = grams.mapInArrow(report_upwards, "node long, zeros double, ones double, children double")
     top = texts.sparkSession.sparkContext.broadcast(_top(reports.groupBy("node").sum(*_SUMS).toArrow()))
@@ -63,10 +64,10 @@ def fit_context_tree(texts: DataFrame, depth: int) -> KeyTable:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, passed_down = top.value
         for table in whole_groups(batches, "subtree"):
-            level, at, bits, deeper = _subtrees(table, depth)
-            node = level.nodes[at] >> 8
-            decisions = np.log10(own[bits, node] + passed_down[node] * deeper)
-            values = decisions.reshape(8, -1).sum(axis=0)
+            values = np.zeros(len(table))
+            for level, at, bits, deeper in (_subtrees(table, depth, place) for place in range(8)):
+                node = level.nodes[at] >> 8
+                values += np.log10(own[bits, node] + passed_down[node] * deeper)
             yield from table.drop_columns("subtree").append_column("value", [values]).to_batches()
 
     return KeyTable(keys_of, materialize(grams.mapInArrow(predict, "key long, uses long, count long, value double")))
@@ -103,13 +104,14 @@ class _Level:
         return trust * own + (1 - trust) * deeper
 
 
-def _subtrees(grams: pa.Table, depth: int) -> tuple[_Level, np.ndarray, np.ndarray, np.ndarray]:
-    """Weigh whole subtrees. Returns their roots and, for each decision in each gram, its root, bit and probability."""
+def _subtrees(grams: pa.Table, depth: int, place: int) -> tuple[_Level, np.ndarray, np.ndarray, np.ndarray]:
+    """Weigh whole subtrees for the bit at one ``place``. Returns the roots, and each gram's root, bit and chance."""
     keys, count = grams["key"].to_numpy(), grams["count"].to_numpy()
-    marked, context, later = keys >> 8 * depth | 256, keys & (1 << 8 * depth) - 1, np.arange(8)[:, None]
-    bits = (marked >> later & 1).ravel()
-    nodes, at = np.unique(((marked >> later + 1) << 8 * depth | context).ravel(), return_inverse=True)
-    counts = np.bincount(bits * len(nodes) + at, np.tile(count, 8), 2 * len(nodes)).reshape(2, -1)
+    byte, context = np.divmod(keys, 1 << 8 * depth)
+    # A leading 1 keeps prefixes of different lengths apart.
+    prefix, bits = np.divmod((256 + byte) >> place, 2)
+    nodes, at = np.unique((prefix << 8 * depth) + context, return_inverse=True)
+    counts = np.bincount(bits * len(nodes) + at, count, 2 * len(nodes)).reshape(2, -1)
     log_estimate = _log_estimate(counts)
     level = _Level(nodes, counts, log_estimate, log_estimate)
     probability = level.predict(at, bits, None)
