@@ -22,6 +22,11 @@ def tokenizer():
     return Tokenizer.from_file(tokenizer_file())
 
 
+@pytest.fixture(scope="module")
+def widths(tokenizer):
+    return tokenizing.token_widths(tokenizer)
+
+
 def ids_of(tokenizer, text):
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
 
@@ -32,17 +37,17 @@ def digest(ids):
 
 @settings(max_examples=500, deadline=None, derandomize=True)
 @given(st.lists(st.lists(st.sampled_from(PARTS), max_size=20).map("".join), min_size=1, max_size=4))
-def test_pieces_give_the_ids_of_the_whole_text(tokenizer, texts):
-    ids, bounds = tokenizing.encode([text.encode() for text in texts], tokenizer, {}, cut=True)
+def test_pieces_give_the_ids_of_the_whole_text(tokenizer, widths, texts):
+    ids, bounds = tokenizing.encode([text.encode() for text in texts], tokenizer, widths, {})
     assert [[*own.tolist(), 2] for own in np.split(ids, bounds[1:-1])] == [ids_of(tokenizer, text) for text in texts]
 
 
-def test_the_memo_stays_bounded_and_right(tokenizer, monkeypatch):
+def test_the_memo_stays_bounded_and_right(tokenizer, widths, monkeypatch):
     monkeypatch.setattr(tokenizing, "MEMO_PIECES", 50)
     memo = {}
     for text in (prose(number, 20 * number, 200) for number in range(6)):
-        assert [*tokenizing.encode([text.encode()], tokenizer, memo, cut=True)[0], 2] == ids_of(tokenizer, text)
-    assert len(memo) == 50
+        assert [*tokenizing.encode([text.encode()], tokenizer, widths, memo)[0], 2] == ids_of(tokenizer, text)
+    assert len(memo["pieces"]) == len(memo["ids"]) == 50
 
 
 @pytest.mark.parametrize("name, cut", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
@@ -52,8 +57,9 @@ def test_round_trip_over_many_shards_with_random_access(spark, tmp_path, many_pa
     write_token_files(documents(spark, texts).repartition(5), path, file, end_id=2, sequence_length=16)
     expected = [ids_of(tokenizer, text) for text in texts]
     starts = list(accumulate(map(len, expected), initial=0))[:-1]
-    assert tokenizing.can_cut(tokenizer) == cut
-    assert sorted(read_digests(spark, path).collect()) == [(n, starts[n], *digest(ids)) for n, ids in enumerate(expected)]
+    assert (tokenizing.token_widths(tokenizer) is not None) == cut
+    digests = [(doc_id, starts[doc_id], *digest(ids)) for doc_id, ids in enumerate(expected)]
+    assert sorted(read_digests(spark, path).collect()) == digests
 
     sequences, allocated = Sequences(path), pa.total_allocated_bytes()
     rows = [sequences[number] for number in reversed(range(len(sequences)))][::-1]

@@ -28,15 +28,17 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tidewell.llm.arrays import bounds_of
-from tidewell.llm.text import pieces
-from tidewell.llm.tokenizing import can_cut, encode
+from tidewell.llm.text import BATCH_BYTES, pieces, text_bytes
+from tidewell.llm.tokenizing import encode, token_widths
 from tidewell.sources.folders import Folder
 
 SEQUENCES_PER_BATCH = 256
 
 _MANIFEST = "shard long, file string, n_documents long, n_tokens long, n_sequences long"
 _DIGEST = pa.schema(dict.fromkeys(["doc_id", "start", "n_tokens", "ids_crc32"], pa.int64()))
-_TEXT_AT_ONCE = 2 << 20
+
+# The token ids of some documents, a mark on the first of each, and their document ids.
+_Run = tuple[np.ndarray, np.ndarray, list]
 
 
 def write_token_files(
@@ -50,8 +52,8 @@ def write_token_files(
     """Encode each whole text, add ``end_id``, and write all ids in ascending ``order`` to a new shared folder.
 
     A null text is empty, and consists of the end id alone. A long one runs on through as many sequences as it needs.
-    Repeated rows are each written. Nulls sort first, and ties go by a hash of the text. Other columns are ignored, and
-    no rows give an empty manifest.
+    Broken UTF-8 is replaced. Repeated rows are each written. Nulls sort first, and ties go by a hash of the text. Other
+    columns are ignored, and no rows give an empty manifest.
     """
     spark, folder = docs.sparkSession, Folder(docs.sparkSession, path)
     if folder.names():
@@ -63,13 +65,13 @@ def write_token_files(
     tokenizer.no_padding()
     id_type = np.min_scalar_type(max(end_id, *tokenizer.get_vocab().values()))
     # A worker keeps a broadcast value from task to task, and with it the memo that it has filled.
-    encoder, cut, root = spark.sparkContext.broadcast((tokenizer, {})), can_cut(tokenizer), folder.absolute()
+    encoder, root = spark.sparkContext.broadcast((tokenizer, token_widths(tokenizer), {})), folder.absolute()
 
-    def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, list]]:
+    def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[_Run]:
         for batch in batches:
             doc_ids = iter(batch["doc_id"].to_pylist())
-            for texts in pieces(batch["text"], _TEXT_AT_ONCE):
-                ids, bounds = encode(texts, *encoder.value, cut)
+            for texts in pieces(batch["text"], 2 * BATCH_BYTES):
+                ids, bounds = encode(texts, *encoder.value)
                 ids = np.insert(ids.astype(id_type), bounds[1:], end_id)
                 starts = np.zeros(len(ids), bool)
                 starts[bounds[:-1] + np.arange(len(texts))] = True
@@ -82,7 +84,7 @@ def write_token_files(
             yield _write(chain([first], packed), first.schema, root, TaskContext.get().partitionId())
 
     keys = [f"key_{place}" for place in range(len(order) + 1)]
-    text = F.col("text").cast("string").cast("binary")
+    text = text_bytes(F.make_valid_utf8("text"))
     rows = docs.select(F.col("doc_id").cast("long"), text, *order, F.xxhash64(text)).toDF("doc_id", "text", *keys)
     ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).select("doc_id", "text")
     folder.create()
@@ -137,8 +139,8 @@ class Sequences:
             return pa.ipc.open_file(file).get_batch(batch).slice(row, 1)
 
 
-def _packed(runs: Iterable[tuple[np.ndarray, np.ndarray, list]], length: int, id_type: np.dtype) -> Iterator[pa.RecordBatch]:
-    """Recut runs of ids, start marks and document ids into full batches, and a last one with the rest."""
+def _packed(runs: Iterable[_Run], length: int, id_type: np.dtype) -> Iterator[pa.RecordBatch]:
+    """Recut runs into full batches, and a last one with the rest."""
     ids, starts, doc_ids, full = np.zeros(0, id_type), np.zeros(0, bool), [], length * SEQUENCES_PER_BATCH
     for run in runs:
         ids, starts, doc_ids = np.concatenate([ids, run[0]]), np.concatenate([starts, run[1]]), doc_ids + run[2]

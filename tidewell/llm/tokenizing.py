@@ -7,12 +7,13 @@ text. A tokenizer of any other kind gets whole texts.
 
 import json
 import string
-from array import array
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tidewell.llm.arrays import bounds_of
 
@@ -20,45 +21,69 @@ from tidewell.llm.arrays import bounds_of
 MEMO_PIECES = 1_000_000
 MEMO_PIECE_BYTES = 32
 
-_PIECES_PER_CALL = 512
+_IDS = pa.large_list(pa.uint32())
+_WORDS_PER_CALL = 512
+# Between two such pieces there is always a cut.
+_WORD = r"(?s)^[ \n].*(?:[!-~]|[\xc3-\xdf].)$"
 
 
-def can_cut(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer is sure to give the same ids for the pieces of a text as for the whole."""
+def token_widths(tokenizer: Tokenizer) -> np.ndarray | None:
+    """The bytes of text that each id stands for, or None unless pieces are sure to give the ids of the whole text."""
     setup = json.loads(tokenizer.to_str())
-    splitter = setup["pre_tokenizer"] or {}
+    splitter, model, added = setup["pre_tokenizer"] or {}, setup["model"], setup["added_tokens"]
     byte_level = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
+    unmarked = not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+    every_byte = model["type"] == "BPE" and set(ByteLevel.alphabet()) <= set(model["vocab"])
     whole_specials = all(
-        len(_cut([token["content"].encode()])[0]) == 1 and not (token["lstrip"] or token["rstrip"] or token["single_word"])
-        for token in setup["added_tokens"]
+        len(_cut([own["content"].encode()])[0]) == 1 and not (own["lstrip"] or own["rstrip"] or own["single_word"])
+        for own in added
     )
-    return byte_level and whole_specials and setup["normalizer"] is None and not setup["model"].get("dropout")
+    if not (byte_level and unmarked and every_byte and whole_specials) or setup["normalizer"]:
+        return None
+    widths = {number: len(token) for token, number in model["vocab"].items()}
+    widths |= {own["id"]: len(own["content"].encode()) for own in added}
+    return np.array([widths.get(number, 0) for number in range(max(widths) + 1)])
 
 
 def encode(
-    texts: Sequence[bytes], tokenizer: Tokenizer, memo: dict[bytes, bytes], cut: bool
+    texts: Sequence[bytes], tokenizer: Tokenizer, widths: np.ndarray | None, memo: dict[str, pa.Array]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts in one run, and the bounds of each text's own. ``memo`` is kept from call to call."""
-    parts, firsts = _cut(texts) if cut else (pa.array(texts, pa.large_binary()), np.arange(len(texts) + 1))
+    """The ids of valid UTF-8 texts in one run, and the bounds of each text's own.
+
+    ``memo`` starts empty, and keeps the most recently used ``pieces`` and their ``ids`` between calls.
+    """
+    parts, firsts = (pa.array(texts, pa.large_binary()), np.arange(len(texts) + 1)) if widths is None else _cut(texts)
     numbered = parts.dictionary_encode()
-    different = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
-    packed = list(map(memo.get, different))
-    new = [place for place, ids in enumerate(packed) if ids is None]
-    for start in range(0, len(new), _PIECES_PER_CALL):
-        places = new[start : start + _PIECES_PER_CALL]
-        strings = [different[place].decode(errors="replace") for place in places]
-        for place, encoding in zip(places, tokenizer.encode_batch_fast(strings, add_special_tokens=False)):
-            packed[place] = array("I", encoding.ids).tobytes()
-
-    # The pieces seen last are the rarest, so they make room.
-    short = [place for place in new[:MEMO_PIECES] if len(different[place]) <= MEMO_PIECE_BYTES]
-    for _ in range(len(memo) + len(short) - MEMO_PIECES):
-        memo.popitem()
-    memo.update((different[place], packed[place]) for place in short)
-
-    _, offsets, data = pa.array(packed, pa.large_binary()).take(numbered.indices).buffers()
-    bounds = np.frombuffer(offsets, np.int64)[firsts] // 4
-    return np.frombuffer(data, np.uint32, bounds[-1]), bounds
+    different = numbered.dictionary
+    pieces, ids = memo.get("pieces", different[:0]), memo.get("ids", pa.array([], _IDS))
+    places = pc.index_in(pieces, different)
+
+    new = np.delete(np.arange(len(different)), places.drop_null())
+    is_word = pc.match_substring_regex(different.take(new), _WORD).to_numpy(False) & (widths is not None)
+    words, others = new[is_word], new[~is_word]
+    singly = pa.array([_ids_of(text, tokenizer) for text in different.take(others).to_pylist()], _IDS)
+    together = _ids_of_words(different.take(words), tokenizer, widths)
+    found = pa.concat_arrays([ids.filter(places.is_valid()), singly, *together])
+    found = found.take(np.argsort(np.concatenate([places.drop_null(), others, words])))
+
+    short = pc.binary_length(different).to_numpy() <= MEMO_PIECE_BYTES
+    for name, used, unused in (("pieces", different, pieces), ("ids", found, ids)):
+        memo[name] = pa.concat_arrays([used.filter(short), unused.filter(places.is_null())])[:MEMO_PIECES]
+    whole = found.take(numbered.indices)
+    return whole.values.to_numpy(), whole.offsets.to_numpy()[firsts]
+
+
+def _ids_of(text: bytes, tokenizer: Tokenizer) -> list[int]:
+    # A batch of one text spares the library its offsets, and keeps it on the task's own core.
+    return tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
+
+
+def _ids_of_words(words: pa.Array, tokenizer: Tokenizer, widths: np.ndarray) -> Iterator[pa.Array]:
+    """Words go to the library many at a time, and their ids are parted again by their widths."""
+    for some in (words[start : start + _WORDS_PER_CALL] for start in range(0, len(words), _WORDS_PER_CALL)):
+        ids = np.array(_ids_of(b"".join(some.to_numpy(False)), tokenizer), np.uint32)
+        bounds = np.searchsorted(bounds_of(widths[ids]), bounds_of(pc.binary_length(some).to_numpy()))
+        yield pa.LargeListArray.from_arrays(bounds, ids)
 
 
 def _byte_set(characters: str) -> np.ndarray:
