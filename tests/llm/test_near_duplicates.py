@@ -37,21 +37,22 @@ def tangled_texts():
     return texts
 
 
-@pytest.mark.parametrize("percent, tile_texts", [(80, 1024), (85, 6)])
+@pytest.mark.parametrize("percent, tile_texts", [(80, 256), (85, 6)])
 def test_groups_are_those_of_brute_force(spark, percent, tile_texts):
     texts = tangled_texts()
     found = find_near_duplicates(documents(spark, texts), Similarity(percent / 100), tile_texts)
     assert sorted(map(tuple, found.collect())) == brute_force(texts, percent)
 
 
-def test_a_tie_with_the_threshold_links_also_without_broadcasts(spark, nothing_is_small):
+def test_a_tie_with_the_threshold_links_also_without_broadcasts(spark, no_broadcasts):
     first, second = prose(1, 104).split(), prose(2, 104).split()
     texts = [" ".join(words) for words in (first, first[:89], second, second[:88])] + [prose(3, 20)] * 100
     found = find_near_duplicates(documents(spark, texts), Similarity(0.85)).orderBy("doc_id")
     assert [row.component_id for row in found.collect()] == [0, 0, 2, 3] + [4] * 100
 
 
-def test_work_on_crowds_grows_in_step_with_their_size(spark, monkeypatch):
+def test_crowds_take_few_comparisons_per_text(spark, monkeypatch):
+    """With one text to each side of a tile, two seats are one comparison."""
     base, passage, seats, compared = prose("base", 200), prose("passage", 150), [], near_duplicates._compared
 
     def counting(rows, *rest):
@@ -59,11 +60,13 @@ def test_work_on_crowds_grows_in_step_with_their_size(spark, monkeypatch):
         return compared(rows, *rest)
 
     monkeypatch.setattr(near_duplicates, "_compared", counting)
-    texts = [edited(base, number, 2) for number in range(400)] + [base]
+    cousin = edited(base, "cousin", 6)
+    texts = [edited(base, number, 2) for number in range(400)] + [base, edited(base, "stray", 5)]
+    texts += [edited(cousin, -number, 2) for number in range(300)] + [cousin, edited(cousin, "other stray", 5)]
     texts += [f"{passage} {prose(number, 25)}" for number in range(400)]
-    found = find_near_duplicates(documents(spark, texts), Similarity(0.85), tile_texts=10)
-    assert found.where("kept").count() == 401
-    assert sum(seats) < 2 * len(texts)
+    found = find_near_duplicates(documents(spark, texts), Similarity(0.85), tile_texts=1)
+    assert found.where("kept").count() == 404
+    assert sum(seats) / 2 < 10 * len(texts)
 
 
 def test_each_coordinate_turns_the_same_permutation_and_estimates_the_similarity():

@@ -3,14 +3,16 @@
 1. Texts with the same set of shingles collapse into one, however many they are.
 2. The others are candidates for one another if they share a band of their signatures, a *bucket*. Each bucket has a
    *pivot*, its most central member, and the buckets of one pivot make up its *circle*.
-3. Each text is compared with its best pivot, and takes that for its *label* if they are near copies. This settles
-   nearly every group with one comparison per text.
+3. Each text is compared with its most central pivot and with any that has a fifth of its buckets. A pivot that is a
+   near copy becomes its *label*. This settles nearly every group with about one comparison per text.
 4. Circles that still hold several labels are compared in full, in bounded tiles that emit at most one link per text.
 
 So every candidate pair is either compared or known to be connected, and yet no pairs are ever listed.
 """
 
 from collections.abc import Iterator
+from dataclasses import replace
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -28,9 +30,12 @@ from tidewell.operators.joins import balanced_join, sized
 from tidewell.session import materialize
 
 # Each side of a tile holds about this many texts, or fewer if they have more than ``_SHINGLES_PER_TEXT`` shingles.
-TILE_TEXTS = 1024
+TILE_TEXTS = 256
 
 _SHINGLES_PER_TEXT = 512
+_LIKELY_PIVOTS = 5
+# Circles with more tiles of outsiders than this are thinned out first, which saves work and changes no result.
+_CROWD_TILES = 4
 _SET = ["set_low", "set_high"]
 _SEAT = ["circle", "doc_id", "label", "left"]
 
@@ -64,7 +69,7 @@ def find_near_duplicates(
     copies = balanced_join(worded.select(*_SET, doc_id.alias("b")), copied, _SET, row_id=["b"]).select("a", "b")
     near = _confirmed_links(_circles(sets), texts, similarity, tile_texts)
 
-    members = materialize(connected_components(copies.unionByName(near)))
+    members = sized(connected_components(copies.unionByName(near))).rows
     smallest = members.groupBy("component").agg(F.min("node").alias("component_id"))
     named = balanced_join(members, smallest, ["component"], row_id=["node"]).select("node", "component_id")
     found = balanced_join(sketched, named.toDF("doc_id", "component_id"), ["doc_id"], "left", row_id=_SET)
@@ -86,54 +91,57 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _circles(sets: DataFrame) -> DataFrame:
-    """A row for each text in each ``circle``, which is named by the id of its pivot and has that one's ``centrality``.
+    """A row for each text in each ``circle``, with the ``count`` of its buckets there and the pivot's ``centrality``.
 
     A text is the more central the larger its buckets are, which picks the original out of a crowd of edited copies.
     """
     entries = sets.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
-    centrality = F.sum("count").over(Window.partitionBy("doc_id"))
-    seats = materialize(balanced_join(entries, shared, ["bucket"], row_id=["doc_id"]).withColumn("own", centrality))
+    seats = balanced_join(entries, shared, ["bucket"], row_id=["doc_id"], row_counts="count")
+    seats = sized(seats.withColumn("own", F.sum("count").over(Window.partitionBy("doc_id")))).rows
     best = F.max(F.struct(F.col("own").alias("centrality"), F.col("doc_id").alias("circle")))
     pivots = seats.groupBy("bucket").agg(best.alias("pivot")).select("bucket", "pivot.*")
     circles = balanced_join(seats, pivots, ["bucket"], row_id=["doc_id"])
-    return materialize(circles.select("circle", "centrality", "doc_id", "n_shingles").distinct())
+    return sized(circles.groupBy("circle", "centrality", "doc_id", "n_shingles").count()).rows
 
 
 def _confirmed_links(circles: DataFrame, texts: DataFrame, similarity: Similarity, tile_texts: int) -> DataFrame:
     """Links (``a``, ``b``) that connect every two near copies that share a circle."""
-    doc_id, circle, left = F.col("doc_id"), F.col("circle"), F.col("left")
+    doc_id, circle = F.col("doc_id"), F.col("circle")
     best = F.max(F.struct("centrality", "circle"))["circle"].alias("circle")
     candidates = sized(circles.groupBy("doc_id").agg(best, F.max("n_shingles").alias("n_shingles")))
-    texts = materialize(balanced_join(texts, candidates, ["doc_id"], "left_semi", row_id=["text"]).distinct())
+    texts = sized(balanced_join(texts, candidates, ["doc_id"], "left_semi", row_id=["text"]).distinct()).rows
 
     def compare(seats: DataFrame) -> DataFrame:
         return _compared(in_tiles(seats, "circle", "doc_id", _weight(), tile_texts), texts, similarity)
 
-    followers = candidates.rows.where(doc_id != circle).withColumn("left", F.lit(False))
-    pivots = followers.select(circle.alias("doc_id"), circle, F.lit(True).alias("left")).distinct()
-    stars = materialize(compare(followers.unionByName(pivots, allowMissingColumns=True).withColumn("label", doc_id)))
+    likely = circles.where(F.col("count") * _LIKELY_PIVOTS >= similarity.bands).select(candidates.rows.columns)
+    followers = candidates.rows.union(likely).where(doc_id != circle).withColumn("left", F.lit(False))
+    pivots = followers.select(circle.alias("doc_id"), circle, F.lit(True).alias("left"))
+    both = sized(followers.unionByName(pivots, allowMissingColumns=True).distinct()).rows
+    stars = sized(compare(both.withColumn("label", doc_id))).rows
 
     ends = stars.select(circle.alias("label"), F.explode(F.array("a", "b")).alias("doc_id"))
-    labels = sized(ends.where(doc_id != F.col("label")).distinct())
+    labels = sized(ends.where(doc_id != F.col("label")).groupBy(doc_id).agg(F.min("label").alias("label")))
+    pivot_labels = replace(labels, rows=labels.rows.toDF("circle", "pivot_label"))
     labelled = balanced_join(circles, labels, ["doc_id"], "left", row_id=["circle"])
-    labelled = balanced_join(labelled, labels.rows.toDF("pivot_label", "circle"), ["circle"], "left", row_id=["doc_id"])
+    labelled = balanced_join(labelled, pivot_labels, ["circle"], "left", row_id=["doc_id"])
     label = F.coalesce("label", doc_id)
     is_outsider = (label != F.coalesce("pivot_label", circle)).alias("left")
     seats = materialize(labelled.select("circle", "doc_id", "n_shingles", label.alias("label"), is_outsider))
-    seats = _without_hopeless(seats, texts, similarity, tile_texts)
-    rest = compare(seats.where(left).unionByName(seats.withColumn("left", F.lit(False))))
+    seats = _thinned(seats, texts, similarity, _CROWD_TILES * tile_texts)
+    rest = compare(seats.where("left").unionByName(seats.withColumn("left", F.lit(False))))
     return stars.unionByName(rest).select("a", "b")
 
 
-def _without_hopeless(seats: DataFrame, texts: DataFrame, similarity: Similarity, tile_texts: int) -> DataFrame:
-    """Thin out the circles with more than a tile of outsiders, such as pages that share a long passage and no more.
+def _thinned(seats: DataFrame, texts: DataFrame, similarity: Similarity, crowd: int) -> DataFrame:
+    """Spare the circles with a ``crowd`` of outsiders the comparisons that cannot succeed.
 
-    A text can share with another label only the shingles that some other label holds. If these are too few even for
-    the smallest partner in its circle, it can gain no link there. Taking such texts out keeps the work linear.
+    Texts that can gain no link leave, such as pages that share a long passage and no more. Texts of a large label that
+    can gain none with another large label, such as two versions of one form, wait for the few others to come to them.
     """
     outsiders = seats.where("left").groupBy("circle").agg(F.sum(_weight()).alias("weight"))
-    crowded = sized(outsiders.where(F.col("weight") > tile_texts))
+    crowded = sized(outsiders.where(F.col("weight") > crowd))
     if not crowded.count:
         return seats
     inside, outside = (balanced_join(seats, crowded, ["circle"], how, row_id=["doc_id"]) for how in ("semi", "anti"))
@@ -142,18 +150,31 @@ def _without_hopeless(seats: DataFrame, texts: DataFrame, similarity: Similarity
         signed = [own.view(np.int64) for own in shingle_sets(piece, similarity.shingle_words)]
         return pa.array(signed, pa.list_(pa.int64()))
 
-    sets = inside.select("doc_id", "label").distinct().join(texts, "doc_id")
-    sets = materialize(sets.select("doc_id", "label", per_text(listed, "array<long>").alias("shingles")))
-    held = sets.select("doc_id", "label", F.explode("shingles").alias("shingle"))
+    wanted = texts.join(inside, "doc_id", "semi")
+    sets = materialize(wanted.select("doc_id", per_text(listed, "array<long>").alias("shingles")))
+    staying = _hopeful(inside, sets, similarity)
+    large = sized(staying.groupBy("label").agg(F.count_distinct("doc_id").alias("size")).where(F.col("size") > crowd))
+    many, few = (balanced_join(staying, large, ["label"], how, row_id=["doc_id"]) for how in ("semi", "anti"))
+    rivals = _hopeful(many, sets, similarity)
+    waiting = many.join(rivals, ["circle", "doc_id"], "anti").withColumn("left", F.lit(False))
+    return materialize(reduce(DataFrame.unionByName, [outside, few, rivals, waiting]))
+
+
+def _hopeful(seats: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The seats whose text might be linked with one of another label among them.
+
+    Two such texts can share only shingles that several labels hold. These must suffice for the smallest partner.
+    """
+    labelled = seats.select("doc_id", "label").distinct().join(sets, "doc_id")
+    held = labelled.select("doc_id", "label", F.explode("shingles").alias("shingle"))
     contested = held.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("contested")).where("contested")
     shareable = balanced_join(held, contested.select("shingle"), ["shingle"], "semi", row_id=["doc_id"])
 
     size, most = F.col("n_shingles"), F.col("count")
-    hopeful = inside.join(shareable.groupBy("doc_id").count(), "doc_id").where(similarity.reached(most, size + most))
-    hopeful = materialize(hopeful)
-    partners = hopeful.groupBy("circle").agg(F.min(size).alias("smallest"))
-    hopeful = balanced_join(hopeful, partners, ["circle"], row_id=["doc_id"])
-    return outside.unionByName(hopeful.where(similarity.reached(most, size + F.col("smallest"))).select(seats.columns))
+    counted = seats.join(shareable.groupBy("doc_id").count(), "doc_id")
+    able = materialize(counted.where(similarity.reached(most, size + most)))
+    able = balanced_join(able, able.groupBy("circle").agg(F.min(size).alias("smallest")), ["circle"], row_id=["doc_id"])
+    return able.where(similarity.reached(most, size + F.col("smallest"))).select(seats.columns)
 
 
 def _weight() -> Column:
