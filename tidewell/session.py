@@ -1,5 +1,6 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
+import gc
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -76,6 +77,12 @@ def materialize_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame,
     return stored, observation.get
 
 
+def release_intermediates(spark: SparkSession) -> None:
+    """Let Spark free the shuffles, broadcasts and checkpoints of finished steps, as it does on garbage collection."""
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few Python rows as a DataFrame. Through Arrow they become part of the plan and need no Python worker."""
     records = [dict(zip(schema.names, row)) for row in rows]
