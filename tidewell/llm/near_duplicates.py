@@ -25,9 +25,10 @@ from tidewell.llm.frames import restore, stow
 from tidewell.llm.shingles import SKETCH, Similarity, overlaps, shingle_sets, sketch
 from tidewell.llm.text import per_text, pieces
 from tidewell.llm.tiles import in_tiles
+from tidewell.llm.workers import once_per_worker
 from tidewell.operators.components import connected_components
 from tidewell.operators.joins import balanced_join, sized
-from tidewell.session import materialize
+from tidewell.session import materialize, release_intermediates
 
 # Each side of a tile holds about this many texts, or fewer if they have more than ``_SHINGLES_PER_TEXT`` shingles.
 TILE_TEXTS = 256
@@ -55,8 +56,8 @@ def find_near_duplicates(
     """
     doc_id = F.col("doc_id")
     texts = docs.select(doc_id.cast("long").alias("doc_id"), "text")
-    permutations = docs.sparkSession.sparkContext.broadcast(similarity.permutations())
-    sketches = per_text(lambda piece: sketch(piece, similarity, permutations.value), SKETCH)
+    permutations = once_per_worker(docs.sparkSession, lambda own: Similarity(**own).permutations(), vars(similarity))
+    sketches = per_text(lambda piece: sketch(piece, similarity, permutations()), SKETCH)
     sketched = materialize(texts.select("doc_id", sketches.alias("sketch")).select("doc_id", "sketch.*"))
 
     worded = sketched.where((F.col("n_shingles") > 0) & doc_id.isNotNull())
@@ -67,9 +68,10 @@ def find_near_duplicates(
     )
     copied = sets.where(doc_id != F.col("last_id")).select(*_SET, doc_id.alias("a"))
     copies = balanced_join(worded.select(*_SET, doc_id.alias("b")), copied, _SET, row_id=["b"]).select("a", "b")
-    near = _confirmed_links(_circles(sets), texts, similarity, tile_texts)
+    links = sized(copies.unionByName(_confirmed_links(_circles(sets), texts, similarity, tile_texts))).rows
+    release_intermediates(docs.sparkSession)
 
-    members = sized(connected_components(copies.unionByName(near))).rows
+    members = sized(connected_components(links)).rows
     smallest = members.groupBy("component").agg(F.min("node").alias("component_id"))
     named = balanced_join(members, smallest, ["component"], row_id=["node"]).select("node", "component_id")
     found = balanced_join(sketched, named.toDF("doc_id", "component_id"), ["doc_id"], "left", row_id=_SET)
@@ -113,6 +115,7 @@ def _confirmed_links(circles: DataFrame, texts: DataFrame, similarity: Similarit
     texts = sized(balanced_join(texts, candidates, ["doc_id"], "left_semi", row_id=["text"]).distinct()).rows
 
     def compare(seats: DataFrame) -> DataFrame:
+        release_intermediates(seats.sparkSession)
         return _compared(in_tiles(seats, "circle", "doc_id", _weight(), tile_texts), texts, similarity)
 
     likely = circles.where(F.col("count") * _LIKELY_PIVOTS >= similarity.bands).select(candidates.rows.columns)

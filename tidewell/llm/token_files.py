@@ -16,6 +16,7 @@ import uuid
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain, pairwise
+from pathlib import Path
 from urllib.parse import quote
 
 import numpy as np
@@ -30,6 +31,7 @@ from tokenizers import Tokenizer
 from tidewell.llm.arrays import bounds_of
 from tidewell.llm.text import BATCH_BYTES, pieces, text_bytes
 from tidewell.llm.tokenizing import encode, token_widths
+from tidewell.llm.workers import once_per_worker
 from tidewell.sources.folders import Folder
 
 SEQUENCES_PER_BATCH = 256
@@ -60,25 +62,22 @@ def write_token_files(
         raise FileExistsError(f"{path} is not empty")
     if sequence_length < 1 or not 0 <= end_id < 1 << 32:
         raise ValueError("Sequences need a length, and the end id must fit 32 unsigned bits")
-    tokenizer = Tokenizer.from_file(str(tokenizer_file))
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    id_type = np.min_scalar_type(max(end_id, *tokenizer.get_vocab().values()))
-    # A worker keeps a broadcast value from task to task, and with it the memo that it has filled.
-    encoder, root = spark.sparkContext.broadcast((tokenizer, token_widths(tokenizer), {})), folder.absolute()
+    encoder, root = once_per_worker(spark, _encoder, Path(tokenizer_file).read_bytes()), folder.absolute()
 
-    def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[_Run]:
+    def encoded(batches: Iterable[pa.RecordBatch], id_type: np.dtype) -> Iterator[_Run]:
+        _, tokenizer, widths, memo = encoder()
         for batch in batches:
             doc_ids = iter(batch["doc_id"].to_pylist())
             for texts in pieces(batch["text"], 2 * BATCH_BYTES):
-                ids, bounds = encode(texts, *encoder.value)
+                ids, bounds = encode(texts, tokenizer, widths, memo)
                 ids = np.insert(ids.astype(id_type), bounds[1:], end_id)
                 starts = np.zeros(len(ids), bool)
                 starts[bounds[:-1] + np.arange(len(texts))] = True
                 yield ids, starts, [next(doc_ids) for _ in texts]
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packed = _packed(encoded(batches), sequence_length, id_type)
+        id_type = np.min_scalar_type(max(encoder()[0], end_id))
+        packed = _packed(encoded(batches, id_type), sequence_length, id_type)
         first = next(packed, None)
         if first is not None:
             yield _write(chain([first], packed), first.schema, root, TaskContext.get().partitionId())
@@ -139,6 +138,14 @@ class Sequences:
             return pa.ipc.open_file(file).get_batch(batch).slice(row, 1)
 
 
+def _encoder(vocabulary: bytes) -> tuple[int, Tokenizer, np.ndarray | None, dict]:
+    """A tokenizer after its highest id, and before the widths and the memo with which to ``encode``."""
+    tokenizer = Tokenizer.from_buffer(vocabulary)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return max(tokenizer.get_vocab().values()), tokenizer, token_widths(tokenizer), {}
+
+
 def _packed(runs: Iterable[_Run], length: int, id_type: np.dtype) -> Iterator[pa.RecordBatch]:
     """Recut runs into full batches, and a last one with the rest."""
     ids, starts, doc_ids, full = np.zeros(0, id_type), np.zeros(0, bool), [], length * SEQUENCES_PER_BATCH
