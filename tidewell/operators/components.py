@@ -3,7 +3,8 @@
 In each pass, every task merges the nodes that its own share of the edges connects, and the edges between merged nodes
 form the next, smaller graph. A merged node takes the id of a randomly preferred member, so any graph shrinks by a
 constant factor per pass (Bögeholz, Brand and Todor, ICDE 2020). Where close ids are linked, as those of grid cells
-are, range partitioning puts whole chains into one task and few passes are needed.
+are, range partitioning puts whole chains into one task and few passes are needed. Once the contracted graph is no
+larger than what a task merges at once, a single task finishes it.
 """
 
 from collections.abc import Callable, Iterator
@@ -29,17 +30,19 @@ def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -
     remaining = sized(edges.select(*ends).where("a != b"))
     while remaining.count:
         both_ways = remaining.rows.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
-        seed = F.lit(len(passes))
+        seed, is_last = F.lit(len(passes)), bool(passes) and 2 * remaining.count <= edges_at_once
+        dealt = both_ways.coalesce(1) if is_last else both_ways.repartitionByRange(*ends)
         # The hash of one 64-bit id is a permutation of the ids, so no two nodes share a rank.
         merged = sized(
-            both_ways.repartitionByRange(*ends)
-            .sortWithinPartitions(*ends)
+            dealt.sortWithinPartitions(*ends)
             .withColumns({f"rank_{end}": F.xxhash64(seed, end) for end in ends})
             .mapInArrow(_merger(edges_at_once), _LABELS)
             .groupBy("node")
             .agg(F.min_by("component", F.xxhash64(seed, "component")).alias("component"))
         )
         passes.append(merged.rows)
+        if is_last:
+            break
         contracted = remaining.rows
         for end in ends:
             looked_up = balanced_join(contracted.withColumn("node", F.col(end)), merged, ["node"], row_id=ends)
