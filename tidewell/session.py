@@ -18,10 +18,13 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A few compressed megabytes may fill hundreds of partition folders, which one task would write one by one.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Noting the Python call site of every column slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -35,7 +38,11 @@ _SETTINGS = {
 
 def build_session(app_name: str = "tidewell", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the settings these jobs like best. They also run in any session that the caller brings."""
-    return SparkSession.builder.appName(app_name).config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    if is_local(spark) and spark.conf.get(_LISTING_TASKS, None) is None:
+        # Spark would start a task for each folder that it lists, however few cores there are.
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
