@@ -15,6 +15,7 @@ from tidewell.feeds.catalog import DRIFTER, FEEDS, GROUNDWATER, STATION, Feed
 from tidewell.functions.text import word_characters
 from tidewell.functions.times import season_timestamp
 from tidewell.operators.joins import Sized
+from tidewell.session import side_by_side
 from tidewell.sources import csv_blocks, csv_files, csv_folders
 
 BUOY_COLUMNS = ["year", "month", "day", "time", "timestamp", "latitude", "longitude", "water_temp"]
@@ -114,12 +115,14 @@ def well_cells(sheets: DataFrame) -> DataFrame:
 
 def normalize(sheets: DataFrame, stations: DataFrame | Sized, formats: Sequence[str] = ()) -> dict[Feed, DataFrame]:
     """The signals of all loadable files. Of repeats, the earliest file wins, then its earliest record and column."""
-    raw = _raw_rows(sheets)
-    return {
-        DRIFTER: drifter.normalize(raw[DRIFTER]),
-        STATION: station.normalize(raw[STATION], stations, formats),
-        GROUNDWATER: groundwater.normalize_cells(raw[GROUNDWATER]),
+    loadable = _loadable(sheets)
+    steps = {
+        DRIFTER: drifter.normalize,
+        STATION: lambda rows: station.normalize(rows, stations, formats),
+        GROUNDWATER: groundwater.normalize_cells,
     }
+    signals = side_by_side(sheets.sparkSession, lambda feed: steps[feed](_raw_rows(loadable, feed)), steps)
+    return dict(zip(steps, signals))
 
 
 def account(sheets: DataFrame, stations: DataFrame | Sized, formats: Sequence[str] = ()) -> DataFrame:
@@ -127,7 +130,8 @@ def account(sheets: DataFrame, stations: DataFrame | Sized, formats: Sequence[st
 
     A skipped candidate counts under the first of the ``SKIP_REASONS`` that applies; for wells the position comes first.
     """
-    raw, unplaced = _raw_rows(sheets), F.isnull("latitude") | F.isnull("longitude")
+    loadable, unplaced = _loadable(sheets), F.isnull("latitude") | F.isnull("longitude")
+    raw = {feed: _raw_rows(loadable, feed) for feed in FEEDS}
     untimed = F.when(F.isnull("timestamp"), "no_timestamp")
     moored = station.at_stations(station.parse(raw[STATION], formats=formats), stations, "left")
     cells = groundwater.parse(raw[GROUNDWATER], F.col("season_time").alias("timestamp"))
@@ -147,15 +151,15 @@ def account(sheets: DataFrame, stations: DataFrame | Sized, formats: Sequence[st
     return listed.join(skipped, ["feed", "file_id"], "left").fillna(0, SKIP_REASONS)
 
 
-def _raw_rows(sheets: DataFrame) -> dict[Feed, DataFrame]:
-    loadable = _with_status(sheets).where(F.col("status") == "ok")
+def _loadable(sheets: DataFrame) -> DataFrame:
+    return _with_status(sheets).where(F.col("status") == "ok")
 
-    def records_of(feed: Feed) -> DataFrame:
-        records = buoy_records(loadable.where(F.col("feed") == feed.name), feed.required_columns)
-        return records.withColumn("row_no", F.struct("file_id", "record_no"))
 
-    cells = well_cells(loadable).withColumn("row_no", F.struct("file_id", "record_no", "column_no"))
-    return {DRIFTER: records_of(DRIFTER), STATION: records_of(STATION), GROUNDWATER: cells}
+def _raw_rows(loadable: DataFrame, feed: Feed) -> DataFrame:
+    if feed == GROUNDWATER:
+        return well_cells(loadable).withColumn("row_no", F.struct("file_id", "record_no", "column_no"))
+    records = buoy_records(loadable.where(F.col("feed") == feed.name), feed.required_columns)
+    return records.withColumn("row_no", F.struct("file_id", "record_no"))
 
 
 def _mentions_monsoon(label: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewell.feeds import drifter, groundwater, station
 from tidewell.feeds.catalog import DRIFTER, GROUNDWATER, STATION, Feed
+from tidewell.session import side_by_side
 from tidewell.sources.inputs import read_table
 
 
@@ -28,11 +29,12 @@ class RawFeeds:
 
     def normalized(self, formats: Sequence[str] = ()) -> dict[Feed, DataFrame]:
         """The signals of each feed, in the order in which they are registered. For ``formats``, see ``station``."""
-        return {
-            DRIFTER: drifter.normalize(self.drifter_feed),
-            STATION: station.normalize(self.station_feed, self.stations, formats),
-            GROUNDWATER: groundwater.normalize(self.well_feed),
+        steps = {
+            DRIFTER: lambda: drifter.normalize(self.drifter_feed),
+            STATION: lambda: station.normalize(self.station_feed, self.stations, formats),
+            GROUNDWATER: lambda: groundwater.normalize(self.well_feed),
         }
+        return dict(zip(steps, side_by_side(self.stations.sparkSession, lambda feed: steps[feed](), steps)))
 
     def unified(self) -> DataFrame:
         """The signals of all feeds in one table, neither checked nor stored."""
