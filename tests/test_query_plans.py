@@ -34,6 +34,13 @@ def test_one_late_row_does_not_widen_the_search_for_stored_keys_to_years(spark,
     assert pushed == ["2016-06-01", "2016-06-02", "2023-03-01", "2023-03-02"]
 
 
+def test_sorting_by_distance_scans_the_table_only_once(spark, small_dir, spark_work):
+    signals = read_signals(spark, small_dir)
+    with spark_work() as work:
+        found = standard.proximity_search(signals).collect()
+    assert 0 < len(found) <= work.rows_read <= signals.count()
+
+
 def test_aggregates_read_only_their_columns(plan_of):
     assert "ReadSchema: struct<feature_type:string>" in plan_of(standard.feature_distribution_job)
     assert "ReadSchema: struct<timestamp:timestamp_ntz,dataset_id:bigint>" in plan_of(standard.registry_overview_job)

@@ -25,8 +25,9 @@ def proximity_search(
     shown = ["signal_id", "source_id", "feature_type", "normalized_value", "timestamp", *POSITION]
     nearby = within_radius(measured(signals).where(F.isnotnull("geom")).select(*shown), *centre, metres)
     found = nearby.select(*shown, whole_kilometres("distance_m").alias("distance_km"))
+    # The sort reads its input twice, to sample it first; a shuffle keeps it from scanning and solving again.
     # The id breaks ties, so that the many signals of one station do not all sort into one task.
-    return found.orderBy("distance_km", "signal_id")
+    return found.hint("rebalance", "signal_id").orderBy("distance_km", "signal_id")
 
 
 def region_period(
