@@ -69,6 +69,20 @@ def test_crowds_take_few_comparisons_per_text(spark, monkeypatch):
     assert sum(seats) / 2 < 10 * len(texts)
 
 
+def test_one_text_at_the_edge_of_the_larger_crowd_joins_it_with_the_smaller(spark):
+    """Two versions of each form are 0.843 alike. One text is 0.99 like the first and 0.852 like the second."""
+    texts = []
+    for form in range(6):
+        words = prose(f"form {form}", 221).split()
+        texts += [" ".join([f"first{copy}", *words[1:204]]) for copy in range(30)]
+        texts += [" ".join([*words[17:220], f"second{copy}"]) for copy in range(15)]
+        texts.append(" ".join(words[1:205]))
+    expected = brute_force(texts, 85)
+    assert sum(kept for *_, kept in expected) == 6
+    found = find_near_duplicates(documents(spark, texts), Similarity(0.85), tile_texts=2)
+    assert sorted(map(tuple, found.collect())) == expected
+
+
 def test_each_coordinate_turns_the_same_permutation_and_estimates_the_similarity():
     scatter, rank = Similarity().permutations()
     texts = [prose(0, 700), edited(prose(0, 700), 0, 50)]

@@ -142,6 +142,7 @@ def _thinned(seats: DataFrame, texts: DataFrame, similarity: Similarity, crowd:
 
     Texts that can gain no link leave, such as pages that share a long passage and no more. Texts of a large label that
     can gain none with another large label, such as two versions of one form, wait for the few others to come to them.
+    All of those few therefore take the left side, also the ones that have the pivot's label.
     """
     outsiders = seats.where("left").groupBy("circle").agg(F.sum(_weight()).alias("weight"))
     crowded = sized(outsiders.where(F.col("weight") > crowd))
@@ -160,7 +161,8 @@ def _thinned(seats: DataFrame, texts: DataFrame, similarity: Similarity, crowd:
     many, few = (balanced_join(staying, large, ["label"], how, row_id=["doc_id"]) for how in ("semi", "anti"))
     rivals = _hopeful(many, sets, similarity)
     waiting = many.join(rivals, ["circle", "doc_id"], "anti").withColumn("left", F.lit(False))
-    return materialize(reduce(DataFrame.unionByName, [outside, few, rivals, waiting]))
+    coming = few.withColumn("left", F.lit(True))
+    return materialize(reduce(DataFrame.unionByName, [outside, coming, rivals, waiting]))
 
 
 def _hopeful(seats: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
