@@ -50,6 +50,29 @@ def test_several_notices_and_mere_mentions(spark):
     assert several.encode()[rows[0].matches[0].first_byte : rows[0].matches[0].end_byte] == b"All rights reserved"
 
 
+def test_bare_names_and_earlier_creative_commons_versions(spark):
+    # Made up for the test: notices as pages might word them.
+    notices = {
+        "License: CC BY-NC 4.0": ("CC-BY-NC-4.0", "restricted"),
+        "Licensed under CC BY-NC 3.0": ("CC-BY-NC-3.0", "restricted"),
+        "Photo (CC BY-NC-SA 2.5)": ("CC-BY-NC-SA-2.5", "restricted"),
+        "Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported": ("CC-BY-NC-ND-3.0", "restricted"),
+        "under a Creative Commons Attribution-No Derivative Works 2.0 License": ("CC-BY-ND-2.0", "restricted"),
+        "under the Creative Commons Attribution Non-Commercial License": ("CC-BY-NC", "restricted"),
+        "https://creativecommons.org/licenses/by-nc/1.0/": ("CC-BY-NC-1.0", "restricted"),
+        "Shared as CC BY-ND": ("CC-BY-ND", "restricted"),
+        "CC BY-SA 3.0": ("CC-BY-SA-3.0", "copyleft"),
+        "CC BY 2.0": ("CC-BY-2.0", "permissive"),
+        "License: GPL-3.0": ("GPL-3.0", "copyleft"),
+        "GNU General Public License, version 2": ("GPL-2.0", "copyleft"),
+        "Apache License 2.0": ("Apache-2.0", "permissive"),
+        "The MIT License": ("MIT", "permissive"),
+    }
+    rows = scanned(spark, [f"{prose(1, 9)} {notice} {prose(2, 9)}" for notice in notices])
+    found = [[(match.license, match.category) for match in row.matches] for row in rows]
+    assert found == [[expected] for expected in notices.values()]
+
+
 @pytest.mark.parametrize("similarity", [0.15, 0.3, 0.9])
 def test_there_are_just_enough_bands(similarity):
     apart, bands = 1 - similarity**BAND_ROWS, bands_for(similarity, 1e-4)

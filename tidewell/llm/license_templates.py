@@ -1,9 +1,21 @@
 """The notices by which common licenses are recognized, in the words that the licenses themselves give or suggest."""
 
+import re
+from itertools import product
 from typing import NamedTuple
 
+SHINGLE_WORDS = 3
 PERMISSIVE, COPYLEFT, RESTRICTED = "permissive", "copyleft", "restricted"
 
+_CC_VERSIONS = ("4.0", "3.0", "2.5", "2.1", "2.0", "1.0")
+# How each term is written out, first as in version 4.0.
+_CC_TERMS = {
+    "BY": ["Attribution"],
+    "SA": ["ShareAlike", "Share Alike"],
+    "NC": ["NonCommercial", "Non-Commercial"],
+    "ND": ["NoDerivatives", "NoDerivs", "No Derivatives", "No Derivative Works"],
+}
+
 
 class Template(NamedTuple):
     """One way to state a license. ``license`` is its SPDX identifier, where it has one."""
@@ -14,9 +26,21 @@ class Template(NamedTuple):
 
 
 def _named(identifier: str, category: str, *names: str) -> list[Template]:
-    """The SPDX tag of a license, and each of its names as it follows "licensed", "released" or the like."""
-    texts = [f"SPDX-License-Identifier: {identifier}", *(f"under {name}" for name in names)]
-    return [Template(identifier, category, text) for text in texts]
+    """The tags of a license, and each of its names, both alone and as it follows "licensed", "released" or the like."""
+    texts = [f"SPDX-License-Identifier: {identifier}", *(f"under {name}" for name in names), f"License: {identifier}"]
+    for name in names:
+        bare = re.sub("^(a|the) ", "", name)
+        # A name that is shorter than a shingle is known by the word beside it.
+        texts += [bare] if _fills_a_shingle(bare) else [name, f"License: {bare}", f"{bare} Copyright"]
+    return _templates(identifier, category, texts)
+
+
+def _templates(identifier: str, category: str, texts: list[str]) -> list[Template]:
+    return [Template(identifier, category, text) for text in dict.fromkeys(texts) if _fills_a_shingle(text)]
+
+
+def _fills_a_shingle(text: str) -> bool:
+    return len(re.findall("[A-Za-z0-9]+", text)) >= SHINGLE_WORDS
 
 
 def _gnu(identifier: str, kind: str, version: str) -> list[Template]:
@@ -28,9 +52,18 @@ def _gnu(identifier: str, kind: str, version: str) -> list[Template]:
     return [*_named(identifier, COPYLEFT, f"{name}, version {version}"), Template(identifier, COPYLEFT, notice)]
 
 
-def _creative_commons(terms: str, title: str, category: str) -> list[Template]:
-    spelled = (f"{article} Creative Commons {title} 4.0" for article in ("a", "the"))
-    return _named(f"CC-{terms}-4.0", category, f"CC {terms} 4.0", *spelled)
+def _creative_commons(terms: str, category: str) -> list[Template]:
+    """Every version of a license. A notice that names none gets the identifier without a version."""
+    spellings = product(*(_CC_TERMS[term] for term in terms.split("-")))
+    titles, templates = [f"Creative Commons {'-'.join(words)}" for words in spellings], []
+    for version in _CC_VERSIONS:
+        identifier, spelled = f"CC-{terms}-{version}", [f"{title} {version}" for title in titles]
+        address = f"creativecommons.org/licenses/{terms.lower()}/{version}"
+        templates += _named(identifier, category, f"CC {terms} {version}", f"a {spelled[0]}", f"the {spelled[0]}")
+        templates += _templates(identifier, category, [*spelled[1:], address])
+    # The names of the plain license begin those of all the others, so they need a word that ends them.
+    ending = " License" if terms == "BY" else ""
+    return _templates(f"CC-{terms}", category, [name + ending for name in (f"CC {terms}", *titles)]) + templates
 
 
 _BSD_CLAUSES = (
@@ -73,8 +106,8 @@ TEMPLATES = (
     *_named("Unlicense", PERMISSIVE, "the Unlicense"),
     Template("Unlicense", PERMISSIVE, "This is free and unencumbered software released into the public domain."),
     *_named("CC0-1.0", PERMISSIVE, "CC0 1.0"),
-    *_creative_commons("BY", "Attribution", PERMISSIVE),
-    *_creative_commons("BY-SA", "Attribution-ShareAlike", COPYLEFT),
+    *_creative_commons("BY", PERMISSIVE),
+    *_creative_commons("BY-SA", COPYLEFT),
     *_named("MPL-2.0", COPYLEFT, "the Mozilla Public License 2.0"),
     Template("MPL-2.0", COPYLEFT, _MOZILLA_NOTICE),
     *_gnu("GPL-2.0", "", "2"),
@@ -82,9 +115,9 @@ TEMPLATES = (
     *_gnu("LGPL-2.1", "Lesser ", "2.1"),
     *_gnu("LGPL-3.0", "Lesser ", "3"),
     *_gnu("AGPL-3.0", "Affero ", "3"),
-    *_creative_commons("BY-NC", "Attribution-NonCommercial", RESTRICTED),
-    *_creative_commons("BY-ND", "Attribution-NoDerivatives", RESTRICTED),
-    *_creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike", RESTRICTED),
-    *_creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", RESTRICTED),
+    *_creative_commons("BY-NC", RESTRICTED),
+    *_creative_commons("BY-ND", RESTRICTED),
+    *_creative_commons("BY-NC-SA", RESTRICTED),
+    *_creative_commons("BY-NC-ND", RESTRICTED),
     Template("All-Rights-Reserved", RESTRICTED, "All rights reserved."),
 )

@@ -20,10 +20,9 @@ from pyspark.sql import functions as F
 
 from tidewell.llm.arrays import bounds_of, distinct, mix, owners, ranges
 from tidewell.llm.frames import restore, stow
-from tidewell.llm.license_templates import TEMPLATES, Template
+from tidewell.llm.license_templates import SHINGLE_WORDS, TEMPLATES, Template
 from tidewell.llm.text import AT_PUNCTUATION, ngrams, per_text, split_words
 
-SHINGLE_WORDS = 3
 BAND_ROWS = 2
 # A notice may have grown to this many times its template's length through inserted words.
 STRETCH = 1.25
