@@ -122,6 +122,27 @@ def test_index_of_unconnected_campaigns_whichever_sites_are_eliminated(spark, lo
     np.testing.assert_allclose(levels, brute_force_index(readings), atol=1e-8)
 
 
+def test_a_graph_too_large_for_one_process_is_solved_without_collecting_it(spark, monkeypatch):
+    logger = [(0, day) for day in range(600)]
+    visits = [*logger, (1, 0), (1, 1), (1, 1), (2, 700), (2, 701), (3, 701), (4, 800)]
+    readings = pd.DataFrame(
+        [(float(site), 0.0, datetime(2020, 1, 1) + timedelta(days=day), site * 3.0) for site, day in visits],
+        columns=["latitude", "longitude", "timestamp", "normalized_value"],
+    )
+    readings.normalized_value += np.random.default_rng(0).normal(size=len(visits))
+    signals = well_signals(spark, readings)
+    with monkeypatch.context() as patch:
+        for name in ("collect", "_collect_as_arrow", "toLocalIterator"):
+            patch.setattr(type(signals), name, lambda *_, **__: pytest.fail("Rows were collected"))
+        found = groundwater_index.groundwater_index(signals, rows_at_once=100)
+    levels = found.orderBy("timestamp").toPandas().index_level
+    np.testing.assert_allclose(levels, brute_force_index(readings), atol=1e-8)
+    assert found.dtypes == [(field.name, field.dataType.simpleString()) for field in groundwater_index.INDEX]
+    overflowing = chain_of_wells(4).assign(normalized_value=[1e308, -1e308] * 3)
+    with pytest.raises(ArithmeticError):
+        groundwater_index.groundwater_index(well_signals(spark, overflowing), rows_at_once=0)
+
+
 def chain_of_wells(timestamps: int) -> pd.DataFrame:
     """Each well is read on two consecutive days, and so alone ties these together."""
     days = np.arange(timestamps).repeat(2)[1:-1]

@@ -2,8 +2,9 @@
 
 Each reading is explained as a level for its timestamp plus an offset for its site, by least squares. Spark eliminates
 the offsets, one for each of possibly billions of sites, in a fixed number of passes. What is left is a graph of the
-timestamps, linked by how many sites they share. Its size follows the calendar of the surveys and not the number of
-wells, and it is solved by conjugate gradients. Among connected sites the offsets average zero, which fixes the levels.
+timestamps, linked by how many sites they share, which is solved by conjugate gradients. A graph that is measured to be
+small is solved in memory. Any other stays in Spark, where each step is a join, and is solved to the same precision.
+Among connected sites the offsets average zero, which fixes the levels.
 """
 
 import numpy as np
@@ -12,10 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.operators.joins import balanced_join
+from tidewell.operators.components import connected_components
+from tidewell.operators.joins import Sized, balanced_join, sized
 from tidewell.operators.projection import readings
 from tidewell.schema import DOUBLE, GROUNDWATER_LEVEL, LONG, POSITION, TIME, columns
-from tidewell.session import materialize, side_by_side
+from tidewell.session import materialize, release_intermediates, side_by_side
 from tidewell.sources.inputs import read_signals
 
 INDEX = columns(timestamp=TIME, reading_count=LONG, avg_value=DOUBLE, index_level=DOUBLE)
@@ -23,11 +25,16 @@ INDEX = columns(timestamp=TIME, reading_count=LONG, avg_value=DOUBLE, index_leve
 # Eliminating a site links all its timestamps with each other. One with more than so many, such as a logger, becomes a
 # node of the graph instead, with one link to each. The equations have the same solution either way.
 LOGGER_TIMESTAMPS = 512
+# The most timestamps and links together that are ever held in one process.
+ROWS_AT_ONCE = 1_000_000
 
 _TOLERANCE = 1e-13
+_STEPS_PER_RELEASE = 8
 
 
-def groundwater_index(signals: DataFrame, logger_timestamps: int = LOGGER_TIMESTAMPS) -> DataFrame:
+def groundwater_index(
+    signals: DataFrame, logger_timestamps: int = LOGGER_TIMESTAMPS, rows_at_once: int = ROWS_AT_ONCE
+) -> DataFrame:
     """For each timestamp, the count and plain mean of its well readings, and its ``index_level``.
 
     Raises ``ArithmeticError`` if the levels cannot be found to full precision, as when readings overflow.
@@ -40,7 +47,13 @@ def groundwater_index(signals: DataFrame, logger_timestamps: int = LOGGER_TIMEST
         F.expr("sum(count / site_count)").alias("site_share"),
         F.expr("sum(count / site_count * site_mean)").alias("site_level"),
     )
-    times, links = side_by_side(signals.sparkSession, DataFrame.toArrow, [sums, _links(visits, logger_timestamps)])
+    times, links = side_by_side(signals.sparkSession, sized, [sums, _links(visits, logger_timestamps)])
+    solver = _index_in_memory if times.count + links.count <= rows_at_once else _index_by_joins
+    return solver(times.rows, links.rows)
+
+
+def _index_in_memory(sums: DataFrame, graph: DataFrame) -> DataFrame:
+    times, links = side_by_side(sums.sparkSession, lambda rows: rows.toArrow(), [sums, graph])
     places, nodes = pd.factorize(np.concatenate([own.to_numpy() for own in (times["node"], links["a"], links["b"])]))
     a, b = np.split(places[len(times) :], 2)
     loggers = 0, len(nodes) - len(times)
@@ -50,7 +63,23 @@ def groundwater_index(signals: DataFrame, logger_timestamps: int = LOGGER_TIMEST
     levels = _solve(a, b, links["weight"].to_numpy(), excess, component)
     levels += (np.bincount(component, level - share * levels) / np.bincount(component, share))[component]
     solved = times.append_column("index_level", pa.array(levels[: len(times)]))
-    return signals.sparkSession.createDataFrame(solved.select(INDEX.names), INDEX)
+    return sums.sparkSession.createDataFrame(solved.select(INDEX.names), INDEX)
+
+
+def _index_by_joins(sums: DataFrame, graph: DataFrame) -> DataFrame:
+    ends = graph.selectExpr("inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))", "weight")
+    nodes = materialize(
+        ends.groupBy("node")
+        .agg(F.sum("weight").alias("degree"), F.count("*").alias("links"))
+        .join(sums, "node", "full")
+        .join(connected_components(graph), "node", "left")
+        .withColumns({name: F.coalesce(name, F.lit(0)) for name in ("degree", "links", "excess")})
+        .withColumn("component", F.coalesce("component", "node"))
+    )
+    solved = materialize(nodes.join(_solve_by_joins(nodes, ends), "node").where(F.col("reading_count").isNotNull()))
+    shifts = solved.groupBy("component").agg(F.expr("sum(site_level - site_share * level) / sum(site_share) AS shift"))
+    shifted = balanced_join(solved, shifts, ["component"], row_id=["node"])
+    return shifted.withColumn("index_level", F.col("level") + F.col("shift")).select(*INDEX.names)
 
 
 def _visits(wells: DataFrame) -> DataFrame:
@@ -114,13 +143,59 @@ def _solve(a: np.ndarray, b: np.ndarray, weight: np.ndarray, excess: np.ndarray,
         levels, residual = levels + step * direction, balanced(residual - step * image)
         left, last, steps = scale @ residual**2, left, steps + 1
         direction = scale * residual + left / last * direction
-        # Exact arithmetic would finish in one step per node. Ten times as many without any gain are a standstill.
-        if not 0 < step < np.inf or (steps % (10 * size) == 0 and not left < before):
-            raise ArithmeticError("The levels of the groundwater index do not converge")
-        before = left if steps % (10 * size) == 0 else before
+        before = _checked_progress(step, steps, size, left, before)
     return levels
 
 
+def _solve_by_joins(nodes: DataFrame, ends: DataFrame) -> DataFrame:
+    """The ``level`` of each ``node``, by the steps of ``_solve``. Only single numbers leave the executors."""
+    level, residual, direction, image, degree = map(F.col, ("level", "residual", "direction", "image", "degree"))
+    scaled = F.when(degree > 0, residual / degree).otherwise(0.0)
+
+    def balanced(rows: DataFrame) -> Sized:
+        means = rows.groupBy("component").agg(F.avg(residual).alias("mean"), F.count("*").alias("size"))
+        rows = balanced_join(rows, means, ["component"], row_id=["node"], row_counts="size")
+        rows = rows.withColumn("residual", residual - F.col("mean")).drop("mean", "size")
+        return sized(rows, left=F.sum(scaled * residual))
+
+    def pulled(rows: DataFrame) -> Sized:
+        sent = rows.select("node", "links", "direction")
+        flows = balanced_join(ends, sent, ["node"], row_id=["other"], row_counts="links")
+        flows = flows.select(F.col("other").alias("node"), (-F.col("weight") * direction).alias("image"))
+        both = rows.withColumn("image", degree * direction).unionByName(flows, allowMissingColumns=True)
+        own = (F.max(name).alias(name) for name in rows.columns if name != "node")
+        return sized(both.groupBy("node").agg(*own, F.sum(image).alias("image")), energy=F.sum(direction * image))
+
+    start = "excess AS residual", "0d AS level", "0d AS direction"
+    state = balanced(nodes.selectExpr("node", "component", "degree", "links", *start))
+    left = last = before = state.stats["left"] or 0.0
+    enough, steps = left * _TOLERANCE**2, 0
+    while not left <= enough < np.inf:
+        state = pulled(state.rows.withColumn("direction", scaled + left / last * direction))
+        step = left / state.stats["energy"] if state.stats["energy"] else np.inf
+        moved = state.rows.withColumns({"level": level + step * direction, "residual": residual - step * image})
+        state = balanced(_without_estimates(moved.drop("image")))
+        left, last, steps = state.stats["left"], left, steps + 1
+        before = _checked_progress(step, steps, state.count, left, before)
+        if steps % _STEPS_PER_RELEASE == 0:
+            release_intermediates(nodes.sparkSession)
+    return state.rows.select("node", "level")
+
+
+def _without_estimates(rows: DataFrame) -> DataFrame:
+    """Checkpoints inherit Spark's estimate of their size, whose digits would multiply with the joins of every step."""
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema()), spark)
+
+
+def _checked_progress(step: float, steps: int, size: int, left: float, before: float) -> float:
+    """Raise if the solver fails or stands still, and return what is ``left`` to beat from now on."""
+    # Exact arithmetic would finish in one step per node. Ten times as many without any gain are a standstill.
+    if not 0 < step < np.inf or (steps % (10 * size) == 0 and not left < before):
+        raise ArithmeticError("The levels of the groundwater index do not converge")
+    return left if steps % (10 * size) == 0 else before
+
+
 def groundwater_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The depth-to-water index of every date of measurement."""
     return groundwater_index(read_signals(spark, data_dir))
