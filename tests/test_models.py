@@ -237,6 +237,20 @@ def test_kriging_predicts_held_out_wells_within_its_stated_error(spark, large_di
     assert 0.93 < (errors.estimate <= 2 * found.stddev).mean() < 0.97
 
 
+def test_every_pair_of_wells_in_reach_enters_the_variogram(spark, nothing_is_small):
+    rng = np.random.default_rng(0)
+    places = (20, 75) + np.vstack([rng.normal(0, 0.003, (300, 2)), rng.uniform(-1, 1, (100, 2))])
+    levels, points, (a, b) = rng.normal(25, 3, len(places)), to_space(*places.T), np.triu_indices(len(places), 1)
+    pairs = pd.DataFrame({"metres": np.linalg.norm(points[a] - points[b], axis=1), "gap": abs(levels[a] - levels[b])})
+    pairs = pairs[pairs.metres < 60_000]
+    bands = pairs.groupby(np.floor(2 * np.log2(pairs.metres.clip(100)))).gap
+    wells = pd.DataFrame(places, columns=POSITION).assign(timestamp="2015-06-01", level=levels)
+    found = kriging.empirical_variogram(well_signals(spark, wells), 60_000).toPandas().sort_values("lag")
+    assert found.pairs.tolist() == bands.size().tolist()
+    gaps = bands.agg(lambda own: np.quantile(own, 0.95, method="inverted_cdf"))
+    np.testing.assert_allclose(found.semivariance, (gaps / 1.96) ** 2 / 2, rtol=0.01)
+
+
 def test_kriging_distrusts_a_gross_reading_and_a_lone_well(spark):
     rng = np.random.default_rng(0)
     sites = [(10.0, 70.0), *((20 + north, 75 + east) for north, east in rng.normal(0, 0.005, (60, 2)))]

@@ -1,7 +1,7 @@
 """Maps of the depth to water with their uncertainty, by ordinary kriging (N. Cressie, Statistics for Spatial Data).
 
 Some readings are far off, so each is first held to the range that its well's own history allows. The variogram is
-learned from pairs of real wells at all distances, down to some tens of metres. For the maps, each date's wells are
+learned from all pairs of real wells within reach, down to some tens of metres. For the maps, each date's wells are
 averaged per *block*, a cube of space, which bounds the work at a node by geometry however many wells there are. A block
 counts for as much as its number of wells, their extent and their agreement warrant.
 """
@@ -95,20 +95,17 @@ def level_blocks(wells: DataFrame, block_metres: float) -> DataFrame:
 def empirical_variogram(wells: DataFrame, metres: float) -> DataFrame:
     """In bands of distance up to ``metres``, two to each doubling: the ``pairs`` of wells, and their semivariance.
 
-    All pairs would be too many. Cubes of every size each draw two of their wells at random for each date instead, so
-    that every scale and every place has its say. The variance is that of the normal distribution that holds 95% of the
-    differences as near, so that a few wild wells do not widen every stated error.
+    Every two wells of one date count once. A crowded place is split over many tasks and its pairs are never stored, but
+    its work is quadratic. The variance is that of the normal distribution that holds 95% of the differences as near, so
+    that a few wild wells do not widen every stated error.
     """
-    levels = range(cubes.level_of_edge(metres), cubes.level_of_edge(min(metres, FINEST_PAIR_METRES)) + 1)
-    draw = F.xxhash64("timestamp", "cube", *POSITION)
-    picks = {"a": F.min_by, "b": F.max_by}
-    ends = [pick(name, draw).alias(f"{end}_{name}") for end, pick in picks.items() for name in (*POSITION, "level")]
+    size = cubes.level_of_edge(metres)
+    a, b = (wells.select("timestamp", surface_point().alias(end), F.col("level").alias(f"{end}_level")) for end in "ab")
+    around = cubes.with_cubes_around(spread(a, "timestamp", "a"), "a", F.lit(metres), F.lit(size))
+    placed = b.withColumn("cube", cubes.cube_of("b", size))
     return (
-        wells.withColumn("point", surface_point())
-        .withColumn("cube", cubes.cubes_of("point", levels))
-        .groupBy("timestamp", "cube")
-        .agg(*ends)
-        .withColumns({end: surface_point(f"{end}_latitude", f"{end}_longitude") for end in "ab"})
+        balanced_join(around, placed, ["timestamp", "cube"], row_id=["a"], table_id=["b"])
+        .where("a.x < b.x OR a.x = b.x AND (a.y < b.y OR a.y = b.y AND a.z < b.z)")
         .withColumn("distance_m", chord("a", "b"))
         .where((F.col("distance_m") > 0) & (F.col("distance_m") < metres))
         .groupBy(F.floor(2 * F.log2(F.greatest("distance_m", F.lit(FINEST_PAIR_METRES)))).alias("lag"))
