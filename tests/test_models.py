@@ -251,6 +251,34 @@ def test_every_pair_of_wells_in_reach_enters_the_variogram(spark, nothing_is_sma
     np.testing.assert_allclose(found.semivariance, (gaps / 1.96) ** 2 / 2, rtol=0.01)
 
 
+@pytest.mark.parametrize("block_rows", [32, 8192])
+def test_the_variogram_counts_all_pairs_without_making_rows_of_them(spark, configure, block_rows):
+    configure({"spark.tidewell.joinBlockRows": block_rows, "spark.sql.adaptive.enabled": "false"})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 100})
+    rng = np.random.default_rng(0)
+    odd = [(90, 0), (90, 120), (89.9, 7), (0, 180), (0, -180), (0.1, 179.9), (20, 75), (20, 75)]
+    places = np.vstack([odd, (20, 75) + np.vstack([rng.normal(0, 0.003, (2000, 2)), rng.uniform(-1, 1, (1000, 2))])])
+    levels, years = rng.normal(2500, 3, len(places)), np.append([2015] * len(odd), rng.integers(2015, 2017, 3000))
+    points, (a, b) = to_space(*places.T), np.triu_indices(len(places), 1)
+    pairs = pd.DataFrame({"metres": np.linalg.norm(points[a] - points[b], axis=1), "gap": abs(levels[a] - levels[b])})
+    pairs = pairs[(years[a] == years[b]) & (pairs.metres > 0) & (pairs.metres < 60_000)]
+    bands = pairs.groupby(np.floor(2 * np.log2(pairs.metres.clip(100))))
+    wells = pd.DataFrame(places, columns=POSITION).assign(timestamp=years, level=levels)
+    variogram = kriging.empirical_variogram(well_signals(spark, wells), 60_000)
+    found = pd.DataFrame(variogram.collect(), columns=variogram.columns).set_index("lag").sort_index()
+    assert found.pairs.to_dict() == bands.size().to_dict()
+    np.testing.assert_allclose(found.distance_m, bands.metres.mean(), rtol=1e-5)
+    gaps = bands.gap.agg(lambda own: np.quantile(own, 0.95, method="inverted_cdf"))
+    np.testing.assert_allclose(found.semivariance, (gaps / 1.96) ** 2 / 2, rtol=0.001)
+
+    def most_rows(step):
+        rows, inputs = step.metrics().get("numOutputRows"), step.children()
+        earlier = (most_rows(inputs.apply(index)) for index in range(inputs.size()))
+        return max([rows.get().value() if rows.isDefined() else 0, *earlier])
+
+    assert 0 < most_rows(variogram._jdf.queryExecution().executedPlan()) < len(pairs)
+
+
 def test_kriging_distrusts_a_gross_reading_and_a_lone_well(spark):
     rng = np.random.default_rng(0)
     sites = [(10.0, 70.0), *((20 + north, 75 + east) for north, east in rng.normal(0, 0.005, (60, 2)))]

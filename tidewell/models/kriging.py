@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidewell.functions.ellipsoid import AXES, chord, position_of, surface_point
+from tidewell.functions.ellipsoid import AXES, position_of, surface_point
+from tidewell.models.well_pairs import gaps_by_lag
 from tidewell.operators import cubes
 from tidewell.operators.grid_nodes import NODE, with_nodes_in_reach
 from tidewell.operators.joins import balanced_join
@@ -24,7 +25,6 @@ from tidewell.schema import DOUBLE, GROUNDWATER_LEVEL, POSITION, columns
 from tidewell.session import materialize_with
 from tidewell.sources.inputs import read_signals
 
-FINEST_PAIR_METRES = 100
 # Beyond its well's quartiles a level may lie by this many times their distance and half the median. Otherwise the
 # median takes its place, if the well has enough readings to tell.
 FENCE = 3.0
@@ -99,22 +99,7 @@ def empirical_variogram(wells: DataFrame, metres: float) -> DataFrame:
     its work is quadratic. The variance is that of the normal distribution that holds 95% of the differences as near, so
     that a few wild wells do not widen every stated error.
     """
-    size = cubes.level_of_edge(metres)
-    a, b = (wells.select("timestamp", surface_point().alias(end), F.col("level").alias(f"{end}_level")) for end in "ab")
-    around = cubes.with_cubes_around(spread(a, "timestamp", "a"), "a", F.lit(metres), F.lit(size))
-    placed = b.withColumn("cube", cubes.cube_of("b", size))
-    return (
-        balanced_join(around, placed, ["timestamp", "cube"], row_id=["a"], table_id=["b"])
-        .where("a.x < b.x OR a.x = b.x AND (a.y < b.y OR a.y = b.y AND a.z < b.z)")
-        .withColumn("distance_m", chord("a", "b"))
-        .where((F.col("distance_m") > 0) & (F.col("distance_m") < metres))
-        .groupBy(F.floor(2 * F.log2(F.greatest("distance_m", F.lit(FINEST_PAIR_METRES)))).alias("lag"))
-        .agg(
-            F.avg("distance_m").alias("distance_m"),
-            F.count("*").alias("pairs"),
-            F.expr("pow(percentile_approx(abs(a_level - b_level), 0.95) / 1.96d, 2) / 2 AS semivariance"),
-        )
-    )
+    return gaps_by_lag(wells, metres, 95).withColumn("semivariance", (F.col("gap") / 1.96) ** 2 / 2).drop("gap")
 
 
 def fit_variogram(lags: DataFrame, variance: float) -> Variogram:
@@ -160,9 +145,13 @@ def _kriging_solver(
         places, size = blocks[..., :3], blocks.shape[1]
         levels, wells, scatter, extent = np.moveaxis(blocks[..., 3:], -1, 0)
         # Two wells of two blocks lie this far apart in the mean square.
-        apart = np.square(places[:, :, None] - places[:, None]).sum(axis=-1) + extent[:, :, None] + extent[:, None]
+        apart = extent[:, :, None] + extent[:, None]
+        offsets = np.empty_like(apart)
+        for along in np.moveaxis(places, -1, 0).copy():
+            apart += np.square(np.subtract(along[:, :, None], along[:, None], out=offsets), out=offsets)
+        np.divide(np.sqrt(apart, out=apart), -range_m, out=apart)
         system, target = np.ones((len(blocks), size + 1, size + 1)), np.ones((len(blocks), size + 1))
-        system[:, :size, :size] = spatial * np.exp(-np.sqrt(apart) / range_m)
+        np.multiply(spatial, np.exp(apart, out=apart), out=system[:, :size, :size])
         system[:, size, size] = 0
         own = np.arange(size)
         seen = np.nan_to_num(wells * scatter / total, posinf=0) if total else 0
@@ -179,7 +168,7 @@ def _kriging_solver(
             estimate, stddev = np.empty((2, batch.num_rows))
             for size in np.unique(sizes):
                 alike = np.flatnonzero(sizes == size)
-                for nodes in np.array_split(alike, min(len(alike), len(alike) * size**2 // 2**20 + 1)):
+                for nodes in np.array_split(alike, min(len(alike), len(alike) * size**2 // 2**15 + 1)):
                     estimate[nodes], stddev[nodes] = solve(blocks[starts[nodes, None] + np.arange(size)])
             solved = batch.drop_columns("blocks").append_column("estimate", pa.array(estimate))
             yield solved.append_column("stddev", pa.array(stddev))
