@@ -148,3 +148,23 @@ def test_clustered_table_lets_filters_skip_data(spark, large_dir, tmp_path):
     selected = layout.read_clustered(spark, path, "groundwater_level", "2020-01-01", "2020-08-01")
     assert_same_rows(selected, signals.where("feature_type = 'groundwater_level' AND date(timestamp) = '2020-06-01'"))
     assert "year" in selected._jdf.queryExecution().executedPlan().collectLeaves().head().partitionFilters().toString()
+
+
+@pytest.mark.parametrize("count, width", [(20_000, 100), (4000, 3000)])
+def test_clustering_gives_a_task_no_more_to_sort_as_the_table_grows(spark, configure, count, width):
+    """All rows are of one station, and the bound holds whether they are many or wide."""
+    configure({"spark.tidewell.sortBytes": 200_000})
+    values = {
+        "signal_id": F.col("id"),
+        "timestamp": F.lit("2020-06-01"),
+        "latitude": F.lit(20),
+        "longitude": F.lit(75),
+        "feature_type": F.lit("tide_gauge_level"),
+        "source_reference": F.lit("x" * width),
+    }
+    filled = (values.get(own.name, F.lit(None)).cast(own.dataType).alias(own.name) for own in SIGNALS)
+    signals = spark.range(count).select(*filled)
+    arranged = layout.arrange(signals)
+    tasks = arranged.select(F.spark_partition_id().alias("task")).toPandas().task
+    assert tasks.value_counts().max() * (width + 200) < 2 * 200_000
+    assert_same_rows(arranged.select(*SIGNALS.names), signals, tolerance=0)

@@ -8,6 +8,7 @@ then dataset, then along a Z-order curve, which keeps the minimum and maximum of
 in all of these.
 """
 
+import math
 from collections.abc import Collection
 from datetime import datetime
 
@@ -16,11 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidewell.operators.projection import in_period
-from tidewell.schema import LONG, SIGNALS, columns
+from tidewell.schema import LONG, SIGNALS, TEXT, columns
 
 ROW_GROUP_BYTES = 32 * 1024 * 1024
 PAGE_ROWS = 1024
 
+SORT_SETTING = "spark.tidewell.sortBytes"
+DEFAULT_SORT_BYTES = 128 * 1024 * 1024
+
 PARTITION = "type_month"
 # No month has this number.
 ASIDE = 0
@@ -29,6 +33,8 @@ _TYPE_BUCKETS = 64
 _AXIS_BITS = 16
 _REGION_BITS = 5
 _FOLDERS = columns(type_bucket=LONG, year=LONG)
+# What a row takes in a sort besides its texts.
+_ROW_BYTES = 192
 
 
 def partition_of(names: Collection[str] = SIGNALS.names) -> Column:
@@ -51,7 +57,8 @@ def write_order(rows: DataFrame) -> list[str]:
 def arrange(signals: DataFrame) -> DataFrame:
     """Sort signals for selective reading, and add the ``type_bucket`` and ``year`` that name their folder.
 
-    The order ends in time and id, so even the rows of one station spread over as many tasks as they need.
+    The order ends in time and id, so even the rows of one station spread over as many tasks as they need. The signals
+    are measured first, so that each task sorts about ``spark.tidewell.sortBytes`` however large the table is.
     """
     keyed = (
         signals.withColumns({"_east": _map_index("longitude", 180), "_north": _map_index("latitude", 90)})
@@ -64,7 +71,7 @@ def arrange(signals: DataFrame) -> DataFrame:
         .withColumn("_region", F.shiftright("_place", 2 * (_AXIS_BITS - _REGION_BITS)))
     )
     order = [*_FOLDERS.names, "feature_type", "_region", "dataset_id", "_place", "timestamp", "signal_id"]
-    return keyed.repartitionByRange(*order).sortWithinPartitions(*order).drop("_region", "_place")
+    return keyed.repartitionByRange(_sort_tasks(signals), *order).sortWithinPartitions(*order).drop("_region", "_place")
 
 
 def write_clustered(signals: DataFrame, path: str, row_group_bytes: int = ROW_GROUP_BYTES) -> None:
@@ -88,6 +95,15 @@ def read_clustered(
     return in_period(table, start, end).select(*SIGNALS.names)
 
 
+def _sort_tasks(signals: DataFrame) -> int:
+    """As many tasks as the signals' bytes need, and one per core at least."""
+    spark = signals.sparkSession
+    texts = (F.coalesce(F.octet_length(column.name), F.lit(0)) for column in SIGNALS if column.dataType == TEXT)
+    size = signals.agg(F.sum(sum(texts, F.lit(_ROW_BYTES).cast("long")))).first()[0] or 0
+    needed = math.ceil(size / int(spark.conf.get(SORT_SETTING, str(DEFAULT_SORT_BYTES))))
+    return max(needed, spark.sparkContext.defaultParallelism)
+
+
 def _type_bucket(feature_type: Column) -> Column:
     """Folder names cannot hold empty text, and some file systems ignore case, so they hold a hash of the type."""
     return F.pmod(F.xxhash64(feature_type), F.lit(_TYPE_BUCKETS))
