@@ -22,6 +22,8 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.stage.maxConsecutiveAttempts": "100",
+        # Past 1,000 stages Spark would forget the skipped ones at once, before ``spark_work`` can ask for them.
+        "spark.ui.retainedStages": "100000",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("tidewell-tests", settings)
